@@ -1,0 +1,118 @@
+"""Folders on the cluster's file system, and scratch space that every executor can reach."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from hitmeter.session import is_local
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._jvm = spark.sparkContext._jvm
+        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._fs.mkdirs(self._root)
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries; none if the folder does not exist."""
+        if not self._fs.exists(self._root):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_in(self, source: str, name: str) -> None:
+        """Make the file or folder `source` appear here as `name`, in one step."""
+        target = self._entry(name)
+        origin = self._jvm.org.apache.hadoop.fs.Path(source)
+        if self._fs.exists(target) or not self._fs.rename(origin, target):
+            raise OSError(f"cannot move {source} to {self.path}/{name}")
+
+    def write_record(self, name: str, record: dict[str, Any]) -> None:
+        """Add a small JSON file. Readers see all of it or none, and nothing is replaced."""
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
+        try:
+            stream.write(json.dumps(record, indent=2).encode())
+        finally:
+            stream.close()
+        self.move_in(f"{self.path}/{draft}", name)
+
+    def read_record(self, name: str) -> dict[str, Any]:
+        """Read a file that `write_record` wrote."""
+        stream = self._fs.open(self._entry(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _entry(self, name: str) -> Any:
+        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitmeter-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `rows` as a new Parquet table and return that table. An existing one is an error."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> int:
+    """Write the partitions that `rows` has in place of earlier ones, and count the rows.
+
+    The table's other partitions stay as they are.
+    """
+    observation = Observation()
+    writer = rows.observe(observation, F.count("*").alias("rows")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    return observation.get["rows"]
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Cut the lineage of `rows` with a table in the shared folder.
+
+    The result outlives lost executors, and Spark knows its true size when it plans a join.
+    """
+    return write_and_read(rows, new_folder(rows.sparkSession, "step"), *partition_by)
+
+
+def materialize_observed(
+    rows: DataFrame, *partition_by: str, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also give aggregates over the rows, taken during the write."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named), *partition_by), observation.get
