@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import DAY_MS, midnight_ms, utc_date
-from hitmeter.operators.counters import CHANGE_COLUMNS, counter_changes
+from hitmeter.operators.counters import CHANGE_COLUMNS, counter_changes, site_keys
 from hitmeter.operators.messages import encode_requests
 from hitmeter.operators.request_log import batched_by_event_time, usable_requests
 from hitmeter.operators.windows import usage_counts
@@ -27,8 +27,8 @@ def rebuilt_changes(
         midnight = midnight_ms(date)
         log = log.where(F.col("event_ms").between(midnight - settings.due_ms, midnight + DAY_MS))
     requests = encode_requests(batched_by_event_time(usable_requests(log, "site"), settings))
-    counts = usage_counts(requests, settings, ("tracking_key", "site"))
-    changes = counter_changes(counts, settings, F.col("site")).select(
+    counts = usage_counts(site_keys(requests, F.col("site")), settings, ["doc_id"])
+    changes = counter_changes(counts, settings).select(
         *CHANGE_COLUMNS, utc_date("tick_ms").alias("tick_date")
     )
     return changes if date is None else changes.where(F.col("tick_date") == date)

@@ -48,7 +48,7 @@ def stale_loss(messages: DataFrame, settings: MeterSettings = DEFAULTS) -> DataF
         .where(F.col("stale_messages") > 0)
         .withColumn("stale_share", F.col("stale_messages") / F.col("messages"))
     )
-    medians = exact_percentiles(lags, keys, "lag_ms", "messages", [50])
+    medians = exact_percentiles(lags.join(losses, keys, "semi"), keys, "lag_ms", "messages", [50])
     return losses.join(medians.select(*keys, F.col("p50").alias("median_lag_ms")), keys)
 
 

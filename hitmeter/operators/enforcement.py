@@ -13,20 +13,20 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import floor_div, floor_to
 from hitmeter.operators.ordered import each_tick, join_touching
 from hitmeter.operators.request_log import PAIR
+from hitmeter.operators.scanning import scan_rows
 from hitmeter.settings import DEFAULT_WINDOW_MS
 from hitmeter.sources.folders import materialize_observed, new_folder, write_and_read
 
 REQUESTS_PER_PIECE = 20_000_000
-UNLIMITED = 2**63 - 1
-DECISION = ("request_id", "allowed", "used_hits")
 
 
 def enforce_sliding_limit(
@@ -43,21 +43,21 @@ def enforce_sliding_limit(
         _cut_into_pieces(requests, window_ms, requests_per_piece), "wave", last_wave=F.max("wave")
     )
     if not figures["last_wave"]:
-        return _decide(pieces.drop("wave"), window_ms).select(*DECISION)
+        return _decide(pieces, window_ms)
 
-    spark = requests.sparkSession
-    folder = new_folder(spark, "decisions")
-    handed_on = pieces.drop("wave").limit(0)
+    folder = new_folder(requests.sparkSession, "decisions")
+    handed_on = pieces.limit(0)
     for wave in range(figures["last_wave"] + 1):
-        due = pieces.where(F.col("wave") == wave).drop("wave")
+        due = pieces.where(F.col("wave") == wave)
         decisions = _decide(due.unionByName(handed_on, allowMissingColumns=True), window_ms)
-        decided = write_and_read(decisions.dropna(subset="request_id"), f"{folder}/wave={wave}")
+        allowed = write_and_read(decisions, f"{folder}/wave={wave}").where("allowed")
         handed_on = (
-            decided.where(F.col("allowed") & F.col("outlasts_piece"))
+            due.where("outlasts_piece")
+            .join(allowed, "request_id")
             .groupBy("burst", "event_ms")
-            .agg(F.sum("hits").alias("hits"), F.lit(UNLIMITED).alias("window_hits"))
+            .agg(F.sum("hits").alias("hits"))
         )
-    return spark.read.parquet(folder).select(*DECISION)
+    return requests.sparkSession.read.parquet(folder).drop("wave")
 
 
 def _cut_into_pieces(requests: DataFrame, window_ms: int, requests_per_piece: int) -> DataFrame:
@@ -89,32 +89,28 @@ def _cut_into_pieces(requests: DataFrame, window_ms: int, requests_per_piece: in
 
 
 def _decide(pieces: DataFrame, window_ms: int) -> DataFrame:
-    """Add `allowed` and `used_hits`. A task holds one entry per millisecond of one window."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_burst, used, in_window = None, 0, deque()
-        for batch in batches:
-            verdicts, usages = [], []
-            columns = batch.select(["burst", "event_ms", "hits", "window_hits"]).columns
-            for burst, event_ms, hits, limit in zip(*(c.to_numpy().tolist() for c in columns)):
-                if burst != current_burst:
-                    current_burst, used = burst, 0
-                    in_window.clear()
+    """Decide one wave. Rows without a `request_id` are hits that an earlier wave allowed."""
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, burst in groupby(rows, itemgetter(0)):
+            # Hits of one millisecond share an entry, which bounds the queue by the window.
+            used, in_window = 0, deque()
+            for _, event_ms, hits, settled, request_id, limit in burst:
                 while in_window and in_window[0][0] <= event_ms - window_ms:
                     used -= in_window.popleft()[1]
-                allowed = hits <= 0 or used + hits <= limit
-                verdicts.append(allowed)
-                usages.append(used)
+                allowed = settled or hits <= 0 or used + hits <= limit
+                if not settled:
+                    yield request_id, allowed, used
                 if allowed:
                     used += hits
                     if in_window and in_window[-1][0] == event_ms:
                         hits += in_window.pop()[1]
                     in_window.append((event_ms, hits))
-            with_verdicts = batch.append_column("allowed", pa.array(verdicts, pa.bool_()))
-            yield with_verdicts.append_column("used_hits", pa.array(usages, pa.int64()))
 
-    return (
+    in_order = (
         pieces.repartition("burst")
         .sortWithinPartitions("burst", "event_ms", "request_id")
-        .mapInArrow(scan, f"{pieces.schema.toNullable().toDDL()}, allowed BOOLEAN, used_hits BIGINT")
+        .select("burst", "event_ms", "hits", F.isnull("request_id"), "request_id", "window_hits")
+        .fillna(0)
     )
+    return scan_rows(in_order, scan, "request_id BIGINT, allowed BOOLEAN, used_hits BIGINT")

@@ -107,29 +107,21 @@ def retry_after(
     requests: DataFrame, accounts: DataFrame, limits: DataFrame, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
     """At each tick above its limit, how long a pair must stay quiet to be within it again."""
-    window = [*PAIR, "span_ms", "tick_ms"]
-    entries = window_entries(batched_by_event_time(requests, settings), settings, PAIR)
-    leaves_in_ms = F.col("batch_ms") + settings.window_ms - F.col("tick_ms")
-    # The list has an entry per batch in one window, not per request.
-    counts = entries.groupBy(*window).agg(
-        F.sum("hits").alias("hit_count"),
-        F.collect_list(F.struct(leaves_in_ms.alias("wait_ms"), "hits")).alias("departures"),
-    )
-
-    def after_departure(state: Column, departure: Column) -> Column:
-        remaining = (state["excess"] - departure["hits"]).alias("excess")
-        waited = F.struct(remaining, departure["wait_ms"].alias("wait_ms"))
-        return F.when(state["excess"] > 0, waited).otherwise(state)
-
-    excess = F.col("hit_count") - F.col("window_hits")
-    wait_ms = F.aggregate(
-        F.sort_array("departures"),
-        F.struct(excess.alias("excess"), F.lit(0).cast("bigint").alias("wait_ms")),
-        after_departure,
-        lambda state: F.when(state["excess"] > 0, settings.window_ms).otherwise(state["wait_ms"]),
+    waits_ms = range(settings.slide_ms, settings.window_ms, settings.slide_ms)
+    stays_ms = F.col("batch_ms") + settings.window_ms - F.col("tick_ms")
+    left_after = (F.sum(F.when(stays_ms > wait, F.col("hits")).otherwise(0)) for wait in waits_ms)
+    counts = (
+        window_entries(batched_by_event_time(requests, settings), settings, PAIR)
+        .groupBy(*PAIR, "span_ms", "tick_ms")
+        .agg(F.sum("hits").alias("hit_count"), F.array(*left_after).alias("left"))
     )
+    limit = F.col("window_hits")
+    enough = (F.when(F.col("left")[n] <= limit, wait) for n, wait in enumerate(waits_ms))
     return over_limit(counts, accounts, limits).select(
-        *PAIR, "tick_ms", excess.alias("excess_hits"), wait_ms.alias("retry_after_ms")
+        *PAIR,
+        "tick_ms",
+        (F.col("hit_count") - limit).alias("excess_hits"),
+        F.coalesce(*enough, F.lit(settings.window_ms)).cast("bigint").alias("retry_after_ms"),
     )
 
 
@@ -165,26 +157,35 @@ def trial_limits(
     percents: Sequence[int] = TRIAL_PERCENTS,
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
-    """How many clients, at how many ticks, limits scaled by each percentage would have caught."""
+    """How many clients, at how many ticks, limits scaled by each percentage would have caught.
+
+    Traffic is first reduced to how many ticks, and how many clients' peaks, had each count. A
+    further percentage then costs next to nothing.
+    """
+    runs = _pair_runs(requests, settings)
+    ticks = runs.select(*PAIR, "hit_count", ticks_in_run(settings).alias("ticks"))
+    peaks = runs.groupBy(*PAIR).agg(F.max("hit_count").alias("hit_count"), F.lit(1).alias("peaks"))
     histogram = (
-        _pair_runs(requests, settings)
-        .groupBy(*PAIR, "hit_count")
-        .agg(F.sum(ticks_in_run(settings)).alias("ticks"))
+        ticks.unionByName(peaks, allowMissingColumns=True)
+        .join(accounts, "client")
+        .groupBy(*LIMIT_KEY, "hit_count")
+        .agg(F.sum("ticks").alias("ticks"), F.count("peaks").alias("peaks"))
     )
     scaled = F.col("window_hits").cast("decimal(19,0)") * F.col("limit_percent")
-    ticks_over = F.when(F.col("hit_count") > F.col("trial_limit"), F.col("ticks")).otherwise(0)
-    trial = (*LIMIT_KEY, "limit_percent", "trial_limit")
-    return (
-        with_limit(histogram, accounts, limits)
+    trials = (
+        limit_table(limits)
+        .dropna(subset="window_hits")
         .withColumn("limit_percent", F.explode(F.lit(sorted(set(percents)))))
-        .withColumn("trial_limit", floor_div(scaled, 100))
-        .groupBy(*trial, "client")
-        .agg(F.sum(ticks_over).alias("ticks_over"))
-        .groupBy(*trial)
+        .select(*LIMIT_KEY, "limit_percent", floor_div(scaled, 100).alias("trial_limit"))
+    )
+    over = F.col("hit_count") > F.col("trial_limit")
+    return (
+        histogram.join(trials, LIMIT_KEY)
+        .groupBy(*trials.columns)
         .agg(
-            F.count("*").alias("active_clients"),
-            F.count_if(F.col("ticks_over") > 0).alias("clients_over"),
-            F.sum("ticks_over").alias("ticks_over"),
+            F.sum("peaks").alias("active_clients"),
+            F.sum(F.when(over, F.col("peaks")).otherwise(0)).alias("clients_over"),
+            F.sum(F.when(over, F.col("ticks")).otherwise(0)).alias("ticks_over"),
         )
     )
 

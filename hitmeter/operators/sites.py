@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmeter.functions.wire import site_label
 from hitmeter.operators.admission import accepted_requests
-from hitmeter.operators.counters import CHANGE_COLUMNS, counter_changes
+from hitmeter.operators.counters import CHANGE_COLUMNS, counter_changes, site_keys
 from hitmeter.operators.messages import encode_requests
 from hitmeter.operators.request_log import complete_requests
 from hitmeter.operators.windows import usage_counts
@@ -54,14 +55,14 @@ def site_report(log: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def meter_sites(log: DataFrame, checked: DataFrame) -> DataFrame:
-    """Encode the running sites' logged requests and meter them: `site` and its changes."""
-    running = checked.where(F.col("refusal").isNull()).select("site", "window_ms", "slide_ms")
+    """Encode the running sites' logged requests and meter them, giving changes by `site_label`."""
+    running = checked.where(F.col("refusal").isNull()).withColumn("site_label", site_label("site"))
     per_site = Windowing(F.col("window_ms"), F.col("slide_ms"))
     messages = (
         encode_requests(complete_requests(log))
         .select("site", "tracking_key", "payload", "arrival_ms")
         .join(running, "site")
     )
-    keys = ("tracking_key", *running.columns)
-    counts = usage_counts(accepted_requests(messages, per_site), per_site, keys)
-    return counter_changes(counts, per_site, F.col("site")).select("site", *CHANGE_COLUMNS)
+    requests = site_keys(accepted_requests(messages, per_site), F.col("site"))
+    counts = usage_counts(requests, per_site, ["doc_id", "site_label", "window_ms", "slide_ms"])
+    return counter_changes(counts, per_site).select("site_label", *CHANGE_COLUMNS)

@@ -19,25 +19,27 @@ from operator import itemgetter
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import floor_to
+from hitmeter.operators.scanning import scan_rows
+from hitmeter.sources.folders import materialize_observed
 
 # The scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOTALS = ("allowed_messages", "denied_messages", "allowed_hits", "denied_hits")
-BUCKET_SCHEMA = "tracking_key STRING, level BIGINT, level_ms BIGINT, " + ", ".join(
-    f"{name} BIGINT" for name in TOTALS
+BUCKET_SCHEMA = (
+    "tracking_key STRING, level BIGINT, level_ms BIGINT, allowed_messages BIGINT, "
+    "denied_messages BIGINT, allowed_hits BIGINT, denied_hits BIGINT"
 )
 MESSAGE_ORDER = ("arrival_ms", "topic_partition", "message_offset", "hits")
-PIECE = ["tracking_key", "piece"]
+PIECE = ("tracking_key", "piece")
 
-# Playing all levels costs about as much as ten plain scans, so fewer pieces would gain nothing.
-MIN_PIECES = 16
+# Playing all levels costs several plain scans, so fewer pieces would gain nothing.
+MIN_PIECES = 8
 MESSAGES_BETWEEN_MERGES = 64
 
 
@@ -46,12 +48,13 @@ class TokenBucket:
     """A bucket that starts full with `capacity` tokens and regains one every `ms_per_token`.
 
     A message is allowed if its hits do not exceed the tokens, and then takes them. Negative
-    hits give tokens back, and a denied message takes nothing.
+    hits give tokens back, and a denied message takes nothing. A key is cut into pieces if it
+    has `hot_messages` or more at once.
     """
 
     capacity: int = 100
     ms_per_token: int = 100
-    messages_per_piece: int = 250_000
+    hot_messages: int = 200_000
 
     @property
     def full(self) -> int:
@@ -61,137 +64,127 @@ class TokenBucket:
     def apply(self, messages: DataFrame, buckets: DataFrame) -> DataFrame:
         """The buckets that `messages` touch, afterwards, with their totals brought up to date.
 
-        `messages` have a `tracking_key`, the `MESSAGE_ORDER` columns and a number of `copies`.
-        `buckets` are in `BUCKET_SCHEMA`, and a key without one starts full.
+        `messages` have a `tracking_key` and the `MESSAGE_ORDER` columns. `buckets` are in
+        `BUCKET_SCHEMA`, and a key without one starts full.
         """
-        pieces = self._cut_into_pieces(messages)
-        stored = buckets.select("tracking_key", "level", "level_ms")
-        hot_starts = (
-            _in_order(pieces.where(F.col("piece").isNotNull()))
-            .mapInArrow(
-                partial(_outcomes, self.full),
-                "tracking_key STRING, piece BIGINT, first_ms BIGINT, last_ms BIGINT, "
-                "outcomes ARRAY<BIGINT>",
-            )
-            .join(stored, "tracking_key", "left")
-            .repartition("tracking_key")
-            .sortWithinPartitions(*PIECE)
-            .mapInArrow(
-                partial(_starts, self.full),
-                "tracking_key STRING, piece BIGINT, level BIGINT, level_ms BIGINT",
-            )
-        )
-        # A row that sets a piece's starting level has no arrival, which sorts it first.
-        starts = stored.join(messages, "tracking_key", "semi").unionByName(hot_starts, True)
-        decided = _in_order(pieces.unionByName(starts, True)).mapInArrow(
-            partial(_decide, self.full),
-            "tracking_key STRING, hits BIGINT, copies BIGINT, level_ms BIGINT, "
-            "place BIGINT, level BIGINT, allowed BIGINT",
+        touched = buckets.join(messages.select("tracking_key").distinct(), "tracking_key", "semi")
+        # Beyond these bounds a larger cost or refund has no further effect.
+        hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
+        pieces, starts = self._cut_into_pieces(
+            messages.withColumn("cost", hits * self.ms_per_token),
+            touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms")),
         )
-        allowed, denied = F.col("allowed"), F.col("copies") - F.col("allowed")
-        amounts = (allowed, denied, allowed * F.col("hits"), denied * F.col("hits"))
-        added = decided.groupBy("tracking_key").agg(
-            F.max(F.struct("level_ms", "place", "level")).alias("last"),
-            *(F.sum(amount).alias(f"new_{name}") for name, amount in zip(TOTALS, amounts)),
+        steps = (
+            pieces.withColumn("is_message", F.lit(True))
+            .unionByName(starts.withColumn("is_message", F.lit(False)), allowMissingColumns=True)
+            .fillna(0)
+            .repartition(*PIECE)
+            .sortWithinPartitions(*PIECE, "is_message", *MESSAGE_ORDER)
+            .select(*PIECE, "is_message", "arrival_ms", "level", "cost", "hits")
         )
-        return added.join(buckets.select("tracking_key", *TOTALS), "tracking_key", "left").select(
-            "tracking_key",
-            "last.level",
-            "last.level_ms",
-            *((F.zeroifnull(name) + F.col(f"new_{name}")).alias(name) for name in TOTALS),
+        decided = scan_rows(steps, partial(_decide, self.full), f"piece BIGINT, {BUCKET_SCHEMA}")
+        return (
+            decided.unionByName(touched, allowMissingColumns=True)
+            .groupBy("tracking_key")
+            .agg(
+                F.max(F.struct("piece", "level", "level_ms")).alias("last"),
+                *(F.sum(name).alias(name) for name in TOTALS),
+            )
+            .select("tracking_key", "last.level", "last.level_ms", *TOTALS)
         )
 
-    def _cut_into_pieces(self, messages: DataFrame) -> DataFrame:
-        """Add each message's `cost`, and its `piece` if its key is hot."""
+    def _cut_into_pieces(
+        self, messages: DataFrame, starts: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The messages with their `piece`, and the known `level` before each piece."""
+        # This many pieces give the scan of one piece and the chaining of all equal work.
+        pieces = F.greatest(F.sqrt(F.count("*") / self.full), F.lit(MIN_PIECES))
         lasted_ms = F.max("arrival_ms") - F.min("arrival_ms") + 1
-        hot_keys = (
+        hot_keys, figures = materialize_observed(
             messages.groupBy("tracking_key")
-            .agg((F.count("*") / self.messages_per_piece).alias("pieces"), lasted_ms.alias("ms"))
-            .where(F.col("pieces") >= MIN_PIECES)
-            .select("tracking_key", F.ceil(F.col("ms") / F.col("pieces")).alias("piece_ms"))
-        )
-        # Beyond these bounds a larger cost or refund has no further effect.
-        hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
-        return messages.join(hot_keys, "tracking_key", "left").select(
-            "tracking_key",
-            floor_to("arrival_ms", F.col("piece_ms")).alias("piece"),
-            *MESSAGE_ORDER,
-            (hits * self.ms_per_token).alias("cost"),
-            "copies",
+            .agg(F.count("*").alias("messages"), F.ceil(lasted_ms / pieces).alias("piece_ms"))
+            .where(F.col("messages") >= self.hot_messages),
+            keys=F.count("*"),
         )
+        if not figures["keys"]:
+            return messages.withColumn("piece", F.lit(0).cast("bigint")), starts
 
-
-def _decide(full: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each message, the number of its copies that are allowed and the level it leaves."""
-    current, level, level_ms, place = None, 0, 0, 0
-    names = [*PIECE, "arrival_ms", "cost", "copies", "level", "level_ms"]
-    for batch in batches:
-        results = []
-        for key, piece, arrival_ms, cost, copies, *start in _rows([batch], names):
-            if arrival_ms is None:
-                current, (level, level_ms) = (key, piece), start
-                continue
-            if (key, piece) != current:
-                current, level, level_ms = (key, piece), full, arrival_ms
-            level, allowed = _spend(level + arrival_ms - level_ms, cost, copies, full, min)
-            level_ms, place = arrival_ms, place + 1
-            results.append((place, level, allowed))
-        kept = batch.select(["tracking_key", "hits", "copies", "arrival_ms"]).drop_null()
-        yield pa.record_batch(
-            [*kept.columns, *np.array(results, np.int64).reshape(-1, 3).T],
-            ["tracking_key", "hits", "copies", "level_ms", "place", "level", "allowed"],
+        cut = messages.join(hot_keys, "tracking_key", "left").withColumn(
+            "piece", floor_to("arrival_ms", F.col("piece_ms"))
         )
-
-
-def _outcomes(full: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcomes = scan_rows(
+            cut.where(F.col("piece_ms").isNotNull())
+            .repartition(*PIECE)
+            .sortWithinPartitions(*PIECE, *MESSAGE_ORDER)
+            .select(*PIECE, "arrival_ms", "cost"),
+            partial(_play_from_all_levels, self.full),
+            "tracking_key STRING, piece BIGINT, first_ms BIGINT, last_ms BIGINT, "
+            "outcomes ARRAY<BIGINT>",
+        )
+        hot_starts = scan_rows(
+            outcomes.join(starts, "tracking_key", "left")
+            .repartition("tracking_key")
+            .sortWithinPartitions(*PIECE)
+            .select(
+                *outcomes.columns,
+                F.coalesce("level", F.lit(self.full)),
+                F.coalesce("arrival_ms", "first_ms"),
+            ),
+            partial(_chain_pieces, self.full),
+            "tracking_key STRING, piece BIGINT, level BIGINT, arrival_ms BIGINT",
+        )
+        other_starts = starts.join(hot_keys, "tracking_key", "anti")
+        return cut, hot_starts.unionByName(other_starts, allowMissingColumns=True)
+
+
+def _decide(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Scan each piece, giving the level that it ends with and its totals."""
+    for (key, piece), steps in groupby(rows, itemgetter(0, 1)):
+        level, level_ms = full, None
+        messages, hits = {True: 0, False: 0}, {True: 0, False: 0}
+        for _, _, is_message, arrival_ms, known_level, cost, asked in steps:
+            if is_message:
+                waited_ms = 0 if level_ms is None else arrival_ms - level_ms
+                level, allowed = _spend(level + waited_ms, cost, full, min)
+                messages[allowed] += 1
+                hits[allowed] += asked
+            else:
+                level = known_level
+            level_ms = arrival_ms
+        yield piece, key, level, level_ms, *messages.values(), *hits.values()
+
+
+def _play_from_all_levels(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """For each piece, the level that it ends with from every level that it may start with."""
-    rows = _rows(batches, [*PIECE, "arrival_ms", "cost", "copies"])
     for (key, piece), messages in groupby(rows, itemgetter(0, 1)):
         levels = paths = np.arange(full + 1)
         first_ms = last_ms = None
-        for place, (_, _, arrival_ms, cost, copies) in enumerate(messages):
+        for place, (_, _, arrival_ms, cost) in enumerate(messages):
             if first_ms is None:
                 first_ms = last_ms = arrival_ms
-            refilled, last_ms = levels + (arrival_ms - last_ms), arrival_ms
-            levels, _ = _spend(refilled, cost, copies, full, np.minimum)
+            levels, _ = _spend(levels + (arrival_ms - last_ms), cost, full, np.minimum)
+            last_ms = arrival_ms
             if place % MESSAGES_BETWEEN_MERGES == 0:
                 # Starting levels soon run together, and are then followed only once.
                 levels, merged = np.unique(levels, return_inverse=True)
                 paths = merged[paths]
-        piece_row = {"tracking_key": key, "piece": piece, "first_ms": first_ms}
-        yield pa.RecordBatch.from_pylist(
-            [{**piece_row, "last_ms": last_ms, "outcomes": levels[paths]}]
-        )
+        yield key, piece, first_ms, last_ms, levels[paths]
 
 
-def _starts(full: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain each hot key's pieces, giving the level at each piece's first message."""
-    current, level, level_ms = None, 0, 0
-    names = [*PIECE, "first_ms", "last_ms", "level", "level_ms"]
-    for batch in batches:
-        for row, outcomes in zip(_rows([batch], names), batch["outcomes"]):
-            key, piece, first_ms, last_ms, *stored = row
-            if key != current:
-                current = key
-                level, level_ms = (full, first_ms) if stored[0] is None else stored
+def _chain_pieces(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Follow each hot key through its pieces, giving the level at each one's first message."""
+    for key, pieces in groupby(rows, itemgetter(0)):
+        level = level_ms = None
+        for _, piece, first_ms, last_ms, outcomes, stored_level, stored_ms in pieces:
+            if level is None:
+                level, level_ms = stored_level, stored_ms
             level = min(level + first_ms - level_ms, full)
-            yield pa.RecordBatch.from_pylist(
-                [{"tracking_key": key, "piece": piece, "level": level, "level_ms": first_ms}]
-            )
-            level, level_ms = outcomes[level].as_py(), last_ms
+            yield key, piece, level, first_ms
+            level, level_ms = int(outcomes[level]), last_ms
 
 
-def _spend(level: Any, cost: int, copies: int, full: int, smaller: Callable) -> tuple[Any, Any]:
-    """The new level and the number of copies allowed, for one level or an array of them."""
+def _spend(level: Any, cost: int, full: int, smaller: Callable) -> tuple[Any, Any]:
+    """The level after a message and whether it is allowed, for one level or an array of them."""
     level = smaller(level, full)
-    allowed = smaller(level // cost, copies) if cost > 0 else copies
-    return smaller(level - allowed * cost, full), allowed
-
-
-def _rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(batch[name].to_pylist() for name in names))
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*PIECE).sortWithinPartitions(*PIECE, *MESSAGE_ORDER)
+    allowed = cost <= level
+    return smaller(level - cost * allowed, full), allowed

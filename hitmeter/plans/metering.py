@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.functions.documents import DELETE, UPSERT
-from hitmeter.functions.wire import site_label
 from hitmeter.operators import admission, counters, sites, windows
 from hitmeter.operators.request_log import incomplete_requests
 from hitmeter.settings import DEFAULTS, MeterSettings
@@ -115,8 +114,8 @@ def meter_sites_from_settings(
     log = REQUEST_LOG.read(spark, data_dir)
     checked = sites.check_settings(SITE_SETTINGS.read(spark, data_dir), settings)
     sites.site_report(log, checked).write.parquet(f"{output}/sites")
-    changes = sites.meter_sites(log, checked).withColumn("site", site_label("site"))
-    return write_and_read(changes, f"{output}/changes", "site").drop("site", "body")
+    changes = sites.meter_sites(log, checked)
+    return write_and_read(changes, f"{output}/changes", "site_label").drop("site_label", "body")
 
 
 def backfill_counter_log(

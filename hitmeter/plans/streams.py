@@ -25,7 +25,8 @@ from hitmeter.sources.tables import (
     REQUEST_MESSAGES,
 )
 from hitmeter.streaming import deduplication, limiting, meter, monitoring, views
-from hitmeter.streaming.replay import Replay, play, require_unused
+from hitmeter.streaming.generations import Handover
+from hitmeter.streaming.replay import Replay, play, replay_settings
 from hitmeter.streaming.running import append_to_table, read_output, with_restarts
 
 # 2025-03-12 00:00 UTC
@@ -44,7 +45,7 @@ def meter_requests_stream(
     Changes go to `<output>/changes` and bad messages to `<output>/quarantine`.
     """
     output, stream = _places(spark, output, checkpoint)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, run_on_ms=settings.due_ms)
+    replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     start = partial(meter.start_change_log, replay.stream(), output, stream, settings)
     with_restarts(partial(play, start, replay))
     return meter.read_change_log(spark, output)
@@ -58,7 +59,7 @@ def stream_usage(
 ) -> DataFrame:
     """Stream every key's count at every tick, trailing zeros included, to `<output>/usage`."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, run_on_ms=settings.due_ms)
+    replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     play(partial(meter.start_usage_table, replay.stream(), output, stream, settings), replay)
     return meter.read_usage_table(spark, output).drop("window_ms")
 
@@ -94,7 +95,7 @@ def resume_usage(
     play(start, replay)
 
     replay.queue(messages.where(F.col("arrival_ms") >= stop_ms))
-    replay.tick_through(replay.last_tick_ms(settings.slide_ms) + settings.due_ms)
+    replay.tick_through(replay.last_tick_ms(settings.slide_ms) + meter.drain_ms(stream, settings))
     play(start, replay)
     return meter.read_usage_table(spark, output).drop("window_ms")
 
@@ -114,13 +115,14 @@ def resume_with_new_window(
     replay = Replay(spark, REQUEST_MESSAGES.schema)
     start = partial(meter.start_usage_table, replay.stream(), output, stream)
 
-    replay.queue(messages.where(F.col("arrival_ms") < change_ms))
-    replay.tick_through(change_ms)
-    play(partial(start, settings), replay)
+    released_ms = change_ms + stream.ticks_per_release * settings.slide_ms
+    replay.queue(messages.where(F.col("arrival_ms") < released_ms))
+    replay.tick_through(released_ms)
+    play(partial(start, settings, Handover(until_ms=change_ms)), replay)
 
-    replay.queue(messages.where(F.col("arrival_ms") >= change_ms))
-    replay.tick_through(replay.last_tick_ms(changed.slide_ms) + changed.due_ms)
-    play(partial(start, changed, handover_ms=change_ms), replay)
+    replay.queue(messages.where(F.col("arrival_ms") >= released_ms))
+    replay.tick_through(replay.last_tick_ms(changed.slide_ms) + meter.drain_ms(stream, changed))
+    play(partial(start, changed, Handover(after_ms=change_ms)), replay)
     return meter.read_usage_table(spark, output)
 
 
@@ -160,7 +162,7 @@ def stream_limit_alerts(
 ) -> DataFrame:
     """Raise an alert when a key's count goes over its limit, and clear it when it comes back."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, run_on_ms=settings.window_ms)
+    replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     accounts, limits = API_ACCOUNTS.read(spark, data_dir), RATE_LIMITS.read(spark, data_dir)
     alerts = monitoring.limit_alerts(replay.stream(), accounts, limits, stream, settings)
     return _played_into_table(alerts, f"{output}/alerts", stream, replay)
@@ -259,9 +261,7 @@ def _places(
 ) -> tuple[str, StreamSettings]:
     """The job's output folder, and stream settings with its checkpoint."""
     output = output or new_folder(spark, "stream")
-    checkpoint = checkpoint or f"{output}/checkpoint"
-    require_unused(spark, checkpoint)
-    return output, StreamSettings(checkpoint)
+    return output, replay_settings(spark, checkpoint or f"{output}/checkpoint")
 
 
 def _replayed_messages(

@@ -70,6 +70,8 @@ class StreamSettings:
         trigger_ms: Time between micro-batches. With 0 each starts as soon as there is input;
             with None the job takes what has arrived so far and stops.
         lateness_ms: How far rows may be out of arrival order and still count.
+        ticks_per_release: How many ticks of a key share a row of state and are written
+            together. 1 gives the freshest counters; more make catching up much cheaper.
         state_partitions: Number of state stores; the session's shuffle partitions if None.
             The first run fixes it for the life of the checkpoint.
         name: Prefix of the query names shown in progress reports.
@@ -78,6 +80,7 @@ class StreamSettings:
     checkpoint: str
     trigger_ms: int | None = 0
     lateness_ms: int = 0
+    ticks_per_release: int = 1
     state_partitions: int | None = None
     name: str | None = None
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,18 +17,19 @@ from hitmeter.sources.folders import Folder
 class _Version:
     number: int = 0
     parts: list[str] = field(default_factory=list)
-    last_step: int | None = None
+    step: int | None = None
+    note: Any = None
 
 
 class VersionedTable:
-    """A table with one row per key, for one writer and any number of readers.
+    """A table for one writer and any number of readers.
 
     Every change is written to a new Parquet folder, and only then named in a version file.
     A failed change therefore leaves the table as it was, and a DataFrame that was read
     earlier stays valid. Nothing is deleted; old folders are left to the retention policy.
 
     Args:
-        key: The columns that identify a row.
+        key: The columns that identify a row; needed for upserts.
         precedence: Of two rows with one key, the one that is greater in these columns stays.
             On a tie it is the one written later.
         max_parts: An upsert only adds its own rows as a part, until there are this many.
@@ -39,7 +41,7 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
+        key: Sequence[str] = (),
         precedence: Sequence[str] = (),
         max_parts: int = 32,
     ) -> None:
@@ -57,23 +59,23 @@ class VersionedTable:
         rows = self._read_parts(parts)
         return (self._winners(rows) if len(parts) > 1 else rows).drop("_version")
 
-    def last_step(self) -> int | None:
-        """The last step that was written with a change.
+    def has_step(self, step: int) -> bool:
+        """Whether a change with this step or a later one has been written.
 
         Steps are ascending numbers of the caller's choice, such as micro-batch ids. They tell
         input that comes again from new input.
         """
-        return self._current().last_step
-
-    def has_step(self, step: int) -> bool:
-        """Whether this step or a later one has been written."""
-        last_step = self.last_step()
+        last_step = self._current().step
         return last_step is not None and step <= last_step
 
-    def replace(self, rows: DataFrame, step: int | None = None) -> None:
-        """Make `rows`, one per key, the whole table."""
+    def note(self) -> Any:
+        """The JSON value that the last change was written with, if any."""
+        return self._current().note
+
+    def replace(self, rows: DataFrame, step: int | None = None, note: Any = None) -> None:
+        """Make `rows` the whole table."""
         current = self._current()
-        self._commit(current, self._stamped(rows, current), [], step)
+        self._commit(current, self._stamped(rows, current), [], step, note)
 
     def upsert(self, rows: DataFrame, step: int | None = None) -> None:
         """Insert or update `rows`, one per key."""
@@ -104,10 +106,15 @@ class VersionedTable:
         return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
     def _commit(
-        self, current: _Version, rows: DataFrame, kept: Sequence[str], step: int | None
+        self,
+        current: _Version,
+        rows: DataFrame,
+        kept: Sequence[str],
+        step: int | None,
+        note: Any = None,
     ) -> None:
         number = current.number + 1
         part = f"{number:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/parts/{part}")
-        version = _Version(number, [*kept, part], current.last_step if step is None else step)
+        version = _Version(number, [*kept, part], current.step if step is None else step, note)
         self._versions.write_record(f"{number:012d}.json", asdict(version))

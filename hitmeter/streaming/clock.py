@@ -8,7 +8,6 @@ replay ends with one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,21 +56,16 @@ def clocked(rows: DataFrame, stream: StreamSettings, instant: str = "arrival_ms"
     return timed.withWatermark(CLOCK, interval(stream.lateness_ms))
 
 
-def blank_unless(rows: DataFrame, wanted: Column, columns: Sequence[str]) -> DataFrame:
-    """Turn unwanted rows into heartbeats, by setting their `columns` to null.
+def admitted(messages: DataFrame, stream: StreamSettings, settings: MeterSettings) -> DataFrame:
+    """Messages on the clock, with a null key, batch and hits in all but the accepted ones.
 
-    A filter would be pushed below the watermark, and those rows would no longer move the clock.
-    Blank rows collapse into one per window before the shuffle.
+    A filter would be pushed below the watermark, and the other rows would no longer move the
+    clock. Blanked, they collapse into one row per window before the shuffle.
     """
-    return rows.withColumns({name: F.when(wanted, F.col(name)) for name in columns})
-
-
-def admitted(
-    messages: DataFrame, stream: StreamSettings, settings: MeterSettings, also: Sequence[str] = ()
-) -> DataFrame:
-    """Messages on the clock, with key, hits and `also` blanked in all but the accepted ones."""
-    judged = judge_messages(clocked(messages, stream), settings)
-    return blank_unless(judged, ~F.col("stale"), ["tracking_key", "hits", *also])
+    accepted = ~F.col("stale")
+    return judge_messages(clocked(messages, stream), settings).withColumns(
+        {name: F.when(accepted, F.col(name)) for name in ("tracking_key", "batch_ms", "hits")}
+    )
 
 
 def window_end() -> Column:
@@ -79,13 +73,7 @@ def window_end() -> Column:
     return F.unix_millis("window.end")
 
 
-def closed_batches(rows: DataFrame, columns: Sequence[str], slide_ms: int) -> DataFrame:
-    """Hold clocked rows back until their batch closes, so that batches come whole and in order.
-
-    Rows of one batch that are equal in `columns` come once, with their number of `copies`.
-    """
-    return (
-        rows.groupBy(F.window(CLOCK, interval(slide_ms)), *columns)
-        .agg(F.count("*").alias("copies"))
-        .select(window_end().alias("batch_ms"), *columns, "copies")
-    )
+def settled_before_ms(batch: DataFrame, stream: StreamSettings, previous_ms: int | None) -> int:
+    """The instant before which nothing more is expected to arrive; it never moves back."""
+    settled_ms = batch.agg(F.max("arrival_ms")).first()[0] - stream.lateness_ms
+    return settled_ms if previous_ms is None else max(settled_ms, previous_ms)

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitmeter.operators.admission import judge_messages
 from hitmeter.operators.windows import sliding_sum
 from hitmeter.settings import DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.clock import admitted, closed_batches
+from hitmeter.streaming.clock import settled_before_ms
 from hitmeter.streaming.running import for_each_batch, write_batch_output
 
 COUNTS_SCHEMA = "tracking_key STRING, tick_ms BIGINT, hit_count BIGINT"
@@ -36,26 +37,27 @@ def start_deduplicated_usage(
     Copies are equal in partition, offset, key and payload, whichever receiver took them.
     """
     remembered = VersionedTable(
-        messages.sparkSession, f"{stream.checkpoint}/remembered", REMEMBERED_SCHEMA, MESSAGE
+        messages.sparkSession, f"{stream.checkpoint}/remembered", REMEMBERED_SCHEMA
     )
 
-    def count(copies: DataFrame, batch_id: int) -> None:
-        closed_ms = copies.agg(F.max("batch_ms")).first()[0]
-        if remembered.has_step(closed_ms):
+    def count(batch: DataFrame, batch_id: int) -> None:
+        if remembered.has_step(batch_id):
             return
+        written_ms = remembered.note()
+        closed_ms = settled_before_ms(batch, stream, written_ms)
         first_copies = (
             remembered.read()
-            .unionByName(copies.dropna(subset="tracking_key").drop("copies"))
+            .unionByName(batch.where(~F.col("stale")).select(*MESSAGE, "batch_ms"))
             .groupBy(*MESSAGE)
             .agg(F.min("batch_ms").alias("batch_ms"))
         )
         counts = sliding_sum(first_copies, settings).where(F.col("tick_ms") <= closed_ms)
-        if (written_ms := remembered.last_step()) is not None:
+        if written_ms is not None:
             counts = counts.where(F.col("tick_ms") > written_ms)
         write_batch_output(counts, path, batch_id)
-        still_matters = F.greatest("batch_ms", "event_ms") > closed_ms - settings.window_ms
-        remembered.replace(first_copies.where(still_matters), step=closed_ms)
+        # A copy is accepted for up to one window after its event time, and counts for one more.
+        still_matters = F.col("event_ms") > closed_ms - 2 * settings.window_ms
+        remembered.replace(first_copies.where(still_matters), batch_id, note=closed_ms)
 
-    accepted = admitted(messages, stream, settings, also=MESSAGE)
-    copies = closed_batches(accepted, MESSAGE, settings.slide_ms)
-    return [for_each_batch(copies, count, stream, "deduplicated")]
+    judged = judge_messages(messages, settings).select(*MESSAGE, "arrival_ms", "batch_ms", "stale")
+    return [for_each_batch(judged, count, stream, "deduplicated")]

@@ -8,11 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.operators.admission import parse_requests
 from hitmeter.operators.token_bucket import BUCKET_SCHEMA, MESSAGE_ORDER, TokenBucket
-from hitmeter.settings import DEFAULT_SLIDE_MS, StreamSettings
+from hitmeter.settings import StreamSettings
 from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.clock import blank_unless, clocked, closed_batches
+from hitmeter.streaming.clock import settled_before_ms
 from hitmeter.streaming.running import for_each_batch
 
+REQUEST_SCHEMA = (
+    "tracking_key STRING, arrival_ms BIGINT, topic_partition INT, message_offset BIGINT, "
+    "hits BIGINT"
+)
+
 
 def bucket_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that carries each key's bucket and totals from one micro-batch to the next."""
@@ -25,15 +30,27 @@ def start_token_bucket(
     stream: StreamSettings,
     bucket: TokenBucket = TokenBucket(),
 ) -> list[StreamingQuery]:
-    """Start deciding every valid message, old ones too, in order of arrival."""
-
-    def decide(closed: DataFrame, batch_id: int) -> None:
+    """Start deciding every valid message, old ones too, in order of arrival.
+
+    The newest messages wait in a table until nothing earlier is expected. One that comes later
+    than `stream.lateness_ms` allows is decided as if it had come just in time.
+    """
+    waiting = VersionedTable(messages.sparkSession, f"{stream.checkpoint}/waiting", REQUEST_SCHEMA)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        if waiting.has_step(batch_id):
+            return
+        decided_ms = waiting.note()
+        settled_ms = settled_before_ms(batch, stream, decided_ms)
+        requests = (
+            waiting.read()
+            .unionByName(batch.dropna(subset="hits"))
+            .withColumn("arrival_ms", F.greatest("arrival_ms", F.lit(decided_ms)))
+        )
+        is_due = F.col("arrival_ms") < settled_ms
         if not buckets.has_step(batch_id):
-            requests = closed.dropna(subset="tracking_key")
-            buckets.upsert(bucket.apply(requests, buckets.read()), batch_id)
-
-    columns = ("tracking_key", *MESSAGE_ORDER)
-    parsed = parse_requests(clocked(messages, stream))
-    valid = blank_unless(parsed, F.col("error").isNull(), columns)
-    closed = closed_batches(valid, columns, DEFAULT_SLIDE_MS)
-    return [for_each_batch(closed, decide, stream, "buckets")]
+            buckets.upsert(bucket.apply(requests.where(is_due), buckets.read()), batch_id)
+        waiting.replace(requests.where(~is_due), batch_id, note=settled_ms)
+
+    parsed = parse_requests(messages).select("tracking_key", *MESSAGE_ORDER)
+    return [for_each_batch(parsed, decide, stream, "buckets")]

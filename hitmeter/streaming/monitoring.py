@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.functions.ticks import HOUR_MS, floor_to, interval
+from hitmeter.functions.ticks import HOUR_MS, interval
+from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.admission import judge_messages
 from hitmeter.operators.limits import with_limit
-from hitmeter.operators.messages import asked_keys, with_key_names
+from hitmeter.operators.messages import asked_keys
 from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming.clock import CLOCK, admitted, clocked, window_end
+from hitmeter.streaming.meter import tick_counts
 from hitmeter.streaming.running import for_each_batch, write_batch_output
 
 HEALTH_SCHEMA = (
@@ -68,38 +70,22 @@ def limit_alerts(
 ) -> DataFrame:
     """An alert `raised` at the tick where a key goes over its limit, `cleared` where it returns.
 
-    The window is one slide longer than the meter's, so that one row of state holds a tick's
-    count and the count before it. That also clears a key which sends nothing more. Only a key
-    in the producer's own spelling has a limit.
+    A key that sends nothing more is cleared when its window empties. Only a key in the
+    producer's own spelling has a limit, so names are matched in their encoded form.
     """
-    window_ms, slide_ms = settings.window_ms, settings.slide_ms
-    age_ms = window_end() - F.col("batch_ms")
-
-    def hits_if(condition: Column) -> Column:
-        return F.sum(F.col("hits") * condition.cast("int"))
-
-    two_ticks = F.window(CLOCK, interval(window_ms + slide_ms), interval(slide_ms))
-    counts = (
-        admitted(messages, stream, settings)
-        .select("tracking_key", "batch_ms", "hits", two_ticks)
-        .groupBy("tracking_key", "window")
-        .agg(hits_if(age_ms < window_ms).alias("hit_count"), hits_if(age_ms > 0).alias("before"))
+    key, now, before = F.col("tracking_key"), F.col("hit_count"), F.col("previous_hit_count")
+    # Generated columns keep the joins' null filters from being pushed below the watermark.
+    names = F.inline(F.array(F.struct(encoded_group(key), F.substr(key, F.instr(key, ":") + 1))))
+    moved = tick_counts(messages, stream, settings, settings.slide_ms).where(now != before)
+    limited = with_limit(
+        moved.select("*", names.alias("request_group", "client")),
+        accounts.withColumn("client", F.url_encode("client")),
+        limits.withColumn("request_group", F.url_encode("request_group")),
     )
-    # Taking the key through a condition on the sums keeps the joins' filters above the watermark.
-    moved_key = F.when(F.col("hit_count") != F.col("before"), F.col("tracking_key"))
-    moved = counts.withColumn("tracking_key", moved_key).dropna(subset="tracking_key")
-    named = with_key_names(moved).where(F.col("status") == "canonical")
-    over = F.col("hit_count") > F.col("window_hits")
-    return (
-        with_limit(named, accounts, limits)
-        .where(over != (F.col("before") > F.col("window_hits")))
-        .select(
-            "tracking_key",
-            window_end().alias("tick_ms"),
-            F.when(over, "raised").otherwise("cleared").alias("alert"),
-            "hit_count",
-            "window_hits",
-        )
+    limit = F.col("window_hits")
+    alert = F.when(now > limit, "raised").otherwise("cleared")
+    return limited.where((now > limit) != (before > limit)).select(
+        "tracking_key", "tick_ms", alert.alias("alert"), "hit_count", "window_hits"
     )
 
 
@@ -143,9 +129,11 @@ def start_unreported_calls(
     )
     two_slots = F.window(CLOCK, interval(2 * patience_ms), interval(patience_ms))
     second_slot_ms = window_end() - patience_ms
-    arrival_ms = F.col("arrival_ms")
+    arrival_ms, check_ms = F.col("arrival_ms"), F.col("check_ms")
+    call = {name: F.when(check_ms < second_slot_ms, F.col(name)) for name in ("check_id", "check_ms")}
     settled = (
-        sightings.select("tracking_key", "check_id", "check_ms", "arrival_ms", two_slots)
+        sightings.select("tracking_key", *call, "arrival_ms", two_slots)
+        .withColumns(call)
         .groupBy("tracking_key", "window", "check_id", "check_ms")
         .agg(
             F.max(F.when(arrival_ms < second_slot_ms, arrival_ms)).alias("last_in_slot_ms"),
@@ -157,9 +145,8 @@ def start_unreported_calls(
 
     def write(slots: DataFrame, batch_id: int) -> None:
         slot = ["tracking_key", "slot_ms"]
-        check_ms = F.col("check_ms")
         keyed = slots.where(F.col("tracking_key").isNotNull())
-        waiting = keyed.where(floor_to(check_ms, patience_ms) == F.col("slot_ms"))
+        waiting = keyed.where(check_ms.isNotNull())
         arrivals = keyed.where(check_ms.isNull()).drop("check_id", "check_ms")
         reported = (F.col("last_in_slot_ms") >= check_ms) | (
             F.col("first_after_ms") <= check_ms + patience_ms

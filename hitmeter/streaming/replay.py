@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitmeter.functions.ticks import floor_div
+from hitmeter.settings import StreamSettings
 from hitmeter.sources.folders import Folder, new_folder
 from hitmeter.streaming.running import stopping
 
+TICKS_PER_RELEASE = 30
 MIN_SLICES = 2
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_FILE = 10_000
@@ -158,10 +160,14 @@ def play(start: Callable[[], Sequence[StreamingQuery]], *replays: Replay) -> Non
                 return
 
 
-def require_unused(spark: SparkSession, checkpoint: str) -> None:
-    """Refuse a checkpoint of an earlier run, to which a new replay would look like new input."""
+def replay_settings(spark: SparkSession, checkpoint: str) -> StreamSettings:
+    """Stream settings for a replay, in which throughput matters and latency does not.
+
+    The checkpoint must be new, because to an earlier run a new replay would be more input.
+    """
     if Folder(spark, checkpoint).names():
         raise FileExistsError(f"a replay needs a new checkpoint, and {checkpoint} is in use")
+    return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_RELEASE)
 
 
 def _require_nothing_dropped(query: StreamingQuery) -> None:

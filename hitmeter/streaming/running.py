@@ -52,15 +52,16 @@ def for_each_batch(
     stream: StreamSettings,
     role: str,
     mode: str = "append",
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start calling `handle` with each micro-batch that has rows, and its id.
 
-    The rows are computed once, however often `handle` reads them. After a failure the last
-    call is repeated with the same rows and id.
+    The rows go through `reduce`, if given, and are computed once however often `handle` reads
+    them. After a failure the last call is repeated with the same rows and id.
     """
 
     def handle_if_any(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = (reduce(batch) if reduce else batch).persist()
         try:
             if batch.count():
                 handle(batch, batch_id)

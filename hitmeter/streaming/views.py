@@ -95,11 +95,7 @@ class CrossSiteView:
 
     def start(self, writes: DataFrame, stream: StreamSettings) -> list[StreamingQuery]:
         """Start following a stream of writes, which may come in any order."""
-
-        def update(batch: DataFrame, _batch_id: int) -> None:
-            self._table.upsert(last_writes(batch))
-
-        return [for_each_batch(writes, update, stream, "view")]
+        return [for_each_batch(writes, self._table.upsert, stream, "view", reduce=last_writes)]
 
     def read(self, at_ms: int | None = None) -> DataFrame:
         """Each key's total over its live counters, at the feed's last tick or a later `at_ms`."""
