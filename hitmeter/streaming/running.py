@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from time import monotonic
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,10 +96,10 @@ def stopping(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQu
 
 def wait_for(queries: Sequence[StreamingQuery], timeout_s: float = float("inf")) -> None:
     """Let a job run until it ends or the time is up. If one query fails, stop all and raise."""
-    deadline = time.monotonic() + timeout_s
+    deadline = monotonic() + timeout_s
     with stopping(queries):
         running = list(queries)
-        while running and time.monotonic() < deadline:
+        while running and monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(0.2)]
 
 
@@ -114,7 +114,7 @@ def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBu
         try:
             attempt()
         except StreamingQueryException as failure:
-            now = time.monotonic()
+            now = monotonic()
             recent = [then for then in recent if now - then < budget.within_s] + [now]
             if len(recent) > budget.restarts:
                 raise

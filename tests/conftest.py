@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from hitmeter import StreamSettings
 from hitmeter.session import build_session
 from tests import awkward_tables
-from tests.support import ALL_TABLES, write_tables
+from tests.support import ALL_TABLES, Inbox, write_tables
 
 settings.register_profile(
     "spark",
@@ -70,3 +71,13 @@ def empty_dir(spark, tmp_path_factory):
 def data_dir(request):
     """Typical tables, then tables full of edge cases, then tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def stream(tmp_path):
+    return StreamSettings(f"{tmp_path}/checkpoint", state_partitions=2)
