@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     ledger = commands.add_parser("ledger", help="merge a load of requests into the daily ledger")
     ledger.set_defaults(command=run_ledger)
     ledger.add_argument("--log", required=True, help="Parquet request log of this load")
-    ledger.add_argument("--load", required=True, type=int, help="ascending number of the load")
+    ledger.add_argument("--load", required=True, type=int, help="number that identifies the load")
     ledger.add_argument("--output", required=True, help="folder of the ledger")
 
     run = commands.add_parser("run", help="run a job over a folder of tables")

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cast alone would also take surrounding white space.
-INTEGER = r"\A[+-]?[0-9]+\z"
+LEADING_INTEGER = r"\A[+-]?[0-9]++,"
+TWO_LEADING_INTEGERS = LEADING_INTEGER + r"[+-]?[0-9]++(?:,|\z)"
 BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 INTENDED_REPLACEMENT = f"(?i)%EF%BF%BD|{REPLACEMENT_CHARACTER}"
 
 
@@ -27,13 +28,23 @@ def payload(event_ms: Column, hits: Column) -> Column:
 
 
 def payload_fields(text: Column) -> Column:
-    """A struct of a payload's `event_ms` and `hits`, each null unless it is a 64-bit integer.
+    """A struct of a payload's `event_ms` and `hits`; fields after the second are ignored.
 
-    Fields after the second are ignored.
+    The struct is null unless both are integers, and one beyond 64 bits is null itself.
     """
-    first = F.substring_index(text, ",", 1)
-    second = F.when(text.contains(","), F.substring_index(F.substring_index(text, ",", 2), ",", -1))
-    return F.struct(_integer(first).alias("event_ms"), _integer(second).alias("hits"))
+    second = F.substring_index(F.substring_index(text, ",", 2), ",", -1).try_cast("bigint")
+    fields = F.struct(_first_field(text).alias("event_ms"), second.alias("hits"))
+    return F.when(text.rlike(TWO_LEADING_INTEGERS), fields)
+
+
+def payload_fault(text: Column) -> Column:
+    """What is wrong with a payload that `payload_fields` could not read."""
+    return (
+        F.when(text.isNull(), "null_payload")
+        .when(~text.contains(","), "missing_field")
+        .when(~text.rlike(LEADING_INTEGER) | _first_field(text).isNull(), "bad_time")
+        .otherwise("bad_hits")
+    )
 
 
 def encoded_group(key: Column) -> Column:
@@ -81,5 +92,5 @@ def site_label(site: Column | str) -> Column:
     return F.concat(readable, F.lit("."), F.substring(F.sha2(site, 256), 1, 16))
 
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+def _first_field(text: Column) -> Column:
+    return F.substring_index(text, ",", 1).try_cast("bigint")

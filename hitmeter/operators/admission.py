@@ -23,18 +23,14 @@ def parse_requests(messages: DataFrame, strict: bool = False) -> DataFrame:
     # Spark copies projected expressions into every later filter, but not generated ones.
     # Generating the fields therefore parses each payload once.
     fields = F.inline(F.array(wire.payload_fields(payload)))
-    error = (
-        F.when(F.col("tracking_key").isNull(), "null_key")
-        .when(payload.isNull(), "null_payload")
-        .when(~payload.contains(","), "missing_field")
-        .when(F.col("event_ms").isNull(), "bad_time")
-        .when(F.col("hits").isNull(), "bad_hits")
-    )
-    valid = F.col("error").isNull()
-    parsed = (
-        messages.select("*", fields)
-        .withColumn("error", error)
-        .withColumns({name: F.when(valid, F.col(name)) for name in ("event_ms", "hits")})
+    has_key = F.isnotnull("tracking_key")
+    valid = has_key & F.isnotnull("event_ms") & F.isnotnull("hits")
+    parsed = messages.select("*", fields).withColumns(
+        {
+            "event_ms": F.when(valid, F.col("event_ms")),
+            "hits": F.when(valid, F.col("hits")),
+            "error": F.when(~has_key, "null_key").when(~valid, wire.payload_fault(payload)),
+        }
     )
     if not strict:
         return parsed

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmeter.operators.groups import with_group_totals
 from hitmeter.operators.request_log import once_each
 from hitmeter.sources.folders import materialize, materialize_observed
 
@@ -113,21 +114,18 @@ def linked_clients(log: DataFrame) -> DataFrame:
         .agg(F.sum("hits").alias("hits"))
     )
     located = visits.where(F.col("source_addr").isNotNull())
-    first_users = located.groupBy("source_addr").agg(F.min("client").alias("peer"))
-    links = located.join(first_users, "source_addr").select(F.col("client").alias("node"), "peer")
-    labels = connected_components(links).withColumnRenamed("node", "client")
+    links = with_group_totals(located, ["source_addr"], "client", {"peer": (F.min, "client")})
+    labels = connected_components(links.withColumnRenamed("client", "node"))
 
     members = (
         visits.groupBy("client")
-        .agg(F.sum("hits").alias("hits"))
-        .join(labels, "client", "left")
+        .agg(F.zeroifnull(F.sum("hits")).alias("hits"))
+        .join(labels.withColumnRenamed("node", "client"), "client", "left")
         .withColumn("cluster_id", F.coalesce("component", "client"))
     )
-    clusters = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_clients"), F.zeroifnull(F.sum("hits")).alias("cluster_hits")
-    )
-    return members.join(clusters, "cluster_id").select(
-        "client", "cluster_id", "cluster_clients", "cluster_hits"
+    totals = {"cluster_clients": (F.sum, F.lit(1)), "cluster_hits": (F.sum, "hits")}
+    return with_group_totals(members, ["cluster_id"], "client", totals).select(
+        "client", "cluster_id", *totals
     )
 
 
@@ -136,23 +134,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` are undirected pairs of `node` and `peer`. The method alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    Neighbours are only ever aggregated or joined, never collected.
+    A node's neighbours are never collected, and those of a hub are spread over many tasks.
     """
     node, peer, smallest = F.col("node"), F.col("peer"), F.col("smallest")
 
-    def smallest_peers(edges: DataFrame, name: str) -> DataFrame:
-        return edges.groupBy(node.alias(name)).agg(F.min(peer).alias("smallest"))
+    def with_smallest_peer(edges: DataFrame) -> DataFrame:
+        return with_group_totals(edges, ["node"], "peer", {"smallest": (F.min, peer)})
 
+    # Every stored edge leads from its greater end to its smaller end.
     edges = materialize(
         links.where(node != peer)
         .select(F.greatest(node, peer).alias("node"), F.least(node, peer).alias("peer"))
         .distinct()
     )
     while True:
-        large_star = edges.join(smallest_peers(edges, "peer"), "peer", "left").select(
-            "node", F.coalesce(smallest, peer).alias("peer"), smallest.isNotNull().alias("moved")
+        both_ways = edges.select(node, peer).union(edges.select(peer, node))
+        # Each node hands its greater neighbours to the smallest node that it knows.
+        large_star = materialize(
+            with_smallest_peer(both_ways)
+            .where(peer > node)
+            .select(
+                peer.alias("node"),
+                F.least(smallest, node).alias("peer"),
+                (smallest < node).alias("moved"),
+            )
         )
-        small_star = large_star.join(smallest_peers(large_star, "node"), "node").select(
+        # Each node hands itself and its smaller neighbours to the smallest of them.
+        small_star = with_smallest_peer(large_star).select(
             F.when(peer == smallest, node).otherwise(peer).alias("node"),
             smallest.alias("peer"),
             (F.col("moved") | (peer != smallest)).alias("moved"),

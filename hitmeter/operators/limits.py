@@ -294,7 +294,8 @@ def fair_shares(requests: DataFrame, kept_share: float = 0.8) -> DataFrame:
     # the fair level, and the right one gives exactly that.
     budget = F.sum("hits").over(everyone) * kept_share - F.zeroifnull(F.sum("hits").over(lighter))
     sharers = F.sum("clients").over(everyone) - F.zeroifnull(F.sum("clients").over(lighter))
-    levels = (
+    # Stored, the levels are broadcast if they prove small, and else a hot hour's join is split.
+    levels = materialize(
         demands.groupBy(*hour, "demand")
         .agg(F.count("*").alias("clients"), F.sum("demand").alias("hits"))
         .withColumn("even_split", budget / sharers)

@@ -9,14 +9,13 @@ A *period* is a row with `from_ms` and an exclusive `to_ms`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import HOUR_MS, ceil_to, floor_div, floor_to
-
-Aggregate = Callable[[Column | str], Column]
+from hitmeter.operators.groups import Aggregate
 
 TICKS_PER_ARRAY = 4_096
 RANK_BANDS_PER_DOUBLING = 64
@@ -79,8 +78,7 @@ def join_touching(
 ) -> DataFrame:
     """Join each key's periods that touch or overlap. None may lie inside another.
 
-    `combine` maps further columns to the aggregate that merges them, such as `F.sum` or
-    `F.max`; it must give the same result when it is applied in stages.
+    `combine` maps further columns to the aggregate that merges them.
     """
 
     def join_within_blocks(rows: DataFrame) -> DataFrame:

@@ -106,18 +106,20 @@ class UsageSketch:
     """A count-min summary of hits per client, kept as a table of `depth` by `width` cells.
 
     An estimate is never too low. With the default shape it is too high by more than 0.01% of
-    all hits with a probability under 0.0001.
+    all hits with a probability under 0.3%.
     """
 
     depth: int = 5
-    width: int = 1 << 16
+    width: int = 1 << 15
 
     def build(self, log: DataFrame) -> DataFrame:
-        """The non-empty cells for a log's positive hits, as `cell` and `hits`."""
+        """Every `cell`, with the sum of the log's positive `hits` that fall in it."""
         charged = log.where(F.col("client").isNotNull() & (F.col("hits") > 0))
+        empty = log.sparkSession.range(self.depth * self.width).select("id", F.lit(0))
         return (
             once_each(charged, "client", "hits")
             .select(self._cells(), "hits")
+            .union(empty)
             .groupBy("cell")
             .agg(F.sum("hits").alias("hits"))
         )
@@ -126,9 +128,9 @@ class UsageSketch:
         """Each client's `estimated_hits`: the smallest of its cells."""
         return (
             clients.select("client", self._cells())
-            .join(cells, "cell", "left")
+            .join(cells, "cell")
             .groupBy("client")
-            .agg(F.min(F.zeroifnull("hits")).alias("estimated_hits"))
+            .agg(F.min("hits").alias("estimated_hits"))
         )
 
     def _cells(self) -> Column:

@@ -1,7 +1,7 @@
 """Limiting each key with a token bucket.
 
 A bucket is a small state machine, so a key's messages are scanned in order. A hot key is still
-scanned in parallel, and exactly: its messages are cut by time into pieces, each piece is first
+scanned in parallel, and exactly: its messages are cut into pieces, each piece is first
 played from every level that the bucket could have, and chaining those outcomes tells the level
 at which each piece really starts.
 
@@ -10,6 +10,7 @@ Levels and costs are integers, in milliseconds of refill.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -20,12 +21,11 @@ from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmeter.functions.ticks import floor_to
 from hitmeter.operators.scanning import scan_rows
-from hitmeter.sources.folders import materialize_observed
+from hitmeter.sources.folders import materialize, materialize_observed
 
 # The scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,20 +67,28 @@ class TokenBucket:
         `messages` have a `tracking_key` and the `MESSAGE_ORDER` columns. `buckets` are in
         `BUCKET_SCHEMA`, and a key without one starts full.
         """
-        touched = buckets.join(messages.select("tracking_key").distinct(), "tracking_key", "semi")
+        keys, figures = materialize_observed(
+            messages.groupBy("tracking_key").agg(F.count("*").alias("messages")),
+            hot_messages=F.sum(F.when(self._is_hot(), F.col("messages"))),
+        )
+        touched = buckets.join(keys, "tracking_key", "semi")
+        starts = touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms"))
         # Beyond these bounds a larger cost or refund has no further effect.
         hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
-        pieces, starts = self._cut_into_pieces(
-            messages.withColumn("cost", hits * self.ms_per_token),
-            touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms")),
+        pieces = messages.withColumns(
+            {"cost": hits * self.ms_per_token, "copies": F.lit(1), "piece": F.lit(0)}
         )
+        if figures["hot_messages"]:
+            hot_keys = keys.where(self._is_hot())
+            pieces, starts = self._split(pieces, starts, hot_keys, figures["hot_messages"])
+
         steps = (
             pieces.withColumn("is_message", F.lit(True))
             .unionByName(starts.withColumn("is_message", F.lit(False)), allowMissingColumns=True)
             .fillna(0)
             .repartition(*PIECE)
             .sortWithinPartitions(*PIECE, "is_message", *MESSAGE_ORDER)
-            .select(*PIECE, "is_message", "arrival_ms", "level", "cost", "hits")
+            .select(*PIECE, "is_message", "arrival_ms", "level", "cost", "copies", "hits")
         )
         decided = scan_rows(steps, partial(_decide, self.full), f"piece BIGINT, {BUCKET_SCHEMA}")
         return (
@@ -93,30 +101,28 @@ class TokenBucket:
             .select("tracking_key", "last.level", "last.level_ms", *TOTALS)
         )
 
-    def _cut_into_pieces(
-        self, messages: DataFrame, starts: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The messages with their `piece`, and the known `level` before each piece."""
-        # This many pieces give the scan of one piece and the chaining of all equal work.
-        pieces = F.greatest(F.sqrt(F.count("*") / self.full), F.lit(MIN_PIECES))
-        lasted_ms = F.max("arrival_ms") - F.min("arrival_ms") + 1
-        hot_keys, figures = materialize_observed(
-            messages.groupBy("tracking_key")
-            .agg(F.count("*").alias("messages"), F.ceil(lasted_ms / pieces).alias("piece_ms"))
-            .where(F.col("messages") >= self.hot_messages),
-            keys=F.count("*"),
-        )
-        if not figures["keys"]:
-            return messages.withColumn("piece", F.lit(0).cast("bigint")), starts
+    def _is_hot(self) -> Column:
+        return F.col("messages") >= self.hot_messages
 
-        cut = messages.join(hot_keys, "tracking_key", "left").withColumn(
-            "piece", floor_to("arrival_ms", F.col("piece_ms"))
+    def _split(
+        self, messages: DataFrame, starts: DataFrame, hot_keys: DataFrame, hot_messages: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Cut the hot keys' messages into pieces, and give each piece its starting level."""
+        hot_keys = materialize(hot_keys)
+        # More pieces than this would make chaining them slower than scanning one.
+        worthwhile = max(MIN_PIECES, math.isqrt(hot_messages // self.full))
+        # Range partitioning samples its bounds, so the pieces are stored to keep them fixed.
+        pieces = materialize(
+            messages.join(hot_keys, "tracking_key", "semi")
+            .groupBy("tracking_key", *MESSAGE_ORDER, "cost")
+            .agg(F.count("*").alias("copies"))
+            .repartitionByRange(worthwhile, "tracking_key", *MESSAGE_ORDER)
+            .withColumn("piece", F.spark_partition_id())
         )
         outcomes = scan_rows(
-            cut.where(F.col("piece_ms").isNotNull())
-            .repartition(*PIECE)
+            pieces.repartitionById(worthwhile, "piece")
             .sortWithinPartitions(*PIECE, *MESSAGE_ORDER)
-            .select(*PIECE, "arrival_ms", "cost"),
+            .select(*PIECE, "arrival_ms", "cost", "copies"),
             partial(_play_from_all_levels, self.full),
             "tracking_key STRING, piece BIGINT, first_ms BIGINT, last_ms BIGINT, "
             "outcomes ARRAY<BIGINT>",
@@ -133,25 +139,30 @@ class TokenBucket:
             partial(_chain_pieces, self.full),
             "tracking_key STRING, piece BIGINT, level BIGINT, arrival_ms BIGINT",
         )
-        other_starts = starts.join(hot_keys, "tracking_key", "anti")
-        return cut, hot_starts.unionByName(other_starts, allowMissingColumns=True)
+        return (
+            messages.join(hot_keys, "tracking_key", "anti").unionByName(pieces),
+            starts.join(hot_keys, "tracking_key", "anti").unionByName(hot_starts, True),
+        )
 
 
 def _decide(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Scan each piece, giving the level that it ends with and its totals."""
     for (key, piece), steps in groupby(rows, itemgetter(0, 1)):
         level, level_ms = full, None
-        messages, hits = {True: 0, False: 0}, {True: 0, False: 0}
-        for _, _, is_message, arrival_ms, known_level, cost, asked in steps:
+        messages = hits = allowed_messages = allowed_hits = 0
+        for _, _, is_message, arrival_ms, known_level, cost, copies, asked in steps:
             if is_message:
                 waited_ms = 0 if level_ms is None else arrival_ms - level_ms
-                level, allowed = _spend(level + waited_ms, cost, full, min)
-                messages[allowed] += 1
-                hits[allowed] += asked
+                level, allowed = _spend(level + waited_ms, cost, copies, full, min)
+                messages += copies
+                hits += copies * asked
+                allowed_messages += allowed
+                allowed_hits += allowed * asked
             else:
                 level = known_level
             level_ms = arrival_ms
-        yield piece, key, level, level_ms, *messages.values(), *hits.values()
+        totals = allowed_messages, messages - allowed_messages, allowed_hits, hits - allowed_hits
+        yield piece, key, level, level_ms, *totals
 
 
 def _play_from_all_levels(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -159,10 +170,10 @@ def _play_from_all_levels(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for (key, piece), messages in groupby(rows, itemgetter(0, 1)):
         levels = paths = np.arange(full + 1)
         first_ms = last_ms = None
-        for place, (_, _, arrival_ms, cost) in enumerate(messages):
+        for place, (_, _, arrival_ms, cost, copies) in enumerate(messages):
             if first_ms is None:
                 first_ms = last_ms = arrival_ms
-            levels, _ = _spend(levels + (arrival_ms - last_ms), cost, full, np.minimum)
+            levels, _ = _spend(levels + (arrival_ms - last_ms), cost, copies, full, np.minimum)
             last_ms = arrival_ms
             if place % MESSAGES_BETWEEN_MERGES == 0:
                 # Starting levels soon run together, and are then followed only once.
@@ -183,8 +194,8 @@ def _chain_pieces(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
             level, level_ms = int(outcomes[level]), last_ms
 
 
-def _spend(level: Any, cost: int, full: int, smaller: Callable) -> tuple[Any, Any]:
-    """The level after a message and whether it is allowed, for one level or an array of them."""
+def _spend(level: Any, cost: int, copies: int, full: int, smaller: Callable) -> tuple[Any, Any]:
+    """The level after equal messages and how many are allowed, for one level or an array."""
     level = smaller(level, full)
-    allowed = cost <= level
+    allowed = smaller(level // cost, copies) if cost > 0 else copies
     return smaller(level - cost * allowed, full), allowed

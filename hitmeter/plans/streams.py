@@ -97,6 +97,9 @@ def resume_usage(
     replay.queue(messages.where(F.col("arrival_ms") >= stop_ms))
     replay.tick_through(replay.last_tick_ms(settings.slide_ms) + meter.drain_ms(stream, settings))
     play(start, replay)
+
+    # One more restart finds no new input, and so writes nothing.
+    play(start, replay)
     return meter.read_usage_table(spark, output).drop("window_ms")
 
 

@@ -28,9 +28,13 @@ class Folder:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._root)
 
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder exists, or the entry `name` in it."""
+        return self._fs.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))

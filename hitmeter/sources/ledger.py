@@ -20,7 +20,7 @@ LEDGER_SCHEMA = (
 class UsageLedger:
     """Requests and hits per UTC date, request group and client, built from numbered loads.
 
-    Loads come in ascending order, and all copies of a request are in the same load.
+    Loads may come in any order. All copies of a request must be in the same load.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,7 +36,8 @@ class UsageLedger:
 
         Only the dates that the load touches are read, and only the rows it changes are written.
         """
-        if self._table.has_step(load):
+        merged_loads = self._table.note() or []
+        if load in merged_loads:
             return False
         incomplete = incomplete_requests(log).withColumn("load", F.lit(load))
         replace_partitions(incomplete, self.quarantine_path, "load")
@@ -46,15 +47,17 @@ class UsageLedger:
             .groupBy(utc_date("event_ms").alias("usage_date"), *PAIR)
             .agg(F.count("*").alias("new_requests"), F.sum("hits").alias("new_hits"))
         )
-        totals, touched = materialize_observed(totals, days=F.collect_set(F.unix_date("usage_date")))
+        days = F.collect_set(F.unix_date("usage_date"))
+        totals, touched = materialize_observed(totals, days=days)
         dates = [F.date_from_unix_date(F.lit(day)) for day in touched["days"]]
         stored = self.read().where(F.col("usage_date").isin(dates))
         merged = totals.join(stored, list(LEDGER_KEY), "left").select(
             *LEDGER_KEY,
             (F.zeroifnull("requests") + F.col("new_requests")).alias("requests"),
             (F.zeroifnull("hits") + F.col("new_hits")).alias("hits"),
-            F.coalesce("first_load", F.lit(load)).alias("first_load"),
-            F.lit(load).alias("last_load"),
+            F.least("first_load", F.lit(load)).alias("first_load"),
+            F.greatest("last_load", F.lit(load)).alias("last_load"),
         )
-        self._table.upsert(merged.hint("rebalance", "usage_date"), step=load)
+        by_date = merged.hint("rebalance", "usage_date").sortWithinPartitions("usage_date")
+        self._table.upsert(by_date, note=[*merged_loads, load])
         return True

@@ -52,6 +52,7 @@ class VersionedTable:
         self._precedence = precedence
         self._max_parts = max_parts
         self._versions = Folder(spark, f"{path}/versions")
+        self._known = _Version()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -77,19 +78,25 @@ class VersionedTable:
         current = self._current()
         self._commit(current, self._stamped(rows, current), [], step, note)
 
-    def upsert(self, rows: DataFrame, step: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, step: int | None = None, note: Any = None) -> None:
         """Insert or update `rows`, one per key."""
         current = self._current()
-        rows = self._stamped(rows, current)
-        if len(current.parts) < self._max_parts:
-            self._commit(current, rows, current.parts, step)
-        else:
-            merged = self._winners(self._read_parts(current.parts).unionByName(rows))
-            self._commit(current, merged, [], step)
+        rows, kept = self._stamped(rows, current), current.parts
+        if len(kept) >= self._max_parts:
+            rows, kept = self._winners(self._read_parts(kept).unionByName(rows)), []
+        self._commit(current, rows, kept, step, note)
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**self._versions.read_record(names[-1])) if names else _Version()
+        """The newest version. Numbers have no gaps, so it is found without listing them all."""
+        number, stride = self._known.number, 1
+        while stride:
+            if self._versions.exists(_file_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._known.number:
+            self._known = _Version(**self._versions.read_record(_file_name(number)))
+        return self._known
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT")
@@ -111,10 +118,14 @@ class VersionedTable:
         rows: DataFrame,
         kept: Sequence[str],
         step: int | None,
-        note: Any = None,
+        note: Any,
     ) -> None:
         number = current.number + 1
         part = f"{number:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/parts/{part}")
         version = _Version(number, [*kept, part], current.step if step is None else step, note)
-        self._versions.write_record(f"{number:012d}.json", asdict(version))
+        self._versions.write_record(_file_name(number), asdict(version))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,10 +53,12 @@ def start_batch_health(
     )
 
     def record(closed: DataFrame, batch_id: int) -> None:
-        if not metrics.has_step(batch_id):
-            earlier = metrics.read().agg(F.zeroifnull(F.max_by("total_hits", "batch_ms"))).scalar()
-            totalled = with_running_total(closed, "batch_ms", HOUR_MS, "hits", "total_hits")
-            metrics.upsert(totalled.withColumn("total_hits", F.col("total_hits") + earlier), batch_id)
+        if metrics.has_step(batch_id):
+            return
+        earlier_hits, new_hits = metrics.note() or 0, closed.agg(F.sum("hits")).first()[0]
+        totalled = with_running_total(closed, "batch_ms", HOUR_MS, "hits", "total_hits")
+        carried_on = totalled.withColumn("total_hits", F.col("total_hits") + earlier_hits)
+        metrics.upsert(carried_on, batch_id, note=earlier_hits + new_hits)
 
     return [for_each_batch(figures, record, stream, "health")]
 

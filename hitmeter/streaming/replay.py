@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from hitmeter.functions.ticks import floor_div
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.folders import Folder, new_folder
-from hitmeter.streaming.running import stopping
+from hitmeter.streaming.running import late_rows, stopping
 
 TICKS_PER_RELEASE = 30
 MIN_SLICES = 2
@@ -97,8 +97,9 @@ class Replay:
         }
         staged = self._unused_path()
         rows_per_file = max(MIN_ROWS_PER_FILE, math.ceil(count / (slices * tasks)))
-        writer = rows.withColumns(places).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(*places).parquet(staged)
+        # The files are read only once, so dictionaries would cost more than they save.
+        layout = {"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": False}
+        rows.withColumns(places).write.options(**layout).partitionBy(*places).parquet(staged)
         numbers = (int(name.removeprefix("slice=")) for name in Folder(self._spark, staged).names())
         self._waiting.extend(f"{staged}/slice={number}" for number in sorted(numbers))
 
@@ -155,7 +156,8 @@ def play(start: Callable[[], Sequence[StreamingQuery]], *replays: Replay) -> Non
         while True:
             for query in queries:
                 query.processAllAvailable()
-                _require_nothing_dropped(query)
+                if any(map(late_rows, query.recentProgress)):
+                    raise RuntimeError("replayed rows came after their window had closed")
             if not sum(replay.deliver() for replay in replays):
                 return
 
@@ -168,13 +170,3 @@ def replay_settings(spark: SparkSession, checkpoint: str) -> StreamSettings:
     if Folder(spark, checkpoint).names():
         raise FileExistsError(f"a replay needs a new checkpoint, and {checkpoint} is in use")
     return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_RELEASE)
-
-
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        raise RuntimeError(f"{dropped} replayed rows came after their window had closed")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from hitmeter.functions.ticks import interval
@@ -20,6 +21,7 @@ from hitmeter.sources.folders import Folder, replace_partitions
 
 logger = logging.getLogger(__name__)
 
+POLL_S = 2
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These apply to every query unless the session has its own value.
@@ -33,6 +35,13 @@ STREAMING_DEFAULTS = {
     # Without this, every message of a hot key is shuffled to the task that holds its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+SINGLE_MACHINE_DEFAULTS = {
+    # On a local disk the usual manager starts a process for every checkpoint file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def append_to_table(
@@ -81,7 +90,9 @@ def read_output(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     """What a streaming job has written to `path` so far, which may be nothing."""
     reader = spark.read.schema(schema)
     nothing = reader.parquet()
-    return reader.parquet(path).select(*nothing.columns) if Folder(spark, path).names() else nothing
+    if not Folder(spark, path).exists():
+        return nothing
+    return reader.parquet(path).select(*nothing.columns)
 
 
 @contextmanager
@@ -94,13 +105,28 @@ def stopping(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQu
             query.stop()
 
 
+def late_rows(progress: StreamingQueryProgress) -> int:
+    """How many rows a micro-batch left out because their window had already closed."""
+    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+
+
 def wait_for(queries: Sequence[StreamingQuery], timeout_s: float = float("inf")) -> None:
-    """Let a job run until it ends or the time is up. If one query fails, stop all and raise."""
+    """Let a job run until it ends or the time is up. If one query fails, stop all and raise.
+
+    Rows that come later than the job allows for are reported in the log.
+    """
     deadline = monotonic() + timeout_s
     with stopping(queries):
-        running = list(queries)
-        while running and monotonic() < deadline:
-            running = [query for query in running if not query.awaitTermination(0.2)]
+        checked = dict.fromkeys(queries, -1)
+        while checked and monotonic() < deadline:
+            for query in list(checked):
+                ended = query.awaitTermination(POLL_S)
+                for progress in query.recentProgress:
+                    if progress.batchId > checked[query] and late_rows(progress):
+                        logger.warning("micro-batch %d had rows that came too late", progress.batchId)
+                        checked[query] = progress.batchId
+                if ended:
+                    del checked[query]
 
 
 def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBudget()) -> int:
@@ -119,11 +145,18 @@ def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBu
             if len(recent) > budget.restarts:
                 raise
             restarts += 1
-            logger.warning("restart %d after: %s", restarts, str(failure).partition("\n")[0])
+            logger.warning("restart %d after: %s", restarts, _summary(failure))
         else:
             return restarts
 
 
+def _summary(failure: StreamingQueryException) -> str:
+    """The cause of a failure, without the query plan and the stack traces that come with it."""
+    cause = str(failure).partition("=== Streaming Query ===")[0]
+    lines = [line for line in cause.splitlines() if line and not line[0].isspace()]
+    return lines[-1] if lines else cause
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, stream: StreamSettings, role: str
 ) -> StreamingQuery:
@@ -143,6 +176,7 @@ def _query_settings(spark: SparkSession, stream: StreamSettings) -> Iterator[Non
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
     defaults = dict(STREAMING_DEFAULTS)
     if is_local(spark):
+        defaults.update(SINGLE_MACHINE_DEFAULTS)
         defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if stream.state_partitions:

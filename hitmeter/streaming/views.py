@@ -78,37 +78,56 @@ class MinuteUsage:
 
 
 class CrossSiteView:
-    """Each key's latest counter at each site, kept from the store's feed of writes.
+    """Each key's usage over all sites, as of the latest tick in the store's feed of writes.
 
-    A write only replaces one with an earlier tick, and deletes are kept, so a late upsert
-    revives nothing. Expiry needs no write: it is applied when the view is read.
+    Beside the view lies each document's last write. That is only replaced by one with a later
+    tick, and deletes are kept, so a late upsert revives nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(
+        self._documents = VersionedTable(
             spark,
-            path,
-            "doc_id STRING, tick_ms BIGINT, write_id BIGINT, body STRING, expires_ms BIGINT",
-            key=["doc_id"],
+            f"{path}/documents",
+            "tracking_key STRING, site STRING, tick_ms BIGINT, write_id BIGINT, "
+            "hit_count BIGINT, expires_ms BIGINT",
+            key=["tracking_key", "site"],
             precedence=["tick_ms", "write_id"],
         )
+        self._totals = VersionedTable(
+            spark,
+            f"{path}/totals",
+            "tracking_key STRING, sites_seen BIGINT, sites_alive BIGINT, total_count BIGINT, "
+            "last_tick_ms BIGINT",
+            key=["tracking_key"],
+        )
 
     def start(self, writes: DataFrame, stream: StreamSettings) -> list[StreamingQuery]:
         """Start following a stream of writes, which may come in any order."""
-        return [for_each_batch(writes, self._table.upsert, stream, "view", reduce=last_writes)]
-
-    def read(self, at_ms: int | None = None) -> DataFrame:
-        """Each key's total over its live counters, at the feed's last tick or a later `at_ms`."""
-        documents = self._table.read()
-        now = documents.agg(F.max("tick_ms")).scalar() if at_ms is None else F.lit(at_ms)
-        return (
-            with_counter_fields(documents)
-            .withColumn("alive", F.col("expires_ms") > now)
+        return [for_each_batch(writes, self._update, stream, "view", reduce=last_writes)]
+
+    def read(self) -> DataFrame:
+        """One row for every key that was ever written or deleted."""
+        return self._totals.read()
+
+    def _update(self, writes: DataFrame, _batch_id: int) -> None:
+        """Recompute the keys that were written, and those with a counter that has now expired."""
+        previous_ms = self._totals.note()
+        now_ms = writes.agg(F.greatest(F.max("tick_ms"), F.lit(previous_ms))).first()[0]
+        written = with_counter_fields(writes)
+        self._documents.upsert(written)
+
+        documents = self._documents.read()
+        alive = F.col("expires_ms") > now_ms
+        expired = documents.where(~alive & (F.col("expires_ms") > F.lit(previous_ms)))
+        affected = written.select("tracking_key").union(expired.select("tracking_key"))
+        totals = (
+            documents.join(affected.distinct(), "tracking_key", "semi")
             .groupBy("tracking_key")
             .agg(
                 F.count("*").alias("sites_seen"),
-                F.count_if("alive").alias("sites_alive"),
-                F.sum(F.when(F.col("alive"), F.col("hit_count")).otherwise(0)).alias("total_count"),
+                F.count_if(alive).alias("sites_alive"),
+                F.sum(F.when(alive, F.col("hit_count")).otherwise(0)).alias("total_count"),
                 F.max("tick_ms").alias("last_tick_ms"),
             )
         )
+        self._totals.upsert(totals, note=now_ms)

@@ -108,7 +108,7 @@ def test_client_usage(spark, data_dir):
 def test_a_crowded_usage_sketch_keeps_its_size_and_never_understates(spark, medium_dir):
     sketch, exact = sketches.UsageSketch(depth=3, width=32), charged_hits(medium_dir)
     cells = sketch.build(REQUEST_LOG.read(spark, medium_dir))
-    assert cells.count() <= 3 * 32
+    assert cells.count() == 3 * 32
     estimated = sketch.estimate(cells, API_ACCOUNTS.read(spark, medium_dir)).collect()
     assert all(hits >= exact[client] for client, hits in estimated)
 

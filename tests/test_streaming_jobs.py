@@ -151,5 +151,6 @@ def test_a_late_upsert_does_not_revive_a_deleted_counter(spark, tmp_path, stream
         assert bag(view.read()) == {("k", 1, 1, 3, 4_000): 1}
         feed.send([(2, "k:b", 6_000, "delete", None, None, 0)], *queries)
         feed.send([(3, "k:b", 4_000, "upsert", '{"count":9}', 10, 0)], *queries)
-    assert bag(view.read()) == {("k", 2, 1, 3, 6_000): 1}
-    assert bag(view.read(at_ms=14_000)) == {("k", 2, 0, 0, 6_000): 1}
+        assert bag(view.read()) == {("k", 2, 1, 3, 6_000): 1}
+        feed.send([(4, "foreign", 14_000, "delete", None, None, 0)], *queries)
+    assert bag(view.read()) == {("k", 2, 0, 0, 6_000): 1}
