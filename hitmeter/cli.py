@@ -23,10 +23,10 @@ from hitmeter.session import build_session
 from hitmeter.settings import DEFAULT_TOPIC, DEFAULTS, MeterSettings, RestartBudget, StreamSettings
 from hitmeter.sources import topics
 from hitmeter.sources.ledger import UsageLedger
-from hitmeter.sources.stores import ExternalStore, TableStore
+from hitmeter.sources.stores import CounterStore, ExternalStore, TableStore
 from hitmeter.sources.tables import REQUEST_LOG, REQUEST_MESSAGES
 from hitmeter.streaming import meter
-from hitmeter.streaming.clock import on_wall_clock, wall_clock_trigger_ms
+from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock, stamped_on_receipt
 from hitmeter.streaming.replay import play, replay_settings
 from hitmeter.streaming.running import wait_for, with_restarts
 
@@ -84,9 +84,8 @@ def run_meter(spark: SparkSession, options: argparse.Namespace) -> None:
         replay = meter.replay_for_meter(archive, stream, settings)
         attempt = partial(play, partial(_start_meter, replay.stream(), stream, options), replay)
     else:
-        messages, trigger_ms = _live_messages(spark, options), settings.slide_ms
-        if options.clock == "wall":
-            messages, trigger_ms = on_wall_clock(messages), wall_clock_trigger_ms(settings)
+        messages = _live_messages(spark, options)
+        trigger_ms = live_trigger_ms(settings)
         stream = StreamSettings(
             options.checkpoint, None if options.once else trigger_ms, options.lateness_ms, **tuning
         )
@@ -205,13 +204,18 @@ def _live_messages(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _start_meter(
     messages: DataFrame, stream: StreamSettings, options: argparse.Namespace
 ) -> list[StreamingQuery]:
-    if options.writer:
-        store = ExternalStore(pkgutil.resolve_name(options.writer))
-    elif options.store:
-        store = TableStore(messages.sparkSession, options.store)
+    """Start counting into the chosen sink, and quarantining beside it."""
+    counted = messages
+    if options.clock == "wall" and not options.archive:
+        counted, messages = on_wall_clock(messages), stamped_on_receipt(messages)
+    if store := _chosen_store(messages.sparkSession, options):
+        counting = meter.start_store_writer(counted, store, stream, options.settings)
     else:
-        return meter.start_change_log(messages, options.output, stream, options.settings)
-    return [
-        *meter.start_store_writer(messages, store, stream, options.settings),
-        meter.start_quarantine(messages, options.output, stream),
-    ]
+        counting = meter.start_change_log(counted, options.output, stream, options.settings)
+    return counting + meter.start_quarantine(messages, options.output, stream)
+
+
+def _chosen_store(spark: SparkSession, options: argparse.Namespace) -> CounterStore | None:
+    if options.writer:
+        return ExternalStore(pkgutil.resolve_name(options.writer))
+    return TableStore(spark, options.store) if options.store else None

@@ -1,7 +1,7 @@
 """Time arithmetic on epoch milliseconds.
 
-Everything is done in integers, rounds towards the past also before 1970, and is independent
-of the session's time zone.
+Everything is done in integers, also holds before 1970, and is independent of the session's
+time zone.
 """
 
 from __future__ import annotations

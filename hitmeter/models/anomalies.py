@@ -20,6 +20,8 @@ FACETS = ("group", "site", "address", "hour")
 TIME_OF_DAY_MS = 4 * HOUR_MS
 # What is usual for all clients counts as much as this many of a client's own days.
 PRIOR_DAYS = 2
+# A day of this many requests is half believed.
+PRIOR_REQUESTS = 5
 # Keeps a facet in which nobody varies from turning rounding noise into a signal.
 MIN_SPREAD = 0.05
 SCORE_DIGITS = 4
@@ -68,8 +70,8 @@ def unusual_days(log: DataFrame) -> DataFrame:
     """Every client's every day with a `score`, and its `place` from the most unusual down.
 
     The score adds up, in standard deviations, by how much each facet is more novel than is
-    usual for the client, and is discounted while the client has little history. `main_facet`
-    contributed most. Equal scores share a place.
+    usual for the client. It is discounted if the client has little history or the day few
+    requests. `main_facet` contributed most. Equal scores share a place.
     """
     novelty, other_days = F.col("novelty"), F.col("other_days")
     facets = materialize(facet_novelty(log))
@@ -79,7 +81,8 @@ def unusual_days(log: DataFrame) -> DataFrame:
     )
     on_other_days = F.sum(novelty).over(Window.partitionBy("client", "facet")) - novelty
     usual = (on_other_days + PRIOR_DAYS * F.col("common")) / (other_days + PRIOR_DAYS)
-    confidence = other_days / (other_days + PRIOR_DAYS)
+    requests = F.col("requests")
+    confidence = other_days / (other_days + PRIOR_DAYS) * requests / (requests + PRIOR_REQUESTS)
     surprise = F.greatest(confidence * (novelty - usual) / F.col("spread"), F.lit(0.0))
     strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "facet")))
     scored = (

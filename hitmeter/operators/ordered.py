@@ -106,14 +106,23 @@ def join_touching(
 def with_running_total(
     rows: DataFrame, position: str, block_size: int, value: str, name: str
 ) -> DataFrame:
-    """Add `name`: the sum of `value` over all rows up to and including each row's `position`."""
-    blocked = rows.withColumn("_block", floor_to(position, block_size))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy("_block").agg(
-        F.zeroifnull(F.sum(F.sum(value)).over(earlier_blocks)).alias(name)
+    """Add `name`: the sum of the integer `value` over all rows up to each row's `position`.
+
+    Every task receives the totals of all blocks, so `block_size` should leave few of them.
+    """
+    block = floor_to(position, block_size)
+    totals = rows.groupBy(block.alias("block")).agg(F.sum(value).alias("total"))
+    with_earlier_blocks = F.aggregate(
+        F.filter("_blocks", lambda other: other["block"] < block),
+        name,
+        lambda so_far, other: so_far + other["total"],
+    )
+    return (
+        rows.withColumn(name, F.sum(value).over(Window.partitionBy(block).orderBy(position)))
+        .withColumn("_blocks", totals.agg(F.collect_list(F.struct("block", "total"))).scalar())
+        .withColumn(name, with_earlier_blocks)
+        .drop("_blocks")
     )
-    in_block = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
-    return blocked.join(carried, "_block").withColumn(name, F.col(name) + in_block).drop("_block")
 
 
 def with_later_minimum(

@@ -20,17 +20,20 @@ from hitmeter.settings import MeterSettings, StreamSettings
 CLOCK = "clock"
 
 
+def stamped_on_receipt(messages: DataFrame) -> DataFrame:
+    """Set `arrival_ms` to the time of the micro-batch that takes each message."""
+    return messages.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
+
+
 def on_wall_clock(messages: DataFrame) -> DataFrame:
-    """Stamp `arrival_ms` on receipt, and add a heartbeat to every micro-batch."""
+    """Stamp messages on receipt, and add a heartbeat to every micro-batch."""
     reader = messages.sparkSession.readStream.format("rate-micro-batch")
     heartbeats = reader.options(rowsPerBatch=1, numPartitions=1).load().select()
-    return messages.unionByName(heartbeats, allowMissingColumns=True).withColumn(
-        "arrival_ms", F.unix_millis(F.current_timestamp())
-    )
+    return stamped_on_receipt(messages.unionByName(heartbeats, allowMissingColumns=True))
 
 
-def wall_clock_trigger_ms(settings: MeterSettings) -> int:
-    """A trigger interval for the wall clock.
+def live_trigger_ms(settings: MeterSettings) -> int:
+    """A trigger interval for following live traffic.
 
     A tick is written one micro-batch after the clock has passed it, so several micro-batches
     per slide keep the counters fresh.

@@ -16,7 +16,7 @@ from hitmeter.plans import streams, streams_sql
 from hitmeter.sources.stores import ExternalStore, TableStore
 from hitmeter.sources.tables import REQUEST_MESSAGES
 from hitmeter.streaming import meter, running
-from hitmeter.streaming.clock import on_wall_clock, wall_clock_trigger_ms
+from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock
 from hitmeter.streaming.generations import Handover
 from hitmeter.streaming.replay import Replay, play, replay_settings
 from hitmeter.streaming.running import append_to_table, stopping, wait_for, with_restarts
@@ -88,7 +88,8 @@ def test_any_cut_gives_the_same_counts(spark, tmp_path, inbox, shape, ticks_per_
 
 
 def test_bad_messages_move_the_clock_and_are_quarantined(spark, tmp_path, inbox, stream):
-    with stopping(meter.start_change_log(inbox.stream, str(tmp_path), stream)) as queries:
+    job = (inbox.stream, str(tmp_path), stream)
+    with stopping(meter.start_change_log(*job) + meter.start_quarantine(*job)) as queries:
         inbox.send([message("k", 1, 3), heartbeat(5), (1, 0, 0, "k", "1;3", 12_000)], *queries)
     assert bag(meter.read_change_log(spark, str(tmp_path)), "op") == {("upsert",): 5, ("delete",): 1}
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
@@ -99,7 +100,7 @@ def test_the_wall_clock_clears_counters_while_the_topic_is_silent(spark, tmp_pat
     settings = MeterSettings(2_000, 1_000)
     soon_ms = time.time_ns() // 10**6 + 600_000
     inbox.send([message("k", 0, 3, event_ms=soon_ms), message("stale", soon_ms, event_ms=0)])
-    stream = StreamSettings(f"{tmp_path}/checkpoint", wall_clock_trigger_ms(settings))
+    stream = StreamSettings(f"{tmp_path}/checkpoint", live_trigger_ms(settings))
     deadline = time.monotonic() + 90
     with stopping(meter.start_usage_table(on_wall_clock(inbox.stream), str(tmp_path), stream, settings)):
         while len(counts_in(spark, tmp_path)) < 5 and time.monotonic() < deadline:
