@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. `@file` stands for the arguments in that file, one per line."""
     parser = argparse.ArgumentParser("hitmeter", description=__doc__, fromfile_prefix_chars="@")
-    parser.add_argument("--name", default="hitmeter", help="name of the application and its queries")
+    parser.add_argument("--name", default="hitmeter", help="of the application and its queries")
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

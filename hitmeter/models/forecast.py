@@ -68,13 +68,15 @@ def forecast_day(hourly: DataFrame, date: dt.date) -> DataFrame:
     shape = dated.where(recent).groupBy("time_ms").agg((F.sum(requests) / history).alias("share"))
 
     group = Window.partitionBy("request_group")
+
+    def departure(half: str) -> Column:
+        return F.col(half) - F.sum(half).over(group) * F.col("share")
+
     odd, even = F.col("odd_departure"), F.col("even_departure")
-    departures = {
-        f"{half}_departure": F.col(f"{half}_days") - F.sum(f"{half}_days").over(group) * F.col("share")
-        for half in ("odd", "even")
-    }
+    departures = {"odd_departure": departure("odd_days"), "even_departure": departure("even_days")}
     # Split-half reliability: the part of a group's own shape that odd and even days agree on.
-    agreement = F.try_divide(4 * F.sum(odd * even).over(group), F.sum((odd + even) ** 2).over(group))
+    shared, observed = 4 * F.sum(odd * even).over(group), F.sum((odd + even) ** 2).over(group)
+    agreement = F.try_divide(shared, observed)
     own = F.col("odd_days") + F.col("even_days")
     smoothed = own - (1 - F.greatest(agreement, F.lit(0.0))) * (odd + even)
     scale = _expected_total(daily_totals, date) / history

@@ -53,4 +53,5 @@ def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
         return F.struct(sum(d * d for d in offsets), candidate["segment"].alias("segment"))
 
     nearest = F.array_min(F.transform("centres", distance_to))["segment"]
-    return profiles.withColumn("centres", all_centres).withColumn("segment", nearest).drop("centres")
+    with_centres = profiles.withColumn("centres", all_centres)
+    return with_centres.withColumn("segment", nearest).drop("centres")

@@ -58,7 +58,7 @@ def project_hits(requests: DataFrame) -> DataFrame:
     return requests.select("tracking_key", "arrival_ms", "batch_ms", "hits")
 
 
-def judge_messages(messages: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
+def classify_messages(messages: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
     """Every message, parsed and in its batch, with `stale` added."""
     batched = assign_batches(parse_requests(messages), settings)
     return batched.withColumn("stale", is_stale(settings))
@@ -66,7 +66,7 @@ def judge_messages(messages: DataFrame, settings: Windowing = DEFAULTS) -> DataF
 
 def valid_requests(messages: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
     """The messages that parse, stale or not."""
-    return judge_messages(messages, settings).where(F.col("error").isNull()).drop("error")
+    return classify_messages(messages, settings).where(F.col("error").isNull()).drop("error")
 
 
 def accepted_requests(messages: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:

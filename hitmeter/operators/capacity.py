@@ -7,34 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmeter.functions.ticks import floor_div
 from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.admission import is_stale
-from hitmeter.operators.ordered import each_tick
-from hitmeter.operators.windows import KEY, count_runs, sliding_sum, ticks_in_run
+from hitmeter.operators.windows import KEY, count_runs, sliding_sum, tick_counts
 from hitmeter.settings import DEFAULT_SLIDE_MS, DEFAULTS, MeterSettings, Windowing
 
 TRIAL_WINDOWS_MS = (2_000, 10_000, 30_000, 60_000, 600_000)
 
 
-def peak_of_run() -> Column:
-    """A struct of a run's `count` and `earliness`, whose maximum is the earliest peak."""
-    return F.struct(F.col("hit_count").alias("count"), (-F.col("from_ms")).alias("earliness"))
+def peak_candidate() -> Column:
+    """A struct of a tick's `count` and `earliness`, whose maximum is the earliest peak."""
+    return F.struct(F.col("hit_count").alias("count"), (-F.col("tick_ms")).alias("earliness"))
 
 
 def peak_usage(requests: DataFrame, settings: MeterSettings = DEFAULTS) -> DataFrame:
     """Each key's greatest count, the first tick with it, its busy ticks and its total hits."""
-    # Every hit is counted at the same number of ticks, so the counts also give the total.
-    hit_ticks = F.sum(F.col("hit_count").cast("decimal(20,0)") * ticks_in_run(settings))
-    ticks_per_hit = F.lit(settings.window_ms // settings.slide_ms)
-    peak = F.max(peak_of_run())
+    # Windows that end on multiples of their length hold every hit exactly once.
+    tiles = F.col("tick_ms") % settings.window_ms == 0
+    peak = F.max(peak_candidate())
     return (
-        count_runs(requests, settings)
+        sliding_sum(requests, settings)
         .groupBy(*KEY)
         .agg(
             peak["count"].alias("peak_count"),
             (-peak["earliness"]).alias("peak_tick_ms"),
-            F.sum(ticks_in_run(settings)).alias("busy_ticks"),
-            F.call_function("div", hit_ticks, ticks_per_hit).alias("total_hits"),
+            F.count("*").alias("busy_ticks"),
+            F.sum(F.when(tiles, F.col("hit_count"))).alias("total_hits"),
         )
     )
 
@@ -59,9 +58,9 @@ def top_keys(requests: DataFrame, settings: Windowing = DEFAULTS, places: int =
 
 def counts_by_group(requests: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
     """A row of `encoded_group`, `tick_ms` and `hit_count` per busy key that names a group."""
-    runs = count_runs(requests.where(F.col("tracking_key").contains(":")), settings)
-    grouped = runs.withColumn("encoded_group", encoded_group(F.col("tracking_key")))
-    return each_tick(grouped, settings.slide_ms).select("encoded_group", "tick_ms", "hit_count")
+    grouped = requests.withColumn("encoded_group", encoded_group(F.col("tracking_key")))
+    counts = sliding_sum(grouped.dropna(subset="encoded_group"), settings, (*KEY, "encoded_group"))
+    return counts.drop(*KEY)
 
 
 def group_usage(requests: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
@@ -79,10 +78,7 @@ def group_usage(requests: DataFrame, settings: Windowing = DEFAULTS) -> DataFram
 
 def store_write_load(requests: DataFrame, settings: Windowing = DEFAULTS) -> DataFrame:
     """The meter's writes at each tick, by what they do to the stored count."""
-    runs = count_runs(requests, settings, tail_ms=settings.zero_tail_ms)
-    now = F.col("hit_count")
-    opens_run = F.col("tick_ms") == F.col("from_ms")
-    before = F.when(opens_run, F.col("previous_hit_count")).otherwise(now)
+    now, before = F.col("hit_count"), F.col("previous_hit_count")
     kinds = {
         "inserts": (before == 0) & (now != 0),
         "updates": (before != 0) & (now != 0) & (now != before),
@@ -91,7 +87,7 @@ def store_write_load(requests: DataFrame, settings: Windowing = DEFAULTS) -> Dat
         "idle_deletes": (before == 0) & (now == 0),
     }
     return (
-        each_tick(runs, settings.slide_ms)
+        tick_counts(requests, settings, tail_ms=settings.zero_tail_ms)
         .groupBy("tick_ms")
         .agg(*(F.count_if(applies).alias(kind) for kind, applies in kinds.items()))
     )
@@ -124,7 +120,8 @@ def compare_windows(
 
     batches = outcomes_by(*KEY, "batch_ms").where(F.col("hits").isNotNull())
     per_trial = Windowing(F.col("window_ms"), slide_ms)
-    ticks, nonzero = ticks_in_run(per_trial), F.col("hit_count") != 0
+    ticks = floor_div(F.col("to_ms") - F.col("from_ms"), slide_ms)
+    nonzero = F.col("hit_count") != 0
     writes = (
         count_runs(batches, per_trial, (*KEY, "window_ms"), tail_ms=per_trial.zero_tail_ms)
         .groupBy("window_ms")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import HOUR_MS, MINUTE_MS, floor_to, tick_after
-from hitmeter.operators.admission import accepted_requests, judge_messages, valid_requests
+from hitmeter.operators.admission import accepted_requests, classify_messages, valid_requests
 from hitmeter.operators.ordered import each_tick, exact_percentiles, with_next
 from hitmeter.operators.windows import KEY, count_runs
 from hitmeter.settings import DEFAULTS, MeterSettings
@@ -130,7 +130,7 @@ def receiver_stalls(messages: DataFrame, settings: MeterSettings = DEFAULTS) ->
     window_ms = settings.window_ms
     # A longer silence cannot fit inside a slot of one window, so the slots' ends reveal them all.
     instants = materialize(
-        judge_messages(messages, settings)
+        classify_messages(messages, settings)
         .groupBy("receiver", "arrival_ms")
         .agg(*_staleness_totals())
         .withColumn("slot_ms", floor_to("arrival_ms", window_ms))

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import HOUR_MS, SECOND_MS, floor_div, floor_to, utc_date
-from hitmeter.operators.capacity import peak_of_run
+from hitmeter.operators.capacity import peak_candidate
 from hitmeter.operators.ordered import exact_percentiles, join_touching
 from hitmeter.operators.request_log import PAIR, batched_by_event_time, once_each
-from hitmeter.operators.windows import count_runs, ticks_in_run, window_entries
+from hitmeter.operators.windows import sliding_sum, window_entries
 from hitmeter.settings import DEFAULTS, MeterSettings
 from hitmeter.sources.folders import materialize
 
@@ -89,10 +89,11 @@ def breach_episodes(
     requests: DataFrame, accounts: DataFrame, limits: DataFrame, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
     """Each unbroken series of ticks at which a pair was above its limit, with its peak."""
-    breaches = over_limit(_pair_runs(requests, settings), accounts, limits)
-    episodes = join_touching(
-        breaches.withColumn("peak", peak_of_run()), PAIR, {"peak": F.max, "window_hits": F.max}
-    )
+    breaches = over_limit(_pair_counts(requests, settings), accounts, limits)
+    tick = F.col("tick_ms")
+    periods = {"from_ms": tick, "to_ms": tick + settings.slide_ms, "peak": peak_candidate()}
+    combine = {"peak": F.max, "window_hits": F.max}
+    episodes = join_touching(breaches.withColumns(periods), PAIR, combine)
     return episodes.select(
         *PAIR,
         F.col("from_ms").alias("first_tick_ms"),
@@ -162,9 +163,12 @@ def trial_limits(
     Traffic is first reduced to how many ticks, and how many clients' peaks, had each count. A
     further percentage then costs next to nothing.
     """
-    runs = _pair_runs(requests, settings)
-    ticks = runs.select(*PAIR, "hit_count", ticks_in_run(settings).alias("ticks"))
-    peaks = runs.groupBy(*PAIR).agg(F.max("hit_count").alias("hit_count"), F.lit(1).alias("peaks"))
+    ticks = (
+        _pair_counts(requests, settings)
+        .groupBy(*PAIR, "hit_count")
+        .agg(F.count("*").alias("ticks"))
+    )
+    peaks = ticks.groupBy(*PAIR).agg(F.max("hit_count").alias("hit_count"), F.lit(1).alias("peaks"))
     histogram = (
         ticks.unionByName(peaks, allowMissingColumns=True)
         .join(accounts, "client")
@@ -195,7 +199,7 @@ def recommended_limits(
 ) -> DataFrame:
     """For each group and tier, the limit that 95% of its clients never exceeded."""
     peaks = materialize(
-        _pair_runs(requests, settings)
+        _pair_counts(requests, settings)
         .groupBy(*PAIR)
         .agg(F.max("hit_count").alias("peak"))
         .join(accounts.where(F.col("tier").isNotNull()), "client")
@@ -305,5 +309,5 @@ def fair_shares(requests: DataFrame, kept_share: float = 0.8) -> DataFrame:
     return demands.join(levels, hour).withColumn("granted", F.least("demand", "fair_level"))
 
 
-def _pair_runs(requests: DataFrame, settings: MeterSettings) -> DataFrame:
-    return count_runs(batched_by_event_time(requests, settings), settings, PAIR)
+def _pair_counts(requests: DataFrame, settings: MeterSettings) -> DataFrame:
+    return sliding_sum(batched_by_event_time(requests, settings), settings, PAIR)

@@ -1,9 +1,9 @@
 """Limiting each key with a token bucket.
 
 A bucket is a small state machine, so a key's messages are scanned in order. A hot key is still
-scanned in parallel, and exactly: its messages are cut into pieces, each piece is first
-played from every level that the bucket could have, and chaining those outcomes tells the level
-at which each piece really starts.
+scanned in parallel, and exactly: its messages are cut into pieces, each piece is first played
+from every level that the bucket could have, and chaining those outcomes tells the level at which
+each piece really starts.
 
 Levels and costs are integers, in milliseconds of refill.
 """
@@ -82,6 +82,7 @@ class TokenBucket:
             hot_keys = keys.where(self._is_hot())
             pieces, starts = self._split(pieces, starts, hot_keys, figures["hot_messages"])
 
+        # A piece's known starting level goes ahead of its messages, as a row of its own.
         steps = (
             pieces.withColumn("is_message", F.lit(True))
             .unionByName(starts.withColumn("is_message", F.lit(False)), allowMissingColumns=True)
@@ -91,6 +92,7 @@ class TokenBucket:
             .select(*PIECE, "is_message", "arrival_ms", "level", "cost", "copies", "hits")
         )
         decided = scan_rows(steps, partial(_decide, self.full), f"piece BIGINT, {BUCKET_SCHEMA}")
+        # A stored bucket has no piece, so it adds its totals but is never the last.
         return (
             decided.unionByName(touched, allowMissingColumns=True)
             .groupBy("tracking_key")
@@ -108,19 +110,20 @@ class TokenBucket:
         self, messages: DataFrame, starts: DataFrame, hot_keys: DataFrame, hot_messages: int
     ) -> tuple[DataFrame, DataFrame]:
         """Cut the hot keys' messages into pieces, and give each piece its starting level."""
+        # Stored apart, the few hot keys are small enough for Spark to broadcast.
         hot_keys = materialize(hot_keys)
         # More pieces than this would make chaining them slower than scanning one.
-        worthwhile = max(MIN_PIECES, math.isqrt(hot_messages // self.full))
+        piece_count = max(MIN_PIECES, math.isqrt(hot_messages // self.full))
         # Range partitioning samples its bounds, so the pieces are stored to keep them fixed.
         pieces = materialize(
             messages.join(hot_keys, "tracking_key", "semi")
             .groupBy("tracking_key", *MESSAGE_ORDER, "cost")
             .agg(F.count("*").alias("copies"))
-            .repartitionByRange(worthwhile, "tracking_key", *MESSAGE_ORDER)
+            .repartitionByRange(piece_count, "tracking_key", *MESSAGE_ORDER)
             .withColumn("piece", F.spark_partition_id())
         )
         outcomes = scan_rows(
-            pieces.repartitionById(worthwhile, "piece")
+            pieces.repartitionById(piece_count, "piece")
             .sortWithinPartitions(*PIECE, *MESSAGE_ORDER)
             .select(*PIECE, "arrival_ms", "cost", "copies"),
             partial(_play_from_all_levels, self.full),
@@ -139,9 +142,10 @@ class TokenBucket:
             partial(_chain_pieces, self.full),
             "tracking_key STRING, piece BIGINT, level BIGINT, arrival_ms BIGINT",
         )
+        other_starts = starts.join(hot_keys, "tracking_key", "anti")
         return (
             messages.join(hot_keys, "tracking_key", "anti").unionByName(pieces),
-            starts.join(hot_keys, "tracking_key", "anti").unionByName(hot_starts, True),
+            other_starts.unionByName(hot_starts, allowMissingColumns=True),
         )
 
 

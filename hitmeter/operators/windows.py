@@ -1,9 +1,14 @@
 """Trailing-window sums over tables of requests.
 
-A request in batch `b` counts at the ticks `b <= T < b + window`. A key's count therefore only
-changes where a batch enters or leaves its window, and `count_runs` computes just those
-changes. Its cost does not depend on how many ticks a window spans. Jobs that need a row per
-tick expand the runs last, after every shuffle.
+A request in batch `b` counts at the ticks `b <= T < b + window`. There are two ways to add
+that up, and both reduce a hot key inside each task before anything is shuffled:
+
+* `count_blocks` aggregates a block of ticks side by side in one row. It needs one shuffle and
+  no sort, and also works on streams, but its cost grows with the ticks in a window.
+* `count_runs` follows a count only where a batch enters or leaves the window. It sorts, but
+  costs the same for any window.
+
+`tick_counts` takes whichever suits the window.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from hitmeter.settings import DEFAULTS, Windowing
 KEY = ("tracking_key",)
 HIT_COUNT = MappingProxyType({"hit_count": "hits"})
 
+TICKS_PER_BLOCK = 30
 # Spans are long enough that at most a quarter of the rows are copied into a second one.
 MIN_STEPS_PER_SPAN = 2_048
 REACHES_PER_SPAN = 4
@@ -116,17 +122,87 @@ def count_runs(
     ).where(F.col("from_ms") < F.col("to_ms"))
 
 
-def ticks_in_run(settings: Windowing = DEFAULTS) -> Column:
-    """The number of ticks in a period from `count_runs`."""
-    return F.call_function("div", F.col("to_ms") - F.col("from_ms"), F.lit(settings.slide_ms))
+def count_blocks(
+    requests: DataFrame,
+    settings: Windowing,
+    keys: Sequence[str],
+    tail_ms: int,
+    first_tick_ms: Column,
+    ticks: int = TICKS_PER_BLOCK,
+) -> DataFrame:
+    """`tick_counts` for requests that are repeated for each block of ticks that they reach.
+
+    `keys` include the block, and `first_tick_ms` follows from it.
+    """
+
+    def sum_at(place: int) -> str:
+        """Null unless a request covers the tick. Place 0 is the tick before the block."""
+        youngest_ms = (1 - place) * settings.slide_ms
+        oldest_ms = youngest_ms + settings.window_ms - 1
+        return (
+            f"sum(CASE WHEN age_ms BETWEEN {youngest_ms} AND {oldest_ms + tail_ms} "
+            f"THEN if(age_ms <= {oldest_ms}, hits, 0) END)"
+        )
+
+    place = F.col("place")
+    return (
+        requests.withColumn("age_ms", first_tick_ms - F.col("batch_ms"))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(map(sum_at, range(ticks + 1)))})").alias("sums"))
+        .select("*", F.posexplode("sums").alias("place", "hit_count"))
+        .where((place > 0) & F.isnotnull("hit_count"))
+        .select(
+            *keys,
+            (first_tick_ms + (place - 1).cast("bigint") * settings.slide_ms).alias("tick_ms"),
+            "hit_count",
+            F.zeroifnull(F.get("sums", place - 1)).alias("previous_hit_count"),
+        )
+    )
+
+
+def tick_counts(
+    requests: DataFrame,
+    settings: Windowing = DEFAULTS,
+    keys: Sequence[str] = KEY,
+    tail_ms: int | Column = 0,
+) -> DataFrame:
+    """Each key's `hit_count` at every `tick_ms` until `tail_ms` after its window has emptied.
+
+    With a tail of at least one slide, `previous_hit_count` is the count one tick earlier.
+    """
+    if _fits_in_a_block(settings, tail_ms):
+        block_ms = settings.slide_ms * TICKS_PER_BLOCK
+        last_ms = F.col("batch_ms") + (settings.window_ms + tail_ms - 1)
+        blocks = F.sequence(floor_to("batch_ms", block_ms), last_ms, F.lit(block_ms))
+        repeated = requests.withColumn("block_ms", F.explode(blocks))
+        counts = count_blocks(repeated, settings, [*keys, "block_ms"], tail_ms, F.col("block_ms"))
+        return counts.drop("block_ms")
+
+    opens_run = F.col("tick_ms") == F.col("from_ms")
+    previous = F.when(opens_run, F.col("previous_hit_count")).otherwise(F.col("hit_count"))
+    return each_tick(count_runs(requests, settings, keys, tail_ms), settings.slide_ms).select(
+        *keys, "tick_ms", "hit_count", previous.alias("previous_hit_count")
+    )
+
+
+def count_changes(
+    requests: DataFrame, settings: Windowing = DEFAULTS, keys: Sequence[str] = KEY
+) -> DataFrame:
+    """Each key's `hit_count` at just the ticks where it differs from the tick before."""
+    if _fits_in_a_block(settings, settings.slide_ms):
+        counts = tick_counts(requests, settings, keys, tail_ms=settings.slide_ms)
+    else:
+        runs = count_runs(requests, settings, keys, tail_ms=settings.slide_ms)
+        counts = runs.withColumnRenamed("from_ms", "tick_ms")
+    changed = F.col("hit_count") != F.col("previous_hit_count")
+    return counts.where(changed).select(*keys, "tick_ms", "hit_count")
 
 
 def sliding_sum(
     requests: DataFrame, settings: Windowing = DEFAULTS, keys: Sequence[str] = KEY
 ) -> DataFrame:
     """Each key's `hit_count` at every `tick_ms` whose window holds one of its requests."""
-    runs = count_runs(requests, settings, keys)
-    return each_tick(runs, settings.slide_ms).select(*keys, "tick_ms", "hit_count")
+    return tick_counts(requests, settings, keys).drop("previous_hit_count")
 
 
 def active_keys(
@@ -157,8 +233,7 @@ def usage_counts(
 
     The zeros are what deletes a counter from the store, and they repeat in case one is lost.
     """
-    runs = count_runs(requests, settings, keys, tail_ms=settings.zero_tail_ms)
-    return each_tick(runs, settings.slide_ms).select(*keys, "tick_ms", "hit_count")
+    return tick_counts(requests, settings, keys, settings.zero_tail_ms).drop("previous_hit_count")
 
 
 def window_entries(
@@ -176,3 +251,9 @@ def window_entries(
     leaves_ms = F.col("batch_ms") + settings.window_ms
     in_span = (F.greatest("batch_ms", "span_ms"), F.least(leaves_ms, "span_end_ms"))
     return each_tick(spread, settings.slide_ms, bounds=in_span).drop("span_end_ms")
+
+
+def _fits_in_a_block(settings: Windowing, tail_ms: int | Column) -> bool:
+    """Whether no request reaches more than two blocks. That is unknown for per-row windows."""
+    spare_ms = settings.slide_ms * TICKS_PER_BLOCK - settings.window_ms - tail_ms
+    return isinstance(spare_ms, int) and spare_ms >= 0

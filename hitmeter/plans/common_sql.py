@@ -27,7 +27,8 @@ def encoded(text: str) -> str:
 def integer_field(number: int) -> str:
     """A comma-separated field of `payload`; null unless it is a 64-bit integer."""
     field = f"split_part(payload, ',', {number})"
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN try_cast({field} AS BIGINT) END"
+    is_integer = f"regexp_full_match({field}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_integer} THEN try_cast({field} AS BIGINT) END"
 
 
 TRACKING_KEY = f"{encoded('request_group')} || ':' || {encoded('client')}"

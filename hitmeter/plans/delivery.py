@@ -12,7 +12,7 @@ from hitmeter.sources.tables import REQUEST_MESSAGES
 def lateness_profile(
     spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
-    """Profile lateness per receiver and minute, to judge whether the window is long enough."""
+    """Profile lateness per receiver and minute, to see whether the window is long enough."""
     return delivery.lateness_profile(REQUEST_MESSAGES.read(spark, data_dir), settings)
 
 

@@ -45,6 +45,8 @@ def approx_client_usage(spark: SparkSession, data_dir: str, output: str | None =
     return sketch.estimate(cells, API_ACCOUNTS.read(spark, data_dir))
 
 
-def weighted_request_sample(spark: SparkSession, data_dir: str, certain_hits: int = 25) -> DataFrame:
+def weighted_request_sample(
+    spark: SparkSession, data_dir: str, certain_hits: int = 25
+) -> DataFrame:
     """Thin the log for long retention, with weights that still estimate usage without bias."""
     return sketches.weighted_sample(REQUEST_LOG.read(spark, data_dir), certain_hits)

@@ -17,7 +17,7 @@ WHERE client IS NOT NULL AND request_group IS NOT NULL AND hits IS NOT NULL
 
 PARSED_REQUESTS = f"""
 WITH {MESSAGES},
-judged AS (
+classified AS (
     SELECT *, CASE WHEN tracking_key IS NULL THEN 'null_key'
                    WHEN payload IS NULL THEN 'null_payload'
                    WHEN NOT contains(payload, ',') THEN 'missing_field'
@@ -28,5 +28,5 @@ judged AS (
 SELECT topic_partition, message_offset, tracking_key, arrival_ms,
        CASE WHEN error IS NULL THEN event_ms END AS event_ms,
        CASE WHEN error IS NULL THEN hits END AS hits, error
-FROM judged
+FROM classified
 """

@@ -39,12 +39,16 @@ def project_hits(
     return admission.project_hits(drop_stale(spark, data_dir, settings))
 
 
-def sliding_sum(spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+def sliding_sum(
+    spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS
+) -> DataFrame:
     """Sum each key's hits over the trailing window at every tick, without trailing zeros."""
     return windows.sliding_sum(project_hits(spark, data_dir, settings), settings)
 
 
-def active_keys(spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+def active_keys(
+    spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS
+) -> DataFrame:
     """List at every tick the keys seen in the last two windows, as zero markers."""
     return windows.active_keys(project_hits(spark, data_dir, settings), settings)
 

@@ -50,7 +50,9 @@ def compact_counter_log(spark: SparkSession, data_dir: str, output: str | None =
     return write_and_read(compacted, f"{output}/history")
 
 
-def merge_counter_writes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_counter_writes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring a dump of the store up to date in `<output>/replica`, from an unordered feed."""
     output = output or new_folder(spark, "merged")
     replica = StoreReplica(spark, f"{output}/replica")

@@ -6,7 +6,8 @@ from hitmeter.plans.common_sql import ASKS, BODY_COUNT, WRITES, tick_after
 def _alive_at(instant: str, received_by: str | None = None) -> str:
     """Whether write `w` is its document's latest at `instant`, and a live upsert."""
     own, later = (
-        f"AND {write}.received_ms <= {received_by}" if received_by else "" for write in ("w", "later")
+        f"AND {write}.received_ms <= {received_by}" if received_by else ""
+        for write in ("w", "later")
     )
     return f"""w.tick_ms <= {instant} AND w.expires_ms > {instant} {own} AND NOT EXISTS (
         SELECT 1 FROM writes later
@@ -55,7 +56,9 @@ chains AS (
 
 
 KEPT_WRITES = f"""{WRITES},
-kept AS (SELECT * FROM writes QUALIFY write_id = max(write_id) OVER (PARTITION BY doc_id, tick_ms))"""
+kept AS (
+    SELECT * FROM writes QUALIFY write_id = max(write_id) OVER (PARTITION BY doc_id, tick_ms)
+)"""
 
 SNAPSHOTS = f"""
 WITH {_snapshots(10000)}

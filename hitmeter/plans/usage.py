@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmeter.functions.ticks import DAY_MS
 from hitmeter.operators import graphs, usage
-from hitmeter.operators.counters import count_changes
 from hitmeter.operators.request_log import PAIR, batched_by_event_time, usable_requests
+from hitmeter.operators.windows import count_changes
 from hitmeter.settings import MeterSettings
 from hitmeter.sources.tables import API_ACCOUNTS, REQUEST_LOG
 

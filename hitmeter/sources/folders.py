@@ -46,21 +46,21 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(origin, target):
             raise OSError(f"cannot move {source} to {self.path}/{name}")
 
-    def write_record(self, name: str, record: dict[str, Any]) -> None:
-        """Add a small JSON file. Readers see all of it or none, and nothing is replaced."""
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file. Readers see all of it or none, and nothing is replaced."""
         draft = f"_{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(json.dumps(record, indent=2).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
 
-    def read_record(self, name: str) -> dict[str, Any]:
-        """Read a file that `write_record` wrote."""
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -68,6 +68,36 @@ class Folder:
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
 
+class Journal:
+    """A growing series of small JSON records in a folder, of which only the last is wanted."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._count = 0
+        self._last: dict[str, Any] = {}
+
+    def last(self) -> dict[str, Any]:
+        """The newest record, empty if there is none. It is found without listing the folder."""
+        count, stride = self._count, 1
+        while stride:
+            if self._folder.exists(self._name(count + stride)):
+                count, stride = count + stride, stride * 2
+            else:
+                stride //= 2
+        if count > self._count:
+            self._count, self._last = count, json.loads(self._folder.read_text(self._name(count)))
+        return self._last
+
+    def append(self, record: dict[str, Any]) -> None:
+        """Add a record after the one that `last` gave; fails if another writer has done so."""
+        self._folder.write_text(self._name(self._count + 1), json.dumps(record, indent=2))
+        self._count, self._last = self._count + 1, record
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.json"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 

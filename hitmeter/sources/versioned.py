@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmeter.sources.folders import Folder
+from hitmeter.sources.folders import Journal
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,7 @@ class VersionedTable:
         self._key = key
         self._precedence = precedence
         self._max_parts = max_parts
-        self._versions = Folder(spark, f"{path}/versions")
-        self._known = _Version()
+        self._versions = Journal(spark, f"{path}/versions")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -87,16 +86,7 @@ class VersionedTable:
         self._commit(current, rows, kept, step, note)
 
     def _current(self) -> _Version:
-        """The newest version. Numbers have no gaps, so it is found without listing them all."""
-        number, stride = self._known.number, 1
-        while stride:
-            if self._versions.exists(_file_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._known.number:
-            self._known = _Version(**self._versions.read_record(_file_name(number)))
-        return self._known
+        return _Version(**self._versions.last())
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT")
@@ -124,8 +114,4 @@ class VersionedTable:
         part = f"{number:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/parts/{part}")
         version = _Version(number, [*kept, part], current.step if step is None else step, note)
-        self._versions.write_record(_file_name(number), asdict(version))
-
-
-def _file_name(version: int) -> str:
-    return f"{version:012d}.json"
+        self._versions.append(asdict(version))

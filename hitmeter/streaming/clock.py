@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.functions.ticks import interval
-from hitmeter.operators.admission import judge_messages
+from hitmeter.operators.admission import classify_messages
 from hitmeter.settings import MeterSettings, StreamSettings
 
 CLOCK = "clock"
@@ -66,7 +66,7 @@ def admitted(messages: DataFrame, stream: StreamSettings, settings: MeterSetting
     clock. Blanked, they collapse into one row per window before the shuffle.
     """
     accepted = ~F.col("stale")
-    return judge_messages(clocked(messages, stream), settings).withColumns(
+    return classify_messages(clocked(messages, stream), settings).withColumns(
         {name: F.when(accepted, F.col(name)) for name in ("tracking_key", "batch_ms", "hits")}
     )
 

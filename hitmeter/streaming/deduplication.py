@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.operators.admission import judge_messages
+from hitmeter.operators.admission import classify_messages
 from hitmeter.operators.windows import sliding_sum
 from hitmeter.settings import DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
@@ -59,5 +59,6 @@ def start_deduplicated_usage(
         still_matters = F.col("event_ms") > closed_ms - 2 * settings.window_ms
         remembered.replace(first_copies.where(still_matters), batch_id, note=closed_ms)
 
-    judged = judge_messages(messages, settings).select(*MESSAGE, "arrival_ms", "batch_ms", "stale")
-    return [for_each_batch(judged, count, stream, "deduplicated")]
+    needed = (*MESSAGE, "arrival_ms", "batch_ms", "stale")
+    classified = classify_messages(messages, settings).select(*needed)
+    return [for_each_batch(classified, count, stream, "deduplicated")]

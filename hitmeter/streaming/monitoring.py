@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.functions.ticks import HOUR_MS, interval
 from hitmeter.functions.wire import encoded_group
-from hitmeter.operators.admission import judge_messages
+from hitmeter.operators.admission import classify_messages
 from hitmeter.operators.limits import with_limit
 from hitmeter.operators.messages import asked_keys
 from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming.clock import CLOCK, admitted, clocked, window_end
-from hitmeter.streaming.meter import tick_counts
+from hitmeter.streaming.meter import closing_ticks
 from hitmeter.streaming.running import for_each_batch, write_batch_output
 
 HEALTH_SCHEMA = (
@@ -39,7 +39,7 @@ def start_batch_health(
     """Start recording what each batch received and accepted, and the `total_hits` so far."""
     real = F.col("message_offset").isNotNull()
     figures = (
-        judge_messages(clocked(messages, stream), settings)
+        classify_messages(clocked(messages, stream), settings)
         .groupBy(F.window(CLOCK, interval(settings.slide_ms)))
         .agg(
             F.count_if(real).alias("received"),
@@ -78,7 +78,7 @@ def limit_alerts(
     key, now, before = F.col("tracking_key"), F.col("hit_count"), F.col("previous_hit_count")
     # Generated columns keep the joins' null filters from being pushed below the watermark.
     names = F.inline(F.array(F.struct(encoded_group(key), F.substr(key, F.instr(key, ":") + 1))))
-    moved = tick_counts(messages, stream, settings, settings.slide_ms).where(now != before)
+    moved = closing_ticks(messages, stream, settings, settings.slide_ms).where(now != before)
     limited = with_limit(
         moved.select("*", names.alias("request_group", "client")),
         accounts.withColumn("client", F.url_encode("client")),
@@ -132,7 +132,8 @@ def start_unreported_calls(
     two_slots = F.window(CLOCK, interval(2 * patience_ms), interval(patience_ms))
     second_slot_ms = window_end() - patience_ms
     arrival_ms, check_ms = F.col("arrival_ms"), F.col("check_ms")
-    call = {name: F.when(check_ms < second_slot_ms, F.col(name)) for name in ("check_id", "check_ms")}
+    in_first_slot = check_ms < second_slot_ms
+    call = {name: F.when(in_first_slot, F.col(name)) for name in ("check_id", "check_ms")}
     settled = (
         sightings.select("tracking_key", *call, "arrival_ms", two_slots)
         .withColumns(call)
@@ -157,7 +158,8 @@ def start_unreported_calls(
             waiting.select(*slot, "check_id", "check_ms")
             .join(arrivals, slot, "left")
             .where(~reported.eqNullSafe(True))
+            .select("check_id", "tracking_key", "check_ms")
         )
-        write_batch_output(unreported.select("check_id", "tracking_key", "check_ms"), path, batch_id)
+        write_batch_output(unreported, path, batch_id)
 
     return [for_each_batch(settled, write, stream, "unreported")]

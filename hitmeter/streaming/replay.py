@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitmeter.functions.ticks import floor_div
+from hitmeter.operators.windows import TICKS_PER_BLOCK
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.folders import Folder, new_folder
 from hitmeter.streaming.running import late_rows, stopping
 
-TICKS_PER_RELEASE = 30
 MIN_SLICES = 2
+# With more slices than this, each input task would write too many small files.
+MAX_SLICES_UNSHUFFLED = 16
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_FILE = 10_000
 MAX_LANES = 1_024
@@ -76,7 +78,7 @@ class Replay:
         return reader.parquet(self._inbox(lane).path)
 
     def queue(self, rows: DataFrame, slices: int | None = None) -> None:
-        """Queue `rows`, which are no earlier than those before, without shuffling them.
+        """Queue `rows`, which are no earlier than those before.
 
         By default a slice has as many rows as the cluster works through in one wave of tasks.
         """
@@ -95,11 +97,16 @@ class Replay:
             "slice": floor_div(F.col(self._instant) - first_ms, slice_ms),
             "lane": F.col(self._lane) if self._lane else F.lit(ONLY_LANE),
         }
+        placed = rows.withColumns(places)
+        if slices > MAX_SLICES_UNSHUFFLED:
+            placed = placed.hint("rebalance", *places)
+        # Each slice gets a file per task. They are read once, so dictionaries would not pay.
+        layout = {
+            "maxRecordsPerFile": max(MIN_ROWS_PER_FILE, math.ceil(count / (slices * tasks))),
+            "parquet.enable.dictionary": False,
+        }
         staged = self._unused_path()
-        rows_per_file = max(MIN_ROWS_PER_FILE, math.ceil(count / (slices * tasks)))
-        # The files are read only once, so dictionaries would cost more than they save.
-        layout = {"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": False}
-        rows.withColumns(places).write.options(**layout).partitionBy(*places).parquet(staged)
+        placed.write.options(**layout).partitionBy(*places).parquet(staged)
         numbers = (int(name.removeprefix("slice=")) for name in Folder(self._spark, staged).names())
         self._waiting.extend(f"{staged}/slice={number}" for number in sorted(numbers))
 
@@ -135,7 +142,7 @@ class Replay:
             return []
         lanes = rows.select(self._lane).distinct().take(MAX_LANES + 1)
         if len(lanes) > MAX_LANES:
-            raise ValueError(f"{self._lane} has over {MAX_LANES} values, too many for a stream each")
+            raise ValueError(f"{self._lane} has too many values to give each a stream")
         return [lane for (lane,) in lanes]
 
     def _inbox(self, lane: int) -> Folder:
@@ -169,4 +176,4 @@ def replay_settings(spark: SparkSession, checkpoint: str) -> StreamSettings:
     """
     if Folder(spark, checkpoint).names():
         raise FileExistsError(f"a replay needs a new checkpoint, and {checkpoint} is in use")
-    return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_RELEASE)
+    return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_BLOCK)

@@ -123,7 +123,7 @@ def wait_for(queries: Sequence[StreamingQuery], timeout_s: float = float("inf"))
                 ended = query.awaitTermination(POLL_S)
                 for progress in query.recentProgress:
                     if progress.batchId > checked[query] and late_rows(progress):
-                        logger.warning("micro-batch %d had rows that came too late", progress.batchId)
+                        logger.warning("micro-batch %d dropped late rows", progress.batchId)
                         checked[query] = progress.batchId
                 if ended:
                     del checked[query]

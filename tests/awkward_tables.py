@@ -16,7 +16,7 @@ from hitmeter.sources import tables
 from tests.support import form_encode
 
 GROUPS = ["search", "Search", "a:b c", ""]
-CLIENTS = ["hot", "hot ", "", "é+~*", "é", "\U0001f600", "～", "null", "stranger"]
+CLIENTS = ["hot", "hot ", "", "é+~*", "e\u0301", "\U0001f600", "～", "null", "stranger"]
 SITES = ["hq", "HQ", "eu west", "edge:7", "", "annex", "kiosk", "retired", "standby", "pop-up"]
 ODD_KEYS = [None, "", "null", "a:b:c", "search:%zz", "search:%68ot", "search:%C3", ":%EF%BF%BD"]
 ODD_PAYLOADS = [

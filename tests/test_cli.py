@@ -10,6 +10,8 @@ from hitmeter.sources.stores import TableStore
 from hitmeter.streaming.meter import read_change_log
 from tests.support import bag, heartbeat, message
 
+COMMANDS = [[], ["meter"], ["publish"], ["ledger"], ["run"], *(["run", name] for name in jobs())]
+
 
 @pytest.fixture
 def hitmeter(spark, monkeypatch):
@@ -17,7 +19,7 @@ def hitmeter(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("command", [[], ["run"], ["meter"], *(["run", name] for name in jobs())], ids=" ".join)
+@pytest.mark.parametrize("command", COMMANDS, ids=" ".join)
 def test_everything_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([*command, "--help"])
@@ -33,11 +35,12 @@ def test_unsound_settings_are_a_usage_error(capsys):
 
 def test_a_job_takes_its_parameters_as_options(spark, hitmeter, small_dir, tmp_path):
     result = f"{tmp_path}/result"
-    hitmeter("run", "window_size_sweep", "--data", small_dir, "--result", result, "--windows-ms", 4000, 8000)
+    places = (f"--data={small_dir}", f"--result={result}")
+    hitmeter("run", "window_size_sweep", *places, "--windows-ms", 4000, 8000)
     assert bag(spark.read.parquet(result), "window_ms") == {(4_000,): 1, (8_000,): 1}
 
 
-def test_the_meter_replays_an_archive_with_settings_from_a_file(spark, hitmeter, small_dir, tmp_path):
+def test_an_archive_is_replayed_with_settings_from_a_file(spark, hitmeter, small_dir, tmp_path):
     (tmp_path / "site.conf").write_text("--window-ms=7500\n--slide-ms=1500\n--site=eu west\n")
     hitmeter(
         "meter",
@@ -65,12 +68,14 @@ def test_the_meter_follows_a_folder_in_separate_runs(spark, hitmeter, tmp_path,
         )
         return bag(TableStore(spark, f"{tmp_path}/store").documents())
 
-    assert run(message("k", 1, 3), message("k", 2_000, 4)) == {("k:hq", '{"count":3}', 2_000, 10): 1}
+    assert run(message("k", 1, 3)) == {}
+    assert run(message("k", 2_000, 4)) == {("k:hq", '{"count":3}', 2_000, 10): 1}
     assert run(heartbeat(4_000)) == {("k:hq", '{"count":7}', 4_000, 10): 1}
     assert run(heartbeat(14_000)) == {}
 
 
 def test_the_ledger_says_when_a_load_comes_again(hitmeter, small_dir, tmp_path, capsys):
+    log = f"{small_dir}/request_log.parquet"
     for _ in range(2):
-        hitmeter("ledger", f"--log={small_dir}/request_log.parquet", "--load=1", f"--output={tmp_path}")
+        hitmeter("ledger", f"--log={log}", "--load=1", f"--output={tmp_path}")
     assert capsys.readouterr().out.splitlines() == ["load 1 merged", "load 1 was merged before"]

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,9 +28,8 @@ def test_active_keys(spark, data_dir):
 
 
 def test_active_keys_far_beyond_what_a_sketch_holds_exactly(spark):
-    requests = spark.range(600_000).select(
-        F.col("id").cast("string").alias("tracking_key"), (F.col("id") % 2 * 2_000).alias("batch_ms")
-    )
+    columns = ("string(id) AS tracking_key", "id % 2 * 2000 AS batch_ms")
+    requests = spark.range(600_000).selectExpr(*columns)
     estimated = dict(sketches.active_key_estimates(requests).collect())
     assert is_close(estimated[0], 300_000)
     assert is_close(estimated[2_000], 600_000)
@@ -66,7 +66,7 @@ def test_heavy_keys(spark, data_dir):
 
 def test_heavy_keys_among_more_keys_than_the_summary_has_slots(spark):
     place = F.col("id") % 1_000
-    key = F.when(place < 10, "heavy").when(place < 14, "light").otherwise(F.col("id").cast("string"))
+    key = F.when(place < 10, "heavy").when(place < 14, "light").otherwise(F.hex("id"))
     messages = spark.range(200_000).select(key.alias("tracking_key"), F.lit(0).alias("arrival_ms"))
     (found,) = sketches.heavy_keys(messages).collect()
     assert found.tracking_key == "heavy"
@@ -79,7 +79,7 @@ def test_count_quantiles(spark, data_dir):
         if count and ":" in key:
             values[key.split(":")[0]].append(count)
     estimated = estimates.approx_count_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimated) == [(g, p) for g in sorted(values) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in estimated) == sorted(product(values, (50, 90, 99)))
     for group, percent, estimate in estimated:
         counts = values[group]
         assert estimate in counts

@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitmeter.functions.ticks import DAY_MS, HOUR_MS, midnight_ms, utc_date
+from hitmeter.functions.ticks import DAY_MS, HOUR_MS, midnight_ms
 from hitmeter.models import abuse, anomalies, forecast, segments
 from hitmeter.plans import learning
 from hitmeter.sources.tables import ABUSE_REVIEWS, REQUEST_LOG
@@ -39,7 +40,8 @@ def test_every_client_gets_its_label_and_a_score(spark, data_dir):
 def test_abuse_is_recognised_in_held_out_clients(spark, request, tmp_path, size):
     scored = learning.abuse_scores(spark, request.getfixturevalue(size), str(tmp_path))
     tested = scored.where("data_split = 'test'").collect()
-    area = area_under_roc(*([r.score for r in tested if r.label is label] for label in (True, False)))
+    abusive = [row.score for row in tested if row.label]
+    area = area_under_roc(abusive, [row.score for row in tested if not row.label])
     assert area >= 0.75
     reported = spark.read.parquet(f"{tmp_path}/quality").first()
     assert reported.test_clients == len(tested)
@@ -135,7 +137,8 @@ def test_the_forecast_beats_both_simple_ones(spark, request, tmp_path, size):
     data = request.getfixturevalue(size)
     counts, errors = hourly_counts(data), Counter()
     fortnight = range(FORECAST_MS - 14 * DAY_MS, FORECAST_MS, HOUR_MS)
-    for group, hour_ms, actual, predicted in learning.load_forecast(spark, data, str(tmp_path)).collect():
+    forecasts = learning.load_forecast(spark, data, str(tmp_path))
+    for group, hour_ms, actual, predicted in forecasts.collect():
         errors["forecast_requests"] += (predicted - actual) ** 2
         errors["day_before"] += (counts[group, hour_ms - DAY_MS] - actual) ** 2
         errors["fortnight_mean"] += (np.mean([counts[group, at] for at in fortnight]) - actual) ** 2
@@ -146,11 +149,13 @@ def test_the_forecast_beats_both_simple_ones(spark, request, tmp_path, size):
 
 def test_the_forecast_ignores_the_day_itself(spark, small_dir):
     hourly = forecast.hourly_requests(REQUEST_LOG.read(spark, small_dir))
-    forecasts = [
-        {row[:2]: row.forecast_requests for row in forecast.forecast_day(known, FORECAST_DATE).collect()}
-        for known in (hourly, hourly.where(F.col("hour_ms") < FORECAST_MS))
-    ]
-    assert forecasts[0] == pytest.approx(forecasts[1])
+
+    def forecast_from(known):
+        rows = forecast.forecast_day(known, FORECAST_DATE).collect()
+        return {(row.request_group, row.hour_ms): row.forecast_requests for row in rows}
+
+    earlier = hourly.where(F.col("hour_ms") < FORECAST_MS)
+    assert forecast_from(hourly) == pytest.approx(forecast_from(earlier))
 
 
 def test_a_group_with_a_rhythm_of_its_own_keeps_it(spark):
@@ -168,7 +173,8 @@ def test_a_group_with_a_rhythm_of_its_own_keeps_it(spark):
 
 
 def test_every_client_day_is_ranked(spark, data_dir):
-    days = Counter((row.client, row.arrival_ms // DAY_MS) for row in logged_once(data_dir) if row.client)
+    named = [row for row in logged_once(data_dir) if row.client]
+    days = Counter((row.client, row.arrival_ms // DAY_MS) for row in named)
     ranked = learning.unusual_client_days(spark, data_dir).collect()
     assert len(ranked) == len(days)
     assert {(r.client, midnight_ms(r.usage_date) // DAY_MS): r.requests for r in ranked} == days
@@ -182,10 +188,11 @@ def test_days_of_a_stolen_key_rank_at_the_top(spark, medium_dir):
     victims = dict(sorted(established.select("client", "usage_date").collect()))
     victims = dict(list(victims.items())[::6])
     # Made-up thefts: beside the client's own traffic, a stranger calls at night from elsewhere.
+    new_ids = count(-1, -1)
     thefts = [
-        logged(-1_000 * number - n, midnight_ms(date) + 3 * HOUR_MS + n, 5, client, "export", "annex", f"thief-{number}")
-        for number, (client, date) in enumerate(victims.items(), 1)
-        for n in range(200)
+        logged(next(new_ids), midnight_ms(date) + HOUR_MS, 5, client, "export", "annex", address)
+        for client, date in victims.items()
+        for address in [f"thief of {client}"] * 200
     ]
     robbed = log.unionByName(spark.createDataFrame(thefts, REQUEST_LOG.schema))
     scores = {True: [], False: []}

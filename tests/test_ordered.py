@@ -54,7 +54,7 @@ def test_join_touching(spark, series, block_size):
                 expected.append((key, from_ms, at + 2, total + value))
             else:
                 expected.append((key, at, at + 2, value))
-    periods = as_frame(spark, series).withColumns({"from_ms": F.col("at"), "to_ms": F.col("at") + 2})
+    periods = as_frame(spark, series).selectExpr("*", "at AS from_ms", "at + 2 AS to_ms")
     joined = ordered.join_touching(periods, ["key"], {"value": F.sum}, block_size)
     assert bag(joined) == Counter(expected)
 

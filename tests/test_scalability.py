@@ -56,7 +56,7 @@ def test_the_meter_reads_three_columns_parses_once_and_sums_before_it_shuffles(p
         "struct<tracking_key:string,payload:string,arrival_ms:bigint>"
     ]
     assert plan.count("RLIKE") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
     assert "partial_sum" in plan.rpartition("Exchange")[2]
 
 

@@ -42,6 +42,18 @@ def test_a_cluster_must_name_its_shared_folder():
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_of_two_writers_only_one_adds_the_next_record(spark, tmp_path):
+    first, second = folders.Journal(spark, str(tmp_path)), folders.Journal(spark, str(tmp_path))
+    assert first.last() == {}
+    for number in range(11):
+        first.append({"number": number})
+    assert second.last() == {"number": 10}
+    second.append({"number": 11})
+    with pytest.raises(OSError):
+        first.append({"number": -1})
+    assert first.last() == {"number": 11}
+
+
 def test_an_existing_output_is_never_overwritten(spark, small_dir, tmp_path):
     store.compact_counter_log(spark, small_dir, str(tmp_path))
     before = files_in(tmp_path)
@@ -57,8 +69,8 @@ def test_upserts_follow_precedence_and_then_order_of_writing(spark, tmp_path, ma
     assert table.read().count() == 0
     table.upsert(spark.createDataFrame([("a", 2, "first"), ("b", 2, "first")], schema))
     early = table.read()
-    for rows in ([("a", 1, "lower")], [("b", 2, "tied")], [(None, 0, "new")], [("a", None, "none")]):
-        table.upsert(spark.createDataFrame(rows, schema))
+    for row in [("a", 1, "lower"), ("b", 2, "tied"), (None, 0, "new"), ("a", None, "none")]:
+        table.upsert(spark.createDataFrame([row], schema))
     assert set(bag(table.read())) == {("a", 2, "first"), ("b", 2, "tied"), (None, 0, "new")}
     assert bag(early, "value") == {("first",): 2}
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= max_parts

@@ -60,7 +60,7 @@ def test_messages_are_forgotten_once_their_copies_would_be_stale(spark, tmp_path
     assert bag(remembered, "tracking_key") == {("future",): 1}
 
 
-def test_a_repeated_micro_batch_takes_no_tokens_twice(spark, tmp_path, inbox, stream, run_with_crash):
+def test_a_repeated_batch_takes_no_tokens_twice(spark, tmp_path, inbox, stream, run_with_crash):
     buckets = limiting.bucket_table(spark, f"{tmp_path}/buckets")
     run_with_crash(
         lambda: limiting.start_token_bucket(inbox.stream, buckets, stream),
@@ -131,8 +131,9 @@ def test_unreported_calls_at_any_pace_of_the_streams(spark, tmp_path, inbox, str
 def test_late_messages_correct_a_minute_and_wild_ones_are_set_aside(spark, tmp_path, inbox, stream):
     minutes = views.MinuteUsage(spark, str(tmp_path))
     with stopping(minutes.start(inbox.stream, stream)) as queries:
-        early = [message("early", 179_999, event_ms=189_999), message("wild", 70_000, event_ms=10**17)]
-        inbox.send([message("k", 60_000, 2), *early], *queries)
+        early = message("early", 179_999, event_ms=189_999)
+        wild = message("wild", 70_000, event_ms=10**17)
+        inbox.send([message("k", 60_000, 2), early, wild], *queries)
         assert ("k", 60_000, 1, 2, 0) in bag(minutes.read())
         late = [message("k", 179_999, 3, event_ms=119_999), message("k", 180_000, event_ms=119_999)]
         inbox.send(late, *queries)

@@ -6,6 +6,7 @@ import time
 import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -18,7 +19,7 @@ from hitmeter.sources.tables import REQUEST_MESSAGES
 from hitmeter.streaming import meter, running
 from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock
 from hitmeter.streaming.generations import Handover
-from hitmeter.streaming.replay import Replay, play, replay_settings
+from hitmeter.streaming.replay import MAX_SLICES_UNSHUFFLED, Replay, play, replay_settings
 from hitmeter.streaming.running import append_to_table, stopping, wait_for, with_restarts
 from tests.support import Inbox, assert_matches_sql, bag, heartbeat, message
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
@@ -81,7 +82,8 @@ def test_any_cut_gives_the_same_counts(spark, tmp_path, inbox, shape, ticks_per_
     stream = StreamSettings(
         f"{tmp_path}/checkpoint", lateness_ms=6_000, ticks_per_release=ticks_per_release
     )
-    with stopping(meter.start_usage_table(inbox.stream, str(tmp_path), stream, settings)) as queries:
+    queries = meter.start_usage_table(inbox.stream, str(tmp_path), stream, settings)
+    with stopping(queries):
         for part in (rows[:7], rows[7:8], rows[8:41], rows[41:], [heartbeat(10**6)]):
             inbox.send(part, *queries)
     assert counts_in(spark, tmp_path) == brute_force_counts(rows, settings)
@@ -91,7 +93,8 @@ def test_bad_messages_move_the_clock_and_are_quarantined(spark, tmp_path, inbox,
     job = (inbox.stream, str(tmp_path), stream)
     with stopping(meter.start_change_log(*job) + meter.start_quarantine(*job)) as queries:
         inbox.send([message("k", 1, 3), heartbeat(5), (1, 0, 0, "k", "1;3", 12_000)], *queries)
-    assert bag(meter.read_change_log(spark, str(tmp_path)), "op") == {("upsert",): 5, ("delete",): 1}
+    changes = meter.read_change_log(spark, str(tmp_path))
+    assert bag(changes, "op") == {("upsert",): 5, ("delete",): 1}
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert bag(quarantine, "payload", "error") == {("1;3", "missing_field"): 1}
 
@@ -102,7 +105,8 @@ def test_the_wall_clock_clears_counters_while_the_topic_is_silent(spark, tmp_pat
     inbox.send([message("k", 0, 3, event_ms=soon_ms), message("stale", soon_ms, event_ms=0)])
     stream = StreamSettings(f"{tmp_path}/checkpoint", live_trigger_ms(settings))
     deadline = time.monotonic() + 90
-    with stopping(meter.start_usage_table(on_wall_clock(inbox.stream), str(tmp_path), stream, settings)):
+    messages = on_wall_clock(inbox.stream)
+    with stopping(meter.start_usage_table(messages, str(tmp_path), stream, settings)):
         while len(counts_in(spark, tmp_path)) < 5 and time.monotonic() < deadline:
             time.sleep(0.5)
     counts = sorted(counts_in(spark, tmp_path).elements())
@@ -110,7 +114,7 @@ def test_the_wall_clock_clears_counters_while_the_topic_is_silent(spark, tmp_pat
     assert counts == [("k", first_ms + 1_000 * n, hits) for n, hits in enumerate([3, 3, 0, 0, 0])]
 
 
-def test_a_restart_with_another_window_takes_over_after_the_last_tick(spark, tmp_path, inbox, stream):
+def test_another_window_takes_over_after_the_last_tick(spark, tmp_path, inbox, stream):
     rows, longer = traffic(), MeterSettings(window_ms=30_000)
     with stopping(meter.start_usage_table(inbox.stream, str(tmp_path), stream)) as queries:
         inbox.send(rows[:30], *queries)
@@ -119,7 +123,8 @@ def test_a_restart_with_another_window_takes_over_after_the_last_tick(spark, tmp
     with pytest.raises(ValueError, match="is written"):
         meter.start_usage_table(inbox.stream, str(tmp_path), stream, longer, Handover(last_ms - 1))
     for part in (rows[30:45], [*rows[45:], heartbeat(10**6)]):
-        with stopping(meter.start_usage_table(inbox.stream, str(tmp_path), stream, longer)) as queries:
+        queries = meter.start_usage_table(inbox.stream, str(tmp_path), stream, longer)
+        with stopping(queries):
             inbox.send(part, *queries)
     assert counts_in(spark, tmp_path) == (
         ticks_between(brute_force_counts(rows), 0, last_ms)
@@ -127,6 +132,27 @@ def test_a_restart_with_another_window_takes_over_after_the_last_tick(spark, tmp
     )
 
 
+def test_another_window_sends_the_store_no_earlier_tick(inbox, stream):
+    sent = []
+    store = SimpleNamespace(apply=lambda changes: sent.extend(bag(changes, "tick_ms", "hit_count")))
+    with stopping(meter.start_store_writer(inbox.stream, store, stream)) as queries:
+        inbox.send([message("k", 500, 3), heartbeat(8_000)], *queries)
+    tumbling = MeterSettings(window_ms=2_000)
+    with stopping(meter.start_store_writer(inbox.stream, store, stream, tumbling)) as queries:
+        inbox.send([], *queries)
+        inbox.send([message("k", 8_500, 4), heartbeat(10_000)], *queries)
+    assert sent == [(8_000, 3), (10_000, 4)]
+
+
+def test_rows_beyond_the_allowed_lateness_are_reported(tmp_path, inbox, caplog):
+    once = StreamSettings(f"{tmp_path}/checkpoint", trigger_ms=None, state_partitions=2)
+    for arrival_ms in (10**6, 1):
+        assert "late rows" not in caplog.text
+        inbox.send([message("k", arrival_ms)])
+        wait_for(meter.start_usage_table(inbox.stream, str(tmp_path), once))
+    assert "late rows" in caplog.text
+
+
 def test_a_lagging_receiver_loses_nothing(spark, tmp_path, stream):
     fast, slow, idle = (Inbox(spark, tmp_path / name) for name in ("fast", "slow", "idle"))
     merged = meter.merged_batches([fast.stream, slow.stream, idle.stream], stream)
@@ -196,7 +222,7 @@ def test_a_writer_of_ones_own_gets_ticks_in_order_although_tasks_fail(tmp_path,
     assert calls == [["k:hq", 6_000, '{"count":8}', 10], ["k:hq", 32_000, None, None]]
 
 
-@pytest.mark.parametrize("slices", [1, 5])
+@pytest.mark.parametrize("slices", [1, MAX_SLICES_UNSHUFFLED + 1])
 def test_a_replay_orders_a_shuffled_table(spark, tmp_path, stream, slices):
     rows = random.Random(2).sample(traffic(), 60)
     replay = Replay(spark, REQUEST_MESSAGES.schema)
@@ -214,7 +240,7 @@ def test_a_replay_fails_rather_than_lose_rows(spark, tmp_path, stream):
         play(lambda: meter.start_usage_table(replay.stream(), str(tmp_path), stream), replay)
 
 
-def test_a_replay_refuses_a_used_checkpoint_and_leaves_the_session_alone(spark, empty_dir, tmp_path):
+def test_a_replay_leaves_the_session_alone_and_is_not_repeated(spark, empty_dir, tmp_path):
     before = dict(spark.conf.getAll)
     streams.stream_usage(spark, empty_dir, str(tmp_path))
     assert dict(spark.conf.getAll) == before

@@ -1,7 +1,5 @@
 """Admission, window counts and counter changes, by hand and against brute force."""
 
-from collections import Counter
-
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,14 +12,14 @@ from hitmeter.sources.tables import REQUEST_MESSAGES
 from tests.support import bag, message
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
 
-SHAPES = [(10_000, 2_000), (2_000, 2_000), (7_500, 1_500), (600_000, 2_000)]
+SHAPES = [(10_000, 2_000), (2_000, 2_000), (7_500, 1_500), (70_000, 2_000), (600_000, 2_000)]
 
 
 def accepted(spark, rows, settings=MeterSettings()):
     return accepted_requests(spark.createDataFrame(rows, REQUEST_MESSAGES.schema), settings)
 
 
-# Time 0 begins a span whatever the settings, so these messages straddle two spans.
+# Time 0 begins a span and a block whatever the settings, so these messages straddle both.
 traffic = st.lists(
     st.builds(
         lambda key, arrival, lag, hits: message(key, 500 * arrival, hits, 500 * (arrival - lag)),
@@ -48,13 +46,22 @@ def test_counts_match_brute_force(spark, shape, rows):
     assert bag(counts) == brute_force_counts(rows, settings)
 
 
+@given(rows=traffic)
+def test_blocks_and_runs_agree_on_previous_counts(spark, rows):
+    by_blocks, by_runs = (
+        bag(windows.tick_counts(accepted(spark, rows), tail_ms=tail_ms))
+        for tail_ms in (2_000, F.lit(2_000))
+    )
+    assert by_blocks == by_runs
+
+
 @given(rows=traffic)
 def test_summing_over_zero_markers_gives_the_same_counts(spark, rows):
     marked = windows.union_zero_markers(accepted(spark, rows))
     assert bag(windows.sliding_sum(marked)) == brute_force_counts(rows)
 
 
-@pytest.mark.parametrize("shape", SHAPES[:3])
+@pytest.mark.parametrize("shape", SHAPES[:4])
 @given(rows=traffic)
 def test_necessary_writes_keep_the_store_as_all_writes_would(spark, shape, rows):
     settings = MeterSettings(*shape)

@@ -60,8 +60,8 @@ def decode_key(key):
 
 
 def test_payload_grammar(spark):
-    received = spark.createDataFrame([("k", text) for text in PAYLOADS], ["tracking_key", "payload"])
-    parsed = parse_requests(received).collect()
+    rows = [("k", text) for text in PAYLOADS]
+    parsed = parse_requests(spark.createDataFrame(rows, ["tracking_key", "payload"])).collect()
     assert {row.payload: (row.event_ms, row.hits, row.error) for row in parsed} == PAYLOADS
 
 
@@ -99,8 +99,8 @@ def test_key_directory_matches_plain_decoding(spark, data_dir):
 
 
 def test_key_directory_on_every_pair_of_awkward_pieces(spark):
-    pieces = ["", "a", "+", " ", ":", "%", "%4", "%+1", "%-0", "%25", "%3a", "%C3", "%A9", "é"]
-    pieces += ["%EF%BF%BD", "%ef%bf", "%BD", "�", "%ED%A0%80", "%C0%80", "%F0%9F%98%80", "\n"]
+    pieces = ["", "a", "+", " ", "\n", ":", "%", "%4", "%+1", "%-0", "%25", "%3a", "%C3", "%A9", "é"]
+    pieces += ["%EF%BF%BD", "%ef%bf", "%BD", "\ufffd", "%ED%A0%80", "%C0%80", "%F0%9F%98%80"]
     keys = {f"g:{first}{second}" for first in pieces for second in pieces}
     directory = key_directory(spark.createDataFrame([(key,) for key in keys], ["tracking_key"]))
     assert bag(directory) == Counter((key, *decode_key(key), 1) for key in keys)
