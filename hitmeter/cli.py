@@ -14,7 +14,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.operators.messages import encode_requests
 from hitmeter.operators.request_log import complete_requests
@@ -26,7 +25,7 @@ from hitmeter.sources.ledger import UsageLedger
 from hitmeter.sources.stores import CounterStore, ExternalStore, TableStore
 from hitmeter.sources.tables import REQUEST_LOG, REQUEST_MESSAGES
 from hitmeter.streaming import meter
-from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock, stamped_on_receipt
+from hitmeter.streaming.clock import live_trigger_ms, quiet_for
 from hitmeter.streaming.replay import play, replay_settings
 from hitmeter.streaming.running import wait_for, with_restarts
 
@@ -78,20 +77,22 @@ def run_meter(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the meter until its input or its time ends, restarting it within the budget."""
     settings = options.settings
     tuning = {"name": options.name, "state_partitions": options.state_partitions}
+    store = _chosen_store(spark, options)
     if options.archive:
         stream = replace(replay_settings(spark, options.checkpoint), **tuning)
         archive = spark.read.schema(REQUEST_MESSAGES.schema).parquet(options.archive)
         replay = meter.replay_for_meter(archive, stream, settings)
-        attempt = partial(play, partial(_start_meter, replay.stream(), stream, options), replay)
+        start = partial(meter.start_meter, replay.stream(), options.output, stream, settings, store)
+        attempt = partial(play, start, replay)
     else:
-        messages = _live_messages(spark, options)
-        trigger_ms = live_trigger_ms(settings)
-        stream = StreamSettings(
-            options.checkpoint, None if options.once else trigger_ms, options.lateness_ms, **tuning
-        )
+        trigger_ms = None if options.once else live_trigger_ms(settings)
+        stream = StreamSettings(options.checkpoint, trigger_ms, options.lateness_ms, **tuning)
+        job = (_live_messages(spark, options), options.output, stream, settings, store)
 
         def attempt() -> None:
-            wait_for(_start_meter(messages, stream, options), options.run_for_s)
+            queries = meter.start_meter(*job, wall_clock=options.clock == "wall")
+            cleared = quiet_for(settings.window_ms + settings.slide_ms)
+            wait_for(queries, options.run_for_s, cleared if options.until_quiet else None)
 
     with_restarts(attempt, RestartBudget(options.restarts, options.restarts_within_s))
 
@@ -151,7 +152,10 @@ def _describe_meter(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lateness-ms", type=int, default=0, help="disorder of recorded arrivals")
     parser.add_argument("--state-partitions", type=int)
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
-    parser.add_argument("--run-for-s", type=float, default=float("inf"))
+    parser.add_argument(
+        "--until-quiet", action="store_true", help="stop once silence has cleared every counter"
+    )
+    parser.add_argument("--run-for-s", type=float, default=float("inf"), help="stop after this")
     parser.add_argument("--restarts", type=int, default=RestartBudget.restarts)
     parser.add_argument("--restarts-within-s", type=float, default=RestartBudget.within_s)
 
@@ -201,20 +205,6 @@ def _live_messages(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return reader.parquet(options.folder)
 
 
-def _start_meter(
-    messages: DataFrame, stream: StreamSettings, options: argparse.Namespace
-) -> list[StreamingQuery]:
-    """Start counting into the chosen sink, and quarantining beside it."""
-    counted = messages
-    if options.clock == "wall" and not options.archive:
-        counted, messages = on_wall_clock(messages), stamped_on_receipt(messages)
-    if store := _chosen_store(messages.sparkSession, options):
-        counting = meter.start_store_writer(counted, store, stream, options.settings)
-    else:
-        counting = meter.start_change_log(counted, options.output, stream, options.settings)
-    return counting + meter.start_quarantine(messages, options.output, stream)
-
-
 def _chosen_store(spark: SparkSession, options: argparse.Namespace) -> CounterStore | None:
     if options.writer:
         return ExternalStore(pkgutil.resolve_name(options.writer))

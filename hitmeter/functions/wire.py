@@ -86,10 +86,10 @@ def partition_of(key: Column | str, partitions: int) -> Column:
 def site_label(site: Column | str) -> Column:
     """A name for a site's topic or folder that is safe whatever the site is called.
 
-    The digest keeps sites apart whose names differ only in case or punctuation.
+    The hash keeps sites apart whose names differ only in case or punctuation.
     """
     readable = F.substring(F.regexp_replace(site, "[^A-Za-z0-9]+", "-"), 1, 40)
-    return F.concat(readable, F.lit("."), F.substring(F.sha2(site, 256), 1, 16))
+    return F.concat(readable, F.lit("."), F.hex(F.xxhash64(site)))
 
 
 def _first_field(text: Column) -> Column:

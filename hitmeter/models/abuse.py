@@ -44,14 +44,16 @@ def client_features(log: DataFrame) -> DataFrame:
         .groupBy("client", floor_to("arrival_ms", DEFAULT_WINDOW_MS).alias("slot_ms"), *route)
         .agg(F.count("*").alias("requests"), F.sum(cost).alias("hits"))
     )
-    variety = visits.groupBy("client").agg(
+    overall = visits.groupBy("client").agg(
+        F.log(F.sum("requests")).alias("volume"),
+        F.log1p(F.sum("hits") / F.sum("requests")).alias("cost"),
         F.log1p(F.count_distinct("site")).alias("sites"),
         F.log1p(F.count_distinct("request_group")).alias("groups"),
         F.log1p(F.count_distinct("source_addr")).alias("addresses"),
         F.log1p(F.count_distinct(floor_to("slot_ms", HOUR_MS))).alias("hours"),
     )
     at_night = F.pmod("slot_ms", F.lit(DAY_MS)) < NIGHT_ENDS_MS
-    intensity = (
+    by_slot = (
         visits.groupBy("client", "slot_ms")
         .agg(
             F.sum("requests").alias("requests"),
@@ -60,16 +62,14 @@ def client_features(log: DataFrame) -> DataFrame:
         )
         .groupBy("client")
         .agg(
-            F.log(F.sum("requests")).alias("volume"),
             F.log(F.avg("requests")).alias("pace"),
             F.log(F.max("requests")).alias("peak_requests"),
             F.log1p(F.max("hits")).alias("peak_hits"),
-            F.log1p(F.sum("hits") / F.sum("requests")).alias("cost"),
             F.avg(at_night.cast("int")).alias("night_share"),
             F.log(F.avg("routes")).alias("routes_at_once"),
         )
     )
-    return intensity.join(variety, "client")
+    return by_slot.join(overall, "client")
 
 
 def with_labels(clients: DataFrame, reviews: DataFrame, test_from_ms: int) -> DataFrame:

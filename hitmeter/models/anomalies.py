@@ -75,6 +75,7 @@ def unusual_days(log: DataFrame) -> DataFrame:
     """
     novelty, other_days = F.col("novelty"), F.col("other_days")
     facets = materialize(facet_novelty(log))
+    # One row for each of the FACETS.
     population = facets.groupBy("facet").agg(
         F.avg(novelty).alias("common"),
         F.greatest(F.stddev_pop(novelty), F.lit(MIN_SPREAD)).alias("spread"),
@@ -86,7 +87,7 @@ def unusual_days(log: DataFrame) -> DataFrame:
     surprise = F.greatest(confidence * (novelty - usual) / F.col("spread"), F.lit(0.0))
     strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "facet")))
     scored = (
-        facets.join(population, "facet")
+        facets.join(F.broadcast(population), "facet")
         .withColumn("surprise", surprise)
         .groupBy(*DAY)
         .agg(

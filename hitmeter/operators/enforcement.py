@@ -19,7 +19,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmeter.functions.ticks import floor_div, floor_to
+from hitmeter.functions.ticks import HOUR_MS, floor_div, floor_to
+from hitmeter.operators.limits import with_limit
 from hitmeter.operators.ordered import each_tick, join_touching
 from hitmeter.operators.request_log import PAIR
 from hitmeter.operators.scanning import scan_rows
@@ -31,17 +32,22 @@ REQUESTS_PER_PIECE = 20_000_000
 
 def enforce_sliding_limit(
     requests: DataFrame,
+    accounts: DataFrame,
+    limits: DataFrame,
     window_ms: int = DEFAULT_WINDOW_MS,
     requests_per_piece: int = REQUESTS_PER_PIECE,
 ) -> DataFrame:
     """Whether each request is `allowed`, and the `used_hits` in its pair's window before it.
 
-    `requests` carry their pair's limit as `window_hits`. They are decided in order of event
-    time and id. A request passes if it fits under the limit or costs nothing.
+    Requests are decided in order of event time and id, and pairs without a limit are left out.
+    A request passes if it fits under the limit or costs nothing.
     """
-    pieces, figures = materialize_observed(
-        _cut_into_pieces(requests, window_ms, requests_per_piece), "wave", last_wave=F.max("wave")
-    )
+    slotted = requests.withColumn("slot_ms", floor_to("event_ms", window_ms))
+    # The join would add this filter to one side only, and the sides could not share a shuffle.
+    slotted = slotted.where(F.isnotnull("slot_ms"))
+    bursts = with_limit(_bursts(slotted, window_ms), accounts, limits)
+    labelled = _cut_into_pieces(slotted, bursts, window_ms, requests_per_piece)
+    pieces, figures = materialize_observed(labelled, "wave", last_wave=F.max("wave"))
     if not figures["last_wave"]:
         return _decide(pieces, window_ms)
 
@@ -60,24 +66,29 @@ def enforce_sliding_limit(
     return requests.sparkSession.read.parquet(folder).drop("wave")
 
 
-def _cut_into_pieces(requests: DataFrame, window_ms: int, requests_per_piece: int) -> DataFrame:
-    """Label each request with its `burst` and with the `wave` of its piece."""
+def _bursts(requests: DataFrame, window_ms: int) -> DataFrame:
+    """Each pair's bursts, as periods, named by their smallest request id."""
     # No silence of a window fits inside one slot, so a slot belongs to a single burst.
-    slotted = requests.withColumn("slot_ms", floor_to("event_ms", window_ms))
-    slots = slotted.groupBy(*PAIR, "slot_ms").agg(
+    slots = requests.groupBy(*PAIR, "slot_ms").agg(
         F.min("event_ms").alias("from_ms"),
         (F.max("event_ms") + window_ms).alias("to_ms"),
         F.count("*").alias("requests"),
         F.min("request_id").alias("burst"),
     )
+    return join_touching(slots, PAIR, {"requests": F.sum, "burst": F.min}, HOUR_MS)
+
+
+def _cut_into_pieces(
+    requests: DataFrame, bursts: DataFrame, window_ms: int, requests_per_piece: int
+) -> DataFrame:
+    """Label each request with its `burst`, its limit and the `wave` of its piece."""
     pieces = F.ceil(F.col("requests") / requests_per_piece)
     piece_ms = F.greatest(F.ceil((F.col("to_ms") - F.col("from_ms")) / pieces), F.lit(window_ms))
-    bursts = join_touching(slots, PAIR, {"requests": F.sum, "burst": F.min})
     own_slots = (floor_to("from_ms", window_ms), floor_to("to_ms", window_ms))
     labels = each_tick(bursts.withColumn("piece_ms", piece_ms), window_ms, "slot_ms", own_slots)
     age_ms = F.col("event_ms") - F.col("from_ms")
     wave = floor_div(age_ms, F.col("piece_ms"))
-    return slotted.join(labels, [*PAIR, "slot_ms"]).select(
+    return requests.join(labels, [*PAIR, "slot_ms"]).select(
         "burst",
         "event_ms",
         "request_id",

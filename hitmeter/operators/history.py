@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.documents import DELETE, UPSERT, count_in, expiry, key_of, site_of
-from hitmeter.functions.ticks import HOUR_MS
-from hitmeter.operators.ordered import each_tick, join_touching, with_next
+from hitmeter.operators.ordered import BLOCK_MS, each_tick, join_touching, with_next
 from hitmeter.settings import DEFAULT_SLIDE_MS
 
 WRITE_FIELDS = ("tick_ms", "write_id", "op", "body", "ttl_s")
@@ -53,7 +52,7 @@ def live_periods(writes: DataFrame) -> DataFrame:
     to_ms = F.least("expires_ms", "next.tick_ms")
     by_delete = (F.col("next.tick_ms") == to_ms) & (F.col("next.op") == DELETE)
     return (
-        with_next(kept, ["doc_id"], "tick_ms", HOUR_MS, ["op"])
+        with_next(kept, ["doc_id"], "tick_ms", BLOCK_MS, ["op"])
         .where(F.col("expires_ms").isNotNull())
         .select(
             "doc_id",
@@ -136,7 +135,7 @@ def outages(writes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("documents"), F.sum("hit_count").alias("hits"))
     )
     ticks = with_counter_fields(writes).select(*tick).distinct()
-    resumptions = with_next(ticks, ["site"], "tick_ms", HOUR_MS).select(
+    resumptions = with_next(ticks, ["site"], "tick_ms", BLOCK_MS).select(
         *tick, F.col("next.tick_ms").alias("resumed_ms")
     )
     return (

@@ -231,6 +231,8 @@ def quota_exhaustion(requests: DataFrame, accounts: DataFrame, limits: DataFrame
     dated = requests.withColumns(
         {"usage_date": utc_date("event_ms"), "block_ms": floor_to("event_ms", QUOTA_BLOCK_MS)}
     )
+    # The join would add this filter to one side only, and the sides could not share a shuffle.
+    dated = dated.where(F.isnotnull("usage_date") & F.isnotnull("block_ms"))
     blocks = dated.groupBy(*block).agg(
         F.count("*").alias("requests"),
         F.sum("hits").alias("net"),
@@ -241,17 +243,17 @@ def quota_exhaustion(requests: DataFrame, accounts: DataFrame, limits: DataFrame
     whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quota, used = F.col("daily_hits"), F.col("used_before")
     requests_before = F.zeroifnull(F.sum("requests").over(earlier))
+    running = {
+        "used_before": F.zeroifnull(F.sum("net").over(earlier)),
+        "requests_left": F.sum("requests").over(whole_day) - requests_before,
+        "day_hits": F.sum("net").over(whole_day),
+    }
+    most_before = F.max(used + F.col("net")).over(earlier)
+    blocks = blocks.withColumns(running).withColumn("most_before", most_before)
     candidates = (
         with_limit(blocks, accounts, limits, "daily_hits")
-        .withColumns(
-            {
-                "used_before": F.zeroifnull(F.sum("net").over(earlier)),
-                "requests_left": F.sum("requests").over(whole_day) - requests_before,
-                "day_hits": F.sum("net").over(whole_day),
-            }
-        )
-        .withColumn("overruns_before", F.count_if(used + F.col("net") > quota).over(earlier))
-        .where((F.col("overruns_before") == 0) & (used + F.col("gross") > quota))
+        .where(F.isnull("most_before") | (F.col("most_before") <= quota))
+        .where(used + F.col("gross") > quota)
     )
 
     in_block = Window.partitionBy(*block).orderBy("event_ms", "request_id")

@@ -14,9 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmeter.functions.ticks import HOUR_MS, ceil_to, floor_div, floor_to
+from hitmeter.functions.ticks import MINUTE_MS, ceil_to, floor_div, floor_to
 from hitmeter.operators.groups import Aggregate
 
+BLOCK_MS = 5 * MINUTE_MS
 TICKS_PER_ARRAY = 4_096
 RANK_BANDS_PER_DOUBLING = 64
 
@@ -55,7 +56,7 @@ def with_next(
     following = F.lead(F.struct(position, *also))
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     linked = (
-        rows.withColumn("_block", floor_to(position, block_size))
+        _in_blocks(rows, keys, position, block_size)
         .withColumns({"next": following.over(in_block), "_place": F.row_number().over(in_block)})
         .drop("_block")
     )
@@ -74,7 +75,7 @@ def join_touching(
     periods: DataFrame,
     keys: Sequence[str],
     combine: Mapping[str, Aggregate],
-    block_ms: int = HOUR_MS,
+    block_ms: int = BLOCK_MS,
 ) -> DataFrame:
     """Join each key's periods that touch or overlap. None may lie inside another.
 
@@ -95,7 +96,7 @@ def join_touching(
             )
         )
 
-    chains = join_within_blocks(periods.withColumn("_block", floor_to("from_ms", block_ms)))
+    chains = join_within_blocks(_in_blocks(periods, keys, "from_ms", block_ms))
     # Only a block's first chain and one that reaches the block's end can touch another block.
     # Those meet in the null block, and all others stay where they are.
     enclosed = (F.col("_gaps") > 0) & (F.col("to_ms") < F.col("_block") + block_ms)
@@ -197,3 +198,8 @@ def exact_percentiles(
             for prefix, result in results.items()
         ),
     )
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], position: str, block_size: int) -> DataFrame:
+    # Left to itself, a window would settle for an earlier partitioning by the key alone.
+    return rows.withColumn("_block", floor_to(position, block_size)).repartition(*keys, "_block")

@@ -66,7 +66,7 @@ def sliding_limiter_replay(
     spark: SparkSession, data_dir: str, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
     """Decide every logged request as an enforcing sliding-window limiter would have."""
-    return enforce_sliding_limit(limits.with_limit(*_inputs(spark, data_dir)), settings.window_ms)
+    return enforce_sliding_limit(*_inputs(spark, data_dir), settings.window_ms)
 
 
 def fair_share_shedding(spark: SparkSession, data_dir: str, kept_share: float = 0.8) -> DataFrame:

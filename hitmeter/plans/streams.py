@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.operators.token_bucket import TOTALS, TokenBucket
 from hitmeter.settings import DEFAULT_SLIDE_MS, DEFAULTS, MeterSettings, StreamSettings
@@ -47,11 +46,7 @@ def meter_requests_stream(
     """
     output, stream = _places(spark, output, checkpoint)
     replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
-
-    def start() -> list[StreamingQuery]:
-        counting = meter.start_change_log(replay.stream(), output, stream, settings)
-        return counting + meter.start_quarantine(replay.stream(), output, stream)
-
+    start = partial(meter.start_meter, replay.stream(), output, stream, settings)
     with_restarts(partial(play, start, replay))
     return meter.read_change_log(spark, output)
 

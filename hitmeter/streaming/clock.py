@@ -8,16 +8,18 @@ replay ends with one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from hitmeter.functions.ticks import interval
+from hitmeter.functions.ticks import SECOND_MS, interval
 from hitmeter.operators.admission import classify_messages
 from hitmeter.settings import MeterSettings, StreamSettings
 
 CLOCK = "clock"
+HEARTBEATS_PER_BATCH = 1
 
 
 def stamped_on_receipt(messages: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def stamped_on_receipt(messages: DataFrame) -> DataFrame:
 def on_wall_clock(messages: DataFrame) -> DataFrame:
     """Stamp messages on receipt, and add a heartbeat to every micro-batch."""
     reader = messages.sparkSession.readStream.format("rate-micro-batch")
-    heartbeats = reader.options(rowsPerBatch=1, numPartitions=1).load().select()
+    heartbeats = reader.options(rowsPerBatch=HEARTBEATS_PER_BATCH, numPartitions=1).load().select()
     return stamped_on_receipt(messages.unionByName(heartbeats, allowMissingColumns=True))
 
 
@@ -41,11 +43,23 @@ def live_trigger_ms(settings: MeterSettings) -> int:
     return settings.slide_ms // 4
 
 
-def watermark_ms(query: StreamingQuery) -> int:
-    """The instant through which a running query has written its ticks; 0 at first."""
-    progress = query.lastProgress
-    watermark = progress and progress.eventTime.get("watermark")
-    return round(dt.datetime.fromisoformat(watermark).timestamp() * 1_000) if watermark else 0
+def quiet_for(quiet_ms: int) -> Callable[[StreamingQueryProgress], bool]:
+    """A condition for `wait_for`: the wall clock has ticked through `quiet_ms` of silence."""
+    last_message_ms = None
+
+    def is_quiet(progress: StreamingQueryProgress) -> bool:
+        nonlocal last_message_ms
+        if "max" not in progress.eventTime:
+            return False
+        now_ms, closed_ms = (
+            dt.datetime.fromisoformat(progress.eventTime[name]).timestamp() * SECOND_MS
+            for name in ("max", "watermark")
+        )
+        if last_message_ms is None or progress.numInputRows > HEARTBEATS_PER_BATCH:
+            last_message_ms = now_ms
+        return closed_ms >= last_message_ms + quiet_ms
+
+    return is_quiet
 
 
 def without_heartbeats(messages: DataFrame) -> DataFrame:

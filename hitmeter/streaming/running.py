@@ -21,7 +21,7 @@ from hitmeter.sources.folders import Folder, replace_partitions
 
 logger = logging.getLogger(__name__)
 
-POLL_S = 2
+POLL_S = 0.25
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These apply to every query unless the session has its own value.
@@ -110,23 +110,22 @@ def late_rows(progress: StreamingQueryProgress) -> int:
     return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
 
 
-def wait_for(queries: Sequence[StreamingQuery], timeout_s: float = float("inf")) -> None:
-    """Let a job run until it ends or the time is up. If one query fails, stop all and raise.
+def wait_for(
+    queries: Sequence[StreamingQuery],
+    timeout_s: float = float("inf"),
+    until: Callable[[StreamingQueryProgress], bool] | None = None,
+) -> None:
+    """Let a job run until it ends, the time is up, or a progress report satisfies `until`.
 
-    Rows that come later than the job allows for are reported in the log.
+    If one query fails, all are stopped and the failure is raised. Rows that come later than the
+    job allows for are reported in the log.
     """
-    deadline = monotonic() + timeout_s
     with stopping(queries):
-        checked = dict.fromkeys(queries, -1)
-        while checked and monotonic() < deadline:
-            for query in list(checked):
-                ended = query.awaitTermination(POLL_S)
-                for progress in query.recentProgress:
-                    if progress.batchId > checked[query] and late_rows(progress):
-                        logger.warning("micro-batch %d dropped late rows", progress.batchId)
-                        checked[query] = progress.batchId
-                if ended:
-                    del checked[query]
+        for progress in _progress_reports(queries, monotonic() + timeout_s):
+            if late_rows(progress):
+                logger.warning("micro-batch %d dropped late rows", progress.batchId)
+            if until and until(progress):
+                return
 
 
 def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBudget()) -> int:
@@ -150,6 +149,22 @@ def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBu
             return restarts
 
 
+def _progress_reports(
+    queries: Sequence[StreamingQuery], deadline: float
+) -> Iterator[StreamingQueryProgress]:
+    """Each new report, until all queries have ended or the deadline has passed."""
+    reported_until = dict.fromkeys(queries, "")
+    while reported_until and monotonic() < deadline:
+        for query in list(reported_until):
+            ended = query.awaitTermination(POLL_S)
+            for progress in query.recentProgress:
+                if progress.timestamp > reported_until[query]:
+                    reported_until[query] = progress.timestamp
+                    yield progress
+            if ended:
+                del reported_until[query]
+
+
 def _summary(failure: StreamingQueryException) -> str:
     """The cause of a failure, without the query plan and the stack traces that come with it."""
     cause = str(failure).partition("=== Streaming Query ===")[0]

@@ -74,6 +74,23 @@ def test_the_meter_follows_a_folder_in_separate_runs(spark, hitmeter, tmp_path,
     assert run(heartbeat(14_000)) == {}
 
 
+def test_the_live_meter_stops_once_silence_has_cleared_its_store(spark, hitmeter, tmp_path, inbox):
+    inbox.send([message("k", 0, event_ms=10**15), message(None, 0)])
+    hitmeter(
+        "meter",
+        f"--folder={inbox.folder}",
+        f"--output={tmp_path}/out",
+        f"--store={tmp_path}/store",
+        f"--checkpoint={tmp_path}/checkpoint",
+        "--window-ms=1000",
+        "--slide-ms=1000",
+        "--until-quiet",
+    )
+    entries = TableStore(spark, f"{tmp_path}/store").entries()
+    assert bag(entries, "doc_id", "op") == {("k:hq", "delete"): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/out/quarantine"), "error") == {("null_key",): 1}
+
+
 def test_the_ledger_says_when_a_load_comes_again(hitmeter, small_dir, tmp_path, capsys):
     log = f"{small_dir}/request_log.parquet"
     for _ in range(2):

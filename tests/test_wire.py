@@ -99,7 +99,8 @@ def test_key_directory_matches_plain_decoding(spark, data_dir):
 
 
 def test_key_directory_on_every_pair_of_awkward_pieces(spark):
-    pieces = ["", "a", "+", " ", "\n", ":", "%", "%4", "%+1", "%-0", "%25", "%3a", "%C3", "%A9", "é"]
+    pieces = ["", "a", "+", " ", "\n", ":", "%", "%4", "%+1", "%-0", "%25", "%3a"]
+    pieces += ["é", "%C3", "%A9"]
     pieces += ["%EF%BF%BD", "%ef%bf", "%BD", "\ufffd", "%ED%A0%80", "%C0%80", "%F0%9F%98%80"]
     keys = {f"g:{first}{second}" for first in pieces for second in pieces}
     directory = key_directory(spark.createDataFrame([(key,) for key in keys], ["tracking_key"]))
