@@ -40,6 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as problem:
             parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hitmeter").setLevel(logging.INFO)
     options.command(build_session(options.name, options.master), options)
 
 

@@ -1,19 +1,14 @@
-"""Folders on the cluster's file system, and scratch space that every executor can reach."""
+"""Folders, small records and plain Parquet tables on the cluster's file system."""
 
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hitmeter.session import is_local
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -28,6 +23,13 @@ class Folder:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._root)
 
+    def temporary_child(self) -> str:
+        """Make a subfolder with a new name, which is removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._entry(name))
+        self._fs.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder exists, or the entry `name` in it."""
         return self._fs.exists(self._entry(name))
@@ -98,26 +100,6 @@ class Journal:
         return f"{number:012d}.json"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names.
-
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitmeter-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table. An existing one is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -133,20 +115,3 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> int:
     writer = rows.observe(observation, F.count("*").alias("rows")).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     return observation.get["rows"]
-
-
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Cut the lineage of `rows` with a table in the shared folder.
-
-    The result outlives lost executors, and Spark knows its true size when it plans a join.
-    """
-    return write_and_read(rows, new_folder(rows.sparkSession, "step"), *partition_by)
-
-
-def materialize_observed(
-    rows: DataFrame, *partition_by: str, **figures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also give aggregates over the rows, taken during the write."""
-    observation = Observation()
-    named = (figure.alias(name) for name, figure in figures.items())
-    return materialize(rows.observe(observation, *named), *partition_by), observation.get

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hitmeter.functions.ticks import DAY_MS, HOUR_MS, floor_div, utc_date
 from hitmeter.operators.ordered import with_running_total
 from hitmeter.operators.request_log import once_each
-from hitmeter.sources.folders import materialize
+from hitmeter.scratch import materialize
 
 FACETS = ("group", "site", "address", "hour")
 TIME_OF_DAY_MS = 4 * HOUR_MS

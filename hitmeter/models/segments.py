@@ -11,6 +11,8 @@ from hitmeter.functions.ticks import floor_to
 from hitmeter.settings import DEFAULT_WINDOW_MS
 
 MEASURES = ("requests", "hits", "peak_hits")
+# One start in about fifty ends in a poor local optimum, so the best of several is kept.
+STARTS = 3
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
@@ -30,7 +32,7 @@ def usage_profiles(requests: DataFrame) -> DataFrame:
     )
 
 
-def fit_centres(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+def fit_centres(profiles: DataFrame, segments: int = 4) -> DataFrame:
     """K-means centres of the logarithms of `MEASURES`, numbered from the lightest up.
 
     There are fewer than `segments` if there are fewer different profiles.
@@ -38,7 +40,9 @@ def fit_centres(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
     centres = []
     if not profiles.isEmpty():
         points = profiles.select(array_to_vector(F.array(*map(F.log, MEASURES))).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+        k_means = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fits = (k_means.setSeed(seed).fit(points) for seed in range(STARTS))
+        model = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     return profiles.sparkSession.range(1, numPartitions=1).select(listed)

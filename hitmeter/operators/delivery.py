@@ -9,8 +9,8 @@ from hitmeter.functions.ticks import HOUR_MS, MINUTE_MS, floor_to, tick_after
 from hitmeter.operators.admission import accepted_requests, classify_messages, valid_requests
 from hitmeter.operators.ordered import each_tick, exact_percentiles, with_next
 from hitmeter.operators.windows import KEY, count_runs
+from hitmeter.scratch import materialize
 from hitmeter.settings import DEFAULTS, MeterSettings
-from hitmeter.sources.folders import materialize
 
 OFFSETS_PER_BLOCK = 1 << 16
 

@@ -19,13 +19,14 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmeter.files import write_and_read
 from hitmeter.functions.ticks import HOUR_MS, floor_div, floor_to
 from hitmeter.operators.limits import with_limit
 from hitmeter.operators.ordered import each_tick, join_touching
 from hitmeter.operators.request_log import PAIR
 from hitmeter.operators.scanning import scan_rows
+from hitmeter.scratch import materialize_observed, scratch_folder
 from hitmeter.settings import DEFAULT_WINDOW_MS
-from hitmeter.sources.folders import materialize_observed, new_folder, write_and_read
 
 REQUESTS_PER_PIECE = 20_000_000
 
@@ -51,7 +52,7 @@ def enforce_sliding_limit(
     if not figures["last_wave"]:
         return _decide(pieces, window_ms)
 
-    folder = new_folder(requests.sparkSession, "decisions")
+    folder = scratch_folder(requests.sparkSession)
     handed_on = pieces.limit(0)
     for wave in range(figures["last_wave"] + 1):
         due = pieces.where(F.col("wave") == wave)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hitmeter.operators.groups import with_group_totals
 from hitmeter.operators.request_log import once_each
-from hitmeter.sources.folders import materialize, materialize_observed
+from hitmeter.scratch import materialize, materialize_observed
 
 
 def account_tree_usage(accounts: DataFrame, log: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ WRITE_FIELDS = ("tick_ms", "write_id", "op", "body", "ttl_s")
 PURGED_STATUSES = ("expired", "zero")
 
 
+def as_writes(changes: DataFrame) -> DataFrame:
+    """A meter's own change log as a feed of writes. It has no ties, and no delay."""
+    return changes.withColumns({"write_id": F.col("tick_ms"), "received_ms": F.col("tick_ms")})
+
+
 def last_writes(writes: DataFrame, per: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The last write in each group of `per`, with `expires_ms`: null unless it is ever alive."""
     fields = F.struct(*(name for name in WRITE_FIELDS if name not in per))

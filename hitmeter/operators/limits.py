@@ -19,8 +19,8 @@ from hitmeter.operators.capacity import peak_candidate
 from hitmeter.operators.ordered import exact_percentiles, join_touching
 from hitmeter.operators.request_log import PAIR, batched_by_event_time, once_each
 from hitmeter.operators.windows import sliding_sum, window_entries
+from hitmeter.scratch import materialize
 from hitmeter.settings import DEFAULTS, MeterSettings
-from hitmeter.sources.folders import materialize
 
 LIMIT_KEY = ["request_group", "tier"]
 TRIAL_PERCENTS = (50, 75, 100, 150, 200)

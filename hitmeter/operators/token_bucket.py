@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.operators.scanning import scan_rows
-from hitmeter.sources.folders import materialize, materialize_observed
+from hitmeter.scratch import materialize, materialize_observed
 
 # The scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

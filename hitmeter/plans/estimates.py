@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmeter.files import write_and_read
 from hitmeter.operators import sketches
 from hitmeter.plans.metering import project_hits
+from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULTS, MeterSettings
-from hitmeter.sources.folders import new_folder, write_and_read
 from hitmeter.sources.tables import API_ACCOUNTS, REQUEST_LOG, REQUEST_MESSAGES
 
 
@@ -20,7 +21,7 @@ def approx_active_keys(
 
 def approx_client_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each group's daily and weekly clients, from summaries in `<output>/sketches`."""
-    output = output or new_folder(spark, "reach")
+    output = output or new_output(spark, "reach")
     daily = sketches.daily_client_sketches(REQUEST_LOG.read(spark, data_dir))
     return sketches.client_reach(write_and_read(daily, f"{output}/sketches"))
 
@@ -39,7 +40,7 @@ def approx_count_quantiles(
 
 def approx_client_usage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bound every account's usage from above, from one fixed-size summary in `<output>/cells`."""
-    output = output or new_folder(spark, "usage-sketch")
+    output = output or new_output(spark, "usage-sketch")
     sketch = sketches.UsageSketch()
     cells = write_and_read(sketch.build(REQUEST_LOG.read(spark, data_dir)), f"{output}/cells")
     return sketch.estimate(cells, API_ACCOUNTS.read(spark, data_dir))

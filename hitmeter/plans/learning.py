@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmeter.files import write_and_read
 from hitmeter.functions.ticks import midnight_ms
 from hitmeter.models import abuse, anomalies, forecast, segments
 from hitmeter.operators.request_log import usable_requests
-from hitmeter.sources.folders import materialize, new_folder, write_and_read
+from hitmeter.scratch import materialize, new_output
 from hitmeter.sources.tables import ABUSE_REVIEWS, REQUEST_LOG
 
 
@@ -24,7 +25,7 @@ def abuse_scores(
     Verdicts from `test_from` on are held out. The model is saved in `<output>/model`, and its
     quality on the held-out clients in `<output>/quality`.
     """
-    output = output or new_folder(spark, "abuse")
+    output = output or new_output(spark, "abuse")
     features = abuse.client_features(REQUEST_LOG.read(spark, data_dir))
     reviews = ABUSE_REVIEWS.read(spark, data_dir)
     clients = materialize(abuse.with_labels(features, reviews, midnight_ms(test_from)))
@@ -38,7 +39,7 @@ def client_usage_segments(
     spark: SparkSession, data_dir: str, output: str | None = None, count: int = 4
 ) -> DataFrame:
     """Segment clients by volume, weight and burstiness, and save `<output>/centres`."""
-    output = output or new_folder(spark, "segments")
+    output = output or new_output(spark, "segments")
     requests = usable_requests(REQUEST_LOG.read(spark, data_dir))
     profiles = materialize(segments.usage_profiles(requests))
     centres = write_and_read(segments.fit_centres(profiles, count), f"{output}/centres")
@@ -55,7 +56,7 @@ def load_forecast(
 
     `<output>/errors` sets the forecast's error beside that of two simple forecasts.
     """
-    output = output or new_folder(spark, "forecast")
+    output = output or new_output(spark, "forecast")
     hourly = materialize(forecast.hourly_requests(REQUEST_LOG.read(spark, data_dir)))
     forecasts = write_and_read(forecast.forecast_day(hourly, date), f"{output}/forecasts")
     forecast.forecast_errors(forecasts).write.parquet(f"{output}/errors")

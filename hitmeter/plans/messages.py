@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmeter.files import write_and_read
 from hitmeter.operators import admission, messages
 from hitmeter.operators.request_log import complete_requests, incomplete_requests
+from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULT_TOPIC, StreamSettings
 from hitmeter.sources import topics
-from hitmeter.sources.folders import new_folder, write_and_read
 from hitmeter.sources.tables import BROKER_RECORDS, LIMIT_CHECKS, REQUEST_LOG, REQUEST_MESSAGES
 from hitmeter.streaming.running import append_to_table, read_output, wait_for
 
@@ -30,7 +31,7 @@ def publish_requests(
 
     Messages go to `<output>/topics` and incomplete rows to `<output>/quarantine`.
     """
-    output = output or new_folder(spark, "published")
+    output = output or new_output(spark, "published")
     incomplete_requests(REQUEST_LOG.read(spark, data_dir)).write.parquet(f"{output}/quarantine")
     encoded = encode_requests(spark, data_dir)
     published = topics.publish_to_folders(encoded, f"{output}/topics", partitions, per_site=True)
@@ -47,7 +48,7 @@ def publish_multi_group_calls(
 
     Messages go to `<output>/topic`; calls and pairs that give none go to `<output>/quarantine`.
     """
-    output = output or new_folder(spark, "published")
+    output = output or new_output(spark, "published")
     asks = messages.call_asks(LIMIT_CHECKS.read(spark, data_dir))
     asks.where(F.col("error").isNotNull()).write.parquet(f"{output}/quarantine")
     published = topics.publish_to_folders(messages.encode_asks(asks), f"{output}/topic", partitions)
@@ -61,7 +62,7 @@ def read_requests(
 
     Run again with the same `output`, it lands only the files that have been added since.
     """
-    output = output or new_folder(spark, "landed")
+    output = output or new_output(spark, "landed")
     decoded = topics.decode_records(BROKER_RECORDS.read_stream(spark, data_dir), topic)
     stream = StreamSettings(f"{output}/checkpoint", trigger_ms=None)
     wait_for([append_to_table(decoded, f"{output}/messages", stream, "landing")])
@@ -76,7 +77,7 @@ def parse_requests(
     Valid requests go to `<output>/requests` and bad messages, with their payload, to
     `<output>/quarantine`. With `strict`, a bad message fails the job instead.
     """
-    output = output or new_folder(spark, "parsed")
+    output = output or new_output(spark, "parsed")
     received = REQUEST_MESSAGES.read(spark, data_dir)
     valid = admission.parse_requests(received, strict).where(F.col("error").isNull())
     requests = write_and_read(valid.drop("payload", "error"), f"{output}/requests")

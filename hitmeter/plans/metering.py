@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmeter.files import write_and_read
 from hitmeter.functions.documents import DELETE, UPSERT
 from hitmeter.operators import admission, counters, sites, windows
 from hitmeter.operators.request_log import incomplete_requests
+from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULTS, MeterSettings
 from hitmeter.sources.change_log import DatedChangeLog
-from hitmeter.sources.folders import new_folder, write_and_read
 from hitmeter.sources.tables import REQUEST_LOG, REQUEST_MESSAGES, SITE_SETTINGS
 
 MESSAGE = ("topic_partition", "message_offset", "tracking_key", "arrival_ms")
@@ -114,7 +115,7 @@ def meter_sites_from_settings(
     `settings` fills in what a site leaves open. `<output>/sites` says which sites were refused
     or have no settings, and why; `<output>/changes` has a folder for each site that ran.
     """
-    output = output or new_folder(spark, "sites")
+    output = output or new_output(spark, "sites")
     log = REQUEST_LOG.read(spark, data_dir)
     checked = sites.check_settings(SITE_SETTINGS.read(spark, data_dir), settings)
     sites.site_report(log, checked).write.parquet(f"{output}/sites")
@@ -134,7 +135,7 @@ def backfill_counter_log(
     All dates are built if `<output>/changes` does not exist yet; otherwise only `rebuild` is.
     """
     log = REQUEST_LOG.read(spark, data_dir)
-    output = output or new_folder(spark, "backfill")
+    output = output or new_output(spark, "backfill")
     change_log = DatedChangeLog(spark, f"{output}/changes", settings)
     if not change_log.exists():
         incomplete_requests(log).write.parquet(f"{output}/quarantine", mode="ignore")

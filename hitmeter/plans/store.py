@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmeter.files import write_and_read
 from hitmeter.operators import history, lookups
+from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULT_SLIDE_MS
-from hitmeter.sources.folders import new_folder, write_and_read
 from hitmeter.sources.stores import DOCUMENT_COLUMNS, StoreReplica
 from hitmeter.sources.tables import (
     API_ACCOUNTS,
@@ -45,7 +46,7 @@ def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_counter_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shrink the write log to intervals of validity, stored in `<output>/history`."""
-    output = output or new_folder(spark, "compacted")
+    output = output or new_output(spark, "compacted")
     compacted = history.compacted_history(COUNTER_WRITES.read(spark, data_dir))
     return write_and_read(compacted, f"{output}/history")
 
@@ -54,7 +55,7 @@ def merge_counter_writes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Bring a dump of the store up to date in `<output>/replica`, from an unordered feed."""
-    output = output or new_folder(spark, "merged")
+    output = output or new_output(spark, "merged")
     replica = StoreReplica(spark, f"{output}/replica")
     replica.load(COUNTER_STORE.read(spark, data_dir))
     replica.merge(COUNTER_WRITES.read(spark, data_dir))
@@ -65,7 +66,7 @@ def sweep_counter_store(
     spark: SparkSession, data_dir: str, output: str | None = None, at_ms: int = DUMPED_AT_MS
 ) -> DataFrame:
     """Audit a dump of the store, and write it without obsolete documents to `<output>/store`."""
-    output = output or new_folder(spark, "swept")
+    output = output or new_output(spark, "swept")
     audited = history.audit_documents(COUNTER_STORE.read(spark, data_dir), at_ms)
     audited.where(~F.col("purged")).select(*DOCUMENT_COLUMNS).write.parquet(f"{output}/store")
     return audited.select("doc_id", "status", "hit_count", "expires_ms", "purged")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.operators.token_bucket import TOTALS, TokenBucket
+from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULT_SLIDE_MS, DEFAULTS, MeterSettings, StreamSettings
-from hitmeter.sources.folders import new_folder
 from hitmeter.sources.stores import TableStore
 from hitmeter.sources.tables import (
     API_ACCOUNTS,
@@ -263,7 +263,7 @@ def _places(
     spark: SparkSession, output: str | None, checkpoint: str | None = None
 ) -> tuple[str, StreamSettings]:
     """The job's output folder, and stream settings with its checkpoint."""
-    output = output or new_folder(spark, "stream")
+    output = output or new_output(spark, "stream")
     return output, replay_settings(spark, checkpoint or f"{output}/checkpoint")
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
+# The window, slide, site and request topic of a meter that is given no others.
 DEFAULT_WINDOW_MS = 10_000
 DEFAULT_SLIDE_MS = 2_000
 DEFAULT_SITE = "hq"

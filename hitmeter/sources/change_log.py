@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmeter.files import Folder, replace_partitions
 from hitmeter.operators.backfill import rebuilt_changes
 from hitmeter.operators.counters import CHANGE_SCHEMA
 from hitmeter.settings import DEFAULTS, MeterSettings
-from hitmeter.sources.folders import Folder, replace_partitions
 
 
 class DatedChangeLog:

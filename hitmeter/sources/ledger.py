@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmeter.files import replace_partitions
 from hitmeter.functions.ticks import utc_date
 from hitmeter.operators.request_log import PAIR, incomplete_requests, usable_requests
-from hitmeter.sources.folders import materialize_observed, replace_partitions
+from hitmeter.scratch import materialize_observed
 from hitmeter.sources.versioned import VersionedTable
 
 LEDGER_KEY = ("usage_date", *PAIR)

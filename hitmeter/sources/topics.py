@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmeter.files import write_and_read
 from hitmeter.functions import wire
 from hitmeter.settings import DEFAULT_TOPIC
-from hitmeter.sources.folders import write_and_read
 
 DEFAULT_PARTITIONS = 8
 

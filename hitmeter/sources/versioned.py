@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmeter.sources.folders import Journal
+from hitmeter.files import Journal
 
 
 @dataclass(frozen=True)

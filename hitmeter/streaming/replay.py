@@ -12,15 +12,16 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hitmeter.files import Folder
 from hitmeter.functions.ticks import floor_div
 from hitmeter.operators.windows import TICKS_PER_BLOCK
+from hitmeter.scratch import scratch_folder
 from hitmeter.settings import StreamSettings
-from hitmeter.sources.folders import Folder, new_folder
 from hitmeter.streaming.running import late_rows, stopping
 
 MIN_SLICES = 2
@@ -28,7 +29,7 @@ MIN_SLICES = 2
 MAX_SLICES_UNSHUFFLED = 16
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_FILE = 10_000
-MAX_LANES = 1_024
+MAX_LANES = 32
 ONLY_LANE = 0
 
 
@@ -38,7 +39,8 @@ class Replay:
     Args:
         schema: The declared schema of the rows.
         instant: The column of epoch milliseconds by which rows are ordered.
-        lane: An integer column. If given, each of its values is a stream of its own.
+        lane: An integer column. If given, each of its values is a stream of its own. If there
+            are more than `MAX_LANES`, they share that many streams.
     """
 
     def __init__(
@@ -52,7 +54,7 @@ class Replay:
         self._schema = schema
         self._instant = instant
         self._lane = lane
-        self._folder = new_folder(spark, "replay")
+        self._folder = scratch_folder(spark)
         self._waiting: deque[str] = deque()
         self._lanes: set[int] = set()
         self.latest_ms = 0
@@ -88,14 +90,13 @@ class Replay:
         if not count:
             return
         self.latest_ms = max(self.latest_ms, last_ms)
-        self._lanes.update(self._lanes_of(rows))
 
         tasks = self._spark.sparkContext.defaultParallelism
         slices = slices or max(MIN_SLICES, math.ceil(count / (tasks * ROWS_PER_TASK)))
         slice_ms = (last_ms - first_ms) // slices + 1
         places = {
             "slice": floor_div(F.col(self._instant) - first_ms, slice_ms),
-            "lane": F.col(self._lane) if self._lane else F.lit(ONLY_LANE),
+            "lane": self._assign_lanes(rows),
         }
         placed = rows.withColumns(places)
         if slices > MAX_SLICES_UNSHUFFLED:
@@ -137,13 +138,16 @@ class Replay:
             inbox.move_in(f"{waiting.path}/{name}", uuid.uuid4().hex)
         return True
 
-    def _lanes_of(self, rows: DataFrame) -> list[int]:
+    def _assign_lanes(self, rows: DataFrame) -> Column:
+        """Note the lanes that `rows` need, and give each row's lane."""
         if not self._lane:
-            return []
-        lanes = rows.select(self._lane).distinct().take(MAX_LANES + 1)
-        if len(lanes) > MAX_LANES:
-            raise ValueError(f"{self._lane} has too many values to give each a stream")
-        return [lane for (lane,) in lanes]
+            return F.lit(ONLY_LANE)
+        values = [value for (value,) in rows.select(self._lane).distinct().take(MAX_LANES + 1)]
+        if len(values) > MAX_LANES:
+            self._lanes.update(range(MAX_LANES))
+            return F.pmod(self._lane, F.lit(MAX_LANES))
+        self._lanes.update(values)
+        return F.col(self._lane)
 
     def _inbox(self, lane: int) -> Folder:
         inbox = Folder(self._spark, f"{self._folder}/delivered/{lane}")

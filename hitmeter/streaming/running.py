@@ -14,10 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from hitmeter.files import Folder, replace_partitions
 from hitmeter.functions.ticks import interval
 from hitmeter.session import is_local
 from hitmeter.settings import RestartBudget, StreamSettings
-from hitmeter.sources.folders import Folder, replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -45,13 +45,13 @@ SINGLE_MACHINE_DEFAULTS = {
 
 
 def append_to_table(
-    rows: DataFrame, path: str, stream: StreamSettings, role: str, *partition_by: str
+    rows: DataFrame, path: str, stream: StreamSettings, role: str
 ) -> StreamingQuery:
     """Start appending `rows` to a Parquet table, each exactly once.
 
     `role` tells the queries of one job apart, in their names and in the checkpoint.
     """
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    writer = rows.writeStream.format("parquet").option("path", path)
     return _start(rows.sparkSession, writer, stream, role)
 
 

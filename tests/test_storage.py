@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hitmeter import scratch
+from hitmeter.files import Journal
 from hitmeter.functions.ticks import DAY_MS, midnight_ms
 from hitmeter.operators.counters import change_log
 from hitmeter.plans import metering, store
-from hitmeter.sources import folders
 from hitmeter.sources.change_log import DatedChangeLog
 from hitmeter.sources.ledger import UsageLedger
 from hitmeter.sources.stores import StoreReplica, TableStore
@@ -31,19 +32,19 @@ def failing_in(column):
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(folders.SHARED_FOLDER_SETTING)
-    files = folders.materialize(spark.range(3)).inputFiles()
+    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
+    files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(shared in path for path in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_of_two_writers_only_one_adds_the_next_record(spark, tmp_path):
-    first, second = folders.Journal(spark, str(tmp_path)), folders.Journal(spark, str(tmp_path))
+    first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert first.last() == {}
     for number in range(11):
         first.append({"number": number})

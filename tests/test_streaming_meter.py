@@ -19,9 +19,15 @@ from hitmeter.sources.tables import REQUEST_MESSAGES
 from hitmeter.streaming import meter, running
 from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock
 from hitmeter.streaming.generations import Handover
-from hitmeter.streaming.replay import MAX_SLICES_UNSHUFFLED, Replay, play, replay_settings
+from hitmeter.streaming.replay import (
+    MAX_LANES,
+    MAX_SLICES_UNSHUFFLED,
+    Replay,
+    play,
+    replay_settings,
+)
 from hitmeter.streaming.running import append_to_table, stopping, wait_for, with_restarts
-from tests.support import Inbox, assert_matches_sql, bag, heartbeat, message
+from tests.support import Inbox, assert_matches_sql, bag, heartbeat, message, write_tables
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
 
 
@@ -167,6 +173,13 @@ def test_a_lagging_receiver_loses_nothing(spark, tmp_path, stream):
     }
 
 
+def test_any_number_of_receivers_is_merged(spark, tmp_path):
+    receivers = MAX_LANES + 3
+    rows = [message("k", 100, receiver=7 * number) for number in range(receivers)]
+    merged = streams.merge_sources(spark, write_tables(tmp_path, {REQUEST_MESSAGES: rows}))
+    assert bag(merged) == {("k", 2_000, receivers, receivers, receivers): 1}
+
+
 def test_a_store_that_fails_midway_ends_as_after_an_unbroken_run(spark, small_dir, tmp_path):
     store = FailingStore(TableStore(spark, f"{tmp_path}/store"), failures=2)
     stream = replay_settings(spark, f"{tmp_path}/checkpoint")

@@ -66,7 +66,7 @@ def test_summing_over_zero_markers_gives_the_same_counts(spark, rows):
 def test_necessary_writes_keep_the_store_as_all_writes_would(spark, shape, rows):
     settings = MeterSettings(*shape)
     writes = counters.necessary_writes(accepted(spark, rows, settings), settings)
-    feed = counters.counter_changes(writes, settings).withColumn("write_id", F.lit(0))
+    feed = history.as_writes(counters.counter_changes(writes, settings))
     assert bag(history.snapshots(feed, settings.slide_ms), "doc_id", "as_of_ms", "body") == {
         (f"{key}:hq", tick_ms, f'{{"count":{count}}}'): 1
         for key, tick_ms, count in brute_force_counts(rows, settings)
@@ -93,7 +93,7 @@ def test_zero_deletes_and_any_other_count_upserts(spark):
 
 def test_counters_expire_one_window_after_the_meter_dies(spark):
     changes = counters.change_log(windows.usage_counts(accepted(spark, TIMELINE)))
-    feed = changes.where("tick_ms <= 12000").withColumn("write_id", F.lit(0))
+    feed = history.as_writes(changes.where("tick_ms <= 12000"))
 
     def alive_at(at_ms):
         return {row.doc_id for row in history.documents_at(feed, at_ms).collect()}
