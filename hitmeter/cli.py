@@ -80,7 +80,7 @@ def run_meter(spark: SparkSession, options: argparse.Namespace) -> None:
     tuning = {"name": options.name, "state_partitions": options.state_partitions}
     store = _chosen_store(spark, options)
     if options.archive:
-        stream = replace(replay_settings(spark, options.checkpoint), **tuning)
+        stream = replace(replay_settings(options.checkpoint), **tuning)
         archive = spark.read.schema(REQUEST_MESSAGES.schema).parquet(options.archive)
         replay = meter.replay_for_meter(archive, stream, settings)
         start = partial(meter.start_meter, replay.stream(), options.output, stream, settings, store)

@@ -28,7 +28,7 @@ from hitmeter.operators.scanning import scan_rows
 from hitmeter.scratch import materialize_observed, scratch_folder
 from hitmeter.settings import DEFAULT_WINDOW_MS
 
-REQUESTS_PER_PIECE = 20_000_000
+REQUESTS_PER_PIECE = 2_000_000
 
 
 def enforce_sliding_limit(

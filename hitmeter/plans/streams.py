@@ -1,8 +1,8 @@
 """The streaming jobs, run over an archive of the topic.
 
 Each job replays the archive in arrival order, lets the clock run on as far as its result needs,
-and returns what it stored. The functions in `hitmeter.streaming` that they start take a live
-stream just as well.
+and returns what it stored. Run again with the same `output`, it resumes where it stopped. The
+functions in `hitmeter.streaming` that the jobs start take a live stream just as well.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def resume_usage(
     """Stop the meter at any instant and resume it, without losing or doubling a count."""
     output, stream = _places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
-    replay = Replay(spark, REQUEST_MESSAGES.schema)
+    replay = Replay(spark, stream)
     start = partial(meter.start_usage_table, replay.stream(), output, stream, settings)
 
     replay.queue(messages.where(F.col("arrival_ms") < stop_ms))
@@ -115,9 +115,10 @@ def resume_with_new_window(
     output, stream = _places(spark, output)
     changed = MeterSettings(new_window_ms, settings.slide_ms, settings.site)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
-    replay = Replay(spark, REQUEST_MESSAGES.schema)
+    replay = Replay(spark, stream)
     start = partial(meter.start_usage_table, replay.stream(), output, stream)
 
+    # The first run's last tick is written with the rest of its release, a little later.
     released_ms = change_ms + stream.ticks_per_release * settings.slide_ms
     replay.queue(messages.where(F.col("arrival_ms") < released_ms))
     replay.tick_through(released_ms)
@@ -137,7 +138,8 @@ def merge_sources(
 ) -> DataFrame:
     """Merge one stream per receiver into a single stream of hits per key and batch."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, lane="receiver")
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    replay = Replay.of(messages, stream, settings.slide_ms, lane="receiver")
     receivers = [replay.stream(receiver) for receiver in replay.lanes]
     merged = meter.merged_batches(receivers, stream, settings)
     return _played_into_table(merged, f"{output}/batches", stream, replay)
@@ -151,7 +153,8 @@ def stream_batch_health(
 ) -> DataFrame:
     """Monitor the meter: what each batch received, rejected and accepted, and the hits so far."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms)
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    replay = Replay.of(messages, stream, settings.slide_ms)
     metrics = monitoring.health_table(spark, f"{output}/health")
     play(partial(monitoring.start_batch_health, replay.stream(), metrics, stream, settings), replay)
     return metrics.read()
@@ -179,7 +182,8 @@ def stream_usage_sessions(
 ) -> DataFrame:
     """Cut each key's traffic into bursts, each closed by more than a window of silence."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, run_on_ms=settings.window_ms)
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
     sessions = monitoring.usage_sessions(replay.stream(), stream, settings)
     return _played_into_table(sessions, f"{output}/sessions", stream, replay)
 
@@ -189,9 +193,9 @@ def stream_unreported_checks(
 ) -> DataFrame:
     """Match the calls to the limiter with the topic, to find usage that was never reported."""
     output, stream = _places(spark, output)
-    calls = Replay(spark, LIMIT_CHECKS.schema, instant="check_ms")
+    calls = Replay(spark, stream, LIMIT_CHECKS, instant="check_ms")
     calls.queue(LIMIT_CHECKS.read(spark, data_dir))
-    messages = Replay(spark, REQUEST_MESSAGES.schema)
+    messages = Replay(spark, stream)
     messages.queue(REQUEST_MESSAGES.read(spark, data_dir).select("tracking_key", "arrival_ms"))
     end_ms = max(calls.latest_ms, messages.latest_ms) + 2 * patience_ms
     calls.tick_through(end_ms)
@@ -212,7 +216,8 @@ def stream_dedup_usage(
 ) -> DataFrame:
     """Meter each published message exactly once, although receivers deliver some again."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, settings.slide_ms, run_on_ms=settings.window_ms)
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
     path = f"{output}/counts"
     start = partial(deduplication.start_deduplicated_usage, replay.stream(), path, stream, settings)
     play(start, replay)
@@ -228,7 +233,8 @@ def stream_token_bucket(
 ) -> DataFrame:
     """Limit each key with a token bucket instead of a window, and total what that denies."""
     output, stream = _places(spark, output)
-    replay = _replayed_messages(spark, data_dir, DEFAULT_SLIDE_MS)
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    replay = Replay.of(messages, stream, DEFAULT_SLIDE_MS)
     buckets = limiting.bucket_table(spark, f"{output}/buckets")
     bucket = TokenBucket(capacity, ms_per_token)
     play(partial(limiting.start_token_bucket, replay.stream(), buckets, stream, bucket), replay)
@@ -240,7 +246,7 @@ def stream_event_time_usage(
 ) -> DataFrame:
     """Keep per-minute usage by the requests' own times, corrected as late messages come."""
     output, stream = _places(spark, output)
-    replay = Replay(spark, REQUEST_MESSAGES.schema)
+    replay = Replay(spark, stream)
     replay.queue(REQUEST_MESSAGES.read(spark, data_dir))
     minutes = views.MinuteUsage(spark, output)
     play(partial(minutes.start, replay.stream(), stream), replay)
@@ -252,7 +258,7 @@ def stream_cross_site_view(
 ) -> DataFrame:
     """Keep every key's usage over all sites current from the store's feed of writes."""
     output, stream = _places(spark, output)
-    replay = Replay(spark, COUNTER_WRITES.schema, instant="received_ms")
+    replay = Replay(spark, stream, COUNTER_WRITES, instant="received_ms")
     replay.queue(COUNTER_WRITES.read(spark, data_dir))
     view = views.CrossSiteView(spark, f"{output}/view")
     play(partial(view.start, replay.stream(), stream), replay)
@@ -264,13 +270,7 @@ def _places(
 ) -> tuple[str, StreamSettings]:
     """The job's output folder, and stream settings with its checkpoint."""
     output = output or new_output(spark, "stream")
-    return output, replay_settings(spark, checkpoint or f"{output}/checkpoint")
-
-
-def _replayed_messages(
-    spark: SparkSession, data_dir: str, slide_ms: int, run_on_ms: int = 0, lane: str | None = None
-) -> Replay:
-    return Replay.of(REQUEST_MESSAGES.read(spark, data_dir), slide_ms, run_on_ms, lane)
+    return output, replay_settings(checkpoint or f"{output}/checkpoint")
 
 
 def _played_into_table(

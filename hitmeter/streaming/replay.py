@@ -3,6 +3,8 @@
 The rows of a table are in no order, and a watermark would discard most of them as late. A
 replay cuts the table into slices of time and hands them to the job one after the other, so the
 job only ever holds the state of one slice.
+
+The slices lie in the job's checkpoint, so running the same replay again resumes it.
 """
 
 from __future__ import annotations
@@ -11,17 +13,17 @@ import math
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from hitmeter.files import Folder
+from hitmeter.files import Folder, Journal
 from hitmeter.functions.ticks import floor_div
 from hitmeter.operators.windows import TICKS_PER_BLOCK
-from hitmeter.scratch import scratch_folder
 from hitmeter.settings import StreamSettings
+from hitmeter.sources.tables import REQUEST_MESSAGES, Table
 from hitmeter.streaming.running import late_rows, stopping
 
 MIN_SLICES = 2
@@ -37,7 +39,7 @@ class Replay:
     """A queue of time slices, and the folder through which a job receives them.
 
     Args:
-        schema: The declared schema of the rows.
+        table: The table that the rows are from, with their declared schema.
         instant: The column of epoch milliseconds by which rows are ordered.
         lane: An integer column. If given, each of its values is a stream of its own. If there
             are more than `MAX_LANES`, they share that many streams.
@@ -46,25 +48,33 @@ class Replay:
     def __init__(
         self,
         spark: SparkSession,
-        schema: str | StructType,
+        stream: StreamSettings,
+        table: Table = REQUEST_MESSAGES,
         instant: str = "arrival_ms",
         lane: str | None = None,
     ) -> None:
         self._spark = spark
-        self._schema = schema
+        self._schema = table.schema
         self._instant = instant
         self._lane = lane
-        self._folder = scratch_folder(spark)
+        self._folder = f"{stream.checkpoint}/replay/{table.name}"
+        self._journal = Journal(spark, f"{self._folder}/journal")
+        self._steps: list[dict[str, Any]] = []
         self._waiting: deque[str] = deque()
         self._lanes: set[int] = set()
         self.latest_ms = 0
 
     @classmethod
     def of(
-        cls, messages: DataFrame, slide_ms: int, run_on_ms: int = 0, lane: str | None = None
+        cls,
+        messages: DataFrame,
+        stream: StreamSettings,
+        slide_ms: int,
+        run_on_ms: int = 0,
+        lane: str | None = None,
     ) -> Replay:
         """A replay of all `messages` whose clock runs until `run_on_ms` after their last batch."""
-        replay = cls(messages.sparkSession, messages.schema, lane=lane)
+        replay = cls(messages.sparkSession, stream, lane=lane)
         replay.queue(messages)
         replay.tick_through(replay.last_tick_ms(slide_ms) + run_on_ms)
         return replay
@@ -87,42 +97,35 @@ class Replay:
         count, first_ms, last_ms = rows.agg(
             F.count("*"), F.min(self._instant), F.max(self._instant)
         ).first()
-        if not count:
-            return
-        self.latest_ms = max(self.latest_ms, last_ms)
-
-        tasks = self._spark.sparkContext.defaultParallelism
-        slices = slices or max(MIN_SLICES, math.ceil(count / (tasks * ROWS_PER_TASK)))
-        slice_ms = (last_ms - first_ms) // slices + 1
-        places = {
-            "slice": floor_div(F.col(self._instant) - first_ms, slice_ms),
-            "lane": self._assign_lanes(rows),
-        }
-        placed = rows.withColumns(places)
-        if slices > MAX_SLICES_UNSHUFFLED:
-            placed = placed.hint("rebalance", *places)
-        # Each slice gets a file per task. They are read once, so dictionaries would not pay.
-        layout = {
-            "maxRecordsPerFile": max(MIN_ROWS_PER_FILE, math.ceil(count / (slices * tasks))),
-            "parquet.enable.dictionary": False,
-        }
-        staged = self._unused_path()
-        placed.write.options(**layout).partitionBy(*places).parquet(staged)
-        numbers = (int(name.removeprefix("slice=")) for name in Folder(self._spark, staged).names())
-        self._waiting.extend(f"{staged}/slice={number}" for number in sorted(numbers))
+        lane = self._assign_lanes(rows)
+        self.latest_ms = max(self.latest_ms, last_ms or 0)
+
+        def write_slices() -> list[str]:
+            tasks = self._spark.sparkContext.defaultParallelism
+            wanted = slices or max(MIN_SLICES, math.ceil(count / (tasks * ROWS_PER_TASK)))
+            number = floor_div(F.col(self._instant) - first_ms, (last_ms - first_ms) // wanted + 1)
+            placed = rows.withColumns({"slice": number, "lane": lane})
+            if wanted > MAX_SLICES_UNSHUFFLED:
+                placed = placed.hint("rebalance", "slice", "lane")
+            return self._write(placed, rows_per_file=math.ceil(count / (wanted * tasks)))
+
+        description = f"{count} rows from {first_ms} to {last_ms}"
+        self._enqueue(description, write_slices if count else list)
 
     def tick_through(self, tick_ms: int) -> None:
-        """Queue the heartbeats that close every tick up to `tick_ms`, on every lane."""
-        if not self._waiting:
-            self._waiting.append(self._unused_path())
-        # The first heartbeat lies in the last batch, and the second closes that batch.
-        instants = F.lit([tick_ms - 1, tick_ms]).cast("array<bigint>")
-        heartbeats = (
-            self._spark.range(1, numPartitions=1)
-            .select(F.explode(F.lit(self.lanes)).alias("lane"))
-            .withColumn(self._instant, F.explode(instants))
-        )
-        heartbeats.write.parquet(self._waiting[-1], "append", "lane")
+        """Queue a heartbeat on every lane, which closes all ticks up to `tick_ms`."""
+
+        def join_last_slice() -> list[str]:
+            heartbeats = self._spark.range(1, numPartitions=1).select(
+                F.explode(F.lit(self.lanes)).alias("lane"),
+                F.lit(tick_ms).cast("bigint").alias(self._instant),
+            )
+            if not self._waiting:
+                return self._write(heartbeats.withColumn("slice", F.lit(0)))
+            heartbeats.write.parquet(f"{self._folder}/{self._waiting[-1]}", "append", "lane")
+            return []
+
+        self._enqueue(f"a heartbeat at {tick_ms}", join_last_slice)
 
     def last_tick_ms(self, slide_ms: int) -> int:
         """The batch of the latest row queued."""
@@ -132,12 +135,36 @@ class Replay:
         """Hand the next slice to the streams; False if there is none."""
         if not self._waiting:
             return False
-        waiting = Folder(self._spark, self._waiting.popleft())
+        waiting = Folder(self._spark, f"{self._folder}/{self._waiting.popleft()}")
         for name in waiting.names():
             inbox = self._inbox(int(name.removeprefix("lane=")))
             inbox.move_in(f"{waiting.path}/{name}", uuid.uuid4().hex)
         return True
 
+    def _enqueue(self, description: str, write: Callable[[], list[str]]) -> None:
+        """Queue the slices that `write` makes, or those that it made in an earlier run."""
+        earlier = self._journal.last().get("steps", [])[len(self._steps) :]
+        step = earlier[0] if earlier else {"input": description, "slices": write()}
+        if step["input"] != description:
+            raise ValueError(f"{self._folder} is a replay of {step['input']}, not {description}")
+        self._steps.append(step)
+        if not earlier:
+            self._journal.append({"steps": list(self._steps)})
+        self._waiting.extend(step["slices"])
+
+    def _write(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
+        """Write rows by `slice` and `lane`, and list the slices in order."""
+        # The files are read only once, so dictionaries would cost more than they save.
+        layout = {
+            "maxRecordsPerFile": max(rows_per_file, MIN_ROWS_PER_FILE),
+            "parquet.enable.dictionary": False,
+        }
+        place = f"waiting/{uuid.uuid4().hex}"
+        written = Folder(self._spark, f"{self._folder}/{place}")
+        rows.write.options(**layout).partitionBy("slice", "lane").parquet(written.path)
+        in_order = sorted(written.names(), key=lambda name: int(name.removeprefix("slice=")))
+        return [f"{place}/{name}" for name in in_order]
+
     def _assign_lanes(self, rows: DataFrame) -> Column:
         """Note the lanes that `rows` need, and give each row's lane."""
         if not self._lane:
@@ -154,9 +181,6 @@ class Replay:
         inbox.create()
         return inbox
 
-    def _unused_path(self) -> str:
-        return f"{self._folder}/waiting/{uuid.uuid4().hex}"
-
 
 def play(start: Callable[[], Sequence[StreamingQuery]], *replays: Replay) -> None:
     """Start a job, give it everything that is queued, one slice at a time, and stop it.
@@ -173,11 +197,6 @@ def play(start: Callable[[], Sequence[StreamingQuery]], *replays: Replay) -> Non
                 return
 
 
-def replay_settings(spark: SparkSession, checkpoint: str) -> StreamSettings:
-    """Stream settings for a replay, in which throughput matters and latency does not.
-
-    The checkpoint must be new, because to an earlier run a new replay would be more input.
-    """
-    if Folder(spark, checkpoint).names():
-        raise FileExistsError(f"a replay needs a new checkpoint, and {checkpoint} is in use")
+def replay_settings(checkpoint: str) -> StreamSettings:
+    """Stream settings for a replay, in which throughput matters and latency does not."""
     return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_BLOCK)

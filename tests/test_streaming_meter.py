@@ -182,7 +182,7 @@ def test_any_number_of_receivers_is_merged(spark, tmp_path):
 
 def test_a_store_that_fails_midway_ends_as_after_an_unbroken_run(spark, small_dir, tmp_path):
     store = FailingStore(TableStore(spark, f"{tmp_path}/store"), failures=2)
-    stream = replay_settings(spark, f"{tmp_path}/checkpoint")
+    stream = replay_settings(f"{tmp_path}/checkpoint")
     assert meter.replay_into_store(REQUEST_MESSAGES.read(spark, small_dir), store, stream) == 2
     entries = store.store.entries().select("doc_id", "tick_ms", "hit_count")
     assert_matches_sql(entries, small_dir, streams_sql.LAST_COUNTS)
@@ -238,7 +238,7 @@ def test_a_writer_of_ones_own_gets_ticks_in_order_although_tasks_fail(tmp_path,
 @pytest.mark.parametrize("slices", [1, MAX_SLICES_UNSHUFFLED + 1])
 def test_a_replay_orders_a_shuffled_table(spark, tmp_path, stream, slices):
     rows = random.Random(2).sample(traffic(), 60)
-    replay = Replay(spark, REQUEST_MESSAGES.schema)
+    replay = Replay(spark, stream)
     replay.queue(spark.createDataFrame(rows, REQUEST_MESSAGES.schema), slices)
     replay.tick_through(10**6)
     play(lambda: meter.start_usage_table(replay.stream(), str(tmp_path), stream), replay)
@@ -246,17 +246,41 @@ def test_a_replay_orders_a_shuffled_table(spark, tmp_path, stream, slices):
 
 
 def test_a_replay_fails_rather_than_lose_rows(spark, tmp_path, stream):
-    replay = Replay(spark, REQUEST_MESSAGES.schema)
+    replay = Replay(spark, stream)
     for arrival_ms in (10**6, 1):
         replay.queue(spark.createDataFrame([message("k", arrival_ms)], REQUEST_MESSAGES.schema))
     with pytest.raises(RuntimeError, match="after their window had closed"):
         play(lambda: meter.start_usage_table(replay.stream(), str(tmp_path), stream), replay)
 
 
-def test_a_replay_leaves_the_session_alone_and_is_not_repeated(spark, empty_dir, tmp_path):
-    before = dict(spark.conf.getAll)
+def test_a_replay_that_gave_up_is_resumed_by_running_it_again(spark, small_dir, tmp_path):
+    store = FailingStore(TableStore(spark, f"{tmp_path}/store"), failures=1)
+    job = (REQUEST_MESSAGES.read(spark, small_dir), store, replay_settings(f"{tmp_path}/state"))
+    with pytest.raises(StreamingQueryException):
+        meter.replay_into_store(*job, budget=RestartBudget(restarts=0))
+    assert meter.replay_into_store(*job) == 0
+    entries = store.store.entries().select("doc_id", "tick_ms", "hit_count")
+    assert_matches_sql(entries, small_dir, streams_sql.LAST_COUNTS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.meter_requests_stream, streams.write_counters, streams.resume_with_new_window],
+    ids=lambda job: job.__name__,
+)
+def test_a_finished_replay_changes_nothing_when_run_again(spark, small_dir, tmp_path, job):
+    first = bag(job(spark, small_dir, str(tmp_path)))
+    assert bag(job(spark, small_dir, str(tmp_path))) == first
+
+
+def test_a_checkpoint_is_not_resumed_with_other_input(spark, empty_dir, small_dir, tmp_path):
     streams.stream_usage(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="is a replay of 0 rows"):
+        streams.stream_usage(spark, small_dir, str(tmp_path))
+
+
+def test_a_job_leaves_the_session_as_it_found_it(spark, empty_dir):
+    before = dict(spark.conf.getAll)
+    streams.stream_usage(spark, empty_dir)
     assert dict(spark.conf.getAll) == before
     assert not spark.streams.active
-    with pytest.raises(FileExistsError):
-        streams.stream_usage(spark, empty_dir, str(tmp_path))
