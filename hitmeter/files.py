@@ -56,6 +56,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._fs.mkdirs(self._entry(name).getParent())
         self.move_in(f"{self.path}/{draft}", name)
 
     def read_text(self, name: str) -> str:
@@ -97,7 +98,12 @@ class Journal:
 
     @staticmethod
     def _name(number: int) -> str:
-        return f"{number:012d}.json"
+        return f"{numbered(number)}.json"
+
+
+def numbered(number: int) -> str:
+    """A relative path for an entry of a long series, so that no folder gets too many entries."""
+    return "{:06d}/{:04d}".format(*divmod(number, 10_000))
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

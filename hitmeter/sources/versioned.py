@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmeter.files import Journal
+from hitmeter.files import Journal, numbered
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    parts: list[str] = field(default_factory=list)
+    # Each part's folder and the number of changes that it holds, oldest first.
+    parts: dict[str, int] = field(default_factory=dict)
     step: int | None = None
     note: Any = None
 
@@ -33,7 +35,7 @@ class VersionedTable:
         precedence: Of two rows with one key, the one that is greater in these columns stays.
             On a tie it is the one written later.
         max_parts: An upsert only adds its own rows as a part, until there are this many.
-            The next one rewrites the table as a single part.
+            The next one merges the recent parts, and old ones once the recent have outgrown them.
     """
 
     def __init__(
@@ -75,20 +77,32 @@ class VersionedTable:
     def replace(self, rows: DataFrame, step: int | None = None, note: Any = None) -> None:
         """Make `rows` the whole table."""
         current = self._current()
-        self._commit(current, self._stamped(rows, current), [], step, note)
+        self._commit(current, self._stamped(rows, current), {}, step, note)
 
     def upsert(self, rows: DataFrame, step: int | None = None, note: Any = None) -> None:
         """Insert or update `rows`, one per key."""
         current = self._current()
         rows, kept = self._stamped(rows, current), current.parts
         if len(kept) >= self._max_parts:
-            rows, kept = self._winners(self._read_parts(kept).unionByName(rows)), []
+            kept = self._settled_parts(current)
+            merged = self._read_parts([part for part in current.parts if part not in kept])
+            rows = self._winners(merged.unionByName(rows))
         self._commit(current, rows, kept, step, note)
 
     def _current(self) -> _Version:
         return _Version(**self._versions.last())
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+    def _settled_parts(self, current: _Version) -> dict[str, int]:
+        """The oldest parts, as long as each holds more changes than all that came after it."""
+        settled, later_changes = {}, current.number
+        for part, changes in islice(current.parts.items(), self._max_parts // 2):
+            later_changes -= changes
+            if changes <= later_changes:
+                break
+            settled[part] = changes
+        return settled
+
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT")
         return reader.parquet(*(f"{self._path}/parts/{part}" for part in parts))
 
@@ -106,12 +120,13 @@ class VersionedTable:
         self,
         current: _Version,
         rows: DataFrame,
-        kept: Sequence[str],
+        kept: dict[str, int],
         step: int | None,
         note: Any,
     ) -> None:
         number = current.number + 1
-        part = f"{number:012d}-{uuid.uuid4().hex}"
+        part = f"{numbered(number)}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/parts/{part}")
-        version = _Version(number, [*kept, part], current.step if step is None else step, note)
+        parts = {**kept, part: number - sum(kept.values())}
+        version = _Version(number, parts, current.step if step is None else step, note)
         self._versions.append(asdict(version))

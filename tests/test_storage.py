@@ -77,6 +77,15 @@ def test_upserts_follow_precedence_and_then_order_of_writing(spark, tmp_path, ma
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= max_parts
 
 
+def test_a_growing_table_is_not_rewritten_at_every_merge(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT", ["id"], max_parts=4)
+    for number in range(40):
+        table.upsert(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(bag(table.read())) == [(number,) for number in range(40)]
+    ever_written = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/parts")
+    assert ever_written.count() < 5 * 40
+
+
 def test_the_store_ignores_ticks_that_come_again_or_too_late(spark, tmp_path):
     counters = TableStore(spark, str(tmp_path))
     dump = [("a:hq", "from the future", 10**15, 5), ("foreign", None, 1, None)]
