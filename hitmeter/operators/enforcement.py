@@ -89,7 +89,8 @@ def _cut_into_pieces(
     labels = each_tick(bursts.withColumn("piece_ms", piece_ms), window_ms, "slot_ms", own_slots)
     age_ms = F.col("event_ms") - F.col("from_ms")
     wave = floor_div(age_ms, F.col("piece_ms"))
-    return requests.join(labels, [*PAIR, "slot_ms"]).select(
+    # Spark takes exploded rows to be no more than their source, and would broadcast them.
+    return requests.join(labels.hint("merge"), [*PAIR, "slot_ms"]).select(
         "burst",
         "event_ms",
         "request_id",

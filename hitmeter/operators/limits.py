@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.functions.ticks import HOUR_MS, SECOND_MS, floor_div, floor_to, utc_date
+from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.capacity import peak_candidate
 from hitmeter.operators.ordered import exact_percentiles, join_touching
 from hitmeter.operators.request_log import PAIR, batched_by_event_time, once_each
@@ -56,6 +57,26 @@ def over_limit(counts: DataFrame, accounts: DataFrame, limits: DataFrame) -> Dat
     return with_limit(suspects, accounts, limits).where(F.col("hit_count") > F.col("window_hits"))
 
 
+def limit_crossings(counts: DataFrame, accounts: DataFrame, limits: DataFrame) -> DataFrame:
+    """The rows of `windows.tick_counts` at which a key crosses its limit, each as an `alert`.
+
+    Only a key in the producer's own spelling has a limit, so names are matched encoded.
+    """
+    key = F.col("tracking_key")
+    names = {"request_group": encoded_group(key), "client": F.substr(key, F.instr(key, ":") + 1)}
+    limited = with_limit(
+        counts.withColumns(names),
+        accounts.withColumn("client", F.url_encode("client")),
+        limits.withColumn("request_group", F.url_encode("request_group")),
+    )
+    is_over = F.col("hit_count") > F.col("window_hits")
+    was_over = F.col("previous_hit_count") > F.col("window_hits")
+    alert = F.when(is_over, "raised").otherwise("cleared")
+    return limited.where(is_over != was_over).select(
+        "tracking_key", "tick_ms", alert.alias("alert"), "hit_count", "window_hits"
+    )
+
+
 def uncovered_usage(log: DataFrame, accounts: DataFrame, limits: DataFrame) -> DataFrame:
     """The raw log's traffic that no limit applies to, per pair, with the first `reason`."""
     pairs = (

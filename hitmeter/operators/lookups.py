@@ -144,7 +144,8 @@ def _join_periods(
         floor_to("check_ms", SLOT_MS) == F.col("slot_ms"),
         _called_within("from_ms", "to_ms"),
     ]
-    return lookups.join(slotted, match, how)
+    # Spark takes exploded rows to be no more than their source, and would broadcast them.
+    return lookups.join(slotted.hint("merge"), match, how)
 
 
 def _called_within(from_ms: str, to_ms: str) -> Column:

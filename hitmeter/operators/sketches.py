@@ -125,10 +125,10 @@ class UsageSketch:
         )
 
     def estimate(self, cells: DataFrame, clients: DataFrame) -> DataFrame:
-        """Each client's `estimated_hits`: the smallest of its cells."""
+        """Each client's `estimated_hits`: the smallest of its cells, which every task gets."""
         return (
             clients.select("client", self._cells())
-            .join(cells, "cell")
+            .join(F.broadcast(cells), "cell")
             .groupBy("client")
             .agg(F.min("hits").alias("estimated_hits"))
         )

@@ -170,8 +170,10 @@ def stream_limit_alerts(
     output, stream = _places(spark, output)
     replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     accounts, limits = API_ACCOUNTS.read(spark, data_dir), RATE_LIMITS.read(spark, data_dir)
-    alerts = monitoring.limit_alerts(replay.stream(), accounts, limits, stream, settings)
-    return _played_into_table(alerts, f"{output}/alerts", stream, replay)
+    path = f"{output}/alerts"
+    inputs = (replay.stream(), accounts, limits)
+    play(partial(monitoring.start_limit_alerts, *inputs, path, stream, settings), replay)
+    return read_output(spark, path, monitoring.ALERT_SCHEMA)
 
 
 def stream_usage_sessions(

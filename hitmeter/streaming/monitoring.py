@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.functions.ticks import HOUR_MS, interval
-from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.admission import classify_messages
-from hitmeter.operators.limits import with_limit
+from hitmeter.operators.limits import limit_crossings
 from hitmeter.operators.messages import asked_keys
 from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
@@ -22,6 +21,9 @@ HEALTH_SCHEMA = (
     "batch_ms BIGINT, received BIGINT, invalid BIGINT, stale BIGINT, accepted BIGINT, "
     "hits BIGINT, total_hits BIGINT"
 )
+ALERT_SCHEMA = (
+    "tracking_key STRING, tick_ms BIGINT, alert STRING, hit_count BIGINT, window_hits BIGINT"
+)
 UNREPORTED_SCHEMA = "check_id BIGINT, tracking_key STRING, check_ms BIGINT"
 
 
@@ -63,32 +65,27 @@ def start_batch_health(
     return [for_each_batch(figures, record, stream, "health")]
 
 
-def limit_alerts(
+def start_limit_alerts(
     messages: DataFrame,
     accounts: DataFrame,
     limits: DataFrame,
+    path: str,
     stream: StreamSettings,
     settings: MeterSettings = DEFAULTS,
-) -> DataFrame:
-    """An alert `raised` at the tick where a key goes over its limit, `cleared` where it returns.
+) -> list[StreamingQuery]:
+    """Start writing an alert as `raised` when a key goes over its limit, and then as `cleared`.
 
-    A key that sends nothing more is cleared when its window empties. Only a key in the
-    producer's own spelling has a limit, so names are matched in their encoded form.
+    A key that sends nothing more is cleared when its window empties.
     """
-    key, now, before = F.col("tracking_key"), F.col("hit_count"), F.col("previous_hit_count")
-    # Generated columns keep the joins' null filters from being pushed below the watermark.
-    names = F.inline(F.array(F.struct(encoded_group(key), F.substr(key, F.instr(key, ":") + 1))))
-    moved = closing_ticks(messages, stream, settings, settings.slide_ms).where(now != before)
-    limited = with_limit(
-        moved.select("*", names.alias("request_group", "client")),
-        accounts.withColumn("client", F.url_encode("client")),
-        limits.withColumn("request_group", F.url_encode("request_group")),
-    )
-    limit = F.col("window_hits")
-    alert = F.when(now > limit, "raised").otherwise("cleared")
-    return limited.where((now > limit) != (before > limit)).select(
-        "tracking_key", "tick_ms", alert.alias("alert"), "hit_count", "window_hits"
-    )
+
+    # Joined inside the stream, the counts that a quiet micro-batch releases would be taken to be
+    # as few as its input, and be broadcast. Here their size has been measured.
+    def write(counts: DataFrame, batch_id: int) -> None:
+        write_batch_output(limit_crossings(counts, accounts, limits), path, batch_id)
+
+    counts = closing_ticks(messages, stream, settings, tail_ms=settings.slide_ms)
+    moved = counts.where(F.col("hit_count") != F.col("previous_hit_count"))
+    return [for_each_batch(moved, write, stream, "alerts")]
 
 
 def usage_sessions(

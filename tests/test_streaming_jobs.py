@@ -89,12 +89,13 @@ def test_the_total_of_hits_runs_on_through_a_crash(spark, tmp_path, inbox, strea
 def test_an_alert_clears_without_further_messages(spark, tmp_path, inbox, stream):
     accounts = spark.createDataFrame([("a b", "free", None)], API_ACCOUNTS.schema)
     limits = spark.createDataFrame([(1, "g", "free", 5, None)], RATE_LIMITS.schema)
-    alerts = monitoring.limit_alerts(inbox.stream, accounts, limits, stream)
-    with stopping([append_to_table(alerts, f"{tmp_path}/out", stream, "alerts")]) as queries:
+    path = f"{tmp_path}/out"
+    queries = monitoring.start_limit_alerts(inbox.stream, accounts, limits, path, stream)
+    with stopping(queries):
         inbox.send([message("g:a+b", 1, 5), message("g:a%20b", 1, 99)], *queries)
         inbox.send([message("g:a+b", 2_000, 1)], *queries)
         inbox.send([heartbeat(12_000)], *queries)
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == {
+    assert bag(read_output(spark, path, monitoring.ALERT_SCHEMA)) == {
         ("g:a+b", 4_000, "raised", 6, 5): 1,
         ("g:a+b", 12_000, "cleared", 1, 5): 1,
     }
