@@ -15,12 +15,12 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.files import Folder, Journal
-from hitmeter.functions.ticks import floor_div
 from hitmeter.operators.windows import TICKS_PER_BLOCK
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.tables import REQUEST_MESSAGES, Table
@@ -103,8 +103,8 @@ class Replay:
         def write_slices() -> list[str]:
             tasks = self._spark.sparkContext.defaultParallelism
             wanted = slices or max(MIN_SLICES, math.ceil(count / (tasks * ROWS_PER_TASK)))
-            number = floor_div(F.col(self._instant) - first_ms, (last_ms - first_ms) // wanted + 1)
-            placed = rows.withColumns({"slice": number, "lane": lane})
+            placed = self._with_slice(rows, wanted, middle_ms=(first_ms + last_ms) // 2)
+            placed = placed.withColumn("lane", lane)
             if wanted > MAX_SLICES_UNSHUFFLED:
                 placed = placed.hint("rebalance", "slice", "lane")
             return self._write(placed, rows_per_file=math.ceil(count / (wanted * tasks)))
@@ -165,6 +165,18 @@ class Replay:
         in_order = sorted(written.names(), key=lambda name: int(name.removeprefix("slice=")))
         return [f"{place}/{name}" for name in in_order]
 
+    def _with_slice(self, rows: DataFrame, slices: int, middle_ms: int) -> DataFrame:
+        """Cut at quantiles, so that neither a burst nor a wild time makes one slice huge.
+
+        A table that needs only two slices is not worth a pass to find them.
+        """
+        if slices <= MIN_SLICES:
+            return rows.withColumn("slice", (F.col(self._instant) > middle_ms).cast("int"))
+        quantiles = QuantileDiscretizer(
+            numBuckets=slices, inputCol=self._instant, outputCol="slice", relativeError=0.1 / slices
+        )
+        return quantiles.fit(rows).transform(rows).withColumn("slice", F.col("slice").cast("int"))
+
     def _assign_lanes(self, rows: DataFrame) -> Column:
         """Note the lanes that `rows` need, and give each row's lane."""
         if not self._lane:

@@ -189,13 +189,9 @@ def _start(
 @contextmanager
 def _query_settings(spark: SparkSession, stream: StreamSettings) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    defaults = dict(STREAMING_DEFAULTS)
-    if is_local(spark):
-        defaults.update(SINGLE_MACHINE_DEFAULTS)
-        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**STREAMING_DEFAULTS, **(SINGLE_MACHINE_DEFAULTS if is_local(spark) else {})}
     changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    if stream.state_partitions:
-        changes[SHUFFLE_PARTITIONS] = str(stream.state_partitions)
+    changes[SHUFFLE_PARTITIONS] = str(stream.state_partitions or _state_partitions(spark))
     originals = {key: spark.conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
@@ -207,3 +203,9 @@ def _query_settings(spark: SparkSession, stream: StreamSettings) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Every state store has a cost per micro-batch, so one machine gets no more than its cores."""
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions

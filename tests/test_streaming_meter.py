@@ -235,7 +235,7 @@ def test_a_writer_of_ones_own_gets_ticks_in_order_although_tasks_fail(tmp_path,
     assert calls == [["k:hq", 6_000, '{"count":8}', 10], ["k:hq", 32_000, None, None]]
 
 
-@pytest.mark.parametrize("slices", [1, MAX_SLICES_UNSHUFFLED + 1])
+@pytest.mark.parametrize("slices", [2, MAX_SLICES_UNSHUFFLED + 1])
 def test_a_replay_orders_a_shuffled_table(spark, tmp_path, stream, slices):
     rows = random.Random(2).sample(traffic(), 60)
     replay = Replay(spark, stream)
@@ -245,9 +245,27 @@ def test_a_replay_orders_a_shuffled_table(spark, tmp_path, stream, slices):
     assert counts_in(spark, tmp_path) == brute_force_counts(rows)
 
 
-def test_a_replay_fails_rather_than_lose_rows(spark, tmp_path, stream):
+@pytest.mark.parametrize(
+    ("arrivals", "sizes"),
+    [([1, *range(10**12, 10**12 + 399)], [100] * 4), ([10**12] * 400, [400])],
+    ids=["one wild time", "one instant"],
+)
+def test_slices_are_as_even_as_the_times_allow(spark, stream, arrivals, sizes):
+    rows = spark.createDataFrame([message("k", at) for at in arrivals], REQUEST_MESSAGES.schema)
+    replay, received = Replay(spark, stream), []
+    replay.queue(rows, slices=4)
+
+    def count(batch, _batch_id):
+        received.append(batch.count())
+
+    play(lambda: [running.for_each_batch(replay.stream(), count, stream, "sizes")], replay)
+    assert received == pytest.approx(sizes, rel=0.25)
+
+
+@pytest.mark.parametrize("arrivals", [(10**6, 1), (-(10**6),)], ids=["misordered", "before 1970"])
+def test_a_replay_fails_rather_than_lose_rows(spark, tmp_path, stream, arrivals):
     replay = Replay(spark, stream)
-    for arrival_ms in (10**6, 1):
+    for arrival_ms in arrivals:
         replay.queue(spark.createDataFrame([message("k", arrival_ms)], REQUEST_MESSAGES.schema))
     with pytest.raises(RuntimeError, match="after their window had closed"):
         play(lambda: meter.start_usage_table(replay.stream(), str(tmp_path), stream), replay)
