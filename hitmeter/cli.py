@@ -39,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.settings = MeterSettings(options.window_ms, options.slide_ms, options.site)
         except ValueError as problem:
             parser.error(str(problem))
+    if "until_quiet" in options and options.until_quiet and options.clock != "wall":
+        parser.error("only the wall clock can tell that a topic is quiet")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hitmeter").setLevel(logging.INFO)
     options.command(build_session(options.name, options.master), options)

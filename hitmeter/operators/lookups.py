@@ -45,21 +45,16 @@ def stale_reads(calls: DataFrame, writes: DataFrame) -> DataFrame:
         block_size=MINUTE_MS,
         minimums={"replaced_ms": "tick_ms", "hidden_ms": "visible_ms"},
     )
-    periods = (
-        with_counter_fields(succeeded.where(F.col("expires_ms").isNotNull()))
-        .withColumns(
-            {
-                "from_ms": F.col("tick_ms"),
-                "true_to_ms": F.least("expires_ms", "replaced_ms"),
-                "seen_to_ms": F.least("expires_ms", "hidden_ms"),
-            }
-        )
-        .withColumn(
-            "to_ms",
-            F.when(F.col("visible_ms") < F.col("seen_to_ms"), F.col("seen_to_ms")).otherwise(
-                F.col("true_to_ms")
-            ),
-        )
+    true_to_ms, seen_to_ms = (F.least("expires_ms", end) for end in ("replaced_ms", "hidden_ms"))
+    ever_seen = F.col("visible_ms") < seen_to_ms
+    # One period spans the time in which a write is true or seen, so one join serves both totals.
+    periods = with_counter_fields(succeeded.dropna(subset="expires_ms")).withColumns(
+        {
+            "from_ms": F.col("tick_ms"),
+            "to_ms": F.when(ever_seen, seen_to_ms).otherwise(true_to_ms),
+            "true_to_ms": true_to_ms,
+            "seen_to_ms": seen_to_ms,
+        }
     )
 
     def total(from_ms: str, to_ms: str) -> Column:

@@ -45,19 +45,19 @@ def live_trigger_ms(settings: MeterSettings) -> int:
 
 def quiet_for(quiet_ms: int) -> Callable[[StreamingQueryProgress], bool]:
     """A condition for `wait_for`: the wall clock has ticked through `quiet_ms` of silence."""
-    last_message_ms = None
+    silent_since_ms = None
 
     def is_quiet(progress: StreamingQueryProgress) -> bool:
-        nonlocal last_message_ms
-        if "max" not in progress.eventTime:
+        nonlocal silent_since_ms
+        if "watermark" not in progress.eventTime:
             return False
-        now_ms, closed_ms = (
-            dt.datetime.fromisoformat(progress.eventTime[name]).timestamp() * SECOND_MS
-            for name in ("max", "watermark")
-        )
-        if last_message_ms is None or progress.numInputRows > HEARTBEATS_PER_BATCH:
-            last_message_ms = now_ms
-        return closed_ms >= last_message_ms + quiet_ms
+        closed = dt.datetime.fromisoformat(progress.eventTime["watermark"])
+        closed_ms = closed.timestamp() * SECOND_MS
+        if progress.numInputRows > HEARTBEATS_PER_BATCH or not closed_ms:
+            silent_since_ms = None
+            return False
+        silent_since_ms = silent_since_ms or closed_ms
+        return closed_ms >= silent_since_ms + quiet_ms
 
     return is_quiet
 
@@ -67,20 +67,22 @@ def without_heartbeats(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("message_offset").isNotNull())
 
 
-def clocked(rows: DataFrame, stream: StreamSettings, instant: str = "arrival_ms") -> DataFrame:
-    """Add the watermarked `CLOCK` column."""
+def clocked(
+    rows: DataFrame, stream: StreamSettings, instant: str = "arrival_ms", ahead_ms: int = 0
+) -> DataFrame:
+    """Add the watermarked `CLOCK` column, from an `instant` at most `ahead_ms` after arrival."""
     timed = rows.withColumn(CLOCK, F.timestamp_millis(instant))
-    return timed.withWatermark(CLOCK, interval(stream.lateness_ms))
+    return timed.withWatermark(CLOCK, interval(ahead_ms + stream.lateness_ms))
 
 
-def admitted(messages: DataFrame, stream: StreamSettings, settings: MeterSettings) -> DataFrame:
-    """Messages on the clock, with a null key, batch and hits in all but the accepted ones.
+def admitted(messages: DataFrame, settings: MeterSettings) -> DataFrame:
+    """All messages, with a null key, batch and hits in those that are not accepted.
 
-    A filter would be pushed below the watermark, and the other rows would no longer move the
-    clock. Blanked, they collapse into one row per window before the shuffle.
+    A filter would be pushed below the watermark, and those rows would no longer move the clock.
+    Blanked, they collapse into one row per window before the shuffle.
     """
     accepted = ~F.col("stale")
-    return classify_messages(clocked(messages, stream), settings).withColumns(
+    return classify_messages(messages, settings).withColumns(
         {name: F.when(accepted, F.col(name)) for name in ("tracking_key", "batch_ms", "hits")}
     )
 

@@ -95,7 +95,7 @@ def usage_sessions(
     # Half a millisecond more keeps a session open for a message exactly one window later.
     gap = f"{settings.window_ms * 1_000 + 500} microseconds"
     return (
-        admitted(messages, stream, settings)
+        clocked(admitted(messages, settings), stream)
         .groupBy("tracking_key", F.session_window(CLOCK, gap))
         .agg(
             F.min("arrival_ms").alias("first_arrival_ms"),

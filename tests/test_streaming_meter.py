@@ -80,7 +80,13 @@ def test_ticks_close_with_the_clock_and_survive_restarts(spark, tmp_path, inbox)
 
 @pytest.mark.parametrize(
     ("shape", "ticks_per_release"),
-    [((10_000, 2_000), 1), ((10_000, 2_000), 7), ((4_000, 4_000), 1), ((90_000, 1_500), 30)],
+    [
+        ((10_000, 2_000), 1),
+        ((10_000, 2_000), 7),
+        ((4_000, 4_000), 1),
+        ((90_000, 1_500), 30),
+        ((3_600_000, 2_000), 1),
+    ],
 )
 def test_any_cut_gives_the_same_counts(spark, tmp_path, inbox, shape, ticks_per_release):
     settings, rows = MeterSettings(*shape), traffic(ticks_per_release)
@@ -90,7 +96,7 @@ def test_any_cut_gives_the_same_counts(spark, tmp_path, inbox, shape, ticks_per_
     )
     queries = meter.start_usage_table(inbox.stream, str(tmp_path), stream, settings)
     with stopping(queries):
-        for part in (rows[:7], rows[7:8], rows[8:41], rows[41:], [heartbeat(10**6)]):
+        for part in (rows[:7], rows[7:8], rows[8:41], rows[41:], [heartbeat(10**8)]):
             inbox.send(part, *queries)
     assert counts_in(spark, tmp_path) == brute_force_counts(rows, settings)
 
