@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from hitmeter.functions.ticks import HOUR_MS, SECOND_MS, floor_div, floor_to, utc_date
 from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.capacity import peak_candidate
-from hitmeter.operators.ordered import exact_percentiles, join_touching
+from hitmeter.operators.ordered import each_tick, exact_percentiles, join_touching
 from hitmeter.operators.request_log import PAIR, batched_by_event_time, once_each
-from hitmeter.operators.windows import sliding_sum, window_entries
+from hitmeter.operators.windows import sliding_sum
 from hitmeter.scratch import materialize
 from hitmeter.settings import DEFAULTS, MeterSettings
 
@@ -129,21 +129,14 @@ def retry_after(
     requests: DataFrame, accounts: DataFrame, limits: DataFrame, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
     """At each tick above its limit, how long a pair must stay quiet to be within it again."""
-    waits_ms = range(settings.slide_ms, settings.window_ms, settings.slide_ms)
-    stays_ms = F.col("batch_ms") + settings.window_ms - F.col("tick_ms")
-    left_after = (F.sum(F.when(stays_ms > wait, F.col("hits")).otherwise(0)) for wait in waits_ms)
-    counts = (
-        window_entries(batched_by_event_time(requests, settings), settings, PAIR)
-        .groupBy(*PAIR, "span_ms", "tick_ms")
-        .agg(F.sum("hits").alias("hit_count"), F.array(*left_after).alias("left"))
-    )
-    limit = F.col("window_hits")
-    enough = (F.when(F.col("left")[n] <= limit, wait) for n, wait in enumerate(waits_ms))
-    return over_limit(counts, accounts, limits).select(
-        *PAIR,
-        "tick_ms",
-        (F.col("hit_count") - limit).alias("excess_hits"),
-        F.coalesce(*enough, F.lit(settings.window_ms)).cast("bigint").alias("retry_after_ms"),
+    oldest_first = Window.partitionBy(*PAIR, "tick_ms").orderBy("batch_ms")
+    excess = F.col("hit_count") - F.col("window_hits")
+    leaves_in_ms = F.col("batch_ms") + settings.window_ms - F.col("tick_ms")
+    return (
+        _batches_in_breach(requests, accounts, limits, settings)
+        .withColumn("enough_ms", F.when(F.sum("hits").over(oldest_first) >= excess, leaves_in_ms))
+        .groupBy(*PAIR, "tick_ms", excess.alias("excess_hits"))
+        .agg(F.coalesce(F.min("enough_ms"), F.lit(settings.window_ms)).alias("retry_after_ms"))
     )
 
 
@@ -151,21 +144,13 @@ def cross_site_breaches(
     requests: DataFrame, accounts: DataFrame, limits: DataFrame, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
     """The ticks at which a pair is above its limit in total but at none of its sites."""
-    window = [*PAIR, "span_ms", "tick_ms"]
-    totals = (
-        window_entries(batched_by_event_time(requests, settings), settings, PAIR, ["site"])
-        .groupBy(*window, "site")
-        .agg(F.sum("hits").alias("site_count"))
-        .groupBy(*window)
-        .agg(
-            F.sum("site_count").alias("hit_count"),
-            F.count("*").alias("sites"),
-            F.max("site_count").alias("top_site_count"),
-        )
-        .where(F.col("sites") > 1)
-    )
+    breach = (*PAIR, "tick_ms", "hit_count", "window_hits")
     return (
-        over_limit(totals, accounts, limits)
+        _batches_in_breach(requests, accounts, limits, settings, "site")
+        .groupBy(*breach, "site")
+        .agg(F.sum("hits").alias("site_count"))
+        .groupBy(*breach)
+        .agg(F.count("*").alias("sites"), F.max("site_count").alias("top_site_count"))
         .where(F.col("top_site_count") <= F.col("window_hits"))
         .withColumnRenamed("hit_count", "total_count")
         .select(*PAIR, "tick_ms", "total_count", "sites", "top_site_count", "window_hits")
@@ -334,3 +319,20 @@ def fair_shares(requests: DataFrame, kept_share: float = 0.8) -> DataFrame:
 
 def _pair_counts(requests: DataFrame, settings: MeterSettings) -> DataFrame:
     return sliding_sum(batched_by_event_time(requests, settings), settings, PAIR)
+
+
+def _batches_in_breach(
+    requests: DataFrame, accounts: DataFrame, limits: DataFrame, settings: MeterSettings, *by: str
+) -> DataFrame:
+    """Each tick above its limit, with the `hits` of each batch in its window, split `by`."""
+    # With the join's null filter stated here, both uses of the batches share one shuffle.
+    batches = (
+        batched_by_event_time(requests, settings)
+        .where(F.isnotnull("batch_ms"))
+        .groupBy(*PAIR, "batch_ms", *by)
+        .agg(F.sum("hits").alias("hits"))
+    )
+    breaches = over_limit(sliding_sum(batches, settings, PAIR), accounts, limits)
+    window = (F.col("tick_ms") + 1 - settings.window_ms, F.col("tick_ms") + 1)
+    wanted = each_tick(breaches, settings.slide_ms, "batch_ms", window)
+    return batches.join(wanted.hint("merge"), [*PAIR, "batch_ms"])

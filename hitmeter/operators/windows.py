@@ -236,23 +236,6 @@ def usage_counts(
     return tick_counts(requests, settings, keys, settings.zero_tail_ms).drop("previous_hit_count")
 
 
-def window_entries(
-    requests: DataFrame, settings: Windowing, keys: Sequence[str], also: Sequence[str] = ()
-) -> DataFrame:
-    """The `hits` of each batch, repeated for every `tick_ms` whose window holds it.
-
-    This is for jobs that look inside a window. Batches are split by the columns in `also`.
-    The rows are partitioned by `keys` and `span_ms`, so a grouping that includes both needs no
-    further shuffle.
-    """
-    reach_ms = settings.window_ms - settings.slide_ms
-    batches = requests.groupBy(*keys, *also, "batch_ms").agg(F.sum("hits").alias("hits"))
-    spread = spread_over_spans(batches, keys, "batch_ms", reach_ms, settings.slide_ms)
-    leaves_ms = F.col("batch_ms") + settings.window_ms
-    in_span = (F.greatest("batch_ms", "span_ms"), F.least(leaves_ms, "span_end_ms"))
-    return each_tick(spread, settings.slide_ms, bounds=in_span).drop("span_end_ms")
-
-
 def _fits_in_a_block(settings: Windowing, tail_ms: int | Column) -> bool:
     """Whether no request reaches more than two blocks. That is unknown for per-row windows."""
     spare_ms = settings.slide_ms * TICKS_PER_BLOCK - settings.window_ms - tail_ms

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from time import monotonic
+from time import monotonic, sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from hitmeter.settings import RestartBudget, StreamSettings
 logger = logging.getLogger(__name__)
 
 POLL_S = 0.25
+GRACE_S = 5
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These apply to every query unless the session has its own value.
@@ -125,7 +126,9 @@ def wait_for(
             if late_rows(progress):
                 logger.warning("micro-batch %d dropped late rows", progress.batchId)
             if until and until(progress):
-                return
+                break
+        for query in queries:
+            _stop_between_batches(query)
 
 
 def with_restarts(attempt: Callable[[], None], budget: RestartBudget = RestartBudget()) -> int:
@@ -165,6 +168,14 @@ def _progress_reports(
                 del reported_until[query]
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """An interrupted micro-batch loses nothing, but it fills the log with errors."""
+    deadline = monotonic() + GRACE_S
+    while query.isActive and query.status["isTriggerActive"] and monotonic() < deadline:
+        sleep(0.01)
+    query.stop()
+
+
 def _summary(failure: StreamingQueryException) -> str:
     """The cause of a failure, without the query plan and the stack traces that come with it."""
     cause = str(failure).partition("=== Streaming Query ===")[0]
