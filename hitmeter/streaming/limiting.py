@@ -35,6 +35,9 @@ def start_token_bucket(
     The newest messages wait in a table until nothing earlier is expected. One that comes later
     than `stream.lateness_ms` allows is decided as if it had come just in time.
     """
+    shape = {"capacity": bucket.capacity, "ms_per_token": bucket.ms_per_token}
+    if buckets.note() not in (None, shape):
+        raise ValueError(f"the stored levels are of buckets with {buckets.note()}, not {shape}")
     waiting = VersionedTable(messages.sparkSession, f"{stream.checkpoint}/waiting", REQUEST_SCHEMA)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +52,8 @@ def start_token_bucket(
         )
         is_due = F.col("arrival_ms") < settled_ms
         if not buckets.has_step(batch_id):
-            buckets.upsert(bucket.apply(requests.where(is_due), buckets.read()), batch_id)
+            touched = bucket.apply(requests.where(is_due), buckets.read())
+            buckets.upsert(touched, batch_id, note=shape)
         waiting.replace(requests.where(~is_due), batch_id, note=settled_ms)
 
     parsed = parse_requests(messages).select("tracking_key", *MESSAGE_ORDER)
