@@ -121,23 +121,25 @@ def start_unreported_calls(
     time is cut into slots of `patience_ms`. Two arrivals then settle all of a key's calls in a
     slot: the last in that slot, and the first in the next.
     """
-    asked = asked_keys(clocked(calls, stream, "check_ms"))
-    sightings = asked.select(CLOCK, "tracking_key", "check_id", "check_ms").unionByName(
-        clocked(messages, stream).select(CLOCK, "tracking_key", "arrival_ms"),
-        allowMissingColumns=True,
-    )
-    two_slots = F.window(CLOCK, interval(2 * patience_ms), interval(patience_ms))
-    second_slot_ms = window_end() - patience_ms
     arrival_ms, check_ms = F.col("arrival_ms"), F.col("check_ms")
-    in_first_slot = check_ms < second_slot_ms
-    call = {name: F.when(in_first_slot, F.col(name)) for name in ("check_id", "check_ms")}
+    # A slot is settled when the next one ends, so its rows are timed one slot ahead.
+    asked = asked_keys(calls).select(
+        "tracking_key", "check_id", "check_ms", (check_ms + patience_ms).alias("settles_ms")
+    )
+    own_slot = F.col("ahead_ms") > 0
+    seen = messages.withColumn("ahead_ms", F.explode(F.lit([0, patience_ms]))).select(
+        "tracking_key",
+        F.when(own_slot, arrival_ms).alias("in_slot_ms"),
+        F.when(~own_slot, arrival_ms).alias("after_ms"),
+        (arrival_ms + F.col("ahead_ms")).alias("settles_ms"),
+    )
+    asked, seen = (clocked(rows, stream, "settles_ms", patience_ms) for rows in (asked, seen))
     settled = (
-        sightings.select("tracking_key", *call, "arrival_ms", two_slots)
-        .withColumns(call)
-        .groupBy("tracking_key", "window", "check_id", "check_ms")
+        asked.unionByName(seen, allowMissingColumns=True)
+        .groupBy("tracking_key", F.window(CLOCK, interval(patience_ms)), "check_id", "check_ms")
         .agg(
-            F.max(F.when(arrival_ms < second_slot_ms, arrival_ms)).alias("last_in_slot_ms"),
-            F.min(F.when(arrival_ms >= second_slot_ms, arrival_ms)).alias("first_after_ms"),
+            F.max("in_slot_ms").alias("last_in_slot_ms"),
+            F.min("after_ms").alias("first_after_ms"),
         )
         .withColumn("slot_ms", F.unix_millis("window.start"))
         .drop("window")

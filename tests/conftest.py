@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # A stage whose code does not compile would otherwise just run slowly.
+            "spark.sql.codegen.fallback": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
