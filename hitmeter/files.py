@@ -49,11 +49,15 @@ class Folder:
             raise OSError(f"cannot move {source} to {self.path}/{name}")
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, as `write_bytes` does."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file. Readers see all of it or none, and nothing is replaced."""
         draft = f"_{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._fs.mkdirs(self._entry(name).getParent())
