@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from hitmeter.llm.arrays import each_list
 from hitmeter.llm.exact_search import exact_top_k
+from hitmeter.llm.extraction import extract_articles, infer_wrappers
+from hitmeter.llm.language_model import score_texts
 from hitmeter.llm.mixing import Mixer
+from hitmeter.llm.near_duplicates import NearDuplicates
 from hitmeter.llm.packing import document_examples, pack_examples
 from hitmeter.llm.permutation_index import PermutationIndex
 from hitmeter.llm.quality import ByteConvNet
@@ -114,6 +117,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixer.plan(mixer.cyclic_weights(SOURCE_WEIGHTS))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each host's layout from its pages, and extract every page's main text."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = extract_articles(pages, infer_wrappers(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the longest site rule, or else by the list of spam hosts."""
     rules = [*longest_first(SITE_RULES), *(Rule.wildcard("block", glob) for glob in SPAM_HOSTS)]
@@ -133,6 +143,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return NearDuplicates(read_table(spark, data_dir, "documents")).classes()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of all but the third of seven folds."""
+    scores = score_texts(read_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
+    return scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+
+
 def _training_tables(
     spark: SparkSession, data_dir: str, label: str, held_out: Column
 ) -> tuple[DataFrame, DataFrame]:

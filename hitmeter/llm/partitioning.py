@@ -26,5 +26,5 @@ def stored_for_join(keys: DataFrame) -> DataFrame:
     Up to `MAX_BROADCAST_ROWS` rows it is broadcast, so that the texts stay where they are. A
     larger one takes an ordinary shuffled join.
     """
-    stored, figures = materialize_observed(keys, rows=F.count("*"))
-    return F.broadcast(stored) if figures["rows"] <= MAX_BROADCAST_ROWS else stored
+    stored, figures = materialize_observed(keys, count=F.count("*"))
+    return F.broadcast(stored) if figures["count"] <= MAX_BROADCAST_ROWS else stored
