@@ -43,7 +43,7 @@ def facet_novelty(log: DataFrame) -> DataFrame:
     }
     columns = ("client", "request_group", "site", "source_addr", "arrival_ms")
     counts = materialize(
-        once_each(log.where(F.col("client") != ""), *columns)
+        once_each(log.dropna(subset="client"), *columns)
         .withColumns({"usage_date": utc_date("arrival_ms"), **values})
         .unpivot(DAY, list(FACETS), "facet", "value")
         .dropna(subset="value")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hitmeter.functions.ticks import DAY_MS, HOUR_MS, floor_div, floor_to, midnight_ms
 from hitmeter.operators.request_log import once_each
 
-HISTORY_DAYS = 56
 SIMPLE_MEAN_DAYS = 14
 METHODS = ("forecast_requests", "day_before", "fortnight_mean")
 
@@ -32,7 +31,7 @@ def hourly_requests(log: DataFrame) -> DataFrame:
 def forecast_day(hourly: DataFrame, date: dt.date) -> DataFrame:
     """Each known group's 24 hours of `date`: the `METHODS`' forecasts and `actual_requests`.
 
-    Only hours before `date` have any influence on a forecast.
+    All hours before `date` are learned from, and no later one has any influence.
     """
     midnight = midnight_ms(date)
     age, requests = F.col("age"), F.col("requests")
@@ -42,7 +41,7 @@ def forecast_day(hourly: DataFrame, date: dt.date) -> DataFrame:
             "time_ms": F.pmod("hour_ms", F.lit(DAY_MS)),
         }
     )
-    recent = age.between(1, HISTORY_DAYS)
+    earlier = age > 0
 
     def total(days: Column) -> Column:
         return F.sum(F.when(days, requests))
@@ -51,21 +50,20 @@ def forecast_day(hourly: DataFrame, date: dt.date) -> DataFrame:
         total(age == 0).alias("actual_requests"),
         total(age == 1).alias("day_before"),
         total(age.between(1, SIMPLE_MEAN_DAYS)).alias("fortnight"),
-        total(recent & (age % 2 == 1)).alias("odd_days"),
-        total(recent & (age % 2 == 0)).alias("even_days"),
+        total(earlier & (age % 2 == 1)).alias("odd_days"),
+        total(earlier & (age % 2 == 0)).alias("even_days"),
     )
     times = F.sequence(F.lit(0).cast("bigint"), F.lit(DAY_MS - HOUR_MS), F.lit(HOUR_MS))
     grid = (
-        dated.where(age > 0)
+        dated.where(earlier)
         .select("request_group")
         .distinct()
         .withColumn("time_ms", F.explode(times))
         .join(by_hour, ["request_group", "time_ms"], "left")
     )
 
-    daily_totals = dict(dated.where(recent).groupBy("age").sum("requests").collect())
-    history = sum(daily_totals.values()) or 1
-    shape = dated.where(recent).groupBy("time_ms").agg((F.sum(requests) / history).alias("share"))
+    history, expected = _past_and_expected_total(dated.where(earlier), date)
+    shape = dated.where(earlier).groupBy("time_ms").agg((F.sum(requests) / history).alias("share"))
 
     group = Window.partitionBy("request_group")
 
@@ -79,7 +77,7 @@ def forecast_day(hourly: DataFrame, date: dt.date) -> DataFrame:
     agreement = F.try_divide(shared, observed)
     own = F.col("odd_days") + F.col("even_days")
     smoothed = own - (1 - F.greatest(agreement, F.lit(0.0))) * (odd + even)
-    scale = _expected_total(daily_totals, date) / history
+    scale = expected / history
     return (
         grid.join(shape, "time_ms", "left")
         .fillna(0)
@@ -105,12 +103,17 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _expected_total(totals_by_age: dict[int, int], date: dt.date) -> float:
-    """The mean of all groups' requests on earlier days of the same kind, or on any if none is."""
+def _past_and_expected_total(hours: DataFrame, date: dt.date) -> tuple[int, float]:
+    """All groups' requests so far, and their mean on days of the same kind, or else on any.
 
-    def is_weekend(age: int) -> bool:
-        return (date - dt.timedelta(days=age)).isoweekday() > 5
-
-    ages = range(1, max(totals_by_age, default=1) + 1)
-    alike = [age for age in ages if is_weekend(age) == is_weekend(0)] or ages
-    return sum(totals_by_age.get(age, 0) for age in alike) / len(alike)
+    A day without a single request is taken for a gap in the log, not for a day without load.
+    """
+    is_weekend = F.pmod(date.weekday() - F.col("age"), F.lit(7)) >= 5
+    on_days_alike = F.avg(F.when(is_weekend == (date.weekday() >= 5), F.col("requests")))
+    total, expected = (
+        hours.groupBy("age")
+        .agg(F.sum("requests").alias("requests"))
+        .agg(F.sum("requests"), F.coalesce(on_days_alike, F.avg("requests")))
+        .first()
+    )
+    return total or 1, expected or 0.0

@@ -172,8 +172,25 @@ def test_a_group_with_a_rhythm_of_its_own_keeps_it(spark):
     }
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    rows = [
+        ("dormant", FORECAST_MS - age * DAY_MS + hour * HOUR_MS, 100)
+        for age in range(57, 90)
+        for hour in range(24)
+    ]
+    hourly = spark.createDataFrame(rows, ["request_group", "hour_ms", "requests"])
+    forecasts = forecast.forecast_day(hourly, FORECAST_DATE)
+    assert bag(forecasts, F.round("forecast_requests")) == {(100,): 24}
+
+
+def test_the_client_without_a_name_is_scored(spark):
+    rows = [logged(1, 0, client=""), logged(2, 0, client=None)]
+    days = anomalies.unusual_days(spark.createDataFrame(rows, REQUEST_LOG.schema))
+    assert bag(days, "client", "place") == {("", 1): 1}
+
+
 def test_every_client_day_is_ranked(spark, data_dir):
-    named = [row for row in logged_once(data_dir) if row.client]
+    named = [row for row in logged_once(data_dir) if row.client is not None]
     days = Counter((row.client, row.arrival_ms // DAY_MS) for row in named)
     ranked = learning.unusual_client_days(spark, data_dir).collect()
     assert len(ranked) == len(days)
