@@ -109,21 +109,15 @@ def with_running_total(
 ) -> DataFrame:
     """Add `name`: the sum of the integer `value` over all rows up to each row's `position`.
 
-    Every task receives the totals of all blocks, so `block_size` should leave few of them.
+    Only one total per block is added up in a single task.
     """
-    block = floor_to(position, block_size)
-    totals = rows.groupBy(block.alias("block")).agg(F.sum(value).alias("total"))
-    with_earlier_blocks = F.aggregate(
-        F.filter("_blocks", lambda other: other["block"] < block),
-        name,
-        lambda so_far, other: so_far + other["total"],
-    )
-    return (
-        rows.withColumn(name, F.sum(value).over(Window.partitionBy(block).orderBy(position)))
-        .withColumn("_blocks", totals.agg(F.collect_list(F.struct("block", "total"))).scalar())
-        .withColumn(name, with_earlier_blocks)
-        .drop("_blocks")
-    )
+    blocked = rows.withColumn("_block", floor_to(position, block_size))
+    # A constant that the optimiser folds away would make Spark warn about the single partition.
+    all_blocks = Window.partitionBy(F.col("_block") % 1).orderBy("_block")
+    earlier = F.sum(F.sum(value)).over(all_blocks.rowsBetween(Window.unboundedPreceding, -1))
+    in_block = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    offset = blocked.join(blocked.groupBy("_block").agg(earlier.alias("_earlier")), "_block")
+    return offset.select(*rows.columns, (in_block + F.zeroifnull("_earlier")).alias(name))
 
 
 def with_later_minimum(

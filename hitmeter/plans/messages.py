@@ -74,16 +74,19 @@ def parse_requests(
 ) -> DataFrame:
     """Parse every message, and say what is wrong with each bad one.
 
-    Valid requests go to `<output>/requests` and bad messages, with their payload, to
-    `<output>/quarantine`. With `strict`, a bad message fails the job instead.
+    One pass fills `<output>/messages`: valid requests under `kind=request`, and bad messages,
+    with their payload, under `kind=quarantine`. With `strict`, a bad one fails the job instead.
     """
     output = output or new_output(spark, "parsed")
-    received = REQUEST_MESSAGES.read(spark, data_dir)
-    valid = admission.parse_requests(received, strict).where(F.col("error").isNull())
-    requests = write_and_read(valid.drop("payload", "error"), f"{output}/requests")
-    rejected = write_and_read(admission.rejected_messages(received), f"{output}/quarantine")
+    is_bad = F.col("error").isNotNull()
+    parsed = admission.parse_requests(REQUEST_MESSAGES.read(spark, data_dir), strict).withColumns(
+        {
+            "payload": F.when(is_bad, F.col("payload")),
+            "kind": F.when(is_bad, "quarantine").otherwise("request"),
+        }
+    )
     place = ("topic_partition", "message_offset")
-    return requests.unionByName(rejected, allowMissingColumns=True).select(
+    return write_and_read(parsed, f"{output}/messages", "kind").select(
         *place, "tracking_key", "arrival_ms", "event_ms", "hits", "error"
     )
 

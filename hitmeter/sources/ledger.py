@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitmeter.files import replace_partitions
 from hitmeter.functions.ticks import utc_date
 from hitmeter.operators.request_log import PAIR, incomplete_requests, usable_requests
-from hitmeter.scratch import materialize_observed
+from hitmeter.scratch import materialize
 from hitmeter.sources.versioned import VersionedTable
 
 LEDGER_KEY = ("usage_date", *PAIR)
@@ -35,7 +35,7 @@ class UsageLedger:
     def merge(self, log: DataFrame, load: int) -> bool:
         """Add a load of the request log. If it was merged before, do nothing and return False.
 
-        Only the dates that the load touches are read, and only the rows it changes are written.
+        Only the dates that the load touches are merged, and only the rows it changes are written.
         """
         merged_loads = self._table.note() or []
         if load in merged_loads:
@@ -48,10 +48,8 @@ class UsageLedger:
             .groupBy(utc_date("event_ms").alias("usage_date"), *PAIR)
             .agg(F.count("*").alias("new_requests"), F.sum("hits").alias("new_hits"))
         )
-        days = F.collect_set(F.unix_date("usage_date"))
-        totals, touched = materialize_observed(totals, days=days)
-        dates = [F.date_from_unix_date(F.lit(day)) for day in touched["days"]]
-        stored = self.read().where(F.col("usage_date").isin(dates))
+        totals = materialize(totals)
+        stored = self.read().join(totals.select("usage_date").distinct(), "usage_date", "semi")
         merged = totals.join(stored, list(LEDGER_KEY), "left").select(
             *LEDGER_KEY,
             (F.zeroifnull("requests") + F.col("new_requests")).alias("requests"),

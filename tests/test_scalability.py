@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitmeter.operators.groups import with_group_totals
 from hitmeter.operators.windows import MIN_STEPS_PER_SPAN, spread_over_spans
-from hitmeter.plans import capacity, delivery, limits, metering, store, usage
+from hitmeter.plans import capacity, delivery, limits, messages, metering, store, usage
 
 JOINING_JOBS = [
     capacity.top_keys_per_tick,
@@ -60,6 +60,17 @@ def test_the_meter_reads_three_columns_parses_once_and_sums_before_it_shuffles(p
     assert "partial_sum" in plan.rpartition("Exchange")[2]
 
 
+def test_requests_and_quarantine_come_from_one_parse(spark, small_dir, monkeypatch, capsys):
+    def explain_instead(rows, *_):
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(messages, "write_and_read", explain_instead)
+    messages.parse_requests(spark, small_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == plans.count("Generate") == 1
+
+
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(capacity.top_keys_per_tick))
 

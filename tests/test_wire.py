@@ -76,8 +76,9 @@ def test_parsing_stores_typed_requests_and_quarantines_the_rest(spark, tmp_path)
     rows = [message("k", 5, hits=3), (1, 0, 0, "k", "5;3", 5), message(None, 5)]
     data = write_tables(tmp_path / "data", {REQUEST_MESSAGES: rows})
     messages.parse_requests(spark, data, f"{tmp_path}/out")
-    assert bag(spark.read.parquet(f"{tmp_path}/out/requests"), "event_ms", "hits") == {(5, 3): 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/out/quarantine"), "payload", "error") == {
+    stored = f"{tmp_path}/out/messages"
+    assert bag(spark.read.parquet(f"{stored}/kind=request"), "event_ms", "hits") == {(5, 3): 1}
+    assert bag(spark.read.parquet(f"{stored}/kind=quarantine"), "payload", "error") == {
         ("5;3", "missing_field"): 1,
         ("5,1", "null_key"): 1,
     }
