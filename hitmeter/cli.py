@@ -1,4 +1,4 @@
-"""The command line: the long-running meter, the producer, the ledger, and every table job."""
+"""The command line: the long-running meter, the producers, the ledger, and every table job."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
 from typing import Any
 
@@ -23,9 +23,12 @@ from hitmeter.settings import DEFAULT_TOPIC, DEFAULTS, MeterSettings, RestartBud
 from hitmeter.sources import topics
 from hitmeter.sources.ledger import UsageLedger
 from hitmeter.sources.stores import CounterStore, ExternalStore, TableStore
-from hitmeter.sources.tables import REQUEST_LOG, REQUEST_MESSAGES
+from hitmeter.sources.tables import LIMIT_CHECKS, REQUEST_LOG, REQUEST_MESSAGES
 from hitmeter.streaming import meter
 from hitmeter.streaming.clock import live_trigger_ms, quiet_for
+from hitmeter.streaming.consumer_groups import ConsumerGroup
+from hitmeter.streaming.generations import rebuild_from_ms
+from hitmeter.streaming.producing import LoadGenerator, start_publishing_calls
 from hitmeter.streaming.replay import play, replay_settings
 from hitmeter.streaming.running import wait_for, with_restarts
 
@@ -41,6 +44,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(problem))
     if "until_quiet" in options and options.until_quiet and options.clock != "wall":
         parser.error("only the wall clock can tell that a topic is quiet")
+    follows_recorded = "clock" in options and options.clock == "recorded" and not options.archive
+    if follows_recorded and options.lateness_ms is None:
+        parser.error("--clock recorded needs --lateness-ms: how far arrivals may be out of order")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hitmeter").setLevel(logging.INFO)
     options.command(build_session(options.name, options.master), options)
@@ -54,13 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     _describe_meter(commands.add_parser("meter", help="meter a stream of usage messages"))
-
-    publish = commands.add_parser("publish", help="send one site's logged requests to Kafka")
-    publish.set_defaults(command=run_publish)
-    publish.add_argument("--log", required=True, help="Parquet request log")
-    publish.add_argument("--kafka", required=True, metavar="SERVERS")
-    publish.add_argument("--topic", default=DEFAULT_TOPIC)
-    publish.add_argument("--site", default=DEFAULTS.site)
+    _describe_publish(commands.add_parser("publish", help="send requests or calls to a topic"))
+    _describe_load(commands.add_parser("load", help="keep sending random test load to a topic"))
 
     ledger = commands.add_parser("ledger", help="merge a load of requests into the daily ledger")
     ledger.set_defaults(command=run_ledger)
@@ -89,22 +90,41 @@ def run_meter(spark: SparkSession, options: argparse.Namespace) -> None:
         attempt = partial(play, start, replay)
     else:
         trigger_ms = None if options.once else live_trigger_ms(settings)
-        stream = StreamSettings(options.checkpoint, trigger_ms, options.lateness_ms, **tuning)
-        job = (_live_messages(spark, options), options.output, stream, settings, store)
+        stream = StreamSettings(options.checkpoint, trigger_ms, options.lateness_ms or 0, **tuning)
+        stream = replace(stream, late_output=f"{options.output}/late")
+        messages, acknowledge = _live_messages(spark, options, stream), None
+        if options.positions:
+            consumers = ConsumerGroup(spark, options.positions, options.topic, options.group)
+            run = consumers.join(stream, settings)
+            messages, acknowledge = run.unread(messages), run.acknowledge
+        job = (messages, options.output, stream, settings, store, options.clock == "wall")
 
         def attempt() -> None:
-            queries = meter.start_meter(*job, wall_clock=options.clock == "wall")
-            cleared = quiet_for(settings.window_ms + settings.slide_ms)
-            wait_for(queries, options.run_for_s, cleared if options.until_quiet else None)
+            cleared = quiet_for(settings.due_ms) if options.until_quiet else None
+            wait_for(meter.start_meter(*job, acknowledge), options.run_for_s, cleared)
 
     with_restarts(attempt, RestartBudget(options.restarts, options.restarts_within_s))
 
 
 def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Encode one site's complete log rows and send them to its topic."""
-    log = spark.read.schema(REQUEST_LOG.schema).parquet(options.log)
-    requests = complete_requests(log).where(F.col("site") == options.site)
-    topics.publish_to_kafka(encode_requests(requests), options.kafka, options.topic)
+    """Send one site's complete log rows to its topic, or keep sending calls as they come."""
+    topic = _chosen_topic(spark, options)
+    if options.log:
+        log = spark.read.schema(REQUEST_LOG.schema).parquet(options.log)
+        requests = complete_requests(log).where(F.col("site") == options.site)
+        topic.publish(encode_requests(requests), topic.next_number())
+    else:
+        folder, checkpoint = options.calls
+        calls = spark.readStream.schema(LIMIT_CHECKS.schema).parquet(folder)
+        stream = StreamSettings(checkpoint, None if options.once else 0, options.lateness_ms)
+        wait_for(start_publishing_calls(calls, topic, stream))
+
+
+def run_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish test load for a table of clients."""
+    clients = spark.read.parquet(options.clients).select("client").distinct()
+    generator = LoadGenerator(options.groups, options.period_ms, options.max_hits, options.seed)
+    generator.run(clients, _chosen_topic(spark, options), options.duration_ms, options.start_ms)
 
 
 def run_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,7 +172,9 @@ def _describe_meter(parser: argparse.ArgumentParser) -> None:
         default="wall",
         help="stamp arrival on receipt (default), or take it from the messages",
     )
-    parser.add_argument("--lateness-ms", type=int, default=0, help="disorder of recorded arrivals")
+    parser.add_argument("--lateness-ms", type=int, help="disorder of recorded arrivals")
+    parser.add_argument("--positions", help="folder in which consumer groups keep their place")
+    parser.add_argument("--group", help="consumer group; default: the application's name")
     parser.add_argument("--state-partitions", type=int)
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
     parser.add_argument(
@@ -163,6 +185,36 @@ def _describe_meter(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--restarts-within-s", type=float, default=RestartBudget.within_s)
 
 
+def _describe_topic(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--kafka", metavar="SERVERS", help="publish to a Kafka topic")
+    target.add_argument("--folder", help="or to a folder that a meter follows")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+
+
+def _describe_publish(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=run_publish)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", help="Parquet request log, of which --site is sent once")
+    source.add_argument(
+        "--calls", nargs=2, metavar=("FOLDER", "CHECKPOINT"), help="follow a folder of calls"
+    )
+    _describe_topic(parser)
+    parser.add_argument("--site", default=DEFAULTS.site)
+    parser.add_argument("--lateness-ms", type=int, default=60_000, help="disorder of the calls")
+    parser.add_argument("--once", action="store_true", help="take the calls so far, then stop")
+
+
+def _describe_load(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=run_load)
+    parser.add_argument("--clients", required=True, help="Parquet table with a column `client`")
+    _describe_topic(parser)
+    for name, default in asdict(LoadGenerator()).items():
+        _describe_knob(parser, name, default)
+    parser.add_argument("--duration-ms", type=int, help="default: until stopped")
+    parser.add_argument("--start-ms", type=int, help="simulate a clock from here, without waiting")
+
+
 def _describe_settings(parser: argparse.ArgumentParser, defaults: MeterSettings) -> None:
     for name in ("window_ms", "slide_ms", "site"):
         _describe_knob(parser, name, getattr(defaults, name))
@@ -199,16 +251,26 @@ def _knobs(job: Job) -> dict[str, Any]:
     return {parameter.name: parameter.default for parameter in parameters}
 
 
-def _live_messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reader_options = dict(options.source_option)
+def _live_messages(
+    spark: SparkSession, options: argparse.Namespace, stream: StreamSettings
+) -> DataFrame:
+    given = dict(options.source_option)
+    if options.kafka:
+        # A group's positions are applied to what is read, so the reader must not start after them.
+        start_ms = 0 if options.positions else rebuild_from_ms(spark, stream, options.settings)
+        reader_options = topics.reader_options(options.kafka, options.topic, start_ms, **given)
+        return topics.decode_records(topics.subscribe(spark, reader_options), options.topic)
+    reader = spark.readStream.schema(REQUEST_MESSAGES.schema).option("recursiveFileLookup", True)
+    return reader.options(**given).parquet(options.folder)
+
+
+def _chosen_topic(spark: SparkSession, options: argparse.Namespace) -> topics.Topic:
     if options.kafka:
-        records = topics.subscribe(spark, options.kafka, options.topic, **reader_options)
-        return topics.decode_records(records, options.topic)
-    reader = spark.readStream.schema(REQUEST_MESSAGES.schema).options(**reader_options)
-    return reader.parquet(options.folder)
+        return topics.KafkaTopic(options.kafka, options.topic)
+    return topics.FolderTopic(spark, options.folder)
 
 
 def _chosen_store(spark: SparkSession, options: argparse.Namespace) -> CounterStore | None:
     if options.writer:
-        return ExternalStore(pkgutil.resolve_name(options.writer))
+        return ExternalStore(spark, pkgutil.resolve_name(options.writer))
     return TableStore(spark, options.store) if options.store else None

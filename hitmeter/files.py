@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
+from collections import deque
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+KEPT_RECORDS = 4
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -18,6 +22,7 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def create(self) -> None:
         """Create the folder unless it exists."""
@@ -25,7 +30,7 @@ class Folder:
 
     def temporary_child(self) -> str:
         """Make a subfolder with a new name, which is removed when the application ends."""
-        name = f"scratch-{uuid.uuid4().hex}"
+        name = self.new_child("scratch")
         self._fs.mkdirs(self._entry(name))
         self._fs.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
@@ -60,8 +65,27 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self._fs.mkdirs(self._entry(name).getParent())
         self.move_in(f"{self.path}/{draft}", name)
+        self._made.add(name)
+
+    def write_table(self, name: str, rows: DataFrame) -> None:
+        """Add a Parquet table. Readers see all of it or none, and nothing is replaced."""
+        draft = f"{self.path}/_{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        self.move_in(draft, name)
+        self._made.add(name)
+
+    def new_child(self, prefix: str) -> str:
+        """Make up the name of a subfolder for the caller to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def take_back(self, name: str) -> None:
+        """Remove an entry if this very object has made it. Any other is left alone."""
+        if name in self._made:
+            self._made.remove(name)
+            self._fs.delete(self._entry(name), True)
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
@@ -76,7 +100,10 @@ class Folder:
 
 
 class Journal:
-    """A growing series of small JSON records in a folder, of which only the last is wanted."""
+    """A series of small JSON records in a folder, of which only the last is wanted.
+
+    A writer keeps just the last few of the records that it has added.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
@@ -84,30 +111,60 @@ class Journal:
         self._last: dict[str, Any] = {}
 
     def last(self) -> dict[str, Any]:
-        """The newest record, empty if there is none. It is found without listing the folder."""
-        count, stride = self._count, 1
-        while stride:
-            if self._folder.exists(self._name(count + stride)):
-                count, stride = count + stride, stride * 2
-            else:
-                stride //= 2
-        if count > self._count:
+        """The newest record, empty if there is none."""
+        if (count := self._newest()) > self._count:
             self._count, self._last = count, json.loads(self._folder.read_text(self._name(count)))
         return self._last
 
     def append(self, record: dict[str, Any]) -> None:
         """Add a record after the one that `last` gave; fails if another writer has done so."""
+        if self._newest() != self._count:
+            raise OSError(f"another writer has added to {self._folder.path}")
         self._folder.write_text(self._name(self._count + 1), json.dumps(record, indent=2))
         self._count, self._last = self._count + 1, record
+        self._folder.take_back(self._name(self._count - KEPT_RECORDS))
+
+    def first(self, record: dict[str, Any]) -> dict[str, Any]:
+        """Add `record` only if there is none yet, and give the one that stands."""
+        if not self.last():
+            self.append(record)
+        return self._last
+
+    def _newest(self) -> int:
+        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
 
     @staticmethod
     def _name(number: int) -> str:
-        return f"{numbered(number)}.json"
+        return f"{number:010d}.json"
 
 
-def numbered(number: int) -> str:
-    """A relative path for an entry of a long series, so that no folder gets too many entries."""
-    return "{:06d}/{:04d}".format(*divmod(number, 10_000))
+class Segments:
+    """Plain Parquet tables of one schema in a folder, each written once under a number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._folder = Folder(spark, path)
+        self._reader = spark.read.schema(schema)
+        self._numbers = deque(sorted(map(int, self._folder.names())))
+
+    def last_number(self) -> int | None:
+        """The greatest number, if there is a segment."""
+        return self._numbers[-1] if self._numbers else None
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Write a segment. Numbers ascend, so a step that is repeated changes nothing."""
+        if not self._numbers or number > self._numbers[-1]:
+            self._folder.write_table(str(number), rows)
+            self._numbers.append(number)
+
+    def read(self, after: float = -math.inf, before: float = math.inf) -> DataFrame:
+        """The rows of the segments strictly between two numbers. No other is opened."""
+        wanted = (number for number in self._numbers if after < number < before)
+        return self._reader.parquet(*(f"{self._folder.path}/{number}" for number in wanted))
+
+    def forget(self, through: int) -> None:
+        """Stop reading the segments up to a number, and remove those that this object wrote."""
+        while self._numbers and self._numbers[0] <= through:
+            self._folder.take_back(str(self._numbers.popleft()))
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Replaying the log through a limiter that enforces its sliding window.
 
-A denied request uses nothing up, so each decision depends on the ones before it and a pair's
-requests have to be scanned in order. Two things keep that scan distributed:
+A denied request uses nothing up, so a decision can depend on the ones before it. But a request
+that would fit even if all before it had passed is allowed whatever they were, which a window sum
+shows. Only the other, *contested* requests are scanned in order, and that scan is distributed:
 
-* A pair that is silent for a window starts afresh. Its traffic falls apart into *bursts*,
-  which are decided independently.
+* A pair without a contested request for one window starts afresh. Its contested requests fall
+  apart into *bursts*, which are decided independently.
 * A burst too large for one task is cut by time into pieces, which are decided in successive
   *waves*. Each hands the hits that it allowed in its last window on to the next.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.files import write_and_read
@@ -25,10 +26,13 @@ from hitmeter.operators.limits import with_limit
 from hitmeter.operators.ordered import each_tick, join_touching
 from hitmeter.operators.request_log import PAIR
 from hitmeter.operators.scanning import scan_rows
-from hitmeter.scratch import materialize_observed, scratch_folder
+from hitmeter.operators.windows import spread_over_spans
+from hitmeter.scratch import materialize, materialize_observed, scratch_folder
 from hitmeter.settings import DEFAULT_WINDOW_MS
 
 REQUESTS_PER_PIECE = 2_000_000
+# Gives spans of a few minutes.
+SPAN_STEP_MS = 100
 
 
 def enforce_sliding_limit(
@@ -43,10 +47,45 @@ def enforce_sliding_limit(
     Requests are decided in order of event time and id, and pairs without a limit are left out.
     A request passes if it fits under the limit or costs nothing.
     """
+    limited = with_limit(requests, accounts, limits)
+    marked = materialize(_mark_contested(limited, window_ms))
+    decisions = _decide_contested(marked.where("contested"), window_ms, requests_per_piece)
+    decided = marked.join(decisions, "request_id", "left").fillna({"allowed": True})
+    spread = spread_over_spans(decided, PAIR, "event_ms", window_ms, SPAN_STEP_MS)
+    used_hits = _used_before(F.when(F.col("allowed"), F.col("hits")), window_ms)
+    return (
+        spread.withColumn("used_hits", used_hits)
+        .where(F.col("event_ms") >= F.col("span_ms"))
+        .select("request_id", "allowed", "used_hits")
+    )
+
+
+def _mark_contested(requests: DataFrame, window_ms: int) -> DataFrame:
+    """Add whether a request is `contested`, and the `room` that the others leave in its window."""
+    hits, limit = F.col("hits"), F.col("window_hits")
+    # Whether the requests in a window are contested depends on the window before it.
+    return (
+        spread_over_spans(requests, PAIR, "event_ms", 2 * window_ms, SPAN_STEP_MS)
+        .withColumn("contested", (hits > 0) & (_used_before(hits, window_ms) + hits > limit))
+        .withColumn("room", limit - _used_before(F.when(~F.col("contested"), hits), window_ms))
+        .where(F.col("event_ms") >= F.col("span_ms"))
+        .select(*PAIR, "event_ms", "request_id", "hits", "contested", "room")
+    )
+
+
+def _used_before(hits: Column, window_ms: int) -> Column:
+    """The sum of `hits` over the earlier requests in each request's window, within a span."""
+    span = Window.partitionBy(*PAIR, "span_ms")
+    earlier = span.orderBy("event_ms", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    expired = span.orderBy("event_ms").rangeBetween(Window.unboundedPreceding, -window_ms)
+    return F.zeroifnull(F.sum(hits).over(earlier)) - F.zeroifnull(F.sum(hits).over(expired))
+
+
+def _decide_contested(requests: DataFrame, window_ms: int, requests_per_piece: int) -> DataFrame:
     slotted = requests.withColumn("slot_ms", floor_to("event_ms", window_ms))
     # The join would add this filter to one side only, and the sides could not share a shuffle.
     slotted = slotted.where(F.isnotnull("slot_ms"))
-    bursts = with_limit(_bursts(slotted, window_ms), accounts, limits)
+    bursts = _bursts(slotted, window_ms)
     labelled = _cut_into_pieces(slotted, bursts, window_ms, requests_per_piece)
     pieces, figures = materialize_observed(labelled, "wave", last_wave=F.max("wave"))
     if not figures["last_wave"]:
@@ -82,7 +121,7 @@ def _bursts(requests: DataFrame, window_ms: int) -> DataFrame:
 def _cut_into_pieces(
     requests: DataFrame, bursts: DataFrame, window_ms: int, requests_per_piece: int
 ) -> DataFrame:
-    """Label each request with its `burst`, its limit and the `wave` of its piece."""
+    """Label each request with its `burst` and the `wave` of its piece."""
     pieces = F.ceil(F.col("requests") / requests_per_piece)
     piece_ms = F.greatest(F.ceil((F.col("to_ms") - F.col("from_ms")) / pieces), F.lit(window_ms))
     own_slots = (floor_to("from_ms", window_ms), floor_to("to_ms", window_ms))
@@ -95,7 +134,7 @@ def _cut_into_pieces(
         "event_ms",
         "request_id",
         "hits",
-        "window_hits",
+        "room",
         (floor_div(age_ms + window_ms, F.col("piece_ms")) > wave).alias("outlasts_piece"),
         wave.alias("wave"),
     )
@@ -108,12 +147,12 @@ def _decide(pieces: DataFrame, window_ms: int) -> DataFrame:
         for _, burst in groupby(rows, itemgetter(0)):
             # Hits of one millisecond share an entry, which bounds the queue by the window.
             used, in_window = 0, deque()
-            for _, event_ms, hits, settled, request_id, limit in burst:
+            for _, event_ms, hits, settled, request_id, room in burst:
                 while in_window and in_window[0][0] <= event_ms - window_ms:
                     used -= in_window.popleft()[1]
-                allowed = settled or hits <= 0 or used + hits <= limit
+                allowed = settled or used + hits <= room
                 if not settled:
-                    yield request_id, allowed, used
+                    yield request_id, allowed
                 if allowed:
                     used += hits
                     if in_window and in_window[-1][0] == event_ms:
@@ -123,7 +162,7 @@ def _decide(pieces: DataFrame, window_ms: int) -> DataFrame:
     in_order = (
         pieces.repartition("burst")
         .sortWithinPartitions("burst", "event_ms", "request_id")
-        .select("burst", "event_ms", "hits", F.isnull("request_id"), "request_id", "window_hits")
+        .select("burst", "event_ms", "hits", F.isnull("request_id"), "request_id", "room")
         .fillna(0)
     )
-    return scan_rows(in_order, scan, "request_id BIGINT, allowed BOOLEAN, used_hits BIGINT")
+    return scan_rows(in_order, scan, "request_id BIGINT, allowed BOOLEAN")

@@ -24,15 +24,20 @@ def as_writes(changes: DataFrame) -> DataFrame:
     return changes.withColumns({"write_id": F.col("tick_ms"), "received_ms": F.col("tick_ms")})
 
 
+def expires_ms() -> Column:
+    """When the document of a write expires; null if the write never makes it alive."""
+    lives = (F.col("op") == UPSERT) & (F.col("ttl_s") > 0)
+    return F.when(lives, expiry(F.col("tick_ms"), F.col("ttl_s")))
+
+
 def last_writes(writes: DataFrame, per: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The last write in each group of `per`, with `expires_ms`: null unless it is ever alive."""
     fields = F.struct(*(name for name in WRITE_FIELDS if name not in per))
-    lives = (F.col("op") == UPSERT) & (F.col("ttl_s") > 0)
     return (
         writes.groupBy(*per)
         .agg(F.max(fields).alias("last"))
         .select(*per, "last.*")
-        .withColumn("expires_ms", F.when(lives, expiry(F.col("tick_ms"), F.col("ttl_s"))))
+        .withColumn("expires_ms", expires_ms())
     )
 
 

@@ -1,9 +1,9 @@
 """Limiting each key with a token bucket.
 
-A bucket is a small state machine, so a key's messages are scanned in order. A hot key is still
-scanned in parallel, and exactly: its messages are cut into pieces, each piece is first played
-from every level that the bucket could have, and chaining those outcomes tells the level at which
-each piece really starts.
+As long as nothing is denied, a bucket's level follows from running sums. Only the stretches in
+which it would run dry are scanned message by message. A hot key is still decided in parallel,
+and exactly: its messages are cut into pieces, each piece is first played from every level that
+the bucket could have, and chaining those outcomes tells the level at which each really starts.
 
 Levels and costs are integers, in milliseconds of refill.
 """
@@ -21,7 +21,7 @@ from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.operators.scanning import scan_rows
@@ -37,6 +37,7 @@ BUCKET_SCHEMA = (
 )
 MESSAGE_ORDER = ("arrival_ms", "topic_partition", "message_offset", "hits")
 PIECE = ("tracking_key", "piece")
+STRETCH = (*PIECE, "stretch")
 
 # Playing all levels costs several plain scans, so fewer pieces would gain nothing.
 MIN_PIECES = 8
@@ -62,10 +63,10 @@ class TokenBucket:
         return self.capacity * self.ms_per_token
 
     def apply(self, messages: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The buckets that `messages` touch, afterwards, with their totals brought up to date.
+        """The buckets that `messages` touch, afterwards, with the `TOTALS` of those messages.
 
-        `messages` have a `tracking_key` and the `MESSAGE_ORDER` columns. `buckets` are in
-        `BUCKET_SCHEMA`, and a key without one starts full.
+        `messages` are distinct in `tracking_key` and the `MESSAGE_ORDER` columns, and have their
+        number of `copies`. `buckets` have a `level` at `level_ms`; a key without one starts full.
         """
         keys, figures = materialize_observed(
             messages.groupBy("tracking_key").agg(F.count("*").alias("messages")),
@@ -75,32 +76,62 @@ class TokenBucket:
         starts = touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms"))
         # Beyond these bounds a larger cost or refund has no further effect.
         hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
-        pieces = messages.withColumns(
-            {"cost": hits * self.ms_per_token, "copies": F.lit(1), "piece": F.lit(0)}
-        )
+        pieces = messages.withColumns({"cost": hits * self.ms_per_token, "piece": F.lit(0)})
         if figures["hot_messages"]:
             hot_keys = keys.where(self._is_hot())
             pieces, starts = self._split(pieces, starts, hot_keys, figures["hot_messages"])
 
-        # A piece's known starting level goes ahead of its messages, as a row of its own.
-        steps = (
-            pieces.withColumn("is_message", F.lit(True))
-            .unionByName(starts.withColumn("is_message", F.lit(False)), allowMissingColumns=True)
+        # A piece's starting level goes ahead of its messages, as a step that takes what is missing.
+        missing = {"cost": self.full - F.col("level"), "copies": F.lit(1), "messages": F.lit(0)}
+        steps = self._in_stretches(
+            pieces.withColumn("messages", F.col("copies"))
+            .unionByName(starts.withColumns(missing).drop("level"), allowMissingColumns=True)
             .fillna(0)
-            .repartition(*PIECE)
-            .sortWithinPartitions(*PIECE, "is_message", *MESSAGE_ORDER)
-            .select(*PIECE, "is_message", "arrival_ms", "level", "cost", "copies", "hits")
         )
-        decided = scan_rows(steps, partial(_decide, self.full), f"piece BIGINT, {BUCKET_SCHEMA}")
-        # A stored bucket has no piece, so it adds its totals but is never the last.
+        uncontested = steps.where(~F.col("contested")).select(
+            *STRETCH,
+            "place",
+            (self.full - F.greatest("shortfall", F.lit(0))).alias("level"),
+            F.col("arrival_ms").alias("level_ms"),
+            F.col("messages").alias("allowed_messages"),
+            (F.col("messages") * F.col("hits")).alias("allowed_hits"),
+        )
+        scanned = scan_rows(
+            steps.where("contested")
+            .sortWithinPartitions(*PIECE, "place")
+            .select(*STRETCH, "place", "arrival_ms", "cost", "copies", "messages", "hits"),
+            partial(_decide, self.full),
+            f"piece BIGINT, stretch BIGINT, place BIGINT, {BUCKET_SCHEMA}",
+        )
+        position = F.shiftleft(F.col("piece").cast("bigint"), 32) + F.col("place")
         return (
-            decided.unionByName(touched, allowMissingColumns=True)
+            scanned.unionByName(uncontested, allowMissingColumns=True)
             .groupBy("tracking_key")
             .agg(
-                F.max(F.struct("piece", "level", "level_ms")).alias("last"),
-                *(F.sum(name).alias(name) for name in TOTALS),
+                F.max_by("level", position).alias("level"),
+                F.max("level_ms").alias("level_ms"),
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS),
             )
-            .select("tracking_key", "last.level", "last.level_ms", *TOTALS)
+        )
+
+    def _in_stretches(self, steps: DataFrame) -> DataFrame:
+        """Add the `shortfall` from a full bucket after each step, were every message allowed.
+
+        Denials only leave more in a bucket. So wherever even that one has filled up, a new
+        `stretch` begins, and only one in which it runs dry is `contested`.
+        """
+        in_order = Window.partitionBy(*PIECE).orderBy("is_message", *MESSAGE_ORDER)
+        whole_stretch = Window.partitionBy(*STRETCH)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        taken, arrival_ms = F.col("cost") * F.col("copies"), F.col("arrival_ms")
+        return (
+            steps.repartition(*PIECE)
+            .withColumn("is_message", F.col("messages") > 0)
+            .withColumn("place", F.row_number().over(in_order))
+            .withColumn("spent", F.sum(taken).over(so_far))
+            .withColumn("stretch", F.max(arrival_ms - F.col("spent") + taken).over(so_far))
+            .withColumn("shortfall", F.col("stretch") + F.col("spent") - arrival_ms)
+            .withColumn("contested", F.max("shortfall").over(whole_stretch) > self.full)
         )
 
     def _is_hot(self) -> Column:
@@ -117,8 +148,6 @@ class TokenBucket:
         # Range partitioning samples its bounds, so the pieces are stored to keep them fixed.
         pieces = materialize(
             messages.join(hot_keys, "tracking_key", "semi")
-            .groupBy("tracking_key", *MESSAGE_ORDER, "cost")
-            .agg(F.count("*").alias("copies"))
             .repartitionByRange(piece_count, "tracking_key", *MESSAGE_ORDER)
             .withColumn("piece", F.spark_partition_id())
         )
@@ -150,23 +179,20 @@ class TokenBucket:
 
 
 def _decide(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Scan each piece, giving the level that it ends with and its totals."""
-    for (key, piece), steps in groupby(rows, itemgetter(0, 1)):
+    """Scan each stretch from a full bucket, giving the level that it ends with and its totals."""
+    for (key, piece, stretch), steps in groupby(rows, itemgetter(0, 1, 2)):
         level, level_ms = full, None
         messages = hits = allowed_messages = allowed_hits = 0
-        for _, _, is_message, arrival_ms, known_level, cost, copies, asked in steps:
-            if is_message:
-                waited_ms = 0 if level_ms is None else arrival_ms - level_ms
-                level, allowed = _spend(level + waited_ms, cost, copies, full, min)
-                messages += copies
-                hits += copies * asked
-                allowed_messages += allowed
-                allowed_hits += allowed * asked
-            else:
-                level = known_level
-            level_ms = arrival_ms
+        for _, _, _, place, arrival_ms, cost, copies, counted, asked in steps:
+            waited_ms = 0 if level_ms is None else arrival_ms - level_ms
+            level, allowed = _spend(level + waited_ms, cost, copies, full, min)
+            level_ms, last_place = arrival_ms, place
+            messages += counted
+            hits += counted * asked
+            allowed_messages += min(allowed, counted)
+            allowed_hits += allowed * asked
         totals = allowed_messages, messages - allowed_messages, allowed_hits, hits - allowed_hits
-        yield piece, key, level, level_ms, *totals
+        yield piece, stretch, last_place, key, level, level_ms, *totals
 
 
 def _play_from_all_levels(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:

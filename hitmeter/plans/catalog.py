@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from hitmeter.plans import (
     capacity,
+    connections,
     delivery,
     estimates,
     learning,
@@ -22,7 +23,19 @@ from hitmeter.plans import (
 
 Job = Callable[..., DataFrame]
 
-AREAS = (messages, metering, streams, store, delivery, capacity, usage, limits, estimates, learning)
+AREAS = (
+    messages,
+    metering,
+    streams,
+    connections,
+    store,
+    delivery,
+    capacity,
+    usage,
+    limits,
+    estimates,
+    learning,
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.operators.token_bucket import TOTALS, TokenBucket
-from hitmeter.scratch import new_output
 from hitmeter.settings import DEFAULT_SLIDE_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.stores import TableStore
 from hitmeter.sources.tables import (
@@ -26,7 +25,7 @@ from hitmeter.sources.tables import (
 )
 from hitmeter.streaming import deduplication, limiting, meter, monitoring, views
 from hitmeter.streaming.generations import Handover
-from hitmeter.streaming.replay import Replay, play, replay_settings
+from hitmeter.streaming.replay import Replay, job_places, play
 from hitmeter.streaming.running import append_to_table, read_output, with_restarts
 
 # 2025-03-12 00:00 UTC
@@ -44,7 +43,7 @@ def meter_requests_stream(
 
     Changes go to `<output>/changes` and bad messages to `<output>/quarantine`.
     """
-    output, stream = _places(spark, output, checkpoint)
+    output, stream = job_places(spark, output, checkpoint)
     replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     start = partial(meter.start_meter, replay.stream(), output, stream, settings)
     with_restarts(partial(play, start, replay))
@@ -58,7 +57,7 @@ def stream_usage(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Stream every key's count at every tick, trailing zeros included, to `<output>/usage`."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     play(partial(meter.start_usage_table, replay.stream(), output, stream, settings), replay)
     return meter.read_usage_table(spark, output).drop("window_ms")
@@ -71,7 +70,7 @@ def write_counters(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Run the meter against an existing store, and give its documents when the input ends."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     store = TableStore(spark, f"{output}/store")
     store.load(COUNTER_STORE.read(spark, data_dir))
     meter.replay_into_store(REQUEST_MESSAGES.read(spark, data_dir), store, stream, settings)
@@ -86,7 +85,7 @@ def resume_usage(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Stop the meter at any instant and resume it, without losing or doubling a count."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay(spark, stream)
     start = partial(meter.start_usage_table, replay.stream(), output, stream, settings)
@@ -112,7 +111,7 @@ def resume_with_new_window(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Restart the meter with another window, with counts that are right from the next tick on."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     changed = MeterSettings(new_window_ms, settings.slide_ms, settings.site)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay(spark, stream)
@@ -137,7 +136,7 @@ def merge_sources(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Merge one stream per receiver into a single stream of hits per key and batch."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms, lane="receiver")
     receivers = [replay.stream(receiver) for receiver in replay.lanes]
@@ -152,7 +151,7 @@ def stream_batch_health(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Monitor the meter: what each batch received, rejected and accepted, and the hits so far."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms)
     metrics = monitoring.health_table(spark, f"{output}/health")
@@ -167,7 +166,7 @@ def stream_limit_alerts(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Raise an alert when a key's count goes over its limit, and clear it when it comes back."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
     accounts, limits = API_ACCOUNTS.read(spark, data_dir), RATE_LIMITS.read(spark, data_dir)
     path = f"{output}/alerts"
@@ -183,7 +182,7 @@ def stream_usage_sessions(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Cut each key's traffic into bursts, each closed by more than a window of silence."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
     sessions = monitoring.usage_sessions(replay.stream(), stream, settings)
@@ -194,7 +193,7 @@ def stream_unreported_checks(
     spark: SparkSession, data_dir: str, output: str | None = None, patience_ms: int = 10_000
 ) -> DataFrame:
     """Match the calls to the limiter with the topic, to find usage that was never reported."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     calls = Replay(spark, stream, LIMIT_CHECKS, instant="check_ms")
     calls.queue(LIMIT_CHECKS.read(spark, data_dir))
     messages = Replay(spark, stream)
@@ -217,7 +216,7 @@ def stream_dedup_usage(
     settings: MeterSettings = DEFAULTS,
 ) -> DataFrame:
     """Meter each published message exactly once, although receivers deliver some again."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
     path = f"{output}/counts"
@@ -234,20 +233,19 @@ def stream_token_bucket(
     ms_per_token: int = 100,
 ) -> DataFrame:
     """Limit each key with a token bucket instead of a window, and total what that denies."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     replay = Replay.of(messages, stream, DEFAULT_SLIDE_MS)
-    buckets = limiting.bucket_table(spark, f"{output}/buckets")
-    bucket = TokenBucket(capacity, ms_per_token)
-    play(partial(limiting.start_token_bucket, replay.stream(), buckets, stream, bucket), replay)
-    return buckets.read().select("tracking_key", *TOTALS)
+    path, bucket = f"{output}/buckets", TokenBucket(capacity, ms_per_token)
+    play(partial(limiting.start_token_bucket, replay.stream(), path, stream, bucket), replay)
+    return limiting.read_buckets(spark, path).select("tracking_key", *TOTALS)
 
 
 def stream_event_time_usage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep per-minute usage by the requests' own times, corrected as late messages come."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     replay = Replay(spark, stream)
     replay.queue(REQUEST_MESSAGES.read(spark, data_dir))
     minutes = views.MinuteUsage(spark, output)
@@ -259,7 +257,7 @@ def stream_cross_site_view(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep every key's usage over all sites current from the store's feed of writes."""
-    output, stream = _places(spark, output)
+    output, stream = job_places(spark, output)
     replay = Replay(spark, stream, COUNTER_WRITES, instant="received_ms")
     replay.queue(COUNTER_WRITES.read(spark, data_dir))
     view = views.CrossSiteView(spark, f"{output}/view")
@@ -267,14 +265,6 @@ def stream_cross_site_view(
     return view.read()
 
 
-def _places(
-    spark: SparkSession, output: str | None, checkpoint: str | None = None
-) -> tuple[str, StreamSettings]:
-    """The job's output folder, and stream settings with its checkpoint."""
-    output = output or new_output(spark, "stream")
-    return output, replay_settings(checkpoint or f"{output}/checkpoint")
-
-
 def _played_into_table(
     rows: DataFrame, path: str, stream: StreamSettings, replay: Replay
 ) -> DataFrame:

@@ -76,6 +76,13 @@ class StreamSettings:
         state_partitions: Number of state stores; if None, the session's shuffle partitions, or
             the cores of a single machine. The first run fixes it for the life of the checkpoint.
         name: Prefix of the query names shown in progress reports.
+        late_output: Folder for the messages that come later than `lateness_ms` allows; if None,
+            `late` in the checkpoint.
+        in_order: Whether no row can be late, as in a replay or on the wall clock. Then none are
+            looked for.
+        clock_shift_ms: Is added to every time that Spark's watermark sees. That starts in 1970,
+            and takes earlier rows to be late.
+        single_batch: Whether to stop after one micro-batch.
     """
 
     checkpoint: str
@@ -84,6 +91,10 @@ class StreamSettings:
     ticks_per_release: int = 1
     state_partitions: int | None = None
     name: str | None = None
+    late_output: str | None = None
+    in_order: bool = False
+    clock_shift_ms: int = 0
+    single_batch: bool = False
 
 
 @dataclass(frozen=True)

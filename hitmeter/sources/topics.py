@@ -5,26 +5,110 @@ The Kafka functions need Spark's Kafka connector on the class path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmeter.files import write_and_read
+from hitmeter.files import Folder, Segments, write_and_read
 from hitmeter.functions import wire
 from hitmeter.settings import DEFAULT_TOPIC
+from hitmeter.sources.tables import REQUEST_MESSAGES
 
 DEFAULT_PARTITIONS = 8
+OFFSETS_PER_SEGMENT = 2**32
 
 
-def subscribe(
-    spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, **options: str
-) -> DataFrame:
-    """A Kafka topic as a stream of broker records.
+class Topic(Protocol):
+    """Where a producer's messages go."""
+
+    def publish(self, messages: DataFrame, number: int) -> None:
+        """Send rows of `tracking_key`, `payload` and `arrival_ms` as the batch with this number.
+
+        A row without a key is a heartbeat.
+        """
+
+    def next_number(self) -> int:
+        """The number with which a new producer carries on."""
+
+
+class KafkaTopic:
+    """A topic on a broker. A batch that is published again arrives twice."""
+
+    def __init__(self, servers: str, name: str = DEFAULT_TOPIC) -> None:
+        self._servers, self._name = servers, name
+
+    def publish(self, messages: DataFrame, number: int) -> None:
+        """Send the messages. The broker keeps its own time, so heartbeats are left out."""
+        rows = to_kafka_rows(messages.dropna(subset="tracking_key"), self._name)
+        rows.write.format("kafka").option("kafka.bootstrap.servers", self._servers).save()
+
+    def next_number(self) -> int:
+        """Any number will do, as the broker does not see it."""
+        return 0
+
+
+class FolderTopic:
+    """A topic in a shared folder, for one producer. Each batch appears whole, and only once."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS
+    ) -> None:
+        Folder(spark, path).create()
+        self._spark, self._path, self._partitions = spark, path, partitions
+        self._segments = Segments(spark, path, REQUEST_MESSAGES.schema)
+
+    def publish(self, messages: DataFrame, number: int) -> None:
+        """Append the messages. A key stays in one partition, in which offsets ascend."""
+        in_order = Window.partitionBy("topic_partition").orderBy("arrival_ms", "tracking_key")
+        offset = F.row_number().over(in_order).cast("bigint") + (number * OFFSETS_PER_SEGMENT - 1)
+        partition = wire.partition_of("tracking_key", self._partitions)
+        placed = messages.withColumn("topic_partition", partition).select(
+            F.when(F.isnotnull("tracking_key"), offset).alias("message_offset"),
+            "topic_partition",
+            "tracking_key",
+            "payload",
+            "arrival_ms",
+        )
+        self._segments.add(number, placed)
+
+    def next_number(self) -> int:
+        """The number with which a new producer carries on."""
+        last = self._segments.last_number()
+        return 0 if last is None else last + 1
+
+    def read(self) -> DataFrame:
+        """All messages so far, in the columns of `request_messages`."""
+        return self._segments.read().dropna(subset="message_offset")
+
+    def stream(self) -> DataFrame:
+        """The messages and heartbeats as a stream that a meter can follow."""
+        reader = self._spark.readStream.schema(REQUEST_MESSAGES.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self._path)
+
+
+def subscribe(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A Kafka topic as a stream of broker records, given its `reader_options`.
 
     One reader takes every partition of the topic. For more parallelism set `minPartitions`;
     a second reader would receive, and count, every message again.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return from_kafka_rows(reader.options(subscribe=topic, **options).load())
+    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+
+
+def reader_options(
+    servers: str, topic: str = DEFAULT_TOPIC, start_ms: int | None = None, **others: str
+) -> dict[str, str]:
+    """Options for `subscribe`. A query without read positions of its own begins at `start_ms`.
+
+    Without that, and unless `others` say where, it begins with the next message.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    if start_ms is not None:
+        # A partition that has been silent since then is read from its end.
+        options["startingTimestamp"] = str(max(start_ms, 0))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    return options | others
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -59,12 +143,6 @@ def to_kafka_rows(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     )
 
 
-def publish_to_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Send a table of messages to a Kafka topic."""
-    writer = to_kafka_rows(messages, topic).write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).save()
-
-
 def publish_to_folders(
     messages: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS, per_site: bool = False
 ) -> DataFrame:

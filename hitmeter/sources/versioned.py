@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import islice
@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmeter.files import Journal, numbered
+from hitmeter.files import Folder, Journal
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,7 @@ class VersionedTable:
     """A table for one writer and any number of readers.
 
     Every change is written to a new Parquet folder, and only then named in a version file.
-    A failed change therefore leaves the table as it was, and a DataFrame that was read
-    earlier stays valid. Nothing is deleted; old folders are left to the retention policy.
+    A failed change therefore leaves the table as it was.
 
     Args:
         key: The columns that identify a row; needed for upserts.
@@ -36,6 +35,8 @@ class VersionedTable:
             On a tie it is the one written later.
         max_parts: An upsert only adds its own rows as a part, until there are this many.
             The next one merges the recent parts, and old ones once the recent have outgrown them.
+        grace: A DataFrame that was read stays valid for this many further changes. After that,
+            the writer removes the superseded parts that it wrote itself.
     """
 
     def __init__(
@@ -46,13 +47,16 @@ class VersionedTable:
         key: Sequence[str] = (),
         precedence: Sequence[str] = (),
         max_parts: int = 32,
+        grace: int = 64,
     ) -> None:
         self._spark = spark
-        self._path = path
+        self._parts = Folder(spark, f"{path}/parts")
         self._schema = schema
         self._key = key
         self._precedence = precedence
         self._max_parts = max_parts
+        self._grace = grace
+        self._superseded: deque[set[str]] = deque()
         self._versions = Journal(spark, f"{path}/versions")
 
     def read(self) -> DataFrame:
@@ -104,7 +108,7 @@ class VersionedTable:
 
     def _read_parts(self, parts: Iterable[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT")
-        return reader.parquet(*(f"{self._path}/parts/{part}" for part in parts))
+        return reader.parquet(*(f"{self._parts.path}/{part}" for part in parts))
 
     def _stamped(self, rows: DataFrame, current: _Version) -> DataFrame:
         versioned = rows.withColumn("_version", F.lit(current.number + 1))
@@ -125,8 +129,12 @@ class VersionedTable:
         note: Any,
     ) -> None:
         number = current.number + 1
-        part = f"{numbered(number)}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/parts/{part}")
+        part = self._parts.new_child(f"{number:010d}")
+        rows.write.parquet(f"{self._parts.path}/{part}")
         parts = {**kept, part: number - sum(kept.values())}
         version = _Version(number, parts, current.step if step is None else step, note)
         self._versions.append(asdict(version))
+        self._superseded.append(current.parts.keys() - parts.keys())
+        if len(self._superseded) > self._grace:
+            for name in self._superseded.popleft():
+                self._parts.take_back(name)

@@ -71,7 +71,7 @@ def clocked(
     rows: DataFrame, stream: StreamSettings, instant: str = "arrival_ms", ahead_ms: int = 0
 ) -> DataFrame:
     """Add the watermarked `CLOCK` column, from an `instant` at most `ahead_ms` after arrival."""
-    timed = rows.withColumn(CLOCK, F.timestamp_millis(instant))
+    timed = rows.withColumn(CLOCK, F.timestamp_millis(F.col(instant) + stream.clock_shift_ms))
     return timed.withWatermark(CLOCK, interval(ahead_ms + stream.lateness_ms))
 
 
@@ -87,12 +87,17 @@ def admitted(messages: DataFrame, settings: MeterSettings) -> DataFrame:
     )
 
 
-def window_end() -> Column:
-    """The tick at which a row's `window` closes."""
-    return F.unix_millis("window.end")
+def tumbling(stream: StreamSettings, length_ms: int) -> Column:
+    """A `window` on the `CLOCK` between two multiples of `length_ms`."""
+    offset = interval(stream.clock_shift_ms % length_ms)
+    return F.window(CLOCK, interval(length_ms), startTime=offset)
 
 
-def settled_before_ms(batch: DataFrame, stream: StreamSettings, previous_ms: int | None) -> int:
-    """The instant before which nothing more is expected to arrive; it never moves back."""
-    settled_ms = batch.agg(F.max("arrival_ms")).first()[0] - stream.lateness_ms
-    return settled_ms if previous_ms is None else max(settled_ms, previous_ms)
+def window_start(stream: StreamSettings) -> Column:
+    """The instant at which a row's `window` opens."""
+    return F.unix_millis("window.start") - stream.clock_shift_ms
+
+
+def window_end(stream: StreamSettings) -> Column:
+    """The instant at which a row's `window` closes."""
+    return F.unix_millis("window.end") - stream.clock_shift_ms

@@ -1,11 +1,12 @@
 """Metering each published message once, however often and however late it is delivered.
 
-All copies of a message have one event time, so they all turn stale at the same moment. Only
-until then does the message have to be remembered, which keeps the memory small without any
-limit on how late a copy may come.
-
 Spark's streaming deduplication keeps an arbitrary copy, whereas the meter must count the
-earliest. The messages that still matter are therefore carried in a table instead.
+earliest. So copies wait in Spark's state until their batch closes, and those that are new are
+then appended to plain Parquet, against which later ones are checked.
+
+All copies of a message have one event time, so they all turn stale at the same moment. That is
+within two windows, and older segments are dropped unread. Only messages dated more than a
+window ahead outlive that. They are kept apart and for good, since a copy may come at any time.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.operators.admission import classify_messages
+from hitmeter.files import Segments
 from hitmeter.operators.windows import sliding_sum
 from hitmeter.settings import DEFAULTS, MeterSettings, StreamSettings
-from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.clock import settled_before_ms
-from hitmeter.streaming.running import for_each_batch, write_batch_output
+from hitmeter.streaming.clock import admitted, clocked, tumbling
+from hitmeter.streaming.lateness import start_with_side_output
+from hitmeter.streaming.running import handle_if_any, watermark_ms, write_batch_output
 
+ROLE = "deduplicated"
 COUNTS_SCHEMA = "tracking_key STRING, tick_ms BIGINT, hit_count BIGINT"
-MESSAGE = ("topic_partition", "message_offset", "tracking_key", "payload", "event_ms", "hits")
-REMEMBERED_SCHEMA = (
+MESSAGE = ["topic_partition", "message_offset", "tracking_key", "payload", "event_ms", "hits"]
+FIRST_COPY_SCHEMA = (
     "topic_partition INT, message_offset BIGINT, tracking_key STRING, payload STRING, "
     "event_ms BIGINT, hits BIGINT, batch_ms BIGINT"
 )
@@ -34,31 +36,41 @@ def start_deduplicated_usage(
 ) -> list[StreamingQuery]:
     """Start writing sliding sums in which each message counts once, from its first arrival.
 
-    Copies are equal in partition, offset, key and payload, whichever receiver took them.
+    Copies are equal in partition, offset, key and payload, whichever receiver took them. A row
+    that comes after its batch has closed goes to the side output for late messages.
     """
-    remembered = VersionedTable(
-        messages.sparkSession, f"{stream.checkpoint}/remembered", REMEMBERED_SCHEMA
+    spark, window_ms = messages.sparkSession, settings.window_ms
+    recent, dated_ahead = (
+        Segments(spark, f"{stream.checkpoint}/first_copies/{kind}", FIRST_COPY_SCHEMA)
+        for kind in ("recent", "dated_ahead")
     )
+    is_ahead = F.col("event_ms") > F.col("batch_ms") + window_ms
+    offset = F.col("message_offset")
+
+    def count(copies: DataFrame, batch_id: int) -> None:
+        # A segment is numbered by the instant up to which its micro-batch closed batches.
+        from_ms, to_ms = (watermark_ms(spark, stream, ROLE, n) for n in (batch_id - 1, batch_id))
+        recent.forget(from_ms - 2 * window_ms)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        if remembered.has_step(batch_id):
-            return
-        written_ms = remembered.note()
-        closed_ms = settled_before_ms(batch, stream, written_ms)
-        first_copies = (
-            remembered.read()
-            .unionByName(batch.where(~F.col("stale")).select(*MESSAGE, "batch_ms"))
-            .groupBy(*MESSAGE)
-            .agg(F.min("batch_ms").alias("batch_ms"))
-        )
-        counts = sliding_sum(first_copies, settings).where(F.col("tick_ms") <= closed_ms)
-        if written_ms is not None:
-            counts = counts.where(F.col("tick_ms") > written_ms)
-        write_batch_output(counts, path, batch_id)
-        # A copy is accepted for up to one window after its event time, and counts for one more.
-        still_matters = F.col("event_ms") > closed_ms - 2 * settings.window_ms
-        remembered.replace(first_copies.where(still_matters), batch_id, note=closed_ms)
+        def keep_new(rows: DataFrame, _: int, lowest: int, highest: int, any_ahead: bool) -> None:
+            known = recent.read(before=to_ms).union(dated_ahead.read(before=to_ms))
+            nearby = known.where(offset.between(lowest, highest))
+            recent.add(to_ms, rows.join(nearby, MESSAGE, "anti"))
+            if any_ahead:
+                dated_ahead.add(to_ms, recent.read(from_ms).where(is_ahead).hint("rebalance"))
 
-    needed = (*MESSAGE, "arrival_ms", "batch_ms", "stale")
-    classified = classify_messages(messages, settings).select(*needed)
-    return [for_each_batch(classified, count, stream, "deduplicated")]
+        earliest = copies.groupBy(MESSAGE).agg(F.min("batch_ms").alias("batch_ms"))
+        handle_if_any(earliest, batch_id, keep_new, [F.min(offset), F.max(offset), F.max(is_ahead)])
+        if to_ms > from_ms:
+            closing = F.col("tick_ms").between(from_ms + 1, to_ms)
+            counts = sliding_sum(recent.read(from_ms - window_ms), settings).where(closing)
+            write_batch_output(counts, path, batch_id)
+
+    closed = (
+        clocked(admitted(messages, settings), stream)
+        .groupBy(*MESSAGE, tumbling(stream, settings.slide_ms))
+        .agg(F.min("batch_ms").alias("batch_ms"))
+        .where(F.isnotnull("batch_ms"))
+        .drop("window")
+    )
+    return [start_with_side_output(closed, messages, count, stream, ROLE, settings.slide_ms)]

@@ -1,4 +1,9 @@
-"""A token-bucket limiter on live traffic."""
+"""A token-bucket limiter on live traffic.
+
+Messages wait in Spark's state until nothing earlier is expected. Each micro-batch then appends
+one row per key that it decided: the bucket's level, and what it allowed and denied. A bucket
+that has rested long enough is full, so only the latest few of those segments are read back.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +11,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitmeter.files import Journal, Segments
 from hitmeter.operators.admission import parse_requests
-from hitmeter.operators.token_bucket import BUCKET_SCHEMA, MESSAGE_ORDER, TokenBucket
+from hitmeter.operators.token_bucket import BUCKET_SCHEMA, MESSAGE_ORDER, TOTALS, TokenBucket
 from hitmeter.settings import StreamSettings
-from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.clock import settled_before_ms
-from hitmeter.streaming.running import for_each_batch
+from hitmeter.streaming.clock import clocked, tumbling
+from hitmeter.streaming.lateness import start_with_side_output
+from hitmeter.streaming.running import handle_if_any, watermark_ms
 
-REQUEST_SCHEMA = (
-    "tracking_key STRING, arrival_ms BIGINT, topic_partition INT, message_offset BIGINT, "
-    "hits BIGINT"
-)
+ROLE = "buckets"
 
 
-def bucket_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that carries each key's bucket and totals from one micro-batch to the next."""
-    return VersionedTable(spark, path, BUCKET_SCHEMA, ["tracking_key"])
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Each key's last level, and its totals since the start."""
+    return _combined(Segments(spark, f"{path}/decided", BUCKET_SCHEMA).read())
 
 
 def start_token_bucket(
-    messages: DataFrame,
-    buckets: VersionedTable,
-    stream: StreamSettings,
-    bucket: TokenBucket = TokenBucket(),
+    messages: DataFrame, path: str, stream: StreamSettings, bucket: TokenBucket = TokenBucket()
 ) -> list[StreamingQuery]:
     """Start deciding every valid message, old ones too, in order of arrival.
 
-    The newest messages wait in a table until nothing earlier is expected. One that comes later
-    than `stream.lateness_ms` allows is decided as if it had come just in time.
+    One that comes later than `stream.lateness_ms` allows goes to the side output undecided.
     """
+    spark = messages.sparkSession
     shape = {"capacity": bucket.capacity, "ms_per_token": bucket.ms_per_token}
-    if buckets.note() not in (None, shape):
-        raise ValueError(f"the stored levels are of buckets with {buckets.note()}, not {shape}")
-    waiting = VersionedTable(messages.sparkSession, f"{stream.checkpoint}/waiting", REQUEST_SCHEMA)
-
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        if waiting.has_step(batch_id):
-            return
-        decided_ms = waiting.note()
-        settled_ms = settled_before_ms(batch, stream, decided_ms)
-        requests = (
-            waiting.read()
-            .unionByName(batch.dropna(subset="hits"))
-            .withColumn("arrival_ms", F.greatest("arrival_ms", F.lit(decided_ms)))
-        )
-        is_due = F.col("arrival_ms") < settled_ms
-        if not buckets.has_step(batch_id):
-            touched = bucket.apply(requests.where(is_due), buckets.read())
-            buckets.upsert(touched, batch_id, note=shape)
-        waiting.replace(requests.where(~is_due), batch_id, note=settled_ms)
-
-    parsed = parse_requests(messages).select("tracking_key", *MESSAGE_ORDER)
-    return [for_each_batch(parsed, decide, stream, "buckets")]
+    if (stored := Journal(spark, f"{path}/shape").first(shape)) != shape:
+        raise ValueError(f"the stored levels are of buckets with {stored}, not {shape}")
+    decided = Segments(spark, f"{path}/decided", BUCKET_SCHEMA)
+
+    def decide(due: DataFrame, batch_id: int, first_ms: int) -> None:
+        # A segment is numbered by the instant before which all messages have been decided.
+        closed_ms = watermark_ms(spark, stream, ROLE, batch_id)
+        refilling = _combined(decided.read(first_ms - bucket.full, closed_ms))
+        decided.add(closed_ms, bucket.apply(due, refilling))
+
+    def handle(due: DataFrame, batch_id: int) -> None:
+        handle_if_any(due, batch_id, decide, [F.min("arrival_ms")])
+
+    closed = (
+        clocked(parse_requests(messages), stream)
+        .groupBy("tracking_key", *MESSAGE_ORDER, tumbling(stream, 1))
+        .agg(F.count("event_ms").alias("copies"))
+        .where(F.col("copies") > 0)
+        .drop("window")
+    )
+    return [start_with_side_output(closed, messages, handle, stream, ROLE, window_ms=1)]
+
+
+def _combined(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("tracking_key").agg(
+        F.max_by("level", "level_ms").alias("level"),
+        F.max("level_ms").alias("level_ms"),
+        *(F.sum(name).alias(name) for name in TOTALS),
+    )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.functions.ticks import HOUR_MS, interval
+from hitmeter.functions.ticks import HOUR_MS
 from hitmeter.operators.admission import classify_messages
 from hitmeter.operators.limits import limit_crossings
 from hitmeter.operators.messages import asked_keys
 from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.clock import CLOCK, admitted, clocked, window_end
+from hitmeter.streaming.clock import CLOCK, admitted, clocked, tumbling, window_end, window_start
 from hitmeter.streaming.meter import closing_ticks
 from hitmeter.streaming.running import for_each_batch, write_batch_output
 
@@ -42,7 +42,7 @@ def start_batch_health(
     real = F.col("message_offset").isNotNull()
     figures = (
         classify_messages(clocked(messages, stream), settings)
-        .groupBy(F.window(CLOCK, interval(settings.slide_ms)))
+        .groupBy(tumbling(stream, settings.slide_ms))
         .agg(
             F.count_if(real).alias("received"),
             F.count_if(real & F.col("error").isNotNull()).alias("invalid"),
@@ -51,18 +51,18 @@ def start_batch_health(
             F.sum(F.when(~F.col("stale"), F.col("hits")).otherwise(0)).alias("hits"),
         )
         .where(F.col("received") > 0)
-        .withColumn("batch_ms", window_end())
+        .withColumn("batch_ms", window_end(stream))
     )
 
-    def record(closed: DataFrame, batch_id: int) -> None:
+    def record(closed: DataFrame, batch_id: int, new_hits: int) -> None:
         if metrics.has_step(batch_id):
             return
-        earlier_hits, new_hits = metrics.note() or 0, closed.agg(F.sum("hits")).first()[0]
+        earlier_hits = metrics.note() or 0
         totalled = with_running_total(closed, "batch_ms", HOUR_MS, "hits", "total_hits")
         carried_on = totalled.withColumn("total_hits", F.col("total_hits") + earlier_hits)
         metrics.upsert(carried_on, batch_id, note=earlier_hits + new_hits)
 
-    return [for_each_batch(figures, record, stream, "health")]
+    return [for_each_batch(figures, record, stream, "health", figures=[F.sum("hits")])]
 
 
 def start_limit_alerts(
@@ -136,12 +136,12 @@ def start_unreported_calls(
     asked, seen = (clocked(rows, stream, "settles_ms", patience_ms) for rows in (asked, seen))
     settled = (
         asked.unionByName(seen, allowMissingColumns=True)
-        .groupBy("tracking_key", F.window(CLOCK, interval(patience_ms)), "check_id", "check_ms")
+        .groupBy("tracking_key", tumbling(stream, patience_ms), "check_id", "check_ms")
         .agg(
             F.max("in_slot_ms").alias("last_in_slot_ms"),
             F.min("after_ms").alias("first_after_ms"),
         )
-        .withColumn("slot_ms", F.unix_millis("window.start"))
+        .withColumn("slot_ms", window_start(stream))
         .drop("window")
     )
 

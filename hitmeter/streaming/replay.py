@@ -15,13 +15,15 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.ml.feature import QuantileDiscretizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.files import Folder, Journal
+from hitmeter.functions.ticks import DAY_MS
 from hitmeter.operators.windows import TICKS_PER_BLOCK
+from hitmeter.scratch import new_output, scratch_folder
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.tables import REQUEST_MESSAGES, Table
 from hitmeter.streaming.running import late_rows, stopping
@@ -31,8 +33,10 @@ MIN_SLICES = 2
 MAX_SLICES_UNSHUFFLED = 16
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_FILE = 10_000
-MAX_LANES = 32
 ONLY_LANE = 0
+QUANTILES = 256
+# Lets a replay begin in the year 1.
+CLOCK_SHIFT_MS = 720_000 * DAY_MS
 
 
 class Replay:
@@ -41,8 +45,7 @@ class Replay:
     Args:
         table: The table that the rows are from, with their declared schema.
         instant: The column of epoch milliseconds by which rows are ordered.
-        lane: An integer column. If given, each of its values is a stream of its own. If there
-            are more than `MAX_LANES`, they share that many streams.
+        lane: An integer column. If given, each of its values is a stream of its own.
     """
 
     def __init__(
@@ -62,7 +65,7 @@ class Replay:
         self._steps: list[dict[str, Any]] = []
         self._waiting: deque[str] = deque()
         self._lanes: set[int] = set()
-        self.latest_ms = 0
+        self._latest_ms: int | None = None
 
     @classmethod
     def of(
@@ -79,6 +82,11 @@ class Replay:
         replay.tick_through(replay.last_tick_ms(slide_ms) + run_on_ms)
         return replay
 
+    @property
+    def latest_ms(self) -> int:
+        """The time of the latest row queued; 0 if there is none."""
+        return self._latest_ms or 0
+
     @property
     def lanes(self) -> list[int]:
         """The lanes of the rows queued so far."""
@@ -93,23 +101,32 @@ class Replay:
         """Queue `rows`, which are no earlier than those before.
 
         By default a slice has as many rows as the cluster works through in one wave of tasks.
+        Slices are cut at quantiles, so that neither a burst nor a wild time makes one huge.
         """
-        count, first_ms, last_ms = rows.agg(
-            F.count("*"), F.min(self._instant), F.max(self._instant)
+        lane = F.col(self._lane) if self._lane else F.lit(ONLY_LANE)
+        shares = F.expr(f"array({', '.join(f'{n / QUANTILES}D' for n in range(QUANTILES + 1))})")
+        count, last_ms, checksum, quantiles, lanes = rows.agg(
+            F.count("*"),
+            F.greatest(F.max(self._instant), F.lit(self._latest_ms)),
+            F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")),
+            F.percentile_approx(self._instant, shares, 10 * QUANTILES),
+            F.collect_set(lane),
         ).first()
-        lane = self._assign_lanes(rows)
-        self.latest_ms = max(self.latest_ms, last_ms or 0)
+        self._lanes.update(lanes)
+        self._latest_ms = last_ms
 
         def write_slices() -> list[str]:
             tasks = self._spark.sparkContext.defaultParallelism
             wanted = slices or max(MIN_SLICES, math.ceil(count / (tasks * ROWS_PER_TASK)))
-            placed = self._with_slice(rows, wanted, middle_ms=(first_ms + last_ms) // 2)
-            placed = placed.withColumn("lane", lane)
+            places = np.arange(1, wanted) / wanted * QUANTILES
+            cuts = [int(cut) for cut in np.interp(places, range(QUANTILES + 1), quantiles)]
+            position = _position_among(F.col(self._instant), cuts)
+            placed = rows.withColumns({"slice": position, "lane": lane})
             if wanted > MAX_SLICES_UNSHUFFLED:
                 placed = placed.hint("rebalance", "slice", "lane")
             return self._write(placed, rows_per_file=math.ceil(count / (wanted * tasks)))
 
-        description = f"{count} rows from {first_ms} to {last_ms}"
+        description = f"{count} rows with checksum {int(checksum or 0) % 2**64:016x}"
         self._enqueue(description, write_slices if count else list)
 
     def tick_through(self, tick_ms: int) -> None:
@@ -141,6 +158,15 @@ class Replay:
             inbox.move_in(f"{waiting.path}/{name}", uuid.uuid4().hex)
         return True
 
+    def check_complete(self, queries: Sequence[StreamingQuery]) -> None:
+        """Raise if `queries` have left rows out as late, or if any did in an earlier run."""
+        losses = Folder(self._spark, self._folder)
+        reports = (progress for query in queries for progress in query.recentProgress)
+        if not losses.exists("incomplete") and any(map(late_rows, reports)):
+            losses.write_text("incomplete", "replayed rows came after their window had closed")
+        if losses.exists("incomplete"):
+            raise RuntimeError(f"{self._folder}: {losses.read_text('incomplete')}")
+
     def _enqueue(self, description: str, write: Callable[[], list[str]]) -> None:
         """Queue the slices that `write` makes, or those that it made in an earlier run."""
         earlier = self._journal.last().get("steps", [])[len(self._steps) :]
@@ -165,29 +191,6 @@ class Replay:
         in_order = sorted(written.names(), key=lambda name: int(name.removeprefix("slice=")))
         return [f"{place}/{name}" for name in in_order]
 
-    def _with_slice(self, rows: DataFrame, slices: int, middle_ms: int) -> DataFrame:
-        """Cut at quantiles, so that neither a burst nor a wild time makes one slice huge.
-
-        A table that needs only two slices is not worth a pass to find them.
-        """
-        if slices <= MIN_SLICES:
-            return rows.withColumn("slice", (F.col(self._instant) > middle_ms).cast("int"))
-        quantiles = QuantileDiscretizer(
-            numBuckets=slices, inputCol=self._instant, outputCol="slice", relativeError=0.1 / slices
-        )
-        return quantiles.fit(rows).transform(rows).withColumn("slice", F.col("slice").cast("int"))
-
-    def _assign_lanes(self, rows: DataFrame) -> Column:
-        """Note the lanes that `rows` need, and give each row's lane."""
-        if not self._lane:
-            return F.lit(ONLY_LANE)
-        values = [value for (value,) in rows.select(self._lane).distinct().take(MAX_LANES + 1)]
-        if len(values) > MAX_LANES:
-            self._lanes.update(range(MAX_LANES))
-            return F.pmod(self._lane, F.lit(MAX_LANES))
-        self._lanes.update(values)
-        return F.col(self._lane)
-
     def _inbox(self, lane: int) -> Folder:
         inbox = Folder(self._spark, f"{self._folder}/delivered/{lane}")
         inbox.create()
@@ -201,14 +204,39 @@ def play(start: Callable[[], Sequence[StreamingQuery]], *replays: Replay) -> Non
     """
     with stopping(start()) as queries:
         while True:
-            for query in queries:
-                query.processAllAvailable()
-                if any(map(late_rows, query.recentProgress)):
-                    raise RuntimeError("replayed rows came after their window had closed")
+            try:
+                for query in queries:
+                    query.processAllAvailable()
+            finally:
+                for replay in replays:
+                    replay.check_complete(queries)
             if not sum(replay.deliver() for replay in replays):
                 return
 
 
 def replay_settings(checkpoint: str) -> StreamSettings:
     """Stream settings for a replay, in which throughput matters and latency does not."""
-    return StreamSettings(checkpoint, ticks_per_release=TICKS_PER_BLOCK)
+    return StreamSettings(
+        checkpoint, ticks_per_release=TICKS_PER_BLOCK, in_order=True, clock_shift_ms=CLOCK_SHIFT_MS
+    )
+
+
+def job_places(
+    spark: SparkSession, output: str | None, checkpoint: str | None = None
+) -> tuple[str, StreamSettings]:
+    """A job's output folder, and stream settings with its checkpoint.
+
+    Without either folder nothing can be resumed, so the checkpoint is only scratch space.
+    """
+    checkpoint = checkpoint or (f"{output}/checkpoint" if output else scratch_folder(spark))
+    return output or new_output(spark, "stream"), replay_settings(checkpoint)
+
+
+def _position_among(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending `cuts` are below `value`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    below = _position_among(value, cuts[:middle], first)
+    above = _position_among(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value <= cuts[middle], below).otherwise(above)

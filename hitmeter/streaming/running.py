@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from time import monotonic, sleep
 
 from pyspark.errors import StreamingQueryException
@@ -57,29 +59,70 @@ def append_to_table(
 
 
 def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[..., None],
+    stream: StreamSettings,
+    role: str,
+    mode: str = "append",
+    figures: Sequence[Column] = (),
+) -> StreamingQuery:
+    """Start passing each micro-batch that has rows to `handle`, as `handle_if_any` does."""
+    handle_batch = partial(handle_if_any, handle=handle, figures=figures)
+    return for_every_batch(rows, handle_batch, stream, role, mode)
+
+
+def for_every_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
     stream: StreamSettings,
     role: str,
     mode: str = "append",
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start calling `handle` with each micro-batch that has rows, and its id.
+    """Start calling `handle` with each micro-batch, which it must evaluate once, and its id.
 
-    The rows go through `reduce`, if given, and are computed once however often `handle` reads
-    them. After a failure the last call is repeated with the same rows and id.
+    After a failure the last call is repeated with the same rows and id.
     """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(rows.sparkSession, writer, stream, role)
 
-    def handle_if_any(batch: DataFrame, batch_id: int) -> None:
-        batch = (reduce(batch) if reduce else batch).persist()
-        try:
-            if batch.count():
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_if_any)
-    return _start(rows.sparkSession, writer, stream, role)
+def handle_if_any(
+    rows: DataFrame, batch_id: int, handle: Callable[..., None], figures: Sequence[Column] = ()
+) -> None:
+    """If there are rows, call `handle` with them, the id, and the values of some aggregates.
+
+    The rows are computed once, in the pass that takes those `figures`.
+    """
+    with cached(rows):
+        count, *values = rows.agg(F.count("*"), *figures).first()
+        if count:
+            handle(rows, batch_id, *values)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors until the block is left."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def has_unfinished_batch(spark: SparkSession, stream: StreamSettings, role: str) -> bool:
+    """Whether a stopped query had begun a micro-batch that it did not complete."""
+    begun, completed = (
+        max(map(int, Folder(spark, f"{stream.checkpoint}/{role}/{log}").names()), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return begun > completed
+
+
+def watermark_ms(spark: SparkSession, stream: StreamSettings, role: str, batch_id: int) -> int:
+    """The instant up to which a micro-batch closed windows, as Spark has logged it."""
+    if batch_id < 0:
+        return -stream.clock_shift_ms
+    entry = Folder(spark, f"{stream.checkpoint}/{role}/offsets").read_text(str(batch_id))
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"] - stream.clock_shift_ms
 
 
 def write_batch_output(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -189,7 +232,9 @@ def _start(
     writer = writer.option("checkpointLocation", f"{stream.checkpoint}/{role}")
     if stream.name:
         writer = writer.queryName(f"{stream.name}-{role}")
-    if stream.trigger_ms is None:
+    if stream.single_batch:
+        writer = writer.trigger(once=True)
+    elif stream.trigger_ms is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(stream.trigger_ms))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitmeter.functions.documents import count_in, key_of, site_of
 from hitmeter.functions.ticks import MINUTE_MS, SECOND_MS, interval
 from hitmeter.operators.admission import parse_requests
-from hitmeter.operators.history import last_writes, with_counter_fields
+from hitmeter.operators.history import expires_ms
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.running import append_to_table, for_each_batch
+from hitmeter.streaming.running import append_to_table, cached, for_each_batch
 
 
 class MinuteUsage:
@@ -80,18 +81,18 @@ class MinuteUsage:
 class CrossSiteView:
     """Each key's usage over all sites, as of the latest tick in the store's feed of writes.
 
-    Beside the view lies each document's last write. That is only replaced by one with a later
-    tick, and deletes are kept, so a late upsert revives nothing.
+    Spark's state holds each document's last write, deletes included, so a late upsert revives
+    nothing. Beside the view lie only the counters that are alive, to tell when they expire. A
+    micro-batch reads and writes nothing of the documents that are long gone.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._documents = VersionedTable(
+        self._alive = VersionedTable(
             spark,
-            f"{path}/documents",
-            "tracking_key STRING, site STRING, tick_ms BIGINT, write_id BIGINT, "
-            "hit_count BIGINT, expires_ms BIGINT",
-            key=["tracking_key", "site"],
-            precedence=["tick_ms", "write_id"],
+            f"{path}/alive",
+            "tracking_key STRING, site STRING, hit_count BIGINT, expires_ms BIGINT, "
+            "sites_seen BIGINT, last_tick_ms BIGINT",
+            grace=1,
         )
         self._totals = VersionedTable(
             spark,
@@ -103,31 +104,59 @@ class CrossSiteView:
 
     def start(self, writes: DataFrame, stream: StreamSettings) -> list[StreamingQuery]:
         """Start following a stream of writes, which may come in any order."""
-        return [for_each_batch(writes, self._update, stream, "view", reduce=last_writes)]
+        doc_id = F.col("doc_id")
+        last_write = F.struct(
+            "tick_ms",
+            "write_id",
+            F.zeroifnull(count_in(F.col("body"))).alias("hit_count"),
+            expires_ms().alias("expires_ms"),
+        )
+        # Each write updates the state of its document, and that of its key, which has no site.
+        changed = (
+            writes.withColumn("tracking_key", F.when(doc_id.contains(":"), key_of(doc_id)))
+            .withColumn("own_site", F.when(doc_id.contains(":"), site_of(doc_id)))
+            .withColumn("site", F.explode(F.array("own_site", F.lit(None))))
+            .groupBy("tracking_key", "site")
+            .agg(F.max(last_write).alias("last"), F.collect_set("own_site").alias("sites"))
+            .select(
+                "tracking_key",
+                "site",
+                "last.hit_count",
+                "last.expires_ms",
+                F.size("sites").cast("bigint").alias("sites_seen"),
+                F.col("last.tick_ms").alias("last_tick_ms"),
+            )
+        )
+        latest = [F.max("last_tick_ms")]
+        return [for_each_batch(changed, self._update, stream, "view", "update", figures=latest)]
 
     def read(self) -> DataFrame:
         """One row for every key that was ever written or deleted."""
         return self._totals.read()
 
-    def _update(self, writes: DataFrame, _batch_id: int) -> None:
+    def _update(self, changed: DataFrame, batch_id: int, latest_ms: int) -> None:
         """Recompute the keys that were written, and those with a counter that has now expired."""
-        previous_ms = self._totals.note()
-        now_ms = writes.agg(F.greatest(F.max("tick_ms"), F.lit(previous_ms))).first()[0]
-        written = with_counter_fields(writes)
-        self._documents.upsert(written)
-
-        documents = self._documents.read()
-        alive = F.col("expires_ms") > now_ms
-        expired = documents.where(~alive & (F.col("expires_ms") > F.lit(previous_ms)))
-        affected = written.select("tracking_key").union(expired.select("tracking_key"))
-        totals = (
-            documents.join(affected.distinct(), "tracking_key", "semi")
-            .groupBy("tracking_key")
-            .agg(
-                F.count("*").alias("sites_seen"),
-                F.count_if(alive).alias("sites_alive"),
-                F.sum(F.when(alive, F.col("hit_count")).otherwise(0)).alias("total_count"),
-                F.max("tick_ms").alias("last_tick_ms"),
-            )
+        if self._alive.has_step(batch_id):
+            return
+        previous_ms = self._alive.note()
+        now_ms = latest_ms if previous_ms is None else max(latest_ms, previous_ms)
+        # A key has at most two rows here for each site.
+        key = Window.partitionBy("tracking_key")
+        newest = F.max("written").over(Window.partitionBy("tracking_key", "site"))
+        counters = (
+            changed.dropna(subset="tracking_key")
+            .withColumn("written", F.lit(True))
+            .unionByName(self._alive.read().withColumn("written", F.lit(False)))
+            .withColumns({name: F.max(name).over(key) for name in ("sites_seen", "last_tick_ms")})
+            .withColumn("is_newest", F.col("written") == newest)
+            .where(F.col("is_newest") & F.isnotnull("site"))
+            .withColumn("alive", (F.col("expires_ms") > now_ms).eqNullSafe(True))
         )
-        self._totals.upsert(totals, note=now_ms)
+        with cached(counters):
+            totals = counters.groupBy("tracking_key", "sites_seen", "last_tick_ms").agg(
+                F.count_if("alive").alias("sites_alive"),
+                F.sum(F.when(F.col("alive"), F.col("hit_count")).otherwise(0)).alias("total_count"),
+                F.bool_or(F.col("written") | ~F.col("alive")).alias("affected"),
+            )
+            self._totals.upsert(totals.where("affected"))
+            self._alive.replace(counters.where("alive"), batch_id, note=now_ms)

@@ -7,10 +7,11 @@ from hitmeter.operators.counters import change_log
 from hitmeter.plans import metering
 from hitmeter.plans.catalog import jobs
 from hitmeter.sources.stores import TableStore
+from hitmeter.streaming.consumer_groups import ConsumerGroup
 from hitmeter.streaming.meter import read_change_log
-from tests.support import bag, heartbeat, message
+from tests.support import bag, heartbeat, message, write_parquet
 
-COMMANDS = [[], ["meter"], ["publish"], ["ledger"], ["run"], *(["run", name] for name in jobs())]
+COMMANDS = ["", "meter", "publish", "load", "ledger", "run", *(f"run {name}" for name in jobs())]
 
 
 @pytest.fixture
@@ -19,12 +20,19 @@ def hitmeter(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("command", COMMANDS, ids=" ".join)
-def test_everything_explains_itself(command, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([*command, "--help"])
-    assert stop.value.code == 0
-    assert "usage: hitmeter" in capsys.readouterr().out
+def test_everything_explains_itself(capsys):
+    parser = cli.build_parser()
+    for command in COMMANDS:
+        with pytest.raises(SystemExit) as stop:
+            parser.parse_args([*command.split(), "--help"])
+        assert stop.value.code == 0
+        assert f"usage: hitmeter {command}" in capsys.readouterr().out
+
+
+def test_the_recorded_clock_needs_to_be_told_the_disorder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["meter", "--folder=in", "--output=out", "--checkpoint=state", "--clock=recorded"])
+    assert "needs --lateness-ms" in capsys.readouterr().err
 
 
 def test_unsound_settings_are_a_usage_error(capsys):
@@ -64,6 +72,7 @@ def test_the_meter_follows_a_folder_in_separate_runs(spark, hitmeter, tmp_path,
             f"--store={tmp_path}/store",
             f"--checkpoint={tmp_path}/checkpoint",
             "--clock=recorded",
+            "--lateness-ms=0",
             "--once",
         )
         return bag(TableStore(spark, f"{tmp_path}/store").documents())
@@ -91,6 +100,19 @@ def test_the_live_meter_stops_once_silence_has_cleared_its_store(spark, hitmeter
     assert bag(spark.read.parquet(f"{tmp_path}/out/quarantine"), "error") == {("null_key",): 1}
 
 
+def test_a_group_meters_each_load_once_on_any_checkpoint(spark, hitmeter, tmp_path):
+    write_parquet(tmp_path / "clients", "client STRING", [("a",), ("b",), ("a",)])
+    topic, positions = f"--folder={tmp_path}/topic", f"{tmp_path}/positions"
+    for run in (1, 2):
+        schedule = (f"--start-ms={run}00000", f"--duration-ms={run}000", "--max-hits=1")
+        hitmeter("load", f"--clients={tmp_path}/clients", topic, "--groups=3", *schedule)
+        places = (f"--output={tmp_path}/out{run}", f"--checkpoint={tmp_path}/state{run}")
+        clock = ("--clock=recorded", "--lateness-ms=0", "--once")
+        hitmeter("meter", topic, *places, *clock, f"--positions={positions}", "--group=billing")
+    runs = ConsumerGroup(spark, positions, name="billing").runs()
+    assert bag(runs.groupBy("run_number").sum("accepted_hits")) == {(1, 6): 1, (2, 12): 1}
+
+
 def test_the_ledger_says_when_a_load_comes_again(hitmeter, small_dir, tmp_path, capsys):
     log = f"{small_dir}/request_log.parquet"
     for _ in range(2):

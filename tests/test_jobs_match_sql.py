@@ -5,6 +5,8 @@ import pytest
 from hitmeter.plans import (
     capacity,
     capacity_sql,
+    connections,
+    connections_sql,
     delivery,
     delivery_sql,
     limits,
@@ -53,6 +55,8 @@ STATEMENTS = {
     streams.stream_dedup_usage: streams_sql.DEDUPLICATED_SUMS,
     streams.stream_event_time_usage: streams_sql.MINUTE_USAGE,
     streams.stream_cross_site_view: streams_sql.CROSS_SITE_VIEW,
+    connections.resume_consumer_group: connections_sql.CONSUMED_BY_RUN,
+    connections.stream_calls_to_store: connections_sql.WRITES_FOR_CALLS,
     capacity.peak_usage_per_key: capacity_sql.PEAK_USAGE,
     capacity.top_keys_per_tick: capacity_sql.TOP_KEYS,
     capacity.group_usage_per_tick: capacity_sql.GROUP_USAGE,
@@ -89,14 +93,11 @@ STATEMENTS = {
     limits.fair_share_shedding: limits_sql.FAIR_SHARES,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-
-@each_job
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
 
-@each_job
-def test_the_awkward_tables_give_the_job_something_to_find(awkward_dir, job):
-    assert run_sql(awkward_dir, STATEMENTS[job]).num_rows > 0
+def test_the_awkward_tables_give_every_job_something_to_find(awkward_dir):
+    assert [job for job, sql in STATEMENTS.items() if not run_sql(awkward_dir, sql).num_rows] == []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitmeter import scratch
-from hitmeter.files import Journal
+from hitmeter.files import Folder, Journal
 from hitmeter.functions.ticks import DAY_MS, midnight_ms
 from hitmeter.operators.counters import change_log
 from hitmeter.plans import metering, store
@@ -37,8 +37,9 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -86,6 +87,24 @@ def test_a_growing_table_is_not_rewritten_at_every_merge(spark, tmp_path):
     assert ever_written.count() < 5 * 40
 
 
+def test_a_stores_files_stay_bounded_over_many_batches(spark, tmp_path):
+    table, peak = VersionedTable(spark, str(tmp_path), "id BIGINT", ["id"]), 0
+    for number in range(200):
+        table.upsert(spark.range(number % 7, number % 7 + 1, numPartitions=1))
+        peak = max(peak, len(files_in(tmp_path)) + len(list(tmp_path.rglob("*.json"))))
+    assert table.read().count() == 7
+    assert peak <= 64 + 32 + 8
+
+
+def test_a_folder_takes_back_only_what_it_made_itself(spark, tmp_path):
+    ours, theirs = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
+    ours.write_text("ours", "")
+    theirs.write_text("theirs, with a comma", "")
+    for name in ("ours", "theirs, with a comma", "."):
+        ours.take_back(name)
+    assert ours.names() == ["theirs, with a comma"]
+
+
 def test_the_store_ignores_ticks_that_come_again_or_too_late(spark, tmp_path):
     counters = TableStore(spark, str(tmp_path))
     dump = [("a:hq", "from the future", 10**15, 5), ("foreign", None, 1, None)]

@@ -1,12 +1,15 @@
 """The other streams, fed by hand so that rows meet across micro-batches and restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitmeter import StreamSettings
+from hitmeter.files import Segments
 from hitmeter.sources.tables import API_ACCOUNTS, COUNTER_WRITES, LIMIT_CHECKS, RATE_LIMITS
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming import deduplication, limiting, monitoring, views
+from hitmeter.streaming.lateness import read_late_messages
 from hitmeter.streaming.running import append_to_table, read_output, stopping
 from tests.support import Inbox, bag, heartbeat, message
 
@@ -15,8 +18,8 @@ from tests.support import Inbox, bag, heartbeat, message
 def run_with_crash(request, monkeypatch, inbox):
     """Feed a job two files, crashing it just before or after it commits a table for the second."""
 
-    def run(start, method, first, second):
-        commit = getattr(VersionedTable, method)
+    def run(start, table, method, first, second):
+        commit = getattr(table, method)
 
         def crash(*arguments, **options):
             if request.param == "after":
@@ -25,7 +28,7 @@ def run_with_crash(request, monkeypatch, inbox):
 
         with stopping(start()) as queries, monkeypatch.context() as patch:
             inbox.send(first, *queries)
-            patch.setattr(VersionedTable, method, crash)
+            patch.setattr(table, method, crash)
             with pytest.raises(StreamingQueryException, match="crashed"):
                 inbox.send(second, *queries)
         with stopping(start()) as queries:
@@ -41,7 +44,8 @@ def test_copies_count_once_from_their_first_arrival(spark, tmp_path, inbox, run_
     stream = StreamSettings(f"{tmp_path}/checkpoint", lateness_ms=3_000)
     run_with_crash(
         lambda: deduplication.start_deduplicated_usage(inbox.stream, f"{tmp_path}/out", stream),
-        "replace",
+        Segments,
+        "add",
         first=[copy(4_000), copy(2_500)],
         second=[copy(1_000), copy(500_000), copy(600_000, offset=1)],
     )
@@ -50,31 +54,94 @@ def test_copies_count_once_from_their_first_arrival(spark, tmp_path, inbox, run_
     assert counts == {("k", tick_ms, 5): 1 for tick_ms in ticks}
 
 
-def test_messages_are_forgotten_once_their_copies_would_be_stale(spark, tmp_path, inbox, stream):
+def ruin(folder):
+    """Make the Parquet files in a folder unreadable, so that a job fails if it opens one."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"made-up damage")
+
+
+def rows_added(folder, before):
+    return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before)
+
+
+def test_deduplication_neither_reads_nor_keeps_stale_messages(spark, tmp_path, inbox, stream):
+    memory, start = tmp_path / "checkpoint/first_copies", deduplication.start_deduplicated_usage
+    future = message("future", 1, event_ms=10**6)
+    with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
+        inbox.send([future, *(message("old", 1, offset=n) for n in range(5_000))], *queries)
+        for now_ms in (20_000, 60_000):
+            inbox.send([heartbeat(now_ms)], *queries)
+        ruin(memory / "recent")
+        inbox.send([message("new", 60_000), (*future[:-1], 60_000), heartbeat(62_000)], *queries)
+    assert rows_added(memory, set()) == 2
+    counts = read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)
+    assert bag(counts.where("tick_ms > 10000")) == {("new", 62_000, 1): 1}
+
+
+def test_a_batch_does_not_read_the_buckets_that_have_refilled(tmp_path, inbox, stream):
+    folder = tmp_path / "buckets"
+    with stopping(limiting.start_token_bucket(inbox.stream, str(folder), stream)) as queries:
+        inbox.send([*(message(str(n), 1, 100) for n in range(5_000)), heartbeat(2)], *queries)
+        ruin(folder)
+        before = set(folder.rglob("*.parquet"))
+        inbox.send([message("7", 10_002, 100), heartbeat(10_003)], *queries)
+    assert rows_added(folder, before) == 1
+
+
+def test_a_batch_does_not_read_the_documents_that_have_expired(spark, tmp_path, stream):
+    feed, folder = Inbox(spark, tmp_path / "feed", COUNTER_WRITES), tmp_path / "view"
+    old = [(n, f"{n}:a", 2_000, "upsert", '{"count":3}', 10, 0) for n in range(5_000)]
+    with stopping(views.CrossSiteView(spark, str(folder)).start(feed.stream, stream)) as queries:
+        feed.send([*old, (-1, "7:b", 60_000, "delete", None, None, 0)], *queries)
+        assert rows_added(folder / "alive", set()) == 0
+        ruin(folder / "totals")
+        before = set(folder.rglob("*.parquet"))
+        feed.send([(-2, "7:c", 62_000, "upsert", '{"count":4}', 10, 0)], *queries)
+    assert rows_added(folder, before) == 2
+    newest = max((folder / "totals/parts").iterdir())
+    assert bag(spark.read.parquet(str(newest)).drop("_version")) == {("7", 3, 1, 4, 62_000): 1}
+
+
+def test_a_copy_out_of_order_is_counted_in_full_or_set_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("on time", 4_000, offset=1), message("late", 3_999, offset=2)
     start = deduplication.start_deduplicated_usage
     with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
-        rows = [message("old", 1), message("future", 1, event_ms=10**6), heartbeat(60_000)]
-        inbox.send(rows, *queries)
-    path = f"{stream.checkpoint}/remembered"
-    remembered = VersionedTable(spark, path, deduplication.REMEMBERED_SCHEMA).read()
-    assert bag(remembered, "tracking_key") == {("future",): 1}
+        for rows in ([heartbeat(4_001)], [on_time, late], [heartbeat(60_000)]):
+            inbox.send(rows, *queries)
+    counts = read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)
+    assert bag(counts, "tracking_key") == {("on time",): 5}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
+def test_a_message_out_of_order_is_decided_or_set_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("k", 4_000, 7, offset=1), message("k", 3_999, 9, offset=2)
+    path = f"{tmp_path}/buckets"
+    with stopping(limiting.start_token_bucket(inbox.stream, path, stream)) as queries:
+        for rows in ([heartbeat(4_000)], [on_time, late, heartbeat(5_000)]):
+            inbox.send(rows, *queries)
+    assert bag(limiting.read_buckets(spark, path), "allowed_hits", "denied_hits") == {(7, 0): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
 
 
 def test_a_repeated_batch_takes_no_tokens_twice(spark, tmp_path, inbox, stream, run_with_crash):
-    buckets = limiting.bucket_table(spark, f"{tmp_path}/buckets")
     run_with_crash(
-        lambda: limiting.start_token_bucket(inbox.stream, buckets, stream),
-        "upsert",
+        lambda: limiting.start_token_bucket(inbox.stream, f"{tmp_path}/buckets", stream),
+        Segments,
+        "add",
         first=[message("k", 0, 60), message("k", 1_000, 50, offset=2)],
         second=[message("k", 1_000, 1, offset=1), message("k", 1_100, 50)],
     )
-    assert bag(buckets.read(), "allowed_hits", "denied_hits", "level") == {(111, 50, 0): 1}
+    buckets = limiting.read_buckets(spark, f"{tmp_path}/buckets")
+    assert bag(buckets, "allowed_hits", "denied_hits", "level") == {(111, 50, 0): 1}
 
 
 def test_the_total_of_hits_runs_on_through_a_crash(spark, tmp_path, inbox, stream, run_with_crash):
     metrics = monitoring.health_table(spark, f"{tmp_path}/health")
     run_with_crash(
         lambda: monitoring.start_batch_health(inbox.stream, metrics, stream),
+        VersionedTable,
         "upsert",
         first=[message("k", 1, 3), message(None, 2), message("k", 20_000, 9, event_ms=0)],
         second=[message("k", 21_999, 4), message("k", 30_000, -1)],

@@ -16,16 +16,12 @@ from hitmeter import MeterSettings, RestartBudget, StreamSettings
 from hitmeter.plans import streams, streams_sql
 from hitmeter.sources.stores import ExternalStore, TableStore
 from hitmeter.sources.tables import REQUEST_MESSAGES
+from hitmeter.sources.topics import reader_options
 from hitmeter.streaming import meter, running
 from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock
-from hitmeter.streaming.generations import Handover
-from hitmeter.streaming.replay import (
-    MAX_LANES,
-    MAX_SLICES_UNSHUFFLED,
-    Replay,
-    play,
-    replay_settings,
-)
+from hitmeter.streaming.generations import Handover, rebuild_from_ms
+from hitmeter.streaming.lateness import read_late_messages
+from hitmeter.streaming.replay import MAX_SLICES_UNSHUFFLED, Replay, play, replay_settings
 from hitmeter.streaming.running import append_to_table, stopping, wait_for, with_restarts
 from tests.support import Inbox, assert_matches_sql, bag, heartbeat, message, write_tables
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
@@ -156,6 +152,44 @@ def test_another_window_sends_the_store_no_earlier_tick(inbox, stream):
     assert sent == [(8_000, 3), (10_000, 4)]
 
 
+def test_deletes_that_the_store_missed_are_sent_before_another_window_begins(
+    spark, tmp_path, inbox, stream
+):
+    store = FailingStore(TableStore(spark, f"{tmp_path}/store"), failures=0)
+    with stopping(meter.start_store_writer(inbox.stream, store, stream)) as queries:
+        inbox.send([message("k", 500, 3), heartbeat(8_000)], *queries)
+        store.failures = store.attempts + 1
+        with pytest.raises(StreamingQueryException, match="the store went away"):
+            inbox.send([heartbeat(60_000)], *queries)
+    assert bag(store.store.documents(), "body") == {('{"count":3}',): 1}
+    tumbling = MeterSettings(window_ms=2_000)
+    with stopping(meter.start_store_writer(inbox.stream, store, stream, tumbling)) as queries:
+        inbox.send([heartbeat(90_000)], *queries)
+    assert bag(store.store.documents()) == {}
+
+
+def test_another_window_reads_the_topic_from_three_windows_back(spark, tmp_path, inbox, stream):
+    longer = MeterSettings(window_ms=30_000)
+    assert rebuild_from_ms(spark, stream, longer) is None
+    with stopping(meter.start_usage_table(inbox.stream, str(tmp_path), stream)) as queries:
+        inbox.send([message("k", 500_700)], *queries)
+    assert reader_options("broker", "usage", rebuild_from_ms(spark, stream, longer)) == {
+        "kafka.bootstrap.servers": "broker",
+        "subscribe": "usage",
+        "startingTimestamp": "410000",
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+
+
+def test_a_message_is_counted_in_full_or_set_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("on time", 4_000, offset=1), message("late", 3_999, offset=2)
+    with stopping(meter.start_usage_table(inbox.stream, str(tmp_path), stream)) as queries:
+        for rows in ([heartbeat(4_001)], [on_time, late], [heartbeat(60_000)]):
+            inbox.send(rows, *queries)
+    assert counts_in(spark, tmp_path) >= brute_force_counts([on_time])
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
 def test_rows_beyond_the_allowed_lateness_are_reported(tmp_path, inbox, caplog):
     once = StreamSettings(f"{tmp_path}/checkpoint", trigger_ms=None, state_partitions=2)
     for arrival_ms in (10**6, 1):
@@ -179,11 +213,11 @@ def test_a_lagging_receiver_loses_nothing(spark, tmp_path, stream):
     }
 
 
-def test_any_number_of_receivers_is_merged(spark, tmp_path):
-    receivers = MAX_LANES + 3
-    rows = [message("k", 100, receiver=7 * number) for number in range(receivers)]
-    merged = streams.merge_sources(spark, write_tables(tmp_path, {REQUEST_MESSAGES: rows}))
-    assert bag(merged) == {("k", 2_000, receivers, receivers, receivers): 1}
+def test_any_number_of_receivers_is_merged_from_as_many_streams(spark, tmp_path):
+    rows = [message("k", 100, receiver=7 * number) for number in range(35)]
+    data = write_tables(tmp_path / "data", {REQUEST_MESSAGES: rows})
+    assert bag(streams.merge_sources(spark, data, str(tmp_path))) == {("k", 2_000, 35, 35, 35): 1}
+    assert len(list((tmp_path / "checkpoint/output/sources").iterdir())) == 35
 
 
 def test_a_store_that_fails_midway_ends_as_after_an_unbroken_run(spark, small_dir, tmp_path):
@@ -229,11 +263,15 @@ def test_a_writer_of_ones_own_gets_ticks_in_order_although_tasks_fail(tmp_path,
             self.calls.append([doc_id, tick_ms, None, None])
 
         def close(self):
+            self.calls = []
+
+        def flush(self):
             if TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("the first attempt of every task is lost")
             Path(journal, f"{time.time_ns()}-{uuid.uuid4().hex}").write_text(json.dumps(self.calls))
+            self.calls = []
 
-    store = ExternalStore(JournalWriter)
+    store = ExternalStore(inbox.stream.sparkSession, JournalWriter)
     with stopping(meter.start_store_writer(inbox.stream, store, stream)) as queries:
         inbox.send([message("k", 500, 3), message("k", 4_100, 5), heartbeat(6_000)], *queries)
         inbox.send([heartbeat(60_000)], *queries)
@@ -270,12 +308,23 @@ def test_slices_are_as_even_as_the_times_allow(spark, stream, arrivals, sizes):
 
 @pytest.mark.parametrize("arrivals", [(10**6, 1), (-(10**6),)], ids=["misordered", "before 1970"])
 def test_a_replay_fails_rather_than_lose_rows(spark, tmp_path, stream, arrivals):
-    replay = Replay(spark, stream)
-    for arrival_ms in arrivals:
-        replay.queue(spark.createDataFrame([message("k", arrival_ms)], REQUEST_MESSAGES.schema))
-    with pytest.raises(RuntimeError, match="after their window had closed"):
+    def run():
+        replay = Replay(spark, stream)
+        for arrival_ms in arrivals:
+            replay.queue(spark.createDataFrame([message("k", arrival_ms)], REQUEST_MESSAGES.schema))
         play(lambda: meter.start_usage_table(replay.stream(), str(tmp_path), stream), replay)
 
+    for _ in ("the first time", "and when it is run again"):
+        with pytest.raises(RuntimeError, match="after their window had closed"):
+            run()
+
+
+def test_a_replay_counts_arrivals_before_1970(spark, tmp_path):
+    rows, settings = [message("k", -100_000, 2), message("k", 5_000)], MeterSettings(7_000, 700)
+    data = write_tables(tmp_path, {REQUEST_MESSAGES: rows})
+    counts = streams.stream_usage(spark, data, settings=settings)
+    assert bag(counts) == brute_force_counts(rows, settings)
+
 
 def test_a_replay_that_gave_up_is_resumed_by_running_it_again(spark, small_dir, tmp_path):
     store = FailingStore(TableStore(spark, f"{tmp_path}/store"), failures=1)
@@ -303,6 +352,16 @@ def test_a_checkpoint_is_not_resumed_with_other_input(spark, empty_dir, small_di
         streams.stream_usage(spark, small_dir, str(tmp_path))
 
 
+def test_a_checkpoint_is_not_resumed_with_corrected_hits(spark, tmp_path):
+    def run(hits):
+        data = write_tables(tmp_path / str(hits), {REQUEST_MESSAGES: [message("k", 100, hits)]})
+        return streams.stream_usage(spark, data, f"{tmp_path}/out")
+
+    run(5)
+    with pytest.raises(ValueError, match="is a replay of 1 rows with checksum"):
+        run(9)
+
+
 def test_a_job_leaves_the_session_as_it_found_it(spark, empty_dir):
     before = dict(spark.conf.getAll)
     streams.stream_usage(spark, empty_dir)
