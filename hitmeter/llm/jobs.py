@@ -10,13 +10,9 @@ The folder holds these tables as `<name>.parquet`:
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmeter.llm.arrays import each_list
 from hitmeter.llm.exact_search import exact_top_k
 from hitmeter.llm.extraction import extract_articles, infer_wrappers
 from hitmeter.llm.language_model import score_texts
@@ -90,12 +86,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with checksums."""
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(piece.astype("<u4")) for piece in each_list(ids)], pa.int64())
-
     pieces = pack_examples(document_examples(read_table(spark, data_dir, "documents")))
-    checksum = F.arrow_udf(checksums, "BIGINT")("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )

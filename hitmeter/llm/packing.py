@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmeter.llm.arrays import bounds_of, list_array, slices_of_weight
-from hitmeter.llm.texts import bytes_of, text_or_empty
+from hitmeter.llm.arrays import bounds_of, slices_of_weight
+from hitmeter.llm.texts import SLICE_BYTES, bytes_of, text_or_empty
 from hitmeter.llm.tokenizing import Encoder, encoder_for, read_tokenizer
 from hitmeter.shipping import ship_package
 
-ENCODED_AT_ONCE_BYTES = 4 << 20
 PIECES_PER_BATCH = 512
 SEQUENCE_BITS = 32
 
@@ -41,7 +40,7 @@ PACKED = pa.schema(
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
         "loss_tokens": pa.int64(),
-        "ids": pa.list_(pa.int32()),
+        "ids": pa.binary(),
         "loss_mask": pa.binary(),
     }
 )
@@ -105,7 +104,7 @@ def pack_examples(
     An example has a `doc_id` and `parts`, each with `text` and `bears_loss`. Its ids are those
     of its parts and then `end_id`, which bears loss. It is cut only where it would exceed a limit
     alone. `start` counts the example's ids before the piece, and `offset` the sequence's.
-    `loss_mask` has one bit per id, lowest bit first.
+    `ids` are little-endian 32-bit numbers, and `loss_mask` has one bit for each, lowest first.
 
     Null texts and lists are empty, so every row gives at least the end id. A null `bears_loss`
     is false. Repeated rows are all packed, a null id stays null, and other columns are ignored.
@@ -134,15 +133,14 @@ def pack_examples(
 
 def cut_to_fit(example: Piece, limits: SequenceLimits) -> Iterator[Piece]:
     """Cut a whole example into as few pieces as possible that each fit an empty sequence."""
-    loss_before, start = bounds_of(example.bears_loss), 0
-    while start < len(example.ids):
-        by_loss = np.searchsorted(loss_before, loss_before[start] + limits.loss_tokens, "right") - 1
-        part = slice(start, min(start + limits.tokens, int(by_loss)))
+    doc_id, start, doc_tokens, ids, bears_loss = example
+    while start < doc_tokens:
+        stop = start + limits.tokens
+        if np.count_nonzero(bears_loss[start:stop]) > limits.loss_tokens:
+            stop = start + int(np.flatnonzero(bears_loss[start:stop])[limits.loss_tokens])
         # Copies, so that a piece that waits long does not keep its whole batch in memory.
-        yield example._replace(
-            start=start, ids=example.ids[part].copy(), bears_loss=example.bears_loss[part].copy()
-        )
-        start = part.stop
+        yield Piece(doc_id, start, doc_tokens, ids[start:stop].copy(), bears_loss[start:stop].copy())
+        start = stop
 
 
 def fill_sequences(
@@ -179,7 +177,7 @@ def _encoded(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[P
     flags = batch["bears_loss"].flatten().to_numpy(zero_copy_only=False)
     first_parts = bounds_of(batch["texts"].value_lengths().to_numpy())
     example_bytes = np.diff(bounds_of(bytes_of(texts)[0])[first_parts])
-    for rows in slices_of_weight(example_bytes, ENCODED_AT_ONCE_BYTES):
+    for rows in slices_of_weight(example_bytes, SLICE_BYTES):
         part_bounds = first_parts[rows.start : rows.stop + 1]
         parts = slice(part_bounds[0], part_bounds[-1])
         counts, ids = encoder.encode(texts[parts])
@@ -198,12 +196,11 @@ def _as_batches(sequences: Iterable[tuple[int, list[Piece]]]) -> Iterator[pa.Rec
             for piece in pieces:
                 length, _, loss_tokens = piece.demand()
                 mask = np.packbits(piece.bears_loss, bitorder="little").tobytes()
+                ids = piece.ids.astype("<u4").tobytes()
                 origin = piece.doc_id, piece.start, length, piece.doc_tokens
-                yield *origin, sequence_id, offset, loss_tokens, piece.ids, mask
+                yield *origin, sequence_id, offset, loss_tokens, ids, mask
                 offset += length
 
     remaining = rows()
     while chunk := list(islice(remaining, PIECES_PER_BATCH)):
-        columns = dict(zip(PACKED.names, zip(*chunk)))
-        columns["ids"] = list_array(np.array(columns["length"]), np.concatenate(columns["ids"]))
-        yield pa.record_batch(columns, schema=PACKED)
+        yield pa.record_batch(list(zip(*chunk)), schema=PACKED)

@@ -72,6 +72,24 @@ class Words:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, starts, ends - starts, np.diff(np.searchsorted(starts, bounds_of(sizes))))
 
+    def cut_between(self, before: bytes, after: bytes) -> Words:
+        """Divide words wherever one of the bytes `before` is followed by one of those `after`."""
+        tables = (bytes(byte in chosen for byte in range(256)) for chosen in (before, after))
+        first, second = (np.frombuffer(self.data.translate(table), bool) for table in tables)
+        cuts = np.flatnonzero(first[:-1] & second[1:]) + 1
+        following = np.searchsorted(self.starts, cuts)
+        starts = np.insert(self.starts, following, cuts)
+        ends = np.insert(self.starts + self.lengths, following - 1, cuts)
+        added = np.diff(np.searchsorted(following, bounds_of(self.counts), "right"))
+        return Words(self.data, starts, ends - starts, self.counts + added)
+
+    def spelled(self, positions: np.ndarray) -> pa.Array:
+        """Some of the words as a column of strings."""
+        lengths = self.lengths[positions]
+        data = np.frombuffer(self.data, np.uint8)[ranges(self.starts[positions], lengths)]
+        buffers = map(pa.py_buffer, (bounds_of(lengths), data))
+        return pa.LargeStringArray.from_buffers(len(positions), *buffers)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
         hashes = scramble(self.read(self.starts, self.lengths))

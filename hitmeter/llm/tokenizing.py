@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
-from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from hitmeter.llm.arrays import bounds_of
-from hitmeter.llm.texts import bytes_of
+from hitmeter.llm.arrays import bounds_of, ranges
+from hitmeter.llm.texts import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_LENGTH = 32
+SLOT_BITS = 22
+REMEMBERED_IDS = 1 << 23
+WORDS_PER_CALL = 256
 
-# A text whose ids show whether white space does anything but separate words.
-SPACING_PROBE = " A probe's  words,\tin 12\n\nlines \r\n\x0b\x0c é ́x "
+# The letters of Latin-1, and the marks that end a word when they follow an ASCII letter.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?#$%&*@)\""
+
+# A text that is encoded both ways, to see whether a tokenizer really treats each word alone.
+PROBE = " ".join(
+    ["", LETTERS, *(f"It's{mark}a{mark}{mark}1" for mark in MARKS), "\t\n\n\r\x0b\x0c é ́x "]
+)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -35,59 +41,101 @@ def encoder_for(definition: str) -> Encoder:
     """This process's encoder, so that successive tasks share the words that it remembers."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    by_text = Encoder(tokenizer)
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return by_text
+    by_word, probe = WordEncoder(tokenizer), pa.array([PROBE])
+    agree = np.array_equal(by_word.encode(probe)[1], by_text.encode(probe)[1])
+    return by_word if agree else by_text
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids in order."""
+        return _encoded(self._tokenizer, texts.to_pylist())
+
 
-    A BPE with word ends drops white space and treats every word alone. With one of those, each
-    distinct word is encoded once, which is several times faster. Any other gets whole texts.
+class WordEncoder(Encoder):
+    """The same ids many times faster, for a BPE that drops white space and marks word ends.
+
+    The ids of a word are remembered under its 64-bit hash, in a table of fixed size. New words
+    that are only letters go straight to the BPE, without being normalised and split again.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        letters = string.ascii_lowercase
-        self._by_word = (
-            bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-            and self._in_full([SPACING_PROBE]) == [b"".join(self._in_full(SPACING_PROBE.split()))]
-            and self._in_full([letters]) == self._by_model([letters])
-        )
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._spellings = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in LETTERS}
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+        self._hashes = np.zeros(1 << SLOT_BITS, np.uint64)
+        self._spans = np.zeros((1 << SLOT_BITS, 2), np.int32)
+        self._ids, self._used = np.empty(REMEMBERED_IDS, np.int32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order."""
-        if not self._by_word:
-            sizes, ids = bytes_of(pa.array(self._in_full(texts.to_pylist()), pa.large_binary()))
-            return sizes // 4, ids.view(np.int32)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        encoded = self._of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes, ids = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return np.diff(bounds_of(sizes)[split.offsets.to_numpy()]) // 4, ids.view(np.int32)
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        plain, others = [], []
-        for word in (word for word, ids in zip(words, known) if ids is None):
-            (plain if word.isascii() and word.isalpha() and word.islower() else others).append(word)
-        new = dict(zip(plain + others, self._by_model(plain) + self._in_full(others)))
-        encoded = [new[word] if ids is None else ids for word, ids in zip(words, known)]
-        to_remember = new.items()
-        if len(self._remembered) + len(new) > MAX_REMEMBERED_WORDS:
-            self._remembered, to_remember = {}, zip(words, encoded)
-        self._remembered.update(
-            entry for entry in to_remember if len(entry[0]) <= MAX_REMEMBERED_LENGTH
-        )
-        return encoded
-
-    def _in_full(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-    def _by_model(self, words: list[str]) -> list[bytes]:
-        """For words of the letters a to z, which need no normalising or splitting."""
-        tokenize = self._tokenizer.model.tokenize
-        return [array("i", [token.id for token in tokenize(word)]).tobytes() for word in words]
+        if self._used > REMEMBERED_IDS:
+            self._hashes[:], self._used = 0, 0
+        words = Words.of(texts).cut_between(string.ascii_letters.encode(), MARKS.encode())
+        hashes = words.hashes()
+        slots = (hashes >> 64 - SLOT_BITS).view(np.int64)
+        spans = self._spans.take(slots, axis=0)
+
+        missed = np.flatnonzero(self._hashes.take(slots) != hashes)
+        _, firsts, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        spans[missed] = self._learn(words.spelled(new))[numbers]
+        self._hashes[slots[new]], self._spans[slots[new]] = hashes[new], spans[new]
+
+        starts, sizes = spans.T
+        counts = np.diff(bounds_of(sizes)[bounds_of(words.counts)])
+        return counts, self._ids.take(ranges(starts, sizes))
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Store the ids of some words, and give the start and size of each one's."""
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        spans = np.empty((len(words), 2), np.int32)
+        for chosen, encode in ((plain, self._encode_letters), (~plain, super().encode)):
+            sizes, ids = encode(words.filter(chosen))
+            spans[chosen] = np.column_stack([self._used + bounds_of(sizes)[:-1], sizes])
+            self._used += len(ids)
+            if self._used > len(self._ids):
+                self._ids = np.pad(self._ids, (0, self._used - len(self._ids)))
+            self._ids[self._used - len(ids) : self._used] = ids
+        return spans
+
+    def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        lines = [
+            " ".join(spelled[start : start + WORDS_PER_CALL]).translate(self._spellings)
+            for start in range(0, len(spelled), WORDS_PER_CALL)
+        ]
+        _, ids = _encoded(self._bare, lines)
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        # A vocabulary that lacks a letter can leave a word without its end.
+        return (sizes, ids) if len(sizes) == len(words) else super().encode(words)
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = chain.from_iterable(encoding.ids for encoding in encodings)
+    return np.fromiter(map(len, encodings), np.int64), np.fromiter(ids, np.int32)
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
