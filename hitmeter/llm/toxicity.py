@@ -155,22 +155,21 @@ def _features_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _promising_features(sample: LabelledSample, limit: int) -> np.ndarray:
     """The features of two or more toxic texts that lean most clearly to them, by a G-test."""
     toxic = sample.labels >= 0.5
-    toxic_texts = pc.unique(sample.texts.filter(toxic))
     seen = [np.zeros(0, np.uint64)]
-    for owners, hashes in _features_of(toxic_texts):
+    for owners, hashes in _features_of(sample.texts.filter(toxic)):
         seen.append(hashes[np.unique(extend_hash(hashes, owners), return_index=True)[1]])
-    features, in_toxic = np.unique(np.concatenate(seen), return_counts=True)
-    features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
+    seen = np.concatenate(seen)
+    seen.sort()
+    features, further = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
 
-    clean_texts = pc.unique(sample.texts.filter(~toxic))
-    in_clean = np.zeros(len(features), np.int64)
-    for part in text_slices(clean_texts):
-        found = presence(clean_texts[part], features)
+    in_toxic, in_clean = further + 1, np.zeros(len(features), np.int64)
+    for part in text_slices(sample.texts):
+        found = presence(sample.texts[part].filter(~toxic[part]), features)
         in_clean += np.bincount(found.features, minlength=len(features))
 
-    leaning = np.flatnonzero(in_toxic * len(clean_texts) > in_clean * len(toxic_texts))
+    shares = np.array([toxic.sum(), (~toxic).sum()]) / max(1, len(toxic))
+    leaning = np.flatnonzero(in_toxic * shares[1] > in_clean * shares[0])
     observed = np.array([in_toxic, in_clean])[:, leaning]
-    shares = np.array([len(toxic_texts), len(clean_texts)]) / max(1, len(sample.texts))
     expected = np.outer(shares, observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     return np.sort(features[leaning[np.argsort(-evidence, kind="stable")[:limit]]])
@@ -185,12 +184,12 @@ class _Changes(NamedTuple):
 
 
 def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[str]]) -> _Changes:
-    any_term = "|".join(re.escape(term) for terms in groups for term in terms)
-    naming = texts.filter(pc.match_substring_regex(texts, rf"\b({any_term})\b", ignore_case=True))
+    any_term = rf"\b({'|'.join(re.escape(term) for terms in groups for term in terms)})\b"
     parts, swap_count = [_Changes(*np.zeros((3, 0), np.int64))], 0
-    for part in text_slices(naming):
+    for part in text_slices(texts):
+        naming = pc.match_substring_regex(texts[part], any_term, ignore_case=True)
         before, after, shares = [], [], []
-        for text in naming[part].to_pylist():
+        for text in texts[part].filter(naming).to_pylist():
             for sentence, others in counterfactuals(text, groups):
                 before += [sentence] * len(others)
                 after += others

@@ -18,7 +18,7 @@ LARGEST_TEXT_SHARE = 1 / 16
 
 @dataclass(frozen=True)
 class LabelledSample:
-    """Whole texts with labels from 0 to 1, in an order that depends only on their ids."""
+    """Distinct whole texts with labels from 0 to 1, in an order that depends only on their ids."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -30,7 +30,8 @@ class LabelledSample:
         """Sample uniformly from the documents (`doc_id`, `text`) that have a `label`.
 
         At most `max_rows` texts and `max_bytes` reach the driver. Null ids and labels teach
-        nothing. Several labels of one id are averaged, and of several texts the greatest counts.
+        nothing. Of several texts under one id the greatest counts, and all labels of one text are
+        averaged, so that a crowd of copies is a single example.
         """
         in_sample_order = [F.xxhash64("doc_id"), F.col("doc_id")]
         chosen = (
@@ -48,10 +49,12 @@ class LabelledSample:
             .groupBy("doc_id", "label")
             .agg(F.max("text").alias("text"))
             .where(size <= LARGEST_TEXT_SHARE * max_bytes)
+            .groupBy("text")
+            .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
             .withColumn("bytes_so_far", F.sum(size + 1).over(Window.orderBy(in_sample_order)))
             .where(F.col("bytes_so_far") <= max_bytes)
+            .orderBy(in_sample_order)
             .toArrow()
-            .sort_by("bytes_so_far")
         )
         return cls(rows["text"].combine_chunks(), rows["label"].to_numpy())
 
