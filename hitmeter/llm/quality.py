@@ -18,11 +18,14 @@ from hitmeter.llm.arrays import bounds_of, owners_of, ranges
 from hitmeter.llm.texts import bytes_of, map_texts
 from hitmeter.llm.training import Adam, LabelledSample, sigmoid
 
-CHUNK_BYTES = 192
+CHUNK_BYTES = 96
 CHUNK_OVERLAP = 16
 # Even, because filters are applied to two bytes at a time.
 FILTER_WIDTH = 4
-CHUNKS_AT_ONCE = 1_024
+CHUNKS_AT_ONCE = 2_048
+# The spread of untrained filters, and about how high their maxima then are.
+FILTER_SPREAD = 0.5
+USUAL_MAXIMUM = 2.2
 
 
 @dataclass(frozen=True)
@@ -113,10 +116,10 @@ class ByteConvNet(NamedTuple):
         def noise(scale: float, *shape: int) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
 
-        hidden_weights = noise(training.filters**-0.5, training.filters, training.hidden)
+        hidden_weights = noise(0.3 * training.filters**-0.5, training.filters, training.hidden)
         return cls(
-            noise(0.1, FILTER_WIDTH, 256, training.filters),
-            # Centred, since all maxima start out positive.
+            noise(FILTER_SPREAD, FILTER_WIDTH, 256, training.filters),
+            # Centred, since all maxima rise and fall together.
             hidden_weights - hidden_weights.mean(axis=0),
             noise(0, training.hidden),
             noise(training.hidden**-0.5, 2 * training.hidden),
@@ -195,11 +198,11 @@ class _Convolution:
         }
 
     def maxima(self) -> np.ndarray:
-        """Each filter's greatest response in each chunk."""
+        """Each filter's greatest response in each chunk, as far as it is above the usual."""
         best = self._responses(0)
         for place in self.PLACES[1:]:
             np.maximum(best, self._responses(place), out=best)
-        return best
+        return best - USUAL_MAXIMUM
 
     def maxima_with_places(self) -> tuple[np.ndarray, np.ndarray]:
         """The `maxima`, and where each is first reached."""
@@ -209,7 +212,7 @@ class _Convolution:
             responses = self._responses(place)
             np.maximum(places, (responses > best) * np.uint8(place), out=places)
             np.maximum(best, responses, out=best)
-        return best, places
+        return best - USUAL_MAXIMUM, places
 
     def _responses(self, place: int) -> np.ndarray:
         total, *others = (

@@ -40,7 +40,8 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-AFFIX_BYTES = (4, 5, 6)
+AFFIX_BYTES = (4, 5, 6, 7)
+LEAST_RIDGE = 0.01
 LOOKUP_BITS = 18
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 # Punctuation, symbols and spaces beyond ASCII, which would otherwise stick to words.
@@ -51,18 +52,19 @@ OTHER_SEPARATORS = "[\u0080-¿ -⯿　-〿︀-️\U0001f000-\U0001faff]"
 class Training:
     """How the model is fitted. It sees at most `max_rows` whole texts, of `max_bytes` in all.
 
-    The `max_features` features that lean most clearly to toxic texts may get a weight. Against
-    the summed log loss, `sparsity` prices their sum and `fairness` each sentence's mean squared
-    change of log-odds.
+    The `max_features` features that lean most clearly to toxic texts may get a weight. Among so
+    many, some lean by chance, so a weight is held down hard unless its feature's log-likelihood
+    ratio is above `chance_evidence`. Against the summed log loss, `fairness` prices each
+    sentence's mean squared change of log-odds.
     """
 
     max_rows: int = 8_000
     max_bytes: int = 32 << 20
-    max_features: int = 2_000
-    sparsity: float = 0.5
+    max_features: int = 1_000
+    chance_evidence: float = 8.0
     fairness: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    sweeps: int = 60
+    sweeps: int = 30
 
 
 class Presence(NamedTuple):
@@ -95,10 +97,11 @@ class ToxicityModel:
     @classmethod
     def from_sample(cls, sample: LabelledSample, training: Training = Training()) -> ToxicityModel:
         """Choose features, pair sentences with their counterfactuals, and minimise the loss."""
-        features = _promising_features(sample, training.max_features)
+        features, evidence = _promising_features(sample, training.max_features)
         changes = _changes(sample.texts, features, training.identity_terms)
         found = presence(sample.texts, features)
-        weights, bias = _descend(found, sample.labels, changes, len(features), training)
+        ridges = LEAST_RIDGE + (training.chance_evidence / np.maximum(evidence, 1e-3)) ** 4
+        weights, bias = _descend(found, sample.labels, changes, ridges, training)
         return cls(features[weights > 0], weights[weights > 0], bias)
 
     def score(self, text: Column | str) -> Column:
@@ -152,8 +155,8 @@ def _features_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield owners, (words.read(firsts, size) | np.uint64(side << 56)) * GOLDEN
 
 
-def _promising_features(sample: LabelledSample, limit: int) -> np.ndarray:
-    """The features of two or more toxic texts that lean most clearly to them, by a G-test."""
+def _promising_features(sample: LabelledSample, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of two or more toxic texts that lean most to them, and the evidence for that."""
     toxic = sample.labels >= 0.5
     seen = [np.zeros(0, np.uint64)]
     for owners, hashes in _features_of(sample.texts.filter(toxic)):
@@ -172,7 +175,8 @@ def _promising_features(sample: LabelledSample, limit: int) -> np.ndarray:
     observed = np.array([in_toxic, in_clean])[:, leaning]
     expected = np.outer(shares, observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return np.sort(features[leaning[np.argsort(-evidence, kind="stable")[:limit]]])
+    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
+    return features[leaning[best]], evidence[best]
 
 
 class _Changes(NamedTuple):
@@ -206,9 +210,10 @@ def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[st
 
 
 def _descend(
-    found: Presence, labels: np.ndarray, changes: _Changes, count: int, training: Training
+    found: Presence, labels: np.ndarray, changes: _Changes, ridges: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent with bounded Newton steps, steepest feature first."""
+    count = len(ridges)
     texts_of = _by_feature(found.texts, found.features, count)
     swaps_of = _by_feature(changes.swaps, changes.features, count)
     values_of = _by_feature(changes.values, changes.features, count)
@@ -219,13 +224,14 @@ def _descend(
     logits = np.full(len(labels), bias)
     for _ in range(training.sweeps):
         slopes = np.bincount(found.features, (sigmoid(logits) - labels)[found.texts], count)
-        movable = np.flatnonzero((weights > 0) | (slopes < -training.sparsity))
+        movable = np.flatnonzero((weights > 0) | (slopes < 0))
         for feature in movable[np.argsort(slopes[movable], kind="stable")]:
             texts, swaps, values = texts_of[feature], swaps_of[feature], values_of[feature]
             fitted = sigmoid(logits[texts])
             slope = (fitted - labels[texts]).sum() + 2 * training.fairness * values @ shifts[swaps]
             curvature = fitted @ (1 - fitted) + 2 * training.fairness * values @ values
-            step = max(_newton_step(slope + training.sparsity, curvature), -weights[feature])
+            weight, ridge = weights[feature], ridges[feature]
+            step = max(_newton_step(slope + ridge * weight, curvature + ridge), -weight)
             weights[feature] += step
             logits[texts] += step
             shifts[swaps] += step * values
