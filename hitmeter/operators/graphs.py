@@ -147,27 +147,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest(node, peer).alias("node"), F.least(node, peer).alias("peer"))
         .distinct()
     )
-    while True:
+    while not _are_stars(edges):
         both_ways = edges.select(node, peer).union(edges.select(peer, node))
         # Each node hands its greater neighbours to the smallest node that it knows.
         large_star = materialize(
             with_smallest_peer(both_ways)
             .where(peer > node)
-            .select(
-                peer.alias("node"),
-                F.least(smallest, node).alias("peer"),
-                (smallest < node).alias("moved"),
-            )
+            .select(peer.alias("node"), F.least(smallest, node).alias("peer"))
         )
         # Each node hands itself and its smaller neighbours to the smallest of them.
         small_star = with_smallest_peer(large_star).select(
-            F.when(peer == smallest, node).otherwise(peer).alias("node"),
-            smallest.alias("peer"),
-            (F.col("moved") | (peer != smallest)).alias("moved"),
+            F.when(peer == smallest, node).otherwise(peer).alias("node"), smallest.alias("peer")
         )
-        edges, figures = materialize_observed(
-            small_star.groupBy("node", "peer").agg(F.max("moved").alias("moved")),
-            moved=F.count_if("moved"),
-        )
-        if not figures["moved"]:
-            return edges.select("node", peer.alias("component"))
+        edges = materialize(small_star.distinct())
+    return edges.select("node", peer.alias("component"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller peer has no other edge."""
+    ends = edges.select(F.posexplode(F.array("peer", "node")).alias("is_greater", "end"))
+    degrees = ends.groupBy("end").agg(F.max("is_greater").alias("is_leaf"), F.count("*").alias("n"))
+    return degrees.where("is_leaf = 1 AND n > 1").isEmpty()
