@@ -7,6 +7,7 @@ Each stage takes a session, what the stage before it kept, and the data folder,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitmeter.llm import jobs
 from hitmeter.llm.mixing import Mixer
@@ -37,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and give the pieces with their places and ids."""
-    return pack_examples(document_examples(docs))
+    """Tokenise every row, repeats included, and give the pieces: places, ids and checksums."""
+    return pack_examples(document_examples(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -112,8 +112,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each host's layout from its pages, and extract every page's main text."""
     pages = read_table(spark, data_dir, "pages")
-    articles = extract_articles(pages, infer_wrappers(pages))
-    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    articles = extract_articles(pages, infer_wrappers(pages)).select("page_id", "url", "text")
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

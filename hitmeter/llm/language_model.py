@@ -59,9 +59,8 @@ def score_texts(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = documents.sparkSession
-    rows = documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), trains.eqNullSafe(True).alias("trains"), "text"
-    )
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    rows = documents.select(doc_id, trains.eqNullSafe(True).alias("trains"), "text")
     length = map_texts(lambda texts: pa.array(Words.of(texts).counts + 1), "BIGINT", "text")
     tokens, train_tokens = (
         rows.select("trains", length.alias("length"))
@@ -69,8 +68,8 @@ def score_texts(
         .first()
     )
     blocks = math.ceil((tokens or 1) / block_tokens)
-    fingerprints = max(MIN_FINGERPRINTS, (tokens or 1) * FINGERPRINTS_PER_TOKEN)
-    model = _Model(order, smoothing, train_tokens, math.ceil(blocks / 2), max(1, 2**64 // fingerprints))
+    divisor = max(1, 2**64 // max(MIN_FINGERPRINTS, (tokens or 1) * FINGERPRINTS_PER_TOKEN))
+    model = _Model(order, smoothing, train_tokens, math.ceil(blocks / 2), divisor)
 
     def dealt(frame: DataFrame, *keys: str) -> DataFrame:
         return frame.repartition(tasks_for(spark, 4 * blocks), *keys)

@@ -121,7 +121,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if not self._muted_by:
             # Python refuses to read a number with thousands of digits.
-            part = html.unescape(re.sub(r"&#\d{99,};?", "�", raw)) if "&" in raw else raw
+            part = html.unescape(re.sub(r"&#\d{99,};?", "\ufffd", raw)) if "&" in raw else raw
             self._parts.append(part)
             self._link_chars += len(part) * self._in_link
 
@@ -137,7 +137,8 @@ class _Reader:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag in CONTROLS or tag in self._muted_by[-1:] or _described(attributes)[1] == CLUTTER:
+            is_clutter = tag in CONTROLS or _described(attributes)[1] == CLUTTER
+            if is_clutter or tag in self._muted_by[-1:]:
                 self._muted_by.append(tag)
 
     def close(self, tag: str) -> None:

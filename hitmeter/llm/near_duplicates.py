@@ -76,7 +76,8 @@ class NearDuplicates:
         """Exactly one row of each class, even if its leader is repeated, with all its columns."""
         contested = self._texts.where(~F.col("leads") | (F.col("copies") > 1))
         alone = self._rows.join(stored_for_join(contested.select("digest")), "digest", "left_anti")
-        return alone.select("row.*").union(self._first_rows(contested.where("leads")).select("row.*"))
+        leaders = self._first_rows(contested.where("leads"))
+        return alone.select("row.*").union(leaders.select("row.*"))
 
     def _distinct_texts(self, sketcher: OrderMinHash) -> DataFrame:
         """One row per text, numbered as `node` in the order of its `first_id`."""
@@ -173,7 +174,7 @@ class _Linker:
         )
 
     def _tile_links(self, members: DataFrame) -> DataFrame:
-        """Link roots within each bucket. A tile has a share of its outsiders and one of everyone."""
+        """Link roots within each bucket. In a tile, some outsiders meet some of everyone."""
         grids = materialize(
             members.groupBy("bucket", "root")
             .agg(F.sum("size").alias("size"))

@@ -108,6 +108,7 @@ def pack_examples(
 
     Null texts and lists are empty, so every row gives at least the end id. A null `bears_loss`
     is false. Repeated rows are all packed, a null id stays null, and other columns are ignored.
+    Sequences follow the order of rows in each partition, so store the result before shuffling it.
     """
     spark = examples.sparkSession
     ship_package(spark)
@@ -139,7 +140,8 @@ def cut_to_fit(example: Piece, limits: SequenceLimits) -> Iterator[Piece]:
         if np.count_nonzero(bears_loss[start:stop]) > limits.loss_tokens:
             stop = start + int(np.flatnonzero(bears_loss[start:stop])[limits.loss_tokens])
         # Copies, so that a piece that waits long does not keep its whole batch in memory.
-        yield Piece(doc_id, start, doc_tokens, ids[start:stop].copy(), bears_loss[start:stop].copy())
+        part = ids[start:stop].copy(), bears_loss[start:stop].copy()
+        yield Piece(doc_id, start, doc_tokens, *part)
         start = stop
 
 

@@ -44,7 +44,7 @@ class PermutationIndex:
         """Index every row of a table with `vec_id` and `embedding`.
 
         Zero vectors take no part, nor do the rows that `VectorTable.of` leaves out. The pivots
-        are the directions of a sample of `pivots` rows, which is all that reaches the driver.
+        are the directions of a sample of `pivots` rows, which is all that is collected.
         Random directions stand in for repeated and missing ones.
         """
         if not 0 < depth <= pivots < 2**15:

@@ -94,7 +94,7 @@ class ByteConvNet(NamedTuple):
 
     @classmethod
     def from_sample(cls, sample: LabelledSample, training: Training = Training()) -> ByteConvNet:
-        """Minimise the log loss, on batches of as many good as bad texts, weighted to their shares."""
+        """Minimise the log loss, on balanced batches that are weighted back to the sample."""
         random = np.random.default_rng(training.seed)
         network = cls._untrained(training, random)
         good, bad = np.flatnonzero(sample.labels >= 0.5), np.flatnonzero(sample.labels < 0.5)
@@ -147,9 +147,8 @@ class ByteConvNet(NamedTuple):
         at_pooled = np.outer(at_logits, self.output_weights)[text]
         is_peak = hidden == pooled[text, units:]
         peaks = np.add.reduceat(is_peak, bounds_of(chunks.counts)[:-1])[text]
-        at_hidden = (1 - hidden**2) * (
-            at_pooled[:, :units] / chunks.counts[text, None] + at_pooled[:, units:] * is_peak / peaks
-        )
+        through_means = at_pooled[:, :units] / chunks.counts[text, None]
+        at_hidden = (1 - hidden**2) * (through_means + at_pooled[:, units:] * is_peak / peaks)
         # A filter learns only from the bytes under it where it was at its maximum.
         at_maxima = (at_hidden @ self.hidden_weights.T).ravel()
         at_filters = np.empty_like(self.filters)

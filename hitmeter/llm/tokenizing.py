@@ -26,9 +26,8 @@ LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0
 MARKS = ".,;:!?#$%&*@)\""
 
 # A text that is encoded both ways, to see whether a tokenizer really treats each word alone.
-PROBE = " ".join(
-    ["", LETTERS, *(f"It's{mark}a{mark}{mark}1" for mark in MARKS), "\t\n\n\r\x0b\x0c é ́x "]
-)
+PROBE = "".join(f" It's{mark}a{mark}{mark}1" for mark in MARKS)
+PROBE += f" {LETTERS} \t\n\n\r\x0b\x0c é \u0301x "
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -45,7 +45,7 @@ LEAST_RIDGE = 0.01
 LOOKUP_BITS = 18
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 # Punctuation, symbols and spaces beyond ASCII, which would otherwise stick to words.
-OTHER_SEPARATORS = "[\u0080-¿ -⯿　-〿︀-️\U0001f000-\U0001faff]"
+OTHER_SEPARATORS = "[\u0080-\u00bf\u2000-\u2bff\u3000-\u303f\ufe00-\ufe0f\U0001f000-\U0001faff]"
 
 
 @dataclass(frozen=True)
@@ -198,10 +198,8 @@ def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[st
                 before += [sentence] * len(others)
                 after += others
                 shares += [1 / len(others) for _ in others]
-        old, new = (
-            found.texts * len(features) + found.features
-            for found in (presence(pa.array(side, pa.string()), features) for side in (before, after))
-        )
+        sides = (presence(pa.array(side, pa.string()), features) for side in (before, after))
+        old, new = (found.texts * len(features) + found.features for found in sides)
         for sign, cells in ((1, np.setdiff1d(new, old)), (-1, np.setdiff1d(old, new))):
             swaps, changed = np.divmod(cells, max(1, len(features)))
             parts.append(_Changes(swap_count + swaps, changed, sign * np.sqrt(shares)[swaps]))

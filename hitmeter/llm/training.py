@@ -29,7 +29,7 @@ class LabelledSample:
     ) -> LabelledSample:
         """Sample uniformly from the documents (`doc_id`, `text`) that have a `label`.
 
-        At most `max_rows` texts and `max_bytes` reach the driver. Null ids and labels teach
+        At most `max_rows` texts and `max_bytes` are collected. Null ids and labels teach
         nothing. Of several texts under one id the greatest counts, and all labels of one text are
         averaged, so that a crowd of copies is a single example.
         """

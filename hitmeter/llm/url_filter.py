@@ -49,8 +49,10 @@ class Rule:
     def site(cls, verdict: Verdict, prefix: str) -> Rule:
         """A rule like `example.org/es/`: a host and its subdomains, and the start of the path."""
         host, slash, path = prefix.partition("/")
-        plain = re.sub(r"[*?\\]", r"\\\g<0>", host.lower() + slash + path)
-        return cls(verdict, f"*.{plain}**" if slash else f"*.{plain}/**", prefix)
+        if not slash:
+            raise ValueError(f"a site rule needs a path, if only a slash: {prefix}")
+        plain = re.sub(r"[*?\\]", r"\\\g<0>", f"{host.lower()}/{path}")
+        return cls(verdict, f"*.{plain}**", prefix)
 
     @classmethod
     def wildcard(cls, verdict: Verdict, glob: str) -> Rule:

@@ -25,7 +25,8 @@ def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     digits[:, -1] = rest
     data = digits[used]
     offsets = np.append(0, np.flatnonzero(data < 128) + 1)[bounds_of(sizes)].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (offsets, data))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
 def unpack(column: pa.Array) -> np.ndarray:

@@ -144,7 +144,7 @@ def _with_repeats(terms: Wrapper) -> Wrapper:
                 folded.append(terms[start])
                 start += 1
             else:
-                copies = [_group(terms[first : first + width]) for first in range(start, stop, width)]
+                copies = [_group(terms[at : at + width]) for at in range(start, stop, width)]
                 folded.append(_unify_copies(copies)._replace(repeated=True))
                 start = stop
         terms = tuple(folded)

@@ -59,7 +59,7 @@ def test_furniture_inside_an_article_goes_and_everything_else_stays():
            &#x73;aid, 1 < 2<span class=ad>Buy <span>it</span> now</span> <a href=x>here</a>.
         <aside>Pull quote</aside><ul><li>First<li>Second</ul><div hidden>Unseen</div>
         <table><tr><td>a<td>b</table><button>Share</button><form><p>Sign up</form>
-        <section id="comments"><article><p>A reader's very long and made-up reply</article></section>
+        <section id="comments"><article><p>A reader's made-up reply</article></section>
         </article></main></div></form><div class="cookie-bar">We use cookies</div>"""
     assert main_text(page, ()) == "A & B\nOne boldly said, 1 < 2 here.\nFirst\nSecond\na\nb"
 
@@ -103,10 +103,10 @@ def test_the_job_gives_the_article_of_every_page(spark, medium_dir):
     assert bag(jobs.page_articles(spark, medium_dir)) == Counter(expected)
 
 
-def test_a_site_is_learned_across_tasks_beside_odd_rows(spark):
+def test_a_site_is_learned_across_tasks_beside_odd_rows(spark, too_large_to_broadcast):
     articles = {n: [prose(n, 80)] * (1 + n % 3) for n in range(30)} | {30: ["Just a line."]}
     rows = [(n, f"http://Site.example/{n}", unmarked_page(n, text)) for n, text in articles.items()]
-    odd = [(None, None, "plain"), (None, None, "plain"), (40, "nonsense", None), (41, rows[0][1], "")]
+    odd = [*[(None, None, "plain")] * 2, (40, "nonsense", None), (41, rows[0][1], "")]
     pages = spark.createDataFrame(rows + odd, PAGES).selectExpr("*", "1 AS text", "2 AS wrapper")
     expected = [(n, "\n".join([f"Title {n}", *text]), 2) for n, text in articles.items()]
     expected += [(page_id, page or "", 2) for page_id, _, page in odd]

@@ -21,9 +21,8 @@ END = None
 class PlainModel:
     def __init__(self, texts, order, smoothing=Smoothing()):
         self.order, self.smoothing = order, smoothing
-        self.counts = Counter(
-            gram[start:] for text in texts for gram in self.grams(text) for start in range(len(gram))
-        )
+        grams = (gram for text in texts for gram in self.grams(text))
+        self.counts = Counter(gram[start:] for gram in grams for start in range(len(gram)))
         self.words = {gram[0]: count for gram, count in self.counts.items() if len(gram) == 1}
         self.total = sum(self.words.values())
 
@@ -72,7 +71,7 @@ def test_the_definition_is_a_distribution_after_any_history(history):
 def test_many_blocks_and_odd_rows_score_as_defined(spark, order):
     rng = random.Random(order)
     texts = [" ".join(rng.choices("aAbcÉé", k=rng.randrange(40))) for _ in range(80)]
-    texts += [None, "", "a\xa0b\x0bc\0 " + "long" * 999, prose(1, 3_000), "a a " * 500, "never seen"]
+    texts += [None, "", "a\xa0b\x0bc\0 " + "long" * 999, prose(1, 3_000), "a a " * 500, "unseen"]
     rows = [(n, n % 4 != 1, text) for n, text in enumerate(texts)]
     rows += [rows[2], (None, False, "a b")]
     table = spark.createDataFrame([row[::2] for row in rows], DOCUMENTS)

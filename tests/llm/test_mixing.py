@@ -34,7 +34,8 @@ def assert_meets_targets(plan, rows):
     targets = targets_of(sizes)
     assert Counter(row.doc_id for row in plan) == Counter(row[0] for row in rows)
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / max(1, row.source_size)) < 1
         assert row.taken == row.copies * row.size <= 3 * row.size
         taken[row.source] += row.taken
@@ -47,9 +48,9 @@ def test_the_job_meets_its_targets(spark, medium_dir):
     assert_meets_targets(plan.collect(), rows)
 
 
-def test_odd_rows_and_capped_sources(spark):
+def test_odd_rows_and_capped_sources(spark, too_large_to_broadcast):
     rows = [(n, "b", "one two\tthree\x0bfour\xa0five") for n in range(40)]
-    rows += [(1, "B", "tiny"), (2, "\U0001f600", "a b c"), (3, "￿", "a b"), (4, "", None)]
+    rows += [(1, "B", "tiny"), (2, "\U0001f600", "a b c"), (3, "\uffff", "a b"), (4, "", None)]
     rows += [(None, None, "no id " * 9), (5, None, ""), (6, "é", "w " * 99_999), *rows[:2]]
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS size", "'y' AS copies")
     mixer = Mixer(table)

@@ -90,11 +90,11 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
     assert bag(found) == Counter((n, label, n == label) for n, label in enumerate(classes))
 
 
-def test_odd_rows_leave_one_row_of_each_class(spark):
+def test_odd_rows_leave_one_row_of_each_class(spark, too_large_to_broadcast):
     long, copied = made_up_words(random.Random(4), 30_000), prose(5, 50)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two others")]
     rows += [(7, " ".join(long)), (8, " ".join(long[:20_000] + long[:10_000]))]
-    rows += [(9, " ".join(long[3_000:])), (None, "no id"), (None, copied), (6, "same id, other text")]
+    rows += [(9, " ".join(long[3_000:])), (None, "no id"), (None, copied), (6, "other text")]
     rows += [(10, copied), *((n, copied) for n in range(10, 1_000))]
     table = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 AS digest", "1 AS row")
     found = NearDuplicates(table)

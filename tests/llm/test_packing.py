@@ -16,7 +16,7 @@ from hitmeter.llm import jobs, packing, tokenizing
 from hitmeter.llm.packing import Piece, SequenceLimits, fill_sequences, pack_examples
 from tests.llm.support import DOCUMENTS, prose, table_rows
 
-FRAGMENTS = [*" \t\n\x0b\x1c\xa0 .,!'|7aZéßΣİ́\0", "'s", "the", "<|endoftext|>", "日本"]
+FRAGMENTS = [*" \t\n\x0b\x1c\xa0 .,!'|7aZéßΣİ\u0301\0", "'s", "the", "<|endoftext|>", "日本"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,8 @@ def test_pieces_that_complement_each_other_share_a_sequence():
 
 def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
     pieces = jobs.packed_pieces(spark, medium_dir).collect()
-    wanted = {row["doc_id"]: [*ids_of(row["text"]), 1] for row in table_rows(medium_dir, "documents")}
+    documents = table_rows(medium_dir, "documents")
+    wanted = {row["doc_id"]: [*ids_of(row["text"]), 1] for row in documents}
     reached = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = np.array(wanted[piece.doc_id], "<u4")
@@ -109,7 +110,7 @@ def test_conversations_keep_all_three_limits_and_their_loss_masks(spark, ids_of)
 
 
 def test_odd_documents_are_all_packed(spark, ids_of):
-    rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "x" * 9_000), (4, prose(0, 200_000))]
+    rows = [(1, None), (2, ""), *[(3, "twice")] * 2, (None, "x" * 9_000), (4, prose(0, 200_000))]
     table = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "7 AS parts", "7 AS start")
     packed, wanted = Counter(), Counter()
     for piece in pack_examples(packing.document_examples(table)).collect():

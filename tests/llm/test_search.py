@@ -33,7 +33,7 @@ def brute_force(rows, query_ids, k, metric="inner_product"):
     for query_id in query_ids:
         query = matrix[ids.index(query_id)]
         scores = matrix @ query if metric == "inner_product" else -((matrix - query) ** 2).sum(1)
-        others = sorted((-score, vec_id) for score, vec_id in zip(scores, ids) if vec_id != query_id)
+        others = sorted(pair for pair in zip(-scores, ids) if pair[1] != query_id)
         for rank, (score, vec_id) in enumerate(others[:k], 1):
             yield query_id, rank, vec_id, -score
 
