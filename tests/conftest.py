@@ -29,7 +29,10 @@ def spark(tmp_path_factory):
         # Tasks get a second attempt, as on a cluster.
         master="local[*,2]",
         extra={
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            # Otherwise every streaming query compiles all its stages anew.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",

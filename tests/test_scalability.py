@@ -30,6 +30,7 @@ JOINING_JOBS = [
 def big_tables(spark):
     """A session that treats every table as too large to broadcast or to coalesce."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
