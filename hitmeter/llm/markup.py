@@ -33,7 +33,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 
 # HTML's block-level elements: those that hold running text, those that hold other blocks, and
 # those that are never part of an article.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre address".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre address".split())
 CONTAINERS = frozenset(
     "article main section div center figure figcaption details summary hgroup "
     "table caption thead tbody tfoot tr td th".split()
@@ -185,11 +186,11 @@ class _Reader:
         return tag
 
     def _role(self, element: _Element, stated: str) -> str:
-        """A box or form that holds the page's title is not clutter, whatever it is called."""
+        """No class makes clutter of a heading, or of a box or form that holds the title."""
         tag = element.tag
         if tag in CLUTTER_BLOCKS:
             heads_article = tag == "header" and any(outer.tag == "article" for outer in self._open)
             return "" if element.has_title and (tag == "form" or heads_article) else CLUTTER
-        if stated == CLUTTER and not element.has_title:
+        if stated == CLUTTER and not element.has_title and tag not in HEADINGS:
             return CLUTTER
         return {"article": ARTICLE, "main": MAIN}.get(tag, stated.replace(CLUTTER, ""))

@@ -79,16 +79,20 @@ def document_examples(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.array(part).alias("parts"))
 
 
-def conversation_examples(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+def conversation_examples(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_example: int = 1_024
+) -> DataFrame:
     """One example per `conv_id`, in order of `turn`. Only `trained_role` bears loss.
 
-    Repeated rows count once, and rows without a conversation are left out.
+    A conversation that goes on and on starts a new example at every multiple of
+    `turns_per_example`. Repeated rows count once, and rows without a conversation are left out.
     """
     turn = F.struct("turn", "text", F.col("role").eqNullSafe(trained_role).alias("bears_loss"))
     return (
         turns.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").alias("doc_id"))
+        .groupBy(F.col("conv_id").alias("doc_id"), F.floor(F.col("turn") / turns_per_example))
         .agg(F.array_sort(F.collect_set(turn)).alias("parts"))
+        .select("doc_id", "parts")
     )
 
 

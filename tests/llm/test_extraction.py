@@ -57,11 +57,11 @@ def test_furniture_inside_an_article_goes_and_everything_else_stays():
         <header><h1>A &amp; B</h1></header><script>w("</p>")</script><!-- <p>no</p> -->
         <P title="a > b">One <b>bold</b>ly
            &#x73;aid, 1 < 2<span class=ad>Buy <span>it</span> now</span> <a href=x>here</a>.
-        <aside>Pull quote</aside><ul><li>First<li>Second</ul><div hidden>Unseen</div>
+        <aside>Quote</aside><h2 class=header>Next</h2><ul><li>1<li>2</ul><div hidden>Unseen</div>
         <table><tr><td>a<td>b</table><button>Share</button><form><p>Sign up</form>
         <section id="comments"><article><p>A reader's made-up reply</article></section>
         </article></main></div></form><div class="cookie-bar">We use cookies</div>"""
-    assert main_text(page, ()) == "A & B\nOne boldly said, 1 < 2 here.\nFirst\nSecond\na\nb"
+    assert main_text(page, ()) == "A & B\nOne boldly said, 1 < 2 here.\nNext\n1\n2\na\nb"
 
 
 def test_copies_of_one_article_are_not_taken_for_the_template():
