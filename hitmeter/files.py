@@ -131,7 +131,10 @@ class Journal:
         return self._last
 
     def _newest(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
+        names = self._folder.names()
+        if not all(name.endswith(".json") for name in names):
+            raise OSError(f"{self._folder.path} holds more than a journal's records")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
 
     @staticmethod
     def _name(number: int) -> str:
