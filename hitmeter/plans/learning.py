@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmeter.files import write_and_read
 from hitmeter.functions.ticks import midnight_ms
-from hitmeter.models import abuse, anomalies, forecast, segments
+from hitmeter.models import abuse, anomalies, forecast, leaks, segments
 from hitmeter.operators.request_log import usable_requests
 from hitmeter.scratch import materialize, new_output
-from hitmeter.sources.tables import ABUSE_REVIEWS, REQUEST_LOG
+from hitmeter.sources.tables import ABUSE_REVIEWS, LEAK_REVIEWS, RECENT_REQUESTS, REQUEST_LOG
 
 
 def abuse_scores(
@@ -66,3 +66,16 @@ def load_forecast(
 def unusual_client_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the days on which a client departs from its own habits, as after a leaked key."""
     return anomalies.unusual_days(REQUEST_LOG.read(spark, data_dir))
+
+
+def leaked_key_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the recent days on which a key may have been in other hands, beside any verdicts.
+
+    The verdicts have no influence on the score. `<output>/quality` measures it against them.
+    """
+    output = output or new_output(spark, "leaks")
+    recent, history = (table.read(spark, data_dir) for table in (RECENT_REQUESTS, REQUEST_LOG))
+    reviews = LEAK_REVIEWS.read(spark, data_dir)
+    days = materialize(leaks.with_verdicts(leaks.suspect_days(recent, history), reviews))
+    leaks.quality(days).write.parquet(f"{output}/quality")
+    return days

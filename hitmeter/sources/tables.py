@@ -52,6 +52,9 @@ REQUEST_LOG = Table(
     "hits BIGINT, arrival_ms BIGINT, source_addr STRING",
 )
 
+# A later stretch of the same log, in which keys may have leaked.
+RECENT_REQUESTS = Table("recent_requests", REQUEST_LOG.schema)
+
 # The counter store's feed of writes by all sites. Rows with one write_id are copies.
 COUNTER_WRITES = Table(
     "counter_writes",
@@ -77,6 +80,11 @@ ABUSE_REVIEWS = Table(
     "abuse_reviews", "review_id BIGINT, client STRING, reviewed_at TIMESTAMP, abusive BOOLEAN"
 )
 
+# Operators' verdicts on whether a key was in other hands on a UTC day. Greater ids are later.
+LEAK_REVIEWS = Table(
+    "leak_reviews", "review_id BIGINT, client STRING, day_ms BIGINT, leaked BOOLEAN"
+)
+
 # Hits allowed per window and per UTC day, by request group and tier. Null means unlimited.
 RATE_LIMITS = Table(
     "rate_limits",

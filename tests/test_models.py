@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitmeter.functions.ticks import DAY_MS, HOUR_MS, midnight_ms
 from hitmeter.models import abuse, anomalies, forecast, segments
 from hitmeter.plans import learning
-from hitmeter.sources.tables import ABUSE_REVIEWS, REQUEST_LOG
+from hitmeter.sources.tables import ABUSE_REVIEWS, LEAK_REVIEWS, RECENT_REQUESTS, REQUEST_LOG
 from tests.support import bag, logged, logged_once, records_of, write_tables
 
 FORECAST_DATE = dt.date(2025, 3, 10)
@@ -217,3 +217,25 @@ def test_days_of_a_stolen_key_rank_at_the_top(spark, medium_dir):
         scores[victims.get(row.client) == row.usage_date].append(row.score)
     assert len(scores[True]) >= 10
     assert area_under_roc(scores[True], scores[False]) >= 0.95
+
+
+def test_leaked_days_score_above_the_others(spark, medium_dir, tmp_path):
+    scores = defaultdict(list)
+    for row in learning.leaked_key_days(spark, medium_dir, str(tmp_path)).collect():
+        scores[row.leaked].append(row.score)
+    area = area_under_roc(scores[True], scores[False])
+    assert area >= 0.8
+    assert spark.read.parquet(f"{tmp_path}/quality").first().area_under_roc == pytest.approx(area)
+
+
+def test_only_a_new_address_makes_a_request_suspect(spark, tmp_path):
+    stolen = logged(3, DAY_MS, site="annex", group=None, address="elsewhere")
+    recent = [logged(1, DAY_MS, site="annex", address="home"), logged(2, DAY_MS), stolen, stolen]
+    recent += [logged(4, DAY_MS, client=name, address="home") for name in ("newcomer", None)]
+    reviews = [(number, "c", DAY_MS, leaked) for number, leaked in enumerate([False, True, None])]
+    tables = {REQUEST_LOG: [logged(0, 0, address="home")], RECENT_REQUESTS: recent}
+    days = learning.leaked_key_days(spark, write_tables(tmp_path, tables | {LEAK_REVIEWS: reviews}))
+    assert sorted(bag(days.drop("usage_date"))) == [
+        ("c", 3, 1, 1, 0, 1, pytest.approx(2 * math.log(2) / 3), True),
+        ("newcomer", 1, 1, 1, 1, 0, 0, None),
+    ]
