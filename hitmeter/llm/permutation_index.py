@@ -27,6 +27,10 @@ from hitmeter.scratch import materialize
 from hitmeter.shipping import ship_package
 
 ROWS_PER_PRODUCT = 1_024
+# Pivots with a greater cosine than this would only repeat each other in every order.
+MAX_PIVOT_COSINE = 0.9
+# Rows with this share of the k-th best promise are scored however many they are.
+CLOSE_CALL = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,14 @@ class PermutationIndex:
 
         Zero vectors take no part, nor do the rows that `VectorTable.of` leaves out. The pivots
         are the directions of a sample of `pivots` rows, which is all that is collected.
-        Random directions stand in for repeated and missing ones.
+        Random directions stand in for missing ones, and for those too like an earlier one.
         """
         if not 0 < depth <= pivots < 2**15:
             raise ValueError("need 0 < depth <= pivots < 32768")
         table = VectorTable.of(vectors, allow_zero=False)
         sample = table.rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(pivots).toArrow()
-        sampled = np.unique(_unit(matrix_of(sample["vector"], table.width, np.float64)), axis=0)
+        sampled = _unit(matrix_of(sample["vector"], table.width, np.float64))
+        sampled = sampled[~np.tril(sampled @ sampled.T > MAX_PIVOT_COSINE, -1).any(axis=1)]
         others = np.random.default_rng(seed).normal(size=(pivots - len(sampled), table.width))
         chosen = np.vstack([sampled, _unit(others)])
         return cls(chosen, depth, _with_permutations(table, chosen, depth))
@@ -62,9 +67,10 @@ class PermutationIndex:
         """Each query's `k` nearest found: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
         The score is the exact inner product in double precision. In every block, the best
-        `rerank_share` by footrule are scored, and at least `rerank_factor * k`. Ties go to the
-        smaller id, and a query never finds its own id. Unusable queries get no rows, and short
-        vectors continue with zeros.
+        `rerank_share` by footrule are scored, at least `rerank_factor * k`, and all close calls,
+        so that a crowd of near copies cannot use up the places. Ties go to the smaller id, and a
+        query never finds its own id. Unusable queries get no rows, and short vectors continue
+        with zeros.
         """
         pivot_count, depth = len(self.pivots), self.depth
         asking = _with_permutations(VectorTable.of(queries, allow_zero=False), self.pivots, depth)
@@ -82,7 +88,7 @@ class PermutationIndex:
             ):
                 # The footrule sees only directions, but a longer vector gives a larger product.
                 promise = norms * (files.unrelated - files.footrule(permutation))
-                rows = highest(promise, to_rerank)
+                rows = _worth_scoring(promise, k, to_rerank)
                 rows = rows[ids[rows] != query_id]
                 scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
                 winners = highest(scores, k)
@@ -125,6 +131,13 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _worth_scoring(promise: np.ndarray, k: int, least_count: int) -> np.ndarray:
+    best = highest(promise, least_count)
+    to_beat = promise[best[highest(promise[best], k + 1)]].min()
+    close = np.flatnonzero(promise >= CLOSE_CALL * to_beat)
+    return close if len(close) > len(best) else best
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 

@@ -117,10 +117,12 @@ def test_the_index_job_has_exact_scores_and_high_recall(spark, large_dir):
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
 
 
-def test_recall_holds_with_unequal_norms_and_a_crowd_of_copies(spark):
+@pytest.mark.parametrize(("norm_spread", "jitter"), [(0.5, 0), (0, 0.02)])
+def test_recall_holds_when_a_third_of_the_rows_are_copies(spark, norm_spread, jitter):
     random = np.random.default_rng(5)
-    points = random.normal(size=(3_000, 32)) * random.lognormal(0, 0.5, (3_000, 1))
-    points[::3] = points[0]
+    points = random.normal(size=(3_000, 32))
+    points[::3] = points[0] + jitter * points[::3]
+    points *= random.lognormal(0, norm_spread, (3_000, 1)) / np.linalg.norm(points, axis=1)[:, None]
     table = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
     queries = table.where("vec_id % 20 = 0")
     found = PermutationIndex.build(table).search(queries, 20)
