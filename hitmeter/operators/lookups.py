@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions import wire
+from hitmeter.functions.documents import key_of
 from hitmeter.functions.ticks import MINUTE_MS, floor_to
 from hitmeter.operators.history import last_writes, live_periods, with_counter_fields
 from hitmeter.operators.limits import with_limit
@@ -19,9 +20,9 @@ SLOT_MS = DEFAULT_SLIDE_MS
 
 def counter_lookups(calls: DataFrame, writes: DataFrame) -> DataFrame:
     """For each call and group: the `sites` with a live counter, their sum and the oldest's age."""
-    periods = with_counter_fields(live_periods(writes))
+    periods = with_counter_fields(live_periods(_asked_for(writes, calls)))
     return (
-        _join_periods(_lookups(calls), periods, _last_call_ms(calls))
+        _join_periods(_lookups(calls), periods, calls)
         .groupBy("check_id", "request_group")
         .agg(
             F.count("doc_id").alias("sites"),
@@ -37,7 +38,8 @@ def stale_reads(calls: DataFrame, writes: DataFrame) -> DataFrame:
     A write is true from its tick until the tick of any later write. It is seen from when it
     has been received until any later write has been, which may be never.
     """
-    visible = writes.withColumn("visible_ms", F.greatest("tick_ms", "received_ms"))
+    visible_ms = F.greatest("tick_ms", "received_ms")
+    visible = _asked_for(writes, calls).withColumn("visible_ms", visible_ms)
     succeeded = with_later_minimum(
         last_writes(visible, ["doc_id", "tick_ms", "visible_ms"]),
         keys=["doc_id"],
@@ -61,7 +63,7 @@ def stale_reads(calls: DataFrame, writes: DataFrame) -> DataFrame:
         return F.sum(F.when(_called_within(from_ms, to_ms), F.col("hit_count")).otherwise(0))
 
     return (
-        _join_periods(_lookups(calls), periods, _last_call_ms(calls), "inner")
+        _join_periods(_lookups(calls), periods, calls, "inner")
         .groupBy("check_id", "request_group")
         .agg(
             total("tick_ms", "true_to_ms").alias("true_hits"),
@@ -89,8 +91,9 @@ def limit_decisions(
     )
     excess = F.zeroifnull(F.sum("hit_count")) + F.col("asked") - F.col("window_hits")
     worst_first = F.struct(-F.col("excess"), "request_group")
+    periods = with_counter_fields(live_periods(_asked_for(writes, calls)))
     denials = (
-        _join_periods(limited, with_counter_fields(live_periods(writes)), _last_call_ms(calls))
+        _join_periods(limited, periods, calls)
         .groupBy("check_id", "request_group", "asked", "window_hits")
         .agg(excess.alias("excess"))
         .where(F.col("excess") > 0)
@@ -120,19 +123,23 @@ def _lookups(calls: DataFrame) -> DataFrame:
     return keyed.select("check_id", "check_ms", "request_group", "tracking_key").distinct()
 
 
-def _last_call_ms(calls: DataFrame) -> Column:
-    return calls.agg(F.max("check_ms")).scalar()
+def _asked_for(writes: DataFrame, calls: DataFrame) -> DataFrame:
+    """The writes to the keys that some call names."""
+    keys = asked_keys(calls).select("tracking_key").distinct()
+    return writes.join(keys, key_of(F.col("doc_id")) == F.col("tracking_key"), "semi")
 
 
 def _join_periods(
-    lookups: DataFrame, periods: DataFrame, last_ms: Column, how: str = "left"
+    lookups: DataFrame, periods: DataFrame, calls: DataFrame, how: str = "left"
 ) -> DataFrame:
     """Join each lookup to the periods of its key that hold its `check_ms`.
 
     The join is on key and time slot, so a hot key is spread over the cluster and a lookup is
-    never compared with its key's whole history. Slots after `last_ms` are not generated.
+    never compared with its key's whole history. Slots are generated only from the first to the
+    last of the `calls`.
     """
-    slots = (floor_to("from_ms", SLOT_MS), F.least("to_ms", last_ms + 1))
+    span = calls.agg(F.array(F.min("check_ms"), F.max("check_ms") + 1)).scalar()
+    slots = (floor_to(F.greatest("from_ms", span[0]), SLOT_MS), F.least("to_ms", span[1]))
     slotted = each_tick(periods, SLOT_MS, "slot_ms", slots).withColumnRenamed("tracking_key", "key")
     match = [
         F.col("tracking_key") == F.col("key"),
