@@ -29,7 +29,9 @@ from hitmeter.llm.texts import map_texts, text_or_empty
 from hitmeter.operators.graphs import connected_components
 from hitmeter.scratch import materialize
 
+# About the most that either side of a tile holds.
 TILE_WORDS = 500_000
+TILE_TEXTS = 256
 
 
 class NearDuplicates:
@@ -177,7 +179,7 @@ class _Linker:
         """Link roots within each bucket. In a tile, some outsiders meet some of everyone."""
         grids = materialize(
             members.groupBy("bucket", "root")
-            .agg(F.sum("size").alias("size"))
+            .agg(F.sum(F.greatest("size", F.lit(self._tile_words // TILE_TEXTS))).alias("size"))
             .groupBy("bucket")
             .agg(
                 F.max_by("root", "size").alias("main"),
