@@ -76,10 +76,19 @@ class NearDuplicates:
 
     def deduplicated(self) -> DataFrame:
         """Exactly one row of each class, even if its leader is repeated, with all its columns."""
-        contested = self._texts.where(~F.col("leads") | (F.col("copies") > 1))
-        alone = self._rows.join(stored_for_join(contested.select("digest")), "digest", "left_anti")
-        leaders = self._first_rows(contested.where("leads"))
-        return alone.select("row.*").union(leaders.select("row.*"))
+        leads, first_id = F.col("leads"), F.col("first_id")
+        # An id picks out a leader's row unless it is repeated. Only then must rows be compared.
+        repeated = self._rows.groupBy("row.doc_id").count().where("count > 1")
+        contested = materialize(
+            self._texts.where(~leads | (F.col("copies") > 1))
+            .join(repeated, first_id.eqNullSafe(F.col("doc_id")), "left")
+            .select("digest", "first_id", "node", "leads", F.isnull("count").alias("id_is_unique"))
+        )
+        is_picked = leads & F.col("id_is_unique") & F.col("row.doc_id").eqNullSafe(first_id)
+        marked = self._rows.join(stored_for_join(contested), "digest", "left")
+        picked = marked.where(F.isnull("node") | is_picked)
+        compared = self._first_rows(contested.where(leads & ~F.col("id_is_unique")))
+        return picked.select("row.*").union(compared.select("row.*"))
 
     def _distinct_texts(self, sketcher: OrderMinHash) -> DataFrame:
         """One row per text, numbered as `node` in the order of its `first_id`."""
