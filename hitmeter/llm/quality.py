@@ -65,11 +65,6 @@ class Chunks(NamedTuple):
         data[short] *= np.arange(CHUNK_BYTES) < sizes[text[short], None]
         return cls(data, counts)
 
-    def take(self, texts: np.ndarray) -> Chunks:
-        """All chunks of some of the texts."""
-        counts = self.counts[texts]
-        return Chunks(self.data[ranges(bounds_of(self.counts)[texts], counts)], counts)
-
 
 class ByteConvNet(NamedTuple):
     """The network's weights. `filters` is indexed by place in the filter, byte and filter."""
@@ -103,11 +98,12 @@ class ByteConvNet(NamedTuple):
             network.output_weights[:] = 0
             return network
 
-        chunks, optimiser, half = Chunks.of(sample.texts), Adam(network), training.batch_size // 2
+        optimiser, half = Adam(network), training.batch_size // 2
         weights = np.repeat([len(good), len(bad)], half) / (half * len(sample.labels))
         for step in range(training.steps):
             batch = np.concatenate([random.choice(good, half), random.choice(bad, half)])
-            gradients = network.gradients(chunks.take(batch), sample.labels[batch], weights)
+            chunks = Chunks.of(sample.texts.take(batch))
+            gradients = network.gradients(chunks, sample.labels[batch], weights)
             optimiser.step(gradients, training.rate * (1 - step / training.steps))
         return network
 

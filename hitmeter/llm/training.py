@@ -56,7 +56,12 @@ class LabelledSample:
             .orderBy(in_sample_order)
             .toArrow()
         )
-        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy())
+        # Arrow's own allocator would hold on to this memory for the rest of the application.
+        texts = rows["text"].combine_chunks(pa.system_memory_pool())
+        sample = cls(texts, rows["label"].to_numpy().copy())
+        del rows
+        pa.default_memory_pool().release_unused()
+        return sample
 
 
 class Adam:

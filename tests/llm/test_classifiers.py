@@ -75,12 +75,12 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
 @pytest.mark.parametrize("size", [0, 1, 96, 97, 176, 177, 1_000])
 def test_chunks_cover_every_stretch_that_a_filter_can_see(size):
     text = random.Random(size).randbytes(size)
-    chunks = Chunks.of(pa.array([b"before", text, b"after"])).take(np.array([1]))
+    chunks = Chunks.of(pa.array([b"before", text, b"after"])).data[1:-1]
 
     def stretches(data):
         return {data[at : at + 4] for at in range(len(data) - 3)}
 
-    seen = set().union(*(stretches(chunk.tobytes()) for chunk in chunks.data))
+    seen = set().union(*(stretches(chunk.tobytes()) for chunk in chunks))
     assert seen == stretches(text.ljust(quality.CHUNK_BYTES, b"\0"))
 
 
