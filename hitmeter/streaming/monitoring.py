@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,9 @@ from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming.clock import CLOCK, admitted, clocked, tumbling, window_end, window_start
+from hitmeter.streaming.lateness import start_with_side_output
 from hitmeter.streaming.meter import closing_ticks
-from hitmeter.streaming.running import for_each_batch, write_batch_output
+from hitmeter.streaming.running import for_each_batch, handle_if_any, write_batch_output
 
 HEALTH_SCHEMA = (
     "batch_ms BIGINT, received BIGINT, invalid BIGINT, stale BIGINT, accepted BIGINT, "
@@ -38,7 +41,10 @@ def start_batch_health(
     stream: StreamSettings,
     settings: MeterSettings = DEFAULTS,
 ) -> list[StreamingQuery]:
-    """Start recording what each batch received and accepted, and the `total_hits` so far."""
+    """Start recording what each batch received and accepted, and the `total_hits` so far.
+
+    A message that comes after its batch has closed goes to the side output for late messages.
+    """
     real = F.col("message_offset").isNotNull()
     figures = (
         classify_messages(clocked(messages, stream), settings)
@@ -62,7 +68,8 @@ def start_batch_health(
         carried_on = totalled.withColumn("total_hits", F.col("total_hits") + earlier_hits)
         metrics.upsert(carried_on, batch_id, note=earlier_hits + new_hits)
 
-    return [for_each_batch(figures, record, stream, "health", figures=[F.sum("hits")])]
+    handle = partial(handle_if_any, handle=record, figures=[F.sum("hits")])
+    return [start_with_side_output(figures, messages, handle, stream, "health", settings.slide_ms)]
 
 
 def start_limit_alerts(
@@ -75,7 +82,8 @@ def start_limit_alerts(
 ) -> list[StreamingQuery]:
     """Start writing an alert as `raised` when a key goes over its limit, and then as `cleared`.
 
-    A key that sends nothing more is cleared when its window empties.
+    A key that sends nothing more is cleared when its window empties. A message that comes after
+    its first tick has been judged goes to the side output for late messages.
     """
 
     # Joined inside the stream, the counts that a quiet micro-batch releases would be taken to be
@@ -85,7 +93,9 @@ def start_limit_alerts(
 
     counts = closing_ticks(messages, stream, settings, tail_ms=settings.slide_ms)
     moved = counts.where(F.col("hit_count") != F.col("previous_hit_count"))
-    return [for_each_batch(moved, write, stream, "alerts")]
+    handle = partial(handle_if_any, handle=write)
+    release_ms = stream.ticks_per_release * settings.slide_ms
+    return [start_with_side_output(moved, messages, handle, stream, "alerts", release_ms)]
 
 
 def usage_sessions(

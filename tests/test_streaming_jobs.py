@@ -125,6 +125,30 @@ def test_a_message_out_of_order_is_decided_or_set_aside(spark, tmp_path, inbox,
     assert bag(read_late_messages(spark, stream)) == {late: 1}
 
 
+def test_health_counts_a_message_or_sets_it_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("k", 4_000, 7, offset=1), message("k", 3_999, 9, offset=2)
+    metrics = monitoring.health_table(spark, f"{tmp_path}/health")
+    with stopping(monitoring.start_batch_health(inbox.stream, metrics, stream)) as queries:
+        for rows in ([heartbeat(4_001)], [on_time, late, heartbeat(6_000)]):
+            inbox.send(rows, *queries)
+    assert bag(metrics.read(), "batch_ms", "received", "hits") == {(6_000, 1, 7): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
+def test_alerts_set_aside_a_message_whose_first_tick_was_judged(spark, tmp_path, inbox, stream):
+    accounts = spark.createDataFrame([("c", "free", None)], API_ACCOUNTS.schema)
+    limits = spark.createDataFrame([(1, "g", "free", 5, None)], RATE_LIMITS.schema)
+    on_time, late = message("g:c", 4_000, 7, offset=1), message("g:other", 3_999, 9, offset=2)
+    path = f"{tmp_path}/out"
+    queries = monitoring.start_limit_alerts(inbox.stream, accounts, limits, path, stream)
+    with stopping(queries):
+        for rows in ([heartbeat(4_001)], [on_time, late, heartbeat(6_000)]):
+            inbox.send(rows, *queries)
+    alerts = read_output(spark, path, monitoring.ALERT_SCHEMA)
+    assert bag(alerts) == {("g:c", 6_000, "raised", 7, 5): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
 def test_a_repeated_batch_takes_no_tokens_twice(spark, tmp_path, inbox, stream, run_with_crash):
     run_with_crash(
         lambda: limiting.start_token_bucket(inbox.stream, f"{tmp_path}/buckets", stream),
