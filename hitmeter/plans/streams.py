@@ -58,7 +58,7 @@ def stream_usage(
 ) -> DataFrame:
     """Stream every key's count at every tick, trailing zeros included, to `<output>/usage`."""
     output, stream = job_places(spark, output)
-    replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
+    replay = meter.replay_for_meter(_metered_columns(spark, data_dir), stream, settings)
     play(partial(meter.start_usage_table, replay.stream(), output, stream, settings), replay)
     return meter.read_usage_table(spark, output).drop("window_ms")
 
@@ -73,7 +73,7 @@ def write_counters(
     output, stream = job_places(spark, output)
     store = TableStore(spark, f"{output}/store")
     store.load(COUNTER_STORE.read(spark, data_dir))
-    meter.replay_into_store(REQUEST_MESSAGES.read(spark, data_dir), store, stream, settings)
+    meter.replay_into_store(_metered_columns(spark, data_dir), store, stream, settings)
     return store.documents()
 
 
@@ -86,7 +86,7 @@ def resume_usage(
 ) -> DataFrame:
     """Stop the meter at any instant and resume it, without losing or doubling a count."""
     output, stream = job_places(spark, output)
-    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    messages = _metered_columns(spark, data_dir)
     replay = Replay(spark, stream)
     start = partial(meter.start_usage_table, replay.stream(), output, stream, settings)
 
@@ -113,7 +113,7 @@ def resume_with_new_window(
     """Restart the meter with another window, with counts that are right from the next tick on."""
     output, stream = job_places(spark, output)
     changed = MeterSettings(new_window_ms, settings.slide_ms, settings.site)
-    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    messages = _metered_columns(spark, data_dir)
     replay = Replay(spark, stream)
     start = partial(meter.start_usage_table, replay.stream(), output, stream)
 
@@ -137,7 +137,7 @@ def merge_sources(
 ) -> DataFrame:
     """Merge one stream per receiver into a single stream of hits per key and batch."""
     output, stream = job_places(spark, output)
-    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    messages = _metered_columns(spark, data_dir, "receiver")
     replay = Replay.of(messages, stream, settings.slide_ms, lane="receiver")
     receivers = [replay.stream(receiver) for receiver in replay.lanes]
     merged = meter.merged_batches(receivers, stream, settings)
@@ -167,7 +167,7 @@ def stream_limit_alerts(
 ) -> DataFrame:
     """Raise an alert when a key's count goes over its limit, and clear it when it comes back."""
     output, stream = job_places(spark, output)
-    replay = meter.replay_for_meter(REQUEST_MESSAGES.read(spark, data_dir), stream, settings)
+    replay = meter.replay_for_meter(_metered_columns(spark, data_dir), stream, settings)
     accounts, limits = API_ACCOUNTS.read(spark, data_dir), RATE_LIMITS.read(spark, data_dir)
     path = f"{output}/alerts"
     inputs = (replay.stream(), accounts, limits)
@@ -183,7 +183,7 @@ def stream_usage_sessions(
 ) -> DataFrame:
     """Cut each key's traffic into bursts, each closed by more than a window of silence."""
     output, stream = job_places(spark, output)
-    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    messages = _metered_columns(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
     sessions = monitoring.usage_sessions(replay.stream(), stream, settings)
     return _played_into_table(sessions, f"{output}/sessions", stream, replay)
@@ -265,6 +265,12 @@ def stream_cross_site_view(
     return view.read()
 
 
+def _metered_columns(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """All messages, with only what counting needs, since a replay copies what it is given."""
+    messages = REQUEST_MESSAGES.read(spark, data_dir)
+    return messages.select("tracking_key", "payload", "arrival_ms", *more)
+
+
 def _played_into_table(
     rows: DataFrame, path: str, stream: StreamSettings, replay: Replay
 ) -> DataFrame:
