@@ -107,7 +107,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     offsets = messages.groupBy("topic_partition", "message_offset").agg(
         F.min("arrival_ms").alias("arrival_ms")
     )
-    before, after = F.col("message_offset"), F.col("next.message_offset")
+    before, after = F.col("message_offset"), F.col("next_message_offset")
     return (
         with_next(offsets, ["topic_partition"], "message_offset", OFFSETS_PER_BLOCK, ["arrival_ms"])
         .where(after - 1 > before)
@@ -117,7 +117,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             (after - 1).alias("last_missing"),
             (after - 1 - before).alias("missing_messages"),
             F.col("arrival_ms").alias("before_arrival_ms"),
-            F.col("next.arrival_ms").alias("after_arrival_ms"),
+            F.col("next_arrival_ms").alias("after_arrival_ms"),
         )
     )
 
@@ -138,11 +138,11 @@ def receiver_stalls(messages: DataFrame, settings: MeterSettings = DEFAULTS) ->
     slots = instants.groupBy("receiver", "slot_ms").agg(
         F.min("arrival_ms").alias("resumed_ms"), F.max("arrival_ms").alias("silent_from_ms")
     )
-    backlog_slots = F.array("next.slot_ms", F.col("next.slot_ms") + window_ms)
+    backlog_slots = F.array("next_slot_ms", F.col("next_slot_ms") + window_ms)
     stall = ("receiver", "silent_from_ms", "resumed_ms")
     stalls = (
         with_next(slots, ["receiver"], "slot_ms", HOUR_MS, ["resumed_ms"])
-        .withColumn("resumed_ms", F.col("next.resumed_ms"))
+        .withColumn("resumed_ms", F.col("next_resumed_ms"))
         .where(F.col("resumed_ms") - F.col("silent_from_ms") > window_ms)
         .select(*stall, F.explode(backlog_slots).alias("slot_ms"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.documents import DELETE, UPSERT, count_in, expiry, key_of, site_of
@@ -59,8 +59,8 @@ def with_counter_fields(documents: DataFrame) -> DataFrame:
 def live_periods(writes: DataFrame) -> DataFrame:
     """The period in which each upsert was its document, and whether it ended `by_delete`."""
     kept = last_writes(writes, ["doc_id", "tick_ms"])
-    to_ms = F.least("expires_ms", "next.tick_ms")
-    by_delete = (F.col("next.tick_ms") == to_ms) & (F.col("next.op") == DELETE)
+    to_ms = F.least("expires_ms", "next_tick_ms")
+    by_delete = (F.col("next_tick_ms") == to_ms) & (F.col("next_op") == DELETE)
     return (
         with_next(kept, ["doc_id"], "tick_ms", BLOCK_MS, ["op"])
         .where(F.col("expires_ms").isNotNull())
@@ -146,7 +146,7 @@ def outages(writes: DataFrame) -> DataFrame:
     )
     ticks = with_counter_fields(writes).select(*tick).distinct()
     resumptions = with_next(ticks, ["site"], "tick_ms", BLOCK_MS).select(
-        *tick, F.col("next.tick_ms").alias("resumed_ms")
+        *tick, F.col("next_tick_ms").alias("resumed_ms")
     )
     return (
         expiries.join(resumptions, tick)

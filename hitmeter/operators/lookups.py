@@ -12,17 +12,19 @@ from hitmeter.operators.history import last_writes, live_periods, with_counter_f
 from hitmeter.operators.limits import with_limit
 from hitmeter.operators.messages import asked_keys, call_asks
 from hitmeter.operators.ordered import each_tick, with_later_minimum
+from hitmeter.scratch import materialize_observed
 from hitmeter.settings import DEFAULT_SLIDE_MS
 
 # About as long as a counter keeps one value, so a call meets about one period per site.
 SLOT_MS = DEFAULT_SLIDE_MS
+LOOKUP = ("check_id", "check_ms", "request_group", "tracking_key")
 
 
 def counter_lookups(calls: DataFrame, writes: DataFrame) -> DataFrame:
     """For each call and group: the `sites` with a live counter, their sum and the oldest's age."""
-    periods = with_counter_fields(live_periods(_asked_for(writes, calls)))
     return (
-        _join_periods(_lookups(calls), periods, calls)
+        _Lookups.of(calls)
+        .with_live_counters(writes)
         .groupBy("check_id", "request_group")
         .agg(
             F.count("doc_id").alias("sites"),
@@ -38,8 +40,8 @@ def stale_reads(calls: DataFrame, writes: DataFrame) -> DataFrame:
     A write is true from its tick until the tick of any later write. It is seen from when it
     has been received until any later write has been, which may be never.
     """
-    visible_ms = F.greatest("tick_ms", "received_ms")
-    visible = _asked_for(writes, calls).withColumn("visible_ms", visible_ms)
+    lookups, visible_ms = _Lookups.of(calls), F.greatest("tick_ms", "received_ms")
+    visible = lookups.relevant(writes).withColumn("visible_ms", visible_ms)
     succeeded = with_later_minimum(
         last_writes(visible, ["doc_id", "tick_ms", "visible_ms"]),
         keys=["doc_id"],
@@ -63,7 +65,7 @@ def stale_reads(calls: DataFrame, writes: DataFrame) -> DataFrame:
         return F.sum(F.when(_called_within(from_ms, to_ms), F.col("hit_count")).otherwise(0))
 
     return (
-        _join_periods(_lookups(calls), periods, calls, "inner")
+        lookups.with_periods(periods, "inner")
         .groupBy("check_id", "request_group")
         .agg(
             total("tick_ms", "true_to_ms").alias("true_hits"),
@@ -91,9 +93,9 @@ def limit_decisions(
     )
     excess = F.zeroifnull(F.sum("hit_count")) + F.col("asked") - F.col("window_hits")
     worst_first = F.struct(-F.col("excess"), "request_group")
-    periods = with_counter_fields(live_periods(_asked_for(writes, calls)))
     denials = (
-        _join_periods(limited, periods, calls)
+        _Lookups(limited.select(*LOOKUP, "asked", "window_hits"))
+        .with_live_counters(writes)
         .groupBy("check_id", "request_group", "asked", "window_hits")
         .agg(excess.alias("excess"))
         .where(F.col("excess") > 0)
@@ -118,36 +120,48 @@ def limit_decisions(
     )
 
 
-def _lookups(calls: DataFrame) -> DataFrame:
-    keyed = asked_keys(calls).where(F.col("tracking_key").isNotNull())
-    return keyed.select("check_id", "check_ms", "request_group", "tracking_key").distinct()
+class _Lookups:
+    """Rows with a `tracking_key` and a `check_ms`, stored so that calls are unpacked only once."""
 
-
-def _asked_for(writes: DataFrame, calls: DataFrame) -> DataFrame:
-    """The writes to the keys that some call names."""
-    keys = asked_keys(calls).select("tracking_key").distinct()
-    return writes.join(keys, key_of(F.col("doc_id")) == F.col("tracking_key"), "semi")
-
-
-def _join_periods(
-    lookups: DataFrame, periods: DataFrame, calls: DataFrame, how: str = "left"
-) -> DataFrame:
-    """Join each lookup to the periods of its key that hold its `check_ms`.
-
-    The join is on key and time slot, so a hot key is spread over the cluster and a lookup is
-    never compared with its key's whole history. Slots are generated only from the first to the
-    last of the `calls`.
-    """
-    span = calls.agg(F.array(F.min("check_ms"), F.max("check_ms") + 1)).scalar()
-    slots = (floor_to(F.greatest("from_ms", span[0]), SLOT_MS), F.least("to_ms", span[1]))
-    slotted = each_tick(periods, SLOT_MS, "slot_ms", slots).withColumnRenamed("tracking_key", "key")
-    match = [
-        F.col("tracking_key") == F.col("key"),
-        floor_to("check_ms", SLOT_MS) == F.col("slot_ms"),
-        _called_within("from_ms", "to_ms"),
-    ]
-    # Spark takes exploded rows to be no more than their source, and would broadcast them.
-    return lookups.join(slotted.hint("merge"), match, how)
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows, span = materialize_observed(
+            rows, first=F.min("check_ms"), last=F.max("check_ms")
+        )
+        self._first_ms, self._last_ms = span["first"] or 0, span["last"] or 0
+
+    @classmethod
+    def of(cls, calls: DataFrame) -> _Lookups:
+        """One lookup for each call and each key that it names."""
+        return cls(asked_keys(calls).dropna(subset="tracking_key").select(*LOOKUP).distinct())
+
+    def relevant(self, writes: DataFrame) -> DataFrame:
+        """The writes to the keys that are looked up, as far as the last lookup."""
+        keys = self._rows.select("tracking_key").distinct()
+        in_time = writes.where(F.col("tick_ms") <= self._last_ms)
+        return in_time.join(keys, key_of(F.col("doc_id")) == F.col("tracking_key"), "semi")
+
+    def with_live_counters(self, writes: DataFrame) -> DataFrame:
+        """Each lookup with every counter of its key that was alive then, or else with nulls."""
+        return self.with_periods(with_counter_fields(live_periods(self.relevant(writes))), "left")
+
+    def with_periods(self, periods: DataFrame, how: str) -> DataFrame:
+        """Join each lookup to the periods of its key that hold its `check_ms`.
+
+        The join is on key and time slot, so a hot key is spread over the cluster and a lookup is
+        never compared with its key's whole history. Slots are generated only from the first
+        lookup to the last.
+        """
+        from_ms = floor_to(F.greatest("from_ms", F.lit(self._first_ms)), SLOT_MS)
+        to_ms = F.least("to_ms", F.lit(self._last_ms + 1))
+        slotted = each_tick(periods, SLOT_MS, "slot_ms", (from_ms, to_ms))
+        match = [
+            F.col("tracking_key") == F.col("key"),
+            floor_to("check_ms", SLOT_MS) == F.col("slot_ms"),
+            _called_within("from_ms", "to_ms"),
+        ]
+        # Spark takes exploded rows to be no more than their source, and would broadcast them.
+        offered = slotted.withColumnRenamed("tracking_key", "key").hint("merge")
+        return self._rows.join(offered, match, how)
 
 
 def _called_within(from_ms: str, to_ms: str) -> Column:

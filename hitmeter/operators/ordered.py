@@ -49,26 +49,27 @@ def each_tick(
 def with_next(
     rows: DataFrame, keys: Sequence[str], position: str, block_size: int, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `next`: a struct of `position` and `also` from the key's following row, if any.
+    """Add `next_<name>` for `position` and `also`: their values in the key's following row.
 
-    `position` is an integer column that is unique within a key.
+    `position` is an integer column that is unique within a key. Each block is lent the first row
+    of the key's next one, which an aggregate finds, so the rows themselves are sorted only once.
     """
-    following = F.lead(F.struct(position, *also))
+    own_block = floor_to(position, block_size)
+    blocked = rows.withColumn("_block", own_block)
+    lent = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.min(position).alias(position), *(F.min_by(c, position).alias(c) for c in also))
+        .withColumn("_block", F.lag("_block").over(Window.partitionBy(*keys).orderBy("_block")))
+        .dropna(subset="_block")
+    )
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    linked = (
-        _in_blocks(rows, keys, position, block_size)
-        .withColumns({"next": following.over(in_block), "_place": F.row_number().over(in_block)})
+    return (
+        blocked.unionByName(lent, allowMissingColumns=True)
+        .repartition(*keys, "_block")
+        .withColumns({f"next_{name}": F.lead(name).over(in_block) for name in (position, *also)})
+        .where(F.col("_block") == own_block)
         .drop("_block")
     )
-    ends_block = F.col("next").isNull()
-    block_ends = (
-        linked.where(ends_block | (F.col("_place") == 1))
-        .withColumn("_beyond", following.over(Window.partitionBy(*keys).orderBy(position)))
-        .where(ends_block)
-        .withColumn("next", F.col("_beyond"))
-        .drop("_beyond")
-    )
-    return linked.where(~ends_block).unionByName(block_ends).drop("_place")
 
 
 def join_touching(

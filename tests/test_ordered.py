@@ -38,9 +38,9 @@ def test_each_tick_covers_long_short_and_empty_periods(spark):
 def test_with_next(spark, series, block_size):
     linked = ordered.with_next(as_frame(spark, series), ["key"], "at", block_size, ["value"])
     assert bag(linked) == Counter(
-        (key, *pair, following)
+        (key, *pair, *following)
         for key, pairs in series.items()
-        for pair, following in zip(pairs, [*pairs[1:], None])
+        for pair, following in zip(pairs, [*pairs[1:], (None, None)])
     )
 
 

@@ -72,6 +72,19 @@ def test_requests_and_quarantine_come_from_one_parse(spark, small_dir, monkeypat
     assert plans.count("FileScan") == plans.count("Generate") == 1
 
 
+def test_a_history_is_ordered_once_and_its_blocks_are_linked_by_two_columns(plan_of):
+    plan = plan_of(store.counters_as_of)
+    assert plan.count("Window [lead(") == 1
+    assert "struct<doc_id:string,tick_ms:bigint>" in re.findall("ReadSchema: (.*)", plan)
+
+
+@pytest.mark.parametrize("job", [store.counter_lookups, store.limit_decisions])
+def test_lookups_unpack_the_calls_once_and_skip_later_writes_in_the_scan(plan_of, job):
+    plan = plan_of(job)
+    assert "asks" not in plan
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(tick_ms", plan)
+
+
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(capacity.top_keys_per_tick))
 
