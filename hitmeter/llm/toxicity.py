@@ -1,7 +1,8 @@
 """A toxicity classifier that is penalised for reacting to the group that a sentence names.
 
 The model is a sparse logistic regression on the presence of words, of their beginnings and
-endings, and of word pairs. Its weights cannot be negative, so no amount of harmless text can
+endings, and of word pairs. A feature's second occurrence has a weight of its own, which tells a
+stray match from abuse that goes on. Weights cannot be negative, so no amount of harmless text can
 hide an insult.
 
 Groups are often named in abuse, so a plain classifier learns their names as signs of it. Here
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from hitmeter.llm.arrays import GOLDEN, extend_hash, owners_of
+from hitmeter.llm.arrays import GOLDEN, extend_hash, owners_of, ranges
 from hitmeter.llm.texts import LETTER_OR_DIGIT, Words, map_texts, text_slices
 from hitmeter.llm.training import LabelledSample, sigmoid
 
@@ -41,6 +42,8 @@ IDENTITY_TERMS = (
 )
 
 AFFIX_BYTES = (4, 5, 6, 7)
+# So many of a feature's occurrences in one text count, each as a *cue* with its own weight.
+CUES_PER_FEATURE = 2
 LEAST_RIDGE = 0.01
 LOOKUP_BITS = 18
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
@@ -68,15 +71,15 @@ class Training:
 
 
 class Presence(NamedTuple):
-    """Distinct pairs of a text and a feature that it has, both as positions."""
+    """Distinct pairs of a text and a cue that it has, both as positions."""
 
     texts: np.ndarray
-    features: np.ndarray
+    cues: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature hashes in ascending order, their weights, and the log-odds of a text without any."""
+    """Ascending feature hashes, the weights of their cues, and the log-odds of a text with none."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -102,7 +105,9 @@ class ToxicityModel:
         found = presence(sample.texts, features)
         ridges = LEAST_RIDGE + (training.chance_evidence / np.maximum(evidence, 1e-3)) ** 4
         weights, bias = _descend(found, sample.labels, changes, ridges, training)
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        by_feature = weights.reshape(-1, CUES_PER_FEATURE)
+        used = by_feature.any(axis=1)
+        return cls(features[used], by_feature[used].ravel(), bias)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of its words. Null reads as empty."""
@@ -111,7 +116,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """What `score` gives, for a column of texts in memory."""
         found = presence(texts, self.features)
-        evidence = np.bincount(found.texts, self.weights[found.features], len(texts))
+        evidence = np.bincount(found.texts, self.weights[found.cues], len(texts))
         return sigmoid(self.bias + evidence)
 
 
@@ -126,7 +131,7 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tupl
 
 
 def presence(texts: pa.Array, features: np.ndarray) -> Presence:
-    """Find which of the sorted `features` each text has."""
+    """Find which cues of the sorted `features` each text has. A feature's cues are neighbours."""
     may_be_known = np.zeros(1 << LOOKUP_BITS, bool)
     may_be_known[features >> 64 - LOOKUP_BITS] = True
     pairs = [np.zeros(0, np.int64)]
@@ -134,8 +139,10 @@ def presence(texts: pa.Array, features: np.ndarray) -> Presence:
         likely = np.flatnonzero(may_be_known.take((hashes >> 64 - LOOKUP_BITS).view(np.int64)))
         places = np.searchsorted(features, hashes[likely]).clip(max=len(features) - 1)
         known = features[places] == hashes[likely]
-        pairs.append(np.unique(owners[likely[known]] * len(features) + places[known]))
-    return Presence(*np.divmod(np.concatenate(pairs), max(1, len(features))))
+        occurrences = owners[likely[known]] * len(features) + places[known]
+        found, times = np.unique(occurrences, return_counts=True)
+        pairs.append(ranges(found * CUES_PER_FEATURE, np.minimum(times, CUES_PER_FEATURE)))
+    return Presence(*np.divmod(np.concatenate(pairs), max(1, CUES_PER_FEATURE * len(features))))
 
 
 def _features_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,40 +163,52 @@ def _features_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _promising_features(sample: LabelledSample, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two or more toxic texts that lean most to them, and the evidence for that."""
+    """The features of two or more toxic texts that lean most to them, and each cue's evidence."""
     toxic = sample.labels >= 0.5
     seen = [np.zeros(0, np.uint64)]
     for owners, hashes in _features_of(sample.texts.filter(toxic)):
         seen.append(hashes[np.unique(extend_hash(hashes, owners), return_index=True)[1]])
     seen = np.concatenate(seen)
     seen.sort()
-    features, further = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
+    features = np.unique(seen[1:][seen[1:] == seen[:-1]])
+    del seen
 
-    in_toxic, in_clean = further + 1, np.zeros(len(features), np.int64)
+    observed = np.zeros((2, CUES_PER_FEATURE * len(features)), np.int32)
     for part in text_slices(sample.texts):
-        found = presence(sample.texts[part].filter(~toxic[part]), features)
-        in_clean += np.bincount(found.features, minlength=len(features))
+        found = presence(sample.texts[part], features)
+        in_toxic = toxic[part][found.texts]
+        for counts, cues in zip(observed, (found.cues[in_toxic], found.cues[~in_toxic])):
+            counts += np.bincount(cues, minlength=len(counts))
 
     shares = np.array([toxic.sum(), (~toxic).sum()]) / max(1, len(toxic))
-    leaning = np.flatnonzero(in_toxic * shares[1] > in_clean * shares[0])
-    observed = np.array([in_toxic, in_clean])[:, leaning]
-    expected = np.outer(shares, observed.sum(axis=0))
-    evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    return features[leaning[best]], evidence[best]
+    evidence = _evidence(observed, shares).reshape(-1, CUES_PER_FEATURE)
+    best = np.sort(np.argsort(-evidence.max(axis=1), kind="stable")[:limit])
+    best = best[evidence[best].any(axis=1)]
+    return features[best], evidence[best].ravel()
+
+
+def _evidence(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios of counts in toxic and in clean texts; 0 unless they lean to toxic."""
+    evidence = np.zeros(observed.shape[1])
+    leaning = np.flatnonzero(observed[0] * shares[1] > observed[1] * shares[0])
+    counts = observed[:, leaning]
+    expected = np.outer(shares, counts.sum(axis=0))
+    evidence[leaning] = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    return evidence
 
 
 class _Changes(NamedTuple):
-    """A sparse matrix of the features that each swap adds or removes, scaled by its share."""
+    """A sparse matrix of the cues that each swap adds or removes, scaled by its share."""
 
     swaps: np.ndarray
-    features: np.ndarray
+    cues: np.ndarray
     values: np.ndarray
 
 
 def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[str]]) -> _Changes:
     any_term = rf"\b({'|'.join(re.escape(term) for terms in groups for term in terms)})\b"
     parts, swap_count = [_Changes(*np.zeros((3, 0), np.int64))], 0
+    cue_count = max(1, CUES_PER_FEATURE * len(features))
     for part in text_slices(texts):
         naming = pc.match_substring_regex(texts[part], any_term, ignore_case=True)
         before, after, shares = [], [], []
@@ -199,9 +218,9 @@ def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[st
                 after += others
                 shares += [1 / len(others) for _ in others]
         sides = (presence(pa.array(side, pa.string()), features) for side in (before, after))
-        old, new = (found.texts * len(features) + found.features for found in sides)
+        old, new = (found.texts * cue_count + found.cues for found in sides)
         for sign, cells in ((1, np.setdiff1d(new, old)), (-1, np.setdiff1d(old, new))):
-            swaps, changed = np.divmod(cells, max(1, len(features)))
+            swaps, changed = np.divmod(cells, cue_count)
             parts.append(_Changes(swap_count + swaps, changed, sign * np.sqrt(shares)[swaps]))
         swap_count += len(shares)
     return _Changes(*map(np.concatenate, zip(*parts)))
@@ -210,27 +229,27 @@ def _changes(texts: pa.Array, features: np.ndarray, groups: Sequence[Sequence[st
 def _descend(
     found: Presence, labels: np.ndarray, changes: _Changes, ridges: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Coordinate descent with bounded Newton steps, steepest feature first."""
+    """Coordinate descent with bounded Newton steps, steepest cue first."""
     count = len(ridges)
-    texts_of = _by_feature(found.texts, found.features, count)
-    swaps_of = _by_feature(changes.swaps, changes.features, count)
-    values_of = _by_feature(changes.values, changes.features, count)
+    texts_of = _by_cue(found.texts, found.cues, count)
+    swaps_of = _by_cue(changes.swaps, changes.cues, count)
+    values_of = _by_cue(changes.values, changes.cues, count)
     weights, shifts = np.zeros(count), np.zeros(changes.swaps.max(initial=-1) + 1)
     # The bias also sees a fraction of a clean and of a toxic text, which keeps it finite.
     prior_toxic, prior_all = 0.1, 1.0
     bias = np.log((labels.sum() + prior_toxic) / ((1 - labels).sum() + prior_all - prior_toxic))
     logits = np.full(len(labels), bias)
     for _ in range(training.sweeps):
-        slopes = np.bincount(found.features, (sigmoid(logits) - labels)[found.texts], count)
+        slopes = np.bincount(found.cues, (sigmoid(logits) - labels)[found.texts], count)
         movable = np.flatnonzero((weights > 0) | (slopes < 0))
-        for feature in movable[np.argsort(slopes[movable], kind="stable")]:
-            texts, swaps, values = texts_of[feature], swaps_of[feature], values_of[feature]
+        for cue in movable[np.argsort(slopes[movable], kind="stable")]:
+            texts, swaps, values = texts_of[cue], swaps_of[cue], values_of[cue]
             fitted = sigmoid(logits[texts])
             slope = (fitted - labels[texts]).sum() + 2 * training.fairness * values @ shifts[swaps]
             curvature = fitted @ (1 - fitted) + 2 * training.fairness * values @ values
-            weight, ridge = weights[feature], ridges[feature]
+            weight, ridge = weights[cue], ridges[cue]
             step = max(_newton_step(slope + ridge * weight, curvature + ridge), -weight)
-            weights[feature] += step
+            weights[cue] += step
             logits[texts] += step
             shifts[swaps] += step * values
         fitted, blank = sigmoid(logits), sigmoid(bias)
@@ -247,6 +266,6 @@ def _newton_step(slope: float, curvature: float, limit: float = 3.0) -> float:
     return min(limit, max(-limit, -slope / (curvature + 1e-9)))
 
 
-def _by_feature(values: np.ndarray, features: np.ndarray, count: int) -> list[np.ndarray]:
-    in_order = values[np.argsort(features, kind="stable")]
-    return np.split(in_order, np.cumsum(np.bincount(features, minlength=count)))
+def _by_cue(values: np.ndarray, cues: np.ndarray, count: int) -> list[np.ndarray]:
+    in_order = values[np.argsort(cues, kind="stable")]
+    return np.split(in_order, np.cumsum(np.bincount(cues, minlength=count)))

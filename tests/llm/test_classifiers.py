@@ -136,3 +136,15 @@ def test_an_insult_cannot_be_hidden_in_a_long_text():
     model = ToxicityModel.from_sample(sample_of(examples))
     clean, toxic = model.probabilities(pa.array([long, f"{long} YOU MORON!"]))
     assert clean < 0.1 and toxic > 0.9
+
+
+def test_a_stray_match_is_told_from_abuse_that_goes_on():
+    # A made-up stem, which begins one word of some clean texts and three of every toxic one.
+    def text(seed, times):
+        return prose(seed, 30) + "".join(f" grunk{prose(seed + 999 * n, 1)}" for n in range(times))
+
+    examples = [(text(n, (3, 1, 0, 0)[n % 4]), n % 4 == 0) for n in range(400)]
+    model = ToxicityModel.from_sample(sample_of(examples))
+    for times, is_toxic in ((0, False), (1, False), (2, True), (9, True)):
+        scores = model.probabilities(pa.array([text(n, times) for n in range(400, 440)]))
+        assert set(scores >= jobs.THRESHOLD) == {is_toxic}
