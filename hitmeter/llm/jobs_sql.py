@@ -17,3 +17,28 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 10
 """
+
+URL_VERDICTS = """
+WITH located AS (
+    SELECT row_number() OVER () AS page, page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+),
+sites (verdict, site, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+),
+spam (place, part) AS (
+    VALUES (1, 'casino'), (2, '-bets.'), (3, '-pills.'), (4, '.adult-x'), (5, 'porn'),
+           (6, '.ads.'), (7, '.ads-'), (8, '.spam-')
+)
+SELECT page_id, host, path, site || prefix AS rule,
+       coalesce(verdict, if(part IS NULL, 'allow', 'block')) AS verdict,
+       if(site IS NULL, '*' || part || '**', NULL) AS spam_pattern
+FROM located
+LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+LEFT JOIN spam ON contains('.' || host, part)
+QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(site || prefix) DESC, place) = 1
+"""

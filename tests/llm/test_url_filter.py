@@ -7,8 +7,9 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from hitmeter.llm import jobs, url_filter
+from hitmeter.llm import jobs, jobs_sql, url_filter
 from hitmeter.llm.url_filter import GlobAutomaton, Rule
+from tests.llm.support import sql_rows
 from tests.support import bag, write_parquet
 
 PAGES = "page_id BIGINT, url STRING, host INT, judged INT"
@@ -66,3 +67,8 @@ def test_the_longest_rule_decides_and_then_the_spam_list(spark, tmp_path, copies
     judged = jobs.url_verdicts(spark, str(tmp_path)).drop("spam_pattern")
     expected = [(number or None, *case[1:]) for number, case in enumerate(VERDICTS)]
     assert bag(judged) == Counter(expected * copies)
+
+
+def test_the_job_agrees_with_plain_string_matching(spark, medium_dir):
+    expected = sql_rows(medium_dir, jobs_sql.URL_VERDICTS)
+    assert bag(jobs.url_verdicts(spark, medium_dir)) == Counter(expected)
