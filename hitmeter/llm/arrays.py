@@ -79,3 +79,9 @@ def each_list(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """An Arrow column of lists without nulls, as one NumPy view per row."""
     sizes, values = flat_lists(column)
     return np.split(values, np.cumsum(sizes))[:-1]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.llm.alignment import is_similar
-from hitmeter.llm.arrays import each_list, flat_lists, owners_of, ranges, slices_of_weight
+from hitmeter.llm.arrays import (
+    each_list,
+    flat_lists,
+    owners_of,
+    ranges,
+    release_memory,
+    slices_of_weight,
+)
 from hitmeter.llm.order_minhash import OrderMinHash, hashed_words
 from hitmeter.llm.partitioning import stored_for_join
 from hitmeter.llm.texts import map_texts, text_or_empty
@@ -239,7 +246,9 @@ def _in_slices(function: Callable[..., pa.Array], result: str, *lists: str) -> C
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(column.value_lengths().to_numpy() + 1 for column in columns)
         parts = slices_of_weight(sizes, TILE_WORDS)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        values = [function(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(values)
 
     return F.arrow_udf(apply, result)(*lists)
 

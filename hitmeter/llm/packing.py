@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmeter.llm.arrays import bounds_of, slices_of_weight
+from hitmeter.llm.arrays import bounds_of, release_memory, slices_of_weight
 from hitmeter.llm.texts import SLICE_BYTES, bytes_of, text_or_empty
 from hitmeter.llm.tokenizing import Encoder, encoder_for, read_tokenizer
 from hitmeter.shipping import ship_package
@@ -193,6 +193,7 @@ def _encoded(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[P
         stops = (ends + np.arange(1, len(ends) + 1)).tolist()
         for doc_id, first, stop in zip(doc_ids[rows], [0, *stops], stops):
             yield Piece(doc_id, 0, stop - first, ids[first:stop], bears_loss[first:stop])
+    release_memory()
 
 
 def _as_batches(sequences: Iterable[tuple[int, list[Piece]]]) -> Iterator[pa.RecordBatch]:

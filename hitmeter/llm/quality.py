@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from hitmeter.llm.arrays import bounds_of, owners_of, ranges
+from hitmeter.llm.arrays import bounds_of, owners_of, ranges, release_memory
 from hitmeter.llm.texts import bytes_of, map_texts
 from hitmeter.llm.training import Adam, LabelledSample, sigmoid
 
@@ -85,7 +85,10 @@ class ByteConvNet(NamedTuple):
         nothing to learn, and every text gets the same score: low if all are bad, else high.
         """
         sample = LabelledSample.draw(documents, labels, training.max_rows, training.max_bytes)
-        return cls.from_sample(sample, training)
+        model = cls.from_sample(sample, training)
+        del sample
+        release_memory()
+        return model
 
     @classmethod
     def from_sample(cls, sample: LabelledSample, training: Training = Training()) -> ByteConvNet:

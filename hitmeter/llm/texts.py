@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hitmeter.llm.arrays import bounds_of, extend_hash, ranges, scramble, slices_of_weight
+from hitmeter.llm.arrays import (
+    bounds_of,
+    extend_hash,
+    ranges,
+    release_memory,
+    scramble,
+    slices_of_weight,
+)
 from hitmeter.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
@@ -38,7 +45,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result: str, text: Colum
     ship_package(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        values = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        release_memory()
+        return values
 
     return F.arrow_udf(apply, result)(text_or_empty(text))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from hitmeter.llm.arrays import GOLDEN, extend_hash, owners_of, ranges
+from hitmeter.llm.arrays import GOLDEN, extend_hash, owners_of, ranges, release_memory
 from hitmeter.llm.texts import LETTER_OR_DIGIT, Words, map_texts, text_slices
 from hitmeter.llm.training import LabelledSample, sigmoid
 
@@ -95,7 +95,10 @@ class ToxicityModel:
         nothing to learn, and every text gets the same score: high if all are toxic, else low.
         """
         sample = LabelledSample.draw(documents, labels, training.max_rows, training.max_bytes)
-        return cls.from_sample(sample, training)
+        model = cls.from_sample(sample, training)
+        del sample
+        release_memory()
+        return model
 
     @classmethod
     def from_sample(cls, sample: LabelledSample, training: Training = Training()) -> ToxicityModel:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmeter.llm.arrays import release_memory
 from hitmeter.llm.texts import text_or_empty
 
 # No text may take more than this share of a sample's bytes.
@@ -60,7 +61,7 @@ class LabelledSample:
         texts = rows["text"].combine_chunks(pa.system_memory_pool())
         sample = cls(texts, rows["label"].to_numpy().copy())
         del rows
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return sample
 
 
