@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 from hitmeter.llm import varints
 from hitmeter.llm.arrays import bounds_of, extend_hash, ranges, run_starts
 from hitmeter.llm.backoff_automaton import END, BackoffAutomaton, Grams, Smoothing
-from hitmeter.llm.partitioning import tasks_for
+from hitmeter.llm.partitioning import tasks_for, told_apart
 from hitmeter.llm.texts import Words, map_texts
 from hitmeter.scratch import materialize_observed
 
 BLOCK_TOKENS = 750_000
+# The repeats of one row stay together unless they would fill more than this share of a block.
+CROWD_SHARE = 1 / 8
 # Longer n-grams go by fingerprints, of which there are this many for each token of the corpus.
 # So at any size, under one lookup in a million gets the count of another n-gram.
 FINGERPRINTS_PER_TOKEN = 1_000_000
@@ -61,29 +64,15 @@ def score_texts(
     spark = documents.sparkSession
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     rows = documents.select(doc_id, trains.eqNullSafe(True).alias("trains"), "text")
-    length = map_texts(lambda texts: pa.array(Words.of(texts).counts + 1), "BIGINT", "text")
-    tokens, train_tokens = (
-        rows.select("trains", length.alias("length"))
-        .agg(F.sum("length"), F.zeroifnull(F.sum(F.when(F.col("trains"), F.col("length")))))
-        .first()
-    )
-    blocks = math.ceil((tokens or 1) / block_tokens)
-    divisor = max(1, 2**64 // max(MIN_FINGERPRINTS, (tokens or 1) * FINGERPRINTS_PER_TOKEN))
+    rows, blocks, tokens, train_tokens = Corpus.in_blocks(rows, block_tokens)
+    divisor = max(1, 2**64 // max(MIN_FINGERPRINTS, tokens * FINGERPRINTS_PER_TOKEN))
     model = _Model(order, smoothing, train_tokens, math.ceil(blocks / 2), divisor)
 
     def dealt(frame: DataFrame, *keys: str) -> DataFrame:
         return frame.repartition(tasks_for(spark, 4 * blocks), *keys)
 
     # Both passes over the texts read this one shuffle, of which they are the largest part.
-    texts = dealt(
-        rows.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-            "doc_id",
-            "trains",
-            map_texts(_compressed, "BINARY", "text").alias("text"),
-        ),
-        "block",
-    )
+    texts = dealt(rows.withColumn("text", map_texts(_compressed, "BINARY", "text")), "block")
 
     def by_block(frame: DataFrame) -> GroupedData:
         return frame.toDF(*frame.columns).groupBy("block")
@@ -115,6 +104,35 @@ def score_texts(
     )
 
 
+class Corpus(NamedTuple):
+    """Rows of `block`, `doc_id`, `trains` and `text`, and how many blocks and tokens they make."""
+
+    rows: DataFrame
+    blocks: int
+    tokens: int
+    train_tokens: int
+
+    @classmethod
+    def in_blocks(cls, rows: DataFrame, block_tokens: int) -> Corpus:
+        """Deal whole texts into blocks of about `block_tokens`, however often a row is repeated."""
+        rows = rows.withColumn("lot", F.xxhash64("doc_id", "text"))
+        length = map_texts(lambda texts: pa.array(Words.of(texts).counts + 1), "BIGINT", "text")
+        is_crowd = (F.count("*") > 1) & (F.sum("length") > CROWD_SHARE * block_tokens)
+        lots, figures = materialize_observed(
+            rows.select("lot", "trains", length.alias("length"))
+            .groupBy("lot", "trains")
+            .agg(F.sum("length").alias("tokens"), is_crowd.alias("is_crowd")),
+            tokens=F.zeroifnull(F.sum("tokens")),
+            train_tokens=F.zeroifnull(F.sum(F.when(F.col("trains"), F.col("tokens")))),
+            crowds=F.count_if("is_crowd"),
+        )
+        if figures["crowds"]:
+            rows = told_apart(rows, lots.where("is_crowd"), "lot")
+        blocks = max(1, math.ceil(figures["tokens"] / block_tokens))
+        dealt = rows.select(F.pmod("lot", F.lit(blocks)).alias("block"), "doc_id", "trains", "text")
+        return cls(dealt, blocks, figures["tokens"], figures["train_tokens"])
+
+
 def _compressed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array(map(compress, texts.cast(pa.large_binary()).to_pylist()), pa.binary())

@@ -1,4 +1,4 @@
-"""How many tasks a step gets, and when a table may be broadcast."""
+"""How many tasks a step gets, when a table may be broadcast, and how repeated rows are spread."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from hitmeter.scratch import materialize_observed
 
 MAX_BROADCAST_ROWS = 400_000
 TASKS_PER_CORE = 4
+REPEATS_PER_RUN = 8_192
 
 
 def tasks_for(spark: SparkSession, groups: int | None = None) -> int:
@@ -28,3 +29,23 @@ def stored_for_join(keys: DataFrame) -> DataFrame:
     """
     stored, figures = materialize_observed(keys, count=F.count("*"))
     return F.broadcast(stored) if figures["count"] <= MAX_BROADCAST_ROWS else stored
+
+
+def told_apart(rows: DataFrame, crowds: DataFrame, key: str) -> DataFrame:
+    """The same rows, where each one whose hash `key` is among `crowds` has a hash of its own.
+
+    Equal rows are counted before the shuffle and then numbered, in runs that all tasks share.
+    Unlike a random salt, that gives the same hashes when a lost task is run again.
+    """
+    crowds, first = stored_for_join(crowds.select(key)), F.col("_first")
+    last = F.least("_repeats", first + REPEATS_PER_RUN - 1)
+    numbered = (
+        rows.join(crowds, key, "semi")
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("_repeats"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_repeats", F.lit(REPEATS_PER_RUN))))
+        .repartition(tasks_for(rows.sparkSession), key, first)
+        .withColumn("_number", F.explode(F.sequence(first, last)))
+        .withColumn(key, F.xxhash64(key, "_number"))
+    )
+    return numbered.select(rows.columns).unionByName(rows.join(crowds, key, "anti"))

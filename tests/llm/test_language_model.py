@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hitmeter.llm import jobs, varints
+from hitmeter.llm import jobs, partitioning, varints
 from hitmeter.llm.backoff_automaton import Smoothing
-from hitmeter.llm.language_model import score_texts
+from hitmeter.llm.language_model import Corpus, score_texts
 from tests.llm.support import DOCUMENTS, fold_of, prose, table_rows
+from tests.support import bag
 
 END = None
 
@@ -80,6 +81,18 @@ def test_many_blocks_and_odd_rows_score_as_defined(spark, order):
     assert_scores(scored, rows, PlainModel([text for _, trains, text in rows if trains], order))
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "REPEATS_PER_RUN", 64)
+    rows = [(n, n % 4 != 1, prose(n, 9)) for n in range(300)]
+    rows += [rows[0]] * 640 + [(None, False, prose(1, 9))] * 260
+    table = spark.createDataFrame(rows, "doc_id BIGINT, trains BOOLEAN, text STRING")
+    corpus = Corpus.in_blocks(table, block_tokens=1_000)
+    sizes = bag(corpus.rows, "block")
+    assert sizes.total() == len(rows) and max(sizes.values()) < 1.5 * len(rows) / corpus.blocks
+    scored = score_texts(table, F.col("trains"), block_tokens=1_000)
+    assert_scores(scored, rows, PlainModel([text for _, trains, text in rows if trains], 3))
+
+
 def test_the_job_scores_as_defined_and_beats_unigrams_on_held_out_text(spark, small_dir):
     documents = table_rows(small_dir, "documents")
     rows = [(row["doc_id"], fold_of(row["doc_id"], 7) == 2, row["text"]) for row in documents]
