@@ -140,8 +140,9 @@ def merge_sources(
     messages = _metered_columns(spark, data_dir, "receiver")
     replay = Replay.of(messages, stream, settings.slide_ms, lane="receiver")
     receivers = [replay.stream(receiver) for receiver in replay.lanes]
-    merged = meter.merged_batches(receivers, stream, settings)
-    return _played_into_table(merged, f"{output}/batches", stream, replay)
+    merged, path = meter.merged_batches(receivers, stream, settings), f"{output}/batches"
+    play(lambda: [append_to_table(merged, path, stream, "output")], replay)
+    return read_output(spark, path, merged.schema)
 
 
 def stream_batch_health(
@@ -185,8 +186,9 @@ def stream_usage_sessions(
     output, stream = job_places(spark, output)
     messages = _metered_columns(spark, data_dir)
     replay = Replay.of(messages, stream, settings.slide_ms, run_on_ms=settings.window_ms)
-    sessions = monitoring.usage_sessions(replay.stream(), stream, settings)
-    return _played_into_table(sessions, f"{output}/sessions", stream, replay)
+    path = f"{output}/sessions"
+    play(partial(monitoring.start_usage_sessions, replay.stream(), path, stream, settings), replay)
+    return read_output(spark, path, monitoring.SESSION_SCHEMA)
 
 
 def stream_unreported_checks(
@@ -269,10 +271,3 @@ def _metered_columns(spark: SparkSession, data_dir: str, *more: str) -> DataFram
     """All messages, with only what counting needs, since a replay copies what it is given."""
     messages = REQUEST_MESSAGES.read(spark, data_dir)
     return messages.select("tracking_key", "payload", "arrival_ms", *more)
-
-
-def _played_into_table(
-    rows: DataFrame, path: str, stream: StreamSettings, replay: Replay
-) -> DataFrame:
-    play(lambda: [append_to_table(rows, path, stream, "output")], replay)
-    return read_output(rows.sparkSession, path, rows.schema)

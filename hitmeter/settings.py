@@ -77,7 +77,7 @@ class StreamSettings:
             the cores of a single machine. The first run fixes it for the life of the checkpoint.
         name: Prefix of the query names shown in progress reports.
         late_output: Folder for the messages that come later than `lateness_ms` allows; if None,
-            `late` in the checkpoint.
+            `late` in the checkpoint. Late calls go to that path followed by `_calls`.
         in_order: Whether no row can be late, as in a replay or on the wall clock. Then none are
             looked for.
         clock_shift_ms: Is added to every time that Spark's watermark sees. That starts in 1970,

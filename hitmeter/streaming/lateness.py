@@ -1,13 +1,14 @@
-"""Keeping the messages that come after their window has closed.
+"""Keeping the rows that come after their window has closed.
 
 Spark's stateful operators drop such rows and only count them. Here a query's input travels
 beside its results, through the same micro-batches, and is held against the very watermark that
-Spark used. So a message is either counted in full or found in the side output.
+Spark used. So a row is either counted in full or found in the side output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.functions.ticks import tick_after
 from hitmeter.settings import StreamSettings
-from hitmeter.sources.tables import REQUEST_MESSAGES
+from hitmeter.sources.tables import LIMIT_CHECKS, REQUEST_MESSAGES
+from hitmeter.streaming.clock import without_heartbeats
 from hitmeter.streaming.running import (
     cached,
     for_every_batch,
@@ -26,48 +28,91 @@ from hitmeter.streaming.running import (
 
 Handler = Callable[[DataFrame, int], None]
 
+RESULTS, MESSAGES, CALLS = "results", "messages", "calls"
 
-def start_with_side_output(
+
+@dataclass(frozen=True)
+class Watched:
+    """An input of a query, and for each row the instant from which it would come too late."""
+
+    kind: str
+    rows: DataFrame
+    closes_ms: Column
+
+    @classmethod
+    def messages(cls, messages: DataFrame, closes_ms: Column) -> Watched:
+        """Messages of the request topic. Heartbeats are never late."""
+        return cls(MESSAGES, without_heartbeats(messages), closes_ms)
+
+    @classmethod
+    def calls(cls, calls: DataFrame, closes_ms: Column) -> Watched:
+        """Calls to the limiter. Heartbeats, which have no id, are never late."""
+        return cls(CALLS, calls.where(F.isnotnull("check_id")), closes_ms)
+
+
+def start_watched(
     results: DataFrame,
-    messages: DataFrame,
+    inputs: Sequence[Watched],
     handle: Handler,
     stream: StreamSettings,
     role: str,
-    window_ms: int,
+    mode: str = "append",
     acknowledge: Handler | None = None,
 ) -> StreamingQuery:
-    """Start `for_every_batch` on results that tumbling windows of `window_ms` make of messages.
+    """Start `for_every_batch` on results, and set aside the late rows of each of their inputs.
 
     `acknowledge`, if given, gets each micro-batch's messages once its results have been handled.
     """
     if stream.in_order and not acknowledge:
-        return for_every_batch(results, handle, stream, role)
-    spark = results.sparkSession
-
-    def is_late(batch_id: int) -> Column:
-        closed_ms = watermark_ms(spark, stream, role, batch_id - 1)
-        return tick_after("message.arrival_ms", window_ms) <= closed_ms
+        return for_every_batch(results, handle, stream, role, mode)
+    spark, kinds = results.sparkSession, [watched.kind for watched in inputs]
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        is_result, is_message = F.isnotnull("result"), F.isnotnull("message.message_offset")
-        late = is_message & is_late(batch_id)
-        with cached(batch.where(is_result | (is_message if acknowledge else late))) as rows:
-            if rows.where(late).count():
-                write_batch_output(rows.where(late).select("message.*"), _path(stream), batch_id)
-            handle(rows.where(is_result).select("result.*"), batch_id)
+        is_late = F.col("closes_ms") <= watermark_ms(spark, stream, role, batch_id - 1)
+        with cached(batch if acknowledge else batch.where(F.isnotnull(RESULTS) | is_late)) as rows:
+            late = rows.where(is_late)
+            for kind, count in zip(kinds, late.agg(*map(F.count, kinds)).first()):
+                if count:
+                    write_batch_output(_of_kind(late, kind), _path(stream, kind), batch_id)
+            handle(_of_kind(rows, RESULTS), batch_id)
             if acknowledge:
-                acknowledge(rows.where(is_message).select("message.*"), batch_id)
+                acknowledge(_of_kind(rows, MESSAGES), batch_id)
 
-    both = results.select(F.struct("*").alias("result")).unionByName(
-        messages.select(F.struct("*").alias("message")), allowMissingColumns=True
-    )
-    return for_every_batch(both, split, stream, role)
+    together = results.select(F.struct("*").alias(RESULTS))
+    for watched in inputs:
+        packed = F.struct("*").alias(watched.kind), watched.closes_ms.alias("closes_ms")
+        together = together.unionByName(watched.rows.select(*packed), allowMissingColumns=True)
+    return for_every_batch(together, split, stream, role, mode)
+
+
+def start_with_side_output(
+    results: DataFrame,
+    messages: DataFrame,
+    handle: Handler,
+    stream: StreamSettings,
+    role: str,
+    window_ms: int,
+    acknowledge: Handler | None = None,
+) -> StreamingQuery:
+    """`start_watched` for results that tumbling windows of `window_ms` make of arrivals."""
+    watched = Watched.messages(messages, tick_after("arrival_ms", window_ms))
+    return start_watched(results, [watched], handle, stream, role, acknowledge=acknowledge)
 
 
 def read_late_messages(spark: SparkSession, stream: StreamSettings) -> DataFrame:
     """The messages that a job has set aside, unchanged."""
-    return read_output(spark, _path(stream), REQUEST_MESSAGES.schema)
+    return read_output(spark, _path(stream, MESSAGES), REQUEST_MESSAGES.schema)
+
+
+def read_late_calls(spark: SparkSession, stream: StreamSettings) -> DataFrame:
+    """The calls that a job has set aside, unchanged."""
+    return read_output(spark, _path(stream, CALLS), LIMIT_CHECKS.schema)
+
+
+def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.isnotnull(kind)).select(f"{kind}.*")
 
 
-def _path(stream: StreamSettings) -> str:
-    return stream.late_output or f"{stream.checkpoint}/late"
+def _path(stream: StreamSettings, kind: str) -> str:
+    folder = (stream.late_output or f"{stream.checkpoint}/late").rstrip("/")
+    return folder if kind == MESSAGES else f"{folder}_{kind}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.functions.ticks import HOUR_MS
+from hitmeter.functions.ticks import HOUR_MS, tick_after
 from hitmeter.operators.admission import classify_messages
 from hitmeter.operators.limits import limit_crossings
 from hitmeter.operators.messages import asked_keys
@@ -16,9 +16,9 @@ from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming.clock import CLOCK, admitted, clocked, tumbling, window_end, window_start
-from hitmeter.streaming.lateness import start_with_side_output
+from hitmeter.streaming.lateness import Watched, start_watched, start_with_side_output
 from hitmeter.streaming.meter import closing_ticks
-from hitmeter.streaming.running import for_each_batch, handle_if_any, write_batch_output
+from hitmeter.streaming.running import handle_if_any, write_batch_output
 
 HEALTH_SCHEMA = (
     "batch_ms BIGINT, received BIGINT, invalid BIGINT, stale BIGINT, accepted BIGINT, "
@@ -27,6 +27,10 @@ HEALTH_SCHEMA = (
 ALERT_SCHEMA = (
     "tracking_key STRING, tick_ms BIGINT, alert STRING, hit_count BIGINT, window_hits BIGINT"
 )
+SESSION_SCHEMA = (
+    "tracking_key STRING, first_arrival_ms BIGINT, last_arrival_ms BIGINT, messages BIGINT, "
+    "hits BIGINT"
+)
 UNREPORTED_SCHEMA = "check_id BIGINT, tracking_key STRING, check_ms BIGINT"
 
 
@@ -98,13 +102,17 @@ def start_limit_alerts(
     return [start_with_side_output(moved, messages, handle, stream, "alerts", release_ms)]
 
 
-def usage_sessions(
-    messages: DataFrame, stream: StreamSettings, settings: MeterSettings = DEFAULTS
-) -> DataFrame:
-    """Each key's bursts of accepted messages, closed by a silence of more than one window."""
+def start_usage_sessions(
+    messages: DataFrame, path: str, stream: StreamSettings, settings: MeterSettings = DEFAULTS
+) -> list[StreamingQuery]:
+    """Start writing each key's bursts of accepted messages, closed by over a window of silence.
+
+    A message that comes after the silence following it has passed goes to the side output for
+    late messages. It may be in a burst as well, if others that came with it reach an open one.
+    """
     # Half a millisecond more keeps a session open for a message exactly one window later.
     gap = f"{settings.window_ms * 1_000 + 500} microseconds"
-    return (
+    sessions = (
         clocked(admitted(messages, settings), stream)
         .groupBy("tracking_key", F.session_window(CLOCK, gap))
         .agg(
@@ -117,6 +125,12 @@ def usage_sessions(
         .drop("session_window")
     )
 
+    def write(closed: DataFrame, batch_id: int) -> None:
+        write_batch_output(closed, path, batch_id)
+
+    watched = Watched.messages(messages, F.col("arrival_ms") + settings.window_ms + 1)
+    return [start_watched(sessions, [watched], write, stream, "sessions")]
+
 
 def start_unreported_calls(
     calls: DataFrame,
@@ -130,6 +144,9 @@ def start_unreported_calls(
     A join on a time range would pair every call of a hot key with its every message. Instead,
     time is cut into slots of `patience_ms`. Two arrivals then settle all of a key's calls in a
     slot: the last in that slot, and the first in the next.
+
+    A call that comes after its slot was settled goes to the side output for late calls, and a
+    message that could have reported a call of a settled slot to that for late messages.
     """
     arrival_ms, check_ms = F.col("arrival_ms"), F.col("check_ms")
     # A slot is settled when the next one ends, so its rows are timed one slot ahead.
@@ -171,4 +188,9 @@ def start_unreported_calls(
         )
         write_batch_output(unreported, path, batch_id)
 
-    return [for_each_batch(settled, write, stream, "unreported")]
+    inputs = [
+        Watched.calls(calls, tick_after(check_ms + patience_ms, patience_ms)),
+        Watched.messages(messages, tick_after(arrival_ms, patience_ms)),
+    ]
+    handle = partial(handle_if_any, handle=write)
+    return [start_watched(settled, inputs, handle, stream, "unreported")]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.functions.documents import count_in, key_of, site_of
-from hitmeter.functions.ticks import MINUTE_MS, SECOND_MS, interval
+from hitmeter.functions.ticks import MINUTE_MS, SECOND_MS, tick_after
 from hitmeter.operators.admission import parse_requests
 from hitmeter.operators.history import expires_ms
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.versioned import VersionedTable
-from hitmeter.streaming.running import append_to_table, cached, for_each_batch
+from hitmeter.streaming.clock import clocked, tumbling, window_end, window_start
+from hitmeter.streaming.lateness import Watched, start_watched
+from hitmeter.streaming.running import append_to_table, cached, for_each_batch, handle_if_any
 
 
 class MinuteUsage:
@@ -20,7 +24,8 @@ class MinuteUsage:
 
     A message is kept if its time is at most `max_late_ms` before its arrival and at most
     `max_early_ms` after it. Others go to a side output before they can move the watermark, so a
-    wild clock never makes another message late.
+    wild clock never makes another message late. A kept message that is delivered after its minute
+    has closed goes to the side output for late messages.
     """
 
     def __init__(
@@ -53,23 +58,23 @@ class MinuteUsage:
             .drop("error")
             .withColumn("reason", reason)
         )
-        disorder_ms = self._max_late_ms + self._max_early_ms + stream.lateness_ms
+        kept = requests.where(F.col("reason").isNull()).drop("reason")
         totals = (
-            requests.where(F.col("reason").isNull())
-            .withColumn("event_time", F.timestamp_millis(event_ms))
-            .withWatermark("event_time", interval(disorder_ms))
-            .select("tracking_key", "hits", "arrival_ms", F.window("event_time", "1 minute"))
+            clocked(kept, stream, "event_ms", self._max_late_ms + self._max_early_ms)
+            .select("tracking_key", "hits", "arrival_ms", tumbling(stream, MINUTE_MS))
             .groupBy("tracking_key", "window")
             .agg(
                 F.count("*").alias("messages"),
                 F.sum("hits").alias("hits"),
-                F.count_if(arrival_ms >= F.unix_millis("window.end")).alias("late_messages"),
+                F.count_if(arrival_ms >= window_end(stream)).alias("late_messages"),
             )
-            .withColumn("minute_ms", F.unix_millis("window.start"))
+            .withColumn("minute_ms", window_start(stream))
         )
         set_aside = requests.where(F.col("reason").isNotNull())
+        watched = Watched.messages(kept, tick_after(event_ms, MINUTE_MS))
+        upsert = partial(handle_if_any, handle=self._table.upsert)
         return [
-            for_each_batch(totals, self._table.upsert, stream, "minutes", mode="update"),
+            start_watched(totals, [watched], upsert, stream, "minutes", mode="update"),
             append_to_table(set_aside, self.set_aside_path, stream, "set_aside"),
         ]
 

@@ -6,12 +6,19 @@ from pyspark.errors import StreamingQueryException
 
 from hitmeter import StreamSettings
 from hitmeter.files import Segments
-from hitmeter.sources.tables import API_ACCOUNTS, COUNTER_WRITES, LIMIT_CHECKS, RATE_LIMITS
+from hitmeter.plans.streams import stream_event_time_usage
+from hitmeter.sources.tables import (
+    API_ACCOUNTS,
+    COUNTER_WRITES,
+    LIMIT_CHECKS,
+    RATE_LIMITS,
+    REQUEST_MESSAGES,
+)
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming import deduplication, limiting, monitoring, views
-from hitmeter.streaming.lateness import read_late_messages
-from hitmeter.streaming.running import append_to_table, read_output, stopping
-from tests.support import Inbox, bag, heartbeat, message
+from hitmeter.streaming.lateness import read_late_calls, read_late_messages
+from hitmeter.streaming.running import read_output, stopping
+from tests.support import Inbox, bag, heartbeat, message, write_tables
 
 
 @pytest.fixture(params=["before", "after"])
@@ -193,16 +200,43 @@ def test_an_alert_clears_without_further_messages(spark, tmp_path, inbox, stream
 
 
 def test_a_session_waits_for_a_message_exactly_one_window_later(spark, tmp_path, inbox, stream):
-    sessions = monitoring.usage_sessions(inbox.stream, stream)
-    with stopping([append_to_table(sessions, f"{tmp_path}/out", stream, "sessions")]) as queries:
+    path = f"{tmp_path}/out"
+    with stopping(monitoring.start_usage_sessions(inbox.stream, path, stream)) as queries:
         inbox.send([message("k", 1_000), heartbeat(11_000)], *queries)
         inbox.send([message("k", 11_000), message("k", 21_001), heartbeat(31_002)], *queries)
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == {
+    assert bag(read_output(spark, path, monitoring.SESSION_SCHEMA)) == {
         ("k", 1_000, 11_000, 2, 2): 1,
         ("k", 21_001, 21_001, 1, 1): 1,
     }
 
 
+def test_a_message_out_of_order_is_in_a_session_or_set_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("on time", 10_000, offset=1), message("late", 9_999, offset=2)
+    path = f"{tmp_path}/out"
+    with stopping(monitoring.start_usage_sessions(inbox.stream, path, stream)) as queries:
+        for rows in ([heartbeat(20_000)], [on_time, late, heartbeat(20_001)]):
+            inbox.send(rows, *queries)
+    sessions = read_output(spark, path, monitoring.SESSION_SCHEMA)
+    assert bag(sessions) == {("on time", 10_000, 10_000, 1, 1): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
+def test_calls_and_messages_of_a_settled_slot_are_set_aside(spark, tmp_path, inbox, stream):
+    calls, path = Inbox(spark, tmp_path / "calls", LIMIT_CHECKS), f"{tmp_path}/out"
+    on_time, late = message("other", 30_000, offset=1), message("other", 29_999, offset=2)
+    asked = [(at, "c", at, [("g", 1)]) for at in (19_999, 20_000)]
+    calls.send([(None, None, 30_000, None)])
+    inbox.send([heartbeat(30_000)])
+    queries = monitoring.start_unreported_calls(calls.stream, inbox.stream, path, stream)
+    with stopping(queries):
+        queries[0].processAllAvailable()
+        inbox.send([on_time, late, heartbeat(10**6)], *queries)
+        calls.send([*asked, (None, None, 10**6, None)], *queries)
+    assert bag(read_output(spark, path, monitoring.UNREPORTED_SCHEMA), "check_id") == {(20_000,): 1}
+    assert bag(read_late_calls(spark, stream), "check_id") == {(19_999,): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
 @pytest.mark.parametrize("calls_first", [True, False])
 def test_unreported_calls_at_any_pace_of_the_streams(spark, tmp_path, inbox, stream, calls_first):
     calls = Inbox(spark, tmp_path / "calls", LIMIT_CHECKS)
@@ -236,6 +270,25 @@ def test_late_messages_correct_a_minute_and_wild_ones_are_set_aside(spark, tmp_p
     }
 
 
+def test_a_message_for_a_closed_minute_is_set_aside(spark, tmp_path, inbox, stream):
+    on_time, late = message("on time", 60_000, offset=1), message("late", 59_999, offset=2)
+    minutes = views.MinuteUsage(spark, str(tmp_path))
+    with stopping(minutes.start(inbox.stream, stream)) as queries:
+        for rows in ([message("k", 130_000)], [on_time, late]):
+            inbox.send(rows, *queries)
+    assert bag(minutes.read(), "tracking_key") == {("k",): 1, ("on time",): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
+def test_minutes_before_1970_are_counted_in_a_replay(spark, tmp_path):
+    rows = [message("k", -100_000, 2), message("k", 1, 3)]
+    data_dir = write_tables(tmp_path / "data", {REQUEST_MESSAGES: rows})
+    assert bag(stream_event_time_usage(spark, data_dir), "minute_ms", "hits") == {
+        (-120_000, 2): 1,
+        (0, 3): 1,
+    }
+
+
 def test_a_late_upsert_does_not_revive_a_deleted_counter(spark, tmp_path, stream):
     feed = Inbox(spark, tmp_path / "feed", COUNTER_WRITES)
     view = views.CrossSiteView(spark, f"{tmp_path}/view")
