@@ -26,7 +26,7 @@ from hitmeter.sources.tables import (
 from hitmeter.streaming import deduplication, limiting, meter, monitoring, views
 from hitmeter.streaming.generations import Handover
 from hitmeter.streaming.replay import Replay, job_places, play
-from hitmeter.streaming.running import append_to_table, read_output, with_restarts
+from hitmeter.streaming.running import read_output, with_restarts
 
 # 2025-03-12 00:00 UTC
 MIDNIGHT_MS = 1_741_737_600_000
@@ -140,9 +140,9 @@ def merge_sources(
     messages = _metered_columns(spark, data_dir, "receiver")
     replay = Replay.of(messages, stream, settings.slide_ms, lane="receiver")
     receivers = [replay.stream(receiver) for receiver in replay.lanes]
-    merged, path = meter.merged_batches(receivers, stream, settings), f"{output}/batches"
-    play(lambda: [append_to_table(merged, path, stream, "output")], replay)
-    return read_output(spark, path, merged.schema)
+    path = f"{output}/batches"
+    play(partial(meter.start_merged_batches, receivers, path, stream, settings), replay)
+    return read_output(spark, path, meter.MERGED_SCHEMA)
 
 
 def stream_batch_health(

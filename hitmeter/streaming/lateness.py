@@ -19,6 +19,7 @@ from hitmeter.settings import StreamSettings
 from hitmeter.sources.tables import LIMIT_CHECKS, REQUEST_MESSAGES
 from hitmeter.streaming.clock import without_heartbeats
 from hitmeter.streaming.running import (
+    append_to_table,
     cached,
     for_every_batch,
     read_output,
@@ -85,6 +86,24 @@ def start_watched(
     return for_every_batch(together, split, stream, role, mode)
 
 
+def start_appending(
+    results: DataFrame,
+    watched: Watched,
+    path: str,
+    stream: StreamSettings,
+    role: str,
+    acknowledge: Handler | None = None,
+) -> StreamingQuery:
+    """`start_watched` for results that are only appended to a Parquet table, each exactly once."""
+    if stream.in_order and not acknowledge:
+        return append_to_table(results, path, stream, role)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch, path, batch_id)
+
+    return start_watched(results, [watched], write, stream, role, acknowledge=acknowledge)
+
+
 def start_with_side_output(
     results: DataFrame,
     messages: DataFrame,

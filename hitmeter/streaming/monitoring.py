@@ -16,7 +16,12 @@ from hitmeter.operators.ordered import with_running_total
 from hitmeter.settings import DEFAULT_WINDOW_MS, DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.sources.versioned import VersionedTable
 from hitmeter.streaming.clock import CLOCK, admitted, clocked, tumbling, window_end, window_start
-from hitmeter.streaming.lateness import Watched, start_watched, start_with_side_output
+from hitmeter.streaming.lateness import (
+    Watched,
+    start_appending,
+    start_watched,
+    start_with_side_output,
+)
 from hitmeter.streaming.meter import closing_ticks
 from hitmeter.streaming.running import handle_if_any, write_batch_output
 
@@ -124,12 +129,8 @@ def start_usage_sessions(
         .where(F.col("messages") > 0)
         .drop("session_window")
     )
-
-    def write(closed: DataFrame, batch_id: int) -> None:
-        write_batch_output(closed, path, batch_id)
-
     watched = Watched.messages(messages, F.col("arrival_ms") + settings.window_ms + 1)
-    return [start_watched(sessions, [watched], write, stream, "sessions")]
+    return [start_appending(sessions, watched, path, stream, "sessions")]
 
 
 def start_unreported_calls(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from hitmeter.operators.messages import encode_requests
 from hitmeter.settings import StreamSettings
 from hitmeter.sources.topics import Topic
 from hitmeter.streaming.clock import CLOCK, clocked
-from hitmeter.streaming.running import for_each_batch
+from hitmeter.streaming.lateness import Watched, start_watched
+from hitmeter.streaming.running import handle_if_any
 
 # Test load is for request groups with this name and a number from 1.
 TEST_GROUP_PREFIX = "requestGroup"
@@ -28,7 +30,8 @@ def start_publishing_calls(
     """Start publishing one message for each complete ask of each call, dated at the call.
 
     A call that was logged twice is published once. Every batch carries a heartbeat, so that a
-    meter's clock also moves with the calls that give no message.
+    meter's clock also moves with the calls that give no message. A call that comes later than
+    `stream.lateness_ms` allows cannot be told from a repeat, and goes to the side output instead.
     """
     begun = Journal(calls.sparkSession, f"{stream.checkpoint}/first_number")
     first_number = begun.first({"number": topic.next_number()})["number"]
@@ -41,7 +44,9 @@ def start_publishing_calls(
         topic.publish(with_heartbeat, first_number + batch_id)
 
     once_each = clocked(calls, stream, "check_ms", ahead_ms=1).dropDuplicates(["check_id", CLOCK])
-    return [for_each_batch(once_each, publish, stream, "producer", figures=[F.max("check_ms")])]
+    watched = Watched.calls(calls, F.col("check_ms"))
+    handle = partial(handle_if_any, handle=publish, figures=[F.max("check_ms")])
+    return [start_watched(once_each, [watched], handle, stream, "producer")]
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from hitmeter.sources.tables import API_ACCOUNTS, LIMIT_CHECKS
 from hitmeter.sources.topics import FolderTopic
 from hitmeter.streaming import meter
 from hitmeter.streaming.consumer_groups import ConsumerGroup
+from hitmeter.streaming.lateness import read_late_calls
 from hitmeter.streaming.producing import LoadGenerator, start_publishing_calls
 from hitmeter.streaming.running import stopping, wait_for
 from tests.support import Inbox, bag, form_encode, heartbeat, message, records_of
@@ -65,6 +66,16 @@ def test_calls_are_published_as_they_come_and_once_each(spark, tmp_path, stream)
     assert [row.payload for row in in_order][2:] == ["500,-1"]
 
 
+def test_a_call_out_of_order_is_published_or_set_aside(spark, tmp_path, stream):
+    calls = Inbox(spark, tmp_path / "calls", LIMIT_CHECKS)
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    with stopping(start_publishing_calls(calls.stream, topic, stream)) as queries:
+        calls.send([(1, "c", 500, [("g", 1)])], *queries)
+        calls.send([(2, "c", 500, [("g", 2)]), (3, "c", 499, [("g", 3)])], *queries)
+    assert bag(topic.read(), "payload") == {("500,1",): 1, ("500,2",): 1}
+    assert bag(read_late_calls(spark, stream), "check_id") == {(3,): 1}
+
+
 def test_connections_are_used_again_and_get_every_tick_in_order(spark, tmp_path, inbox, stream):
     store = ExternalStore(spark, partial(RecordingWriter, f"{tmp_path}/store"))
     # Python workers take turns, so there must be more batches than there can be workers.

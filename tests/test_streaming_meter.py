@@ -22,7 +22,13 @@ from hitmeter.streaming.clock import live_trigger_ms, on_wall_clock
 from hitmeter.streaming.generations import Handover, rebuild_from_ms
 from hitmeter.streaming.lateness import read_late_messages
 from hitmeter.streaming.replay import MAX_SLICES_UNSHUFFLED, Replay, play, replay_settings
-from hitmeter.streaming.running import append_to_table, stopping, wait_for, with_restarts
+from hitmeter.streaming.running import (
+    append_to_table,
+    read_output,
+    stopping,
+    wait_for,
+    with_restarts,
+)
 from tests.support import Inbox, assert_matches_sql, bag, heartbeat, message, write_tables
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
 
@@ -213,6 +219,20 @@ def test_a_lagging_receiver_loses_nothing(spark, tmp_path, stream):
     }
 
 
+def test_a_message_behind_all_receivers_is_set_aside(spark, tmp_path, stream):
+    fast, slow = (Inbox(spark, tmp_path / name) for name in ("fast", "slow"))
+    on_time, late = message("k", 4_000, 7, offset=1), message("k", 3_999, 9, offset=2)
+    fast.send([heartbeat(10**6)])
+    slow.send([heartbeat(4_001)])
+    path = f"{tmp_path}/out"
+    with stopping(meter.start_merged_batches([fast.stream, slow.stream], path, stream)) as queries:
+        queries[0].processAllAvailable()
+        fast.send([on_time, late], *queries)
+        slow.send([heartbeat(10**6)], *queries)
+    assert bag(read_output(spark, path, meter.MERGED_SCHEMA)) == {("k", 6_000, 1, 7, 1): 1}
+    assert bag(read_late_messages(spark, stream)) == {late: 1}
+
+
 def test_any_number_of_receivers_is_merged_from_as_many_streams(spark, tmp_path):
     rows = [message("k", 100, receiver=7 * number) for number in range(35)]
     data = write_tables(tmp_path / "data", {REQUEST_MESSAGES: rows})
