@@ -3,13 +3,15 @@
 All of a host's pages are aligned into one wrapper, whose slots record how much text they carry,
 how much of it is links, and whether it ever changes. A page is then aligned with that wrapper,
 and its article is read from the slots where the host puts its articles, even if this one is
-shorter than the comments below it.
+shorter than the comments below it. A host whose layouts do not fit into one wrapper gets several,
+and each page is counted in, and read with, the one that holds its layout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,40 +25,58 @@ from hitmeter.llm.wrappers import Slot, Term, Wrapper
 from hitmeter.scratch import materialize
 from hitmeter.shipping import ship_package
 
-# A layout that would make a host's wrapper larger than this is not added to it. Its pages are
-# still extracted whole, by their own evidence where they differ from the wrapper.
+# A layout that would make a wrapper larger than this, and than twice its largest layout, starts
+# a further wrapper of its host.
 MAX_TERMS = 600
-HOSTS_IN_MEMORY = 500
+WRAPPERS_IN_MEMORY = 500
 MERGE_FAN_IN = 256
+LAYOUTS_PER_GROUP = 1_024
 
 # A text belongs to the template if it is the same on more than this many pages.
 TEMPLATE_PAGES = 5
 MENU_LINK_SHARE = 0.8
 DOMINANT_SHARE = 2 / 3
 
-WRAPPERS = "host STRING, wrapper STRING"
+LAYOUTS = "host STRING, layout STRING, pages BIGINT, wrapper STRING"
+WRAPPERS = "host STRING, layouts ARRAY<STRING>, pages BIGINT, wrapper STRING"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn one `wrapper` per `host` from all rows of `url` and `html`; see `wrappers.loads`.
+    """Learn each `host`'s wrappers from all rows of `url` and `html`; see `wrappers.loads`.
 
-    Each task aligns the pages that it reads. Only its wrappers are shuffled, and merged in two
-    steps, so a host with most of the pages is still learned in parallel.
+    A row has a `wrapper`, and the `layouts` and number of `pages` that it was learned from. Each
+    task aligns the pages that it reads, layout by layout. Only its wrappers are shuffled, and
+    merged in two steps, so a host with most of the pages is still learned in parallel. A host's
+    layouts then share wrappers as far as they fit, so that rare ones learn from the others.
     """
     ship_package(pages.sparkSession)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_by_host((host, read_page(page)[0]) for host, page in _rows(batches))
+        read = ((host, read_page(page)[0]) for host, page in _rows(batches))
+        single = ((host, wrappers.layout_of(t), 1, wrappers.folded(t)) for host, t in read)
+        return _batches(_merge_by_layout(single), "layout")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_by_host((host, wrappers.loads(text)) for host, text in _rows(batches))
+        return _batches(_merge_by_layout(_loaded(batches)), "layout")
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_share_wrappers(_loaded(batches)), "layouts")
 
     learned = pages.select(url_host(text_or_empty("url")), text_or_empty("html"))
-    learned = learned.toDF("host", "html").mapInArrow(learn, WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_FAN_IN))], ["host"]):
-        in_order = learned.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        learned = in_order.mapInArrow(merge, WRAPPERS)
-    return materialize(learned)
+    learned = learned.toDF("host", "html").mapInArrow(learn, LAYOUTS)
+    for spread in ([F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_FAN_IN))], []):
+        together = learned.repartition("host", "layout", *spread)
+        in_order = together.sortWithinPartitions("host", "layout", "wrapper")
+        learned = in_order.mapInArrow(merge, LAYOUTS)
+    learned = materialize(learned)
+    groups = learned.groupBy("host").agg(F.ceil(F.count("*") / LAYOUTS_PER_GROUP).alias("groups"))
+    return materialize(
+        learned.join(groups, "host")
+        .select(F.pmod(F.xxhash64("layout"), "groups").alias("group"), *learned.columns)
+        .repartition("host", "group")
+        .sortWithinPartitions("host", "group", "layout")
+        .mapInArrow(share, WRAPPERS)
+    )
 
 
 def extract_articles(pages: DataFrame, learned: DataFrame) -> DataFrame:
@@ -65,21 +85,36 @@ def extract_articles(pages: DataFrame, learned: DataFrame) -> DataFrame:
     `learned` comes from `infer_wrappers`, for these pages or an earlier crawl. Blocks have their
     references decoded and their white space collapsed, and are joined by line feeds. Null HTML
     gives an empty text. Pages without a host are one site, a host without a wrapper is judged
-    page by page, and repeated rows all stay.
+    page by page, a new layout is read with its host's most used wrapper, and repeated rows all
+    stay.
     """
     ship_package(pages.sparkSession)
 
     def extract(html: pa.Array, stored: pa.Array) -> pa.Array:
-        load = lru_cache(maxsize=HOSTS_IN_MEMORY)(wrappers.loads)
+        load = lru_cache(maxsize=WRAPPERS_IN_MEMORY)(wrappers.loads)
         pairs = zip(html, stored)
         return pa.array((main_text(a.as_py(), load(b.as_py())) for a, b in pairs), pa.string())
 
-    wrapper = F.coalesce("wrapper", F.lit(wrappers.dumps(())))
-    text = F.arrow_udf(extract, "STRING")(text_or_empty("page.html"), wrapper)
+    def layouts(html: pa.Array) -> pa.Array:
+        return pa.array((wrappers.layout_of(read_page(a.as_py())[0]) for a in html), pa.string())
+
+    html, stored = text_or_empty("page.html"), ["usual", F.lit(wrappers.dumps(()))]
+    hosts = learned.groupBy("host").agg(
+        F.max(F.struct("pages", "wrapper")).wrapper.alias("usual"),
+        (F.count("*") > 1).alias("several"),
+    )
+    placed = pages.select(F.struct("*").alias("page"), url_host(text_or_empty("url")).alias("host"))
+    placed = placed.join(hosts, "host", "left")
+    # Only where there is a choice of wrappers is a page read once more, for its layout.
+    if not (divided := hosts.where("several").select("host")).isEmpty():
+        own = learned.join(divided, "host", "semi")
+        own = own.select("host", F.explode("layouts").alias("layout"), "wrapper")
+        layout = F.arrow_udf(layouts, "STRING")(F.when(F.col("several"), html).otherwise(""))
+        placed = placed.withColumn("layout", layout).join(own, ["host", "layout"], "left")
+        stored.insert(0, "wrapper")
+    text = F.arrow_udf(extract, "STRING")(html, F.coalesce(*stored))
     return (
-        pages.select(F.struct("*").alias("page"), url_host(text_or_empty("url")).alias("host"))
-        .join(learned, "host", "left")
-        .select("page", text.alias("text"))
+        placed.select("page", text.alias("text"))
         .select(F.col("page").withField("text", F.col("text")).alias("page"))
         .select("page.*")
     )
@@ -88,7 +123,7 @@ def extract_articles(pages: DataFrame, learned: DataFrame) -> DataFrame:
 def main_text(page: str, wrapper: Wrapper) -> str:
     """The article of one page, given its host's wrapper."""
     terms, blocks = read_page(page, numbered=True)
-    region = _article_region(wrappers.align(wrapper, terms))
+    region = _article_region(wrappers.align(wrapper, wrappers.folded(terms)))
     slots = [slot for slot in _filled(region) if slot.link_chars < MENU_LINK_SHARE * slot.chars]
     everything = [number for slot in slots for number in slot.values]
     varying = [number for slot in slots if not _is_template(slot) for number in slot.values]
@@ -97,27 +132,48 @@ def main_text(page: str, wrapper: Wrapper) -> str:
     return "\n".join(blocks[n] for n in sorted(varying if 2 * sizes[0] > sizes[1] else everything))
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    return ((a.as_py(), b.as_py()) for batch in batches for a, b in zip(*batch.columns))
-
-
-def _merge_by_host(items: Iterable[tuple[str, Wrapper]]) -> Iterator[pa.RecordBatch]:
-    by_host: dict[str, Wrapper] = {}
-
-    def flushed() -> pa.RecordBatch:
-        columns = {"host": list(by_host), "wrapper": list(map(wrappers.dumps, by_host.values()))}
-        by_host.clear()
-        return pa.record_batch(columns)
-
-    for host, wrapper in items:
-        if host in by_host:
-            wrapper = wrappers.align(by_host[host], wrapper)
-        elif len(by_host) == HOSTS_IN_MEMORY:
-            yield flushed()
-        if wrappers.size_of(wrapper) <= MAX_TERMS:
-            by_host[host] = wrapper
-    if by_host:
-        yield flushed()
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(a.as_py() for a in row) for batch in batches for row in zip(*batch.columns))
+
+
+def _loaded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return ((*others, wrappers.loads(text)) for *others, text in _rows(batches))
+
+
+def _batches(rows: Iterable[tuple], key: str) -> Iterator[pa.RecordBatch]:
+    stored = ((*others, wrappers.dumps(wrapper)) for *others, wrapper in rows)
+    while some := list(islice(stored, WRAPPERS_IN_MEMORY)):
+        yield pa.record_batch(list(map(list, zip(*some))), ["host", key, "pages", "wrapper"])
+
+
+def _merge_by_layout(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Align the rows of `LAYOUTS` that have the same host and layout."""
+    merged: dict[tuple[str, str], tuple] = {}
+    for host, layout, pages, wrapper in rows:
+        if (host, layout) in merged:
+            *_, earlier_pages, earlier = merged.pop((host, layout))
+            pages, wrapper = earlier_pages + pages, wrappers.align(earlier, wrapper)
+        elif len(merged) == WRAPPERS_IN_MEMORY:
+            yield merged.pop(next(iter(merged)))
+        if wrappers.size_of(wrapper) > MAX_TERMS:
+            wrapper = wrappers.loosened(wrapper)
+        merged[host, layout] = host, layout, pages, wrapper
+    yield from merged.values()
+
+
+def _share_wrappers(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Align each group's layouts in turn, and start a further wrapper where one does not fit."""
+    for (_, host), group in groupby(rows, lambda row: row[:2]):
+        layouts, total, shared, largest = [], 0, (), 0
+        for *_, layout, pages, wrapper in group:
+            size = wrappers.size_of(wrapper)
+            both = wrappers.align(shared, wrapper) if layouts else wrapper
+            if wrappers.size_of(both) > max(MAX_TERMS, 2 * largest, 2 * size):
+                yield host, layouts, total, shared
+                layouts, total, both, largest = [], 0, wrapper, 0
+            layouts.append(layout)
+            total, shared, largest = total + pages, both, max(largest, size)
+        yield host, layouts, total, shared
 
 
 def _is_template(slot: Slot) -> bool:

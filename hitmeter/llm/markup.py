@@ -182,7 +182,10 @@ class _Reader:
                 # Anonymous boxes are told apart by what they start with.
                 name = ">" + element.children[0].label.split()[0]
             label = f"{tag} {name}" if name else tag
-            parent.children.append(Term(label + self._role(element, role), tuple(element.children)))
+            role = self._role(element, role)
+            # Nothing is ever read from clutter, so only its place is kept.
+            children = () if role == CLUTTER else tuple(element.children)
+            parent.children.append(Term(label + role, children))
         return tag
 
     def _role(self, element: _Element, stated: str) -> str:

@@ -10,12 +10,18 @@ tasks can each learn from some pages and merge what they have.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from typing import NamedTuple
+from zlib import crc32
 
 TEXT = "#text"
 LONGEST_REPEAT = 4
+# Up to this many siblings are told apart by their places, like the columns of a page.
+SHORT_LIST = 16
+# The label of a group `(a? b? c?)+`, which has one term for each label.
+ANY_ORDER = "(*)"
 
 
 class Slot(NamedTuple):
@@ -59,6 +65,8 @@ Wrapper = tuple[Term, ...]
 
 def align(left: Wrapper, right: Wrapper, same_pages: bool = False) -> Wrapper:
     """A wrapper that matches whatever either does, generalised only where they mismatch."""
+    if _is_pooled(left) or _is_pooled(right):
+        return _pool([*_by_label(left), *_by_label(right)], same_pages)
     if _labels(left) != _labels(right):
         left, right = _with_repeats(left), _with_repeats(right)
         left, right = _grouped_like(left, right), _grouped_like(right, left)
@@ -75,6 +83,33 @@ def align(left: Wrapper, right: Wrapper, same_pages: bool = False) -> Wrapper:
     return tuple(terms)
 
 
+def folded(wrapper: Wrapper) -> Wrapper:
+    """The wrapper with the repeats in its long lists, such as menus, as repeated groups."""
+    terms = tuple([t._replace(children=folded(t.children)) if t.children else t for t in wrapper])
+    return _with_repeats(terms) if len(terms) > SHORT_LIST else terms
+
+
+def loosened(wrapper: Wrapper) -> Wrapper:
+    """The wrapper with its long lists in any order, so that no new order makes them longer."""
+    if sum(1 for _ in _ungrouped(wrapper)) > SHORT_LIST:
+        wrapper = _pool(_by_label(wrapper), same_pages=True)
+        return (wrapper[0]._replace(children=_each_loosened(wrapper[0].children)),)
+    return _each_loosened(wrapper)
+
+
+def layout_of(page: Wrapper) -> str:
+    """A name for the set of a page's tag paths. Similar sets tend to have neighbouring names."""
+
+    def paths(terms: Wrapper, above: int) -> Iterator[int]:
+        for term in terms:
+            if not term.slot:
+                yield (path := crc32(f"/{term.label}".encode(), above))
+                yield from paths(term.children, path)
+
+    ordered = b"".join(path.to_bytes(4) for path in sorted(set(paths(page, 0))))
+    return ordered[:16].hex() + blake2b(ordered, digest_size=8).hexdigest()
+
+
 def size_of(wrapper: Wrapper) -> int:
     """The number of terms at all depths."""
     return len(wrapper) + sum([size_of(term.children) for term in wrapper if term.children])
@@ -126,6 +161,43 @@ def _unify(first: Term, second: Term, same_pages: bool) -> Term:
     )
 
 
+def _is_pooled(terms: Wrapper) -> bool:
+    return len(terms) == 1 and terms[0].label == ANY_ORDER
+
+
+def _ungrouped(terms: Wrapper, repeated: bool = False) -> Iterator[Term]:
+    for term in terms:
+        if term.label.startswith("("):
+            repeats = term.repeated and term.label != ANY_ORDER
+            yield from _ungrouped(term.children, repeated or repeats)
+        else:
+            yield term._replace(repeated=True) if repeated else term
+
+
+def _by_label(terms: Wrapper) -> list[Term]:
+    """Siblings with one label as one repeated term, wherever they stand."""
+    copies: dict[str, list[Term]] = {}
+    for term in _ungrouped(terms):
+        copies.setdefault(term.label, []).append(term)
+    return [
+        _unify_copies(same)._replace(repeated=True) if len(same) > 1 else same[0]
+        for same in copies.values()
+    ]
+
+
+def _pool(terms: Sequence[Term], same_pages: bool) -> Wrapper:
+    pool: dict[str, Term] = {}
+    for term in terms:
+        known = pool.get(term.label)
+        pool[term.label] = _unify(known, term, same_pages) if known else term
+    members = tuple(pool[label]._replace(optional=True) for label in sorted(pool))
+    return (Term(ANY_ORDER, members, repeated=True),)
+
+
+def _each_loosened(terms: Wrapper) -> Wrapper:
+    return tuple([t._replace(children=loosened(t.children)) if t.children else t for t in terms])
+
+
 def _group(terms: Wrapper) -> Term:
     return terms[0] if len(terms) == 1 else Term(f"({' '.join(_labels(terms))})", terms)
 

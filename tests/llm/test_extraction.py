@@ -1,6 +1,7 @@
 """Wrapper inference, and the articles that wrappers find in made-up sites."""
 
 import html
+import random
 import re
 from collections import Counter
 from functools import reduce
@@ -113,3 +114,65 @@ def test_a_site_is_learned_across_tasks_beside_odd_rows(spark, too_large_to_broa
     found = extract_articles(pages, infer_wrappers(pages))
     assert bag(found, "page_id", "text", "wrapper") == Counter(expected)
     assert extract_articles(pages.limit(0), infer_wrappers(pages.limit(0))).collect() == []
+
+
+def class_name(number):
+    """A class of its own for each number. Digits would not count."""
+    return "k" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def assert_learns_from_every_page(spark, layouts, tasks=3):
+    """Each of `layouts` dresses twelve long articles and a short one, all on one host."""
+    articles = {n: [prose(n, 80)] * (1 + n % 3) for n in range(12)} | {12: ["Just a line."]}
+    rows = [
+        (n, f"http://site.example/{n}", dress(n, unmarked_page(n, text)))
+        for dress in layouts
+        for n, text in articles.items()
+    ]
+    pages = spark.createDataFrame(rows, PAGES).repartition(tasks)
+    site = infer_wrappers(pages)
+    expected = [(n, "\n".join([f"Title {n}", *articles[n]])) for n, *_ in rows]
+    assert bag(extract_articles(pages, site), "page_id", "text") == Counter(expected)
+    found = site.collect()
+    assert sum(row.pages for row in found) == len(rows)
+    assert sum(blocks_in(wrappers.loads(row.wrapper)) for row in found) == sum(
+        len(read_page(page)[1]) for *_, page in rows
+    )
+    return found
+
+
+def blocks_in(wrapper):
+    return sum(term.slot.blocks if term.slot else blocks_in(term.children) for term in wrapper)
+
+
+@pytest.mark.parametrize("name", [lambda n: "", class_name], ids=["alike", "all different"])
+def test_a_site_with_a_long_unmarked_menu_is_learned(spark, name):
+    menu = "".join(f'<li class="{name(n)}"><a href="/{n}">{prose(n, 2)}</a>' for n in range(300))
+    assert wrappers.size_of(read_page(f"<ul>{menu}</ul>")[0]) > extraction.MAX_TERMS
+    assert len(assert_learns_from_every_page(spark, [lambda _, p: f"<ul>{menu}</ul>{p}"])) == 1
+
+
+def test_a_host_with_many_layouts_gets_further_wrappers_however_it_is_partitioned(spark):
+    layouts = [lambda _, page, k=k: f"<div class={class_name(k)}>{page}</div>" for k in range(60)]
+    first, second = (assert_learns_from_every_page(spark, layouts, tasks) for tasks in (1, 5))
+    assert len(first) > 1
+    assert sorted(row[:3] for row in first) == sorted(row[:3] for row in second)
+
+
+def test_ever_new_orders_of_one_layout_do_not_grow_its_wrapper(spark):
+    def dress(number, page):
+        names = random.Random(number).choices(range(12), k=400)
+        links = "".join(f"<li class={class_name(n)}><a href=x>Link</a>" for n in names)
+        return f"<ul>{links}</ul>{page}"
+
+    (site,) = assert_learns_from_every_page(spark, [dress])
+    assert wrappers.size_of(wrappers.loads(site.wrapper)) < 100
+
+
+def test_a_loosened_wrapper_keeps_the_blocks_of_a_page_in_order():
+    def page(seed):
+        tags = random.Random(seed).choices(["p", "h2", "pre", "blockquote", "div"], k=500)
+        return "<article>" + "".join(f"<{tag}>{seed} {n}</{tag}>" for n, tag in enumerate(tags))
+
+    site = wrappers.loads(wrappers.dumps(wrappers.loosened(learned(page(1), page(2)))))
+    assert main_text(page(3), site).split("\n") == [f"3 {n}" for n in range(500)]
