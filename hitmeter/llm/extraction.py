@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.llm import wrappers
-from hitmeter.llm.markup import ARTICLE, CLUTTER, CONTAINERS, MAIN, read_page
+from hitmeter.llm.markup import ARTICLE, CLUTTER, CONTAINERS, HEADINGS, MAIN, read_page
 from hitmeter.llm.texts import text_or_empty
 from hitmeter.llm.url_filter import url_host
 from hitmeter.llm.wrappers import Slot, Term, Wrapper
@@ -32,8 +33,6 @@ WRAPPERS_IN_MEMORY = 500
 MERGE_FAN_IN = 256
 LAYOUTS_PER_GROUP = 1_024
 
-# A text belongs to the template if it is the same on more than this many pages.
-TEMPLATE_PAGES = 5
 MENU_LINK_SHARE = 0.8
 DOMINANT_SHARE = 2 / 3
 
@@ -53,7 +52,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = ((host, read_page(page)[0]) for host, page in _rows(batches))
-        single = ((host, wrappers.layout_of(t), 1, wrappers.folded(t)) for host, t in read)
+        single = ((host, wrappers.layout_of(t), 1, page_wrapper(t)) for host, t in read)
         return _batches(_merge_by_layout(single), "layout")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +122,7 @@ def extract_articles(pages: DataFrame, learned: DataFrame) -> DataFrame:
 def main_text(page: str, wrapper: Wrapper) -> str:
     """The article of one page, given its host's wrapper."""
     terms, blocks = read_page(page, numbered=True)
-    region = _article_region(wrappers.align(wrapper, wrappers.folded(terms)))
+    region = _article_region(wrappers.align(wrapper, page_wrapper(terms)))
     slots = [slot for slot in _filled(region) if slot.link_chars < MENU_LINK_SHARE * slot.chars]
     everything = [number for slot in slots for number in slot.values]
     varying = [number for slot in slots if not _is_template(slot) for number in slot.values]
@@ -132,6 +131,46 @@ def main_text(page: str, wrapper: Wrapper) -> str:
     return "\n".join(blocks[n] for n in sorted(varying if 2 * sizes[0] > sizes[1] else everything))
 
 
+def page_wrapper(terms: Wrapper) -> Wrapper:
+    """The terms of one page, ready to be aligned: folded, and with its article in every slot."""
+    article = (_article_checksum(terms),)
+
+    def signed(term: Term) -> Term:
+        if term.slot:
+            return Term(term.label, (), term.slot._replace(articles=article))
+        return Term(term.label, tuple(map(signed, term.children)))
+
+    return wrappers.folded(tuple(map(signed, terms)))
+
+
+def _article_checksum(terms: Wrapper) -> int:
+    """What the copies of a story have in common, whatever stands around them.
+
+    Of an article that is marked and has a heading, that is the headings and the longest block.
+    Otherwise it is all the prose of the marked part, or else of the page.
+    """
+    marked = ()
+    for role in (MAIN, ARTICLE):
+        sized = [(t, sum(slot.chars for _, slot in _prose([t]))) for t in _marked(terms, role)]
+        largest = max((size for _, size in sized), default=0)
+        marked = tuple(term for term, size in sized if size and 3 * size >= largest)
+        terms = marked or terms
+    prose = list(_prose(terms))
+    slots = [slot for _, slot in prose]
+    if marked and (headings := [slot for tag, slot in prose if tag in HEADINGS]):
+        slots = [*headings, max(slots, key=lambda slot: slot.chars)]
+    return crc32(b"".join(slot.checksum.to_bytes(4) for slot in slots))
+
+
+def _prose(terms: Iterable[Term], tag: str = "") -> Iterator[tuple[str, Slot]]:
+    """A page's slots that are not menu entries, each with the tag around it."""
+    for term in terms:
+        if not term.slot:
+            yield from _prose(term.children, term.label.partition(" ")[0])
+        elif term.slot.link_chars < MENU_LINK_SHARE * term.slot.chars:
+            yield tag, term.slot
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(a.as_py() for a in row) for batch in batches for row in zip(*batch.columns))
 
@@ -177,7 +216,7 @@ def _share_wrappers(rows: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _is_template(slot: Slot) -> bool:
-    return slot.checksum is not None and slot.pages > TEMPLATE_PAGES
+    return len(slot.articles) >= wrappers.TEMPLATE_ARTICLES
 
 
 def _filled(terms: Iterable[Term]) -> Iterator[Slot]:

@@ -167,7 +167,7 @@ class _Reader:
         if block := " ".join("".join(self._parts).split()):
             values = (len(self.blocks),) if self._numbered else ()
             link_chars = min(self._link_chars, len(block))
-            slot = Slot(1, 1, len(block), link_chars, zlib.crc32(block.encode()), values)
+            slot = Slot(1, 1, len(block), link_chars, zlib.crc32(block.encode()), values=values)
             self._open[-1].children.append(Term(TEXT, (), slot))
             self.blocks.append(block)
         self._parts, self._link_chars = [], 0

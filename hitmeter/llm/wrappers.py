@@ -22,13 +22,16 @@ LONGEST_REPEAT = 4
 SHORT_LIST = 16
 # The label of a group `(a? b? c?)+`, which has one term for each label.
 ANY_ORDER = "(*)"
+# A text belongs to the template if it is the same beside this many different articles.
+TEMPLATE_ARTICLES = 5
 
 
 class Slot(NamedTuple):
     """What has stood at one place: in how many `pages` and `blocks`, and how many characters.
 
-    `checksum` is that of the text, as long as it has always been the same. `values` are the
-    numbers of the blocks that the page being read has here.
+    `checksum` is that of the text, as long as it has always been the same. `articles` are then
+    the checksums of the articles that it came with, as many as it takes to tell a template.
+    `values` are the numbers of the blocks that the page being read has here.
     """
 
     pages: int
@@ -36,16 +39,20 @@ class Slot(NamedTuple):
     chars: int
     link_chars: int
     checksum: int | None
+    articles: tuple[int, ...] = ()
     values: tuple[int, ...] = ()
 
     def merged(self, other: Slot, same_pages: bool) -> Slot:
         """The record of two places that turn out to be one."""
+        checksum = self.checksum if self.checksum == other.checksum else None
+        articles = () if checksum is None else sorted({*self.articles, *other.articles})
         return Slot(
             max(self.pages, other.pages) if same_pages else self.pages + other.pages,
             self.blocks + other.blocks,
             self.chars + other.chars,
             self.link_chars + other.link_chars,
-            self.checksum if self.checksum == other.checksum else None,
+            checksum,
+            tuple(articles[:TEMPLATE_ARTICLES]),
             self.values + other.values,
         )
 
@@ -138,9 +145,13 @@ def dumps(wrapper: Wrapper) -> str:
 def loads(text: str) -> Wrapper:
     """The wrapper that `dumps` wrote."""
 
+    def slot_of(stored: list) -> Slot:
+        *figures, articles, _ = stored
+        return Slot(*figures, tuple(articles))
+
     def terms(stored: list) -> Wrapper:
         return tuple(
-            Term(label, terms(children), slot and Slot(*slot[:-1]), optional, repeated)
+            Term(label, terms(children), slot and slot_of(slot), optional, repeated)
             for label, children, slot, optional, repeated in stored
         )
 

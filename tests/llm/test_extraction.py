@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hitmeter.llm import extraction, jobs, wrappers
-from hitmeter.llm.extraction import extract_articles, infer_wrappers, main_text
+from hitmeter.llm.extraction import extract_articles, infer_wrappers, main_text, page_wrapper
 from hitmeter.llm.markup import read_page
 from tests.llm.support import prose, table_rows
 from tests.support import bag
@@ -20,7 +20,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
 def learned(*pages):
-    return reduce(wrappers.align, (read_page(page)[0] for page in pages))
+    return reduce(wrappers.align, (page_wrapper(read_page(page)[0]) for page in pages))
 
 
 def unmarked_page(number, paragraphs):
@@ -70,6 +70,23 @@ def test_copies_of_one_article_are_not_taken_for_the_template():
     assert main_text(page, learned(*[page] * 20)) == "Title\nThe text."
 
 
+@pytest.mark.parametrize("copies", [5, 40])
+def test_a_story_under_many_urls_keeps_the_block_that_only_it_has(spark, copies):
+    def page(number, story):
+        quote = "<blockquote>Quoted.</blockquote>" * (story == 0)
+        return (
+            f"<article><h1>Title {story}</h1><p>{prose(story, 40)}</p>{quote}"
+            f"<div class=tip>Tell your friends!</div></article><div>{prose(-number, 9)}</div>"
+        )
+
+    stories = list(enumerate([0] * copies + [1, 2, 3, 4]))
+    rows = [(n, f"http://site.example/{n}", page(n, story)) for n, story in stories]
+    pages = spark.createDataFrame(rows, PAGES)
+    expected = [(n, f"Title {s}\n{prose(s, 40)}" + "\nQuoted." * (s == 0)) for n, s in stories]
+    found = extract_articles(pages, infer_wrappers(pages))
+    assert bag(found, "page_id", "text") == Counter(expected)
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [("<div>x" * 3_000, 3_000), ("<p>x<h2>y</h2>" * 10_000, 20_000), ("x&#" + "9" * 9_000, 1)],
