@@ -20,31 +20,42 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmeter.llm.partitioning import stored_for_join
-from hitmeter.scratch import materialize
+from hitmeter.llm.partitioning import stored_for_join, told_apart
+from hitmeter.scratch import materialize, materialize_observed
 
 WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 64
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 class Mixer:
     """Sizes up a table of `doc_id`, `source` and `text` once, to mix it by any weights.
 
     A document's size is its number of words, 0 for a null text. Null is a source like any other,
-    and a null id is allowed. Rows that agree in all three columns are rounded together, and all
-    get the same number of copies. Results depend on the rows and the seed, not on their order or
-    partitioning. An empty table gives empty results.
+    and a null id is allowed. Every row is rounded on its own, even if it repeats another. Results
+    depend on the rows and the seed, not on their order or partitioning. An empty table gives empty
+    results.
     """
 
     def __init__(self, documents: DataFrame) -> None:
         self._documents = documents
         size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
-        unit = ["source", "doc_id", _fingerprint().alias("unit"), size.alias("size")]
-        self._units = materialize(documents.groupBy(unit).agg(F.count("*").alias("repeats")))
+        rows = materialize(
+            documents.select("source", "doc_id", *_fingerprints(documents), size.alias("size"))
+        )
+        crowds = rows.groupBy("unit").count().where("count > 1")
+        crowds, figures = materialize_observed(crowds, crowds=F.count("*"))
+        self._crowds = crowds if figures["crowds"] else None
+        self._units = self._one_per_unit(rows)
+        if figures["crowds"]:
+            self._units = materialize(self._units)
         self._sources = materialize(
             self._units.groupBy("source").agg(
-                F.sum(F.col("size") * F.col("repeats")).alias("source_size"),
-                F.count("*").alias("units"),
+                F.sum("size").alias("source_size"), F.count("*").alias("units")
             )
         )
 
@@ -75,20 +86,16 @@ class Mixer:
         The sources divide `share` of all words by their `weight` in `weights`; a source without
         a positive one gets nothing, and of several the greatest counts. No `target` exceeds
         `max_copies` times the `source_size`, and the excess is shared again by weight. A source's
-        words `taken` miss its target by at most half of one document with its repeats.
+        words `taken` miss its target by at most half of one document.
         """
-        return (
-            self._rounded(weights, share, max_copies, seed)
-            .transform(_repeated, F.col("repeats"))
-            .select(
-                "doc_id",
-                "size",
-                "source_size",
-                "target",
-                (F.col("copies") * F.col("size")).alias("taken"),
-                "source",
-                "copies",
-            )
+        return self._rounded(weights, share, max_copies, seed).select(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("copies") * F.col("size")).alias("taken"),
+            "source",
+            "copies",
         )
 
     def mix(
@@ -97,10 +104,17 @@ class Mixer:
         """The rows themselves, with all their columns, each as often as `plan` says."""
         rounded = self._rounded(weights, share, max_copies, seed)
         taken = stored_for_join(rounded.where("copies > 0").select("doc_id", "unit", "copies"))
-        rows = self._documents.select(F.struct("*").alias("row"), _fingerprint().alias("key"))
+        rows = self._documents.select(F.struct("*").alias("row"), *_fingerprints(self._documents))
+        rows = self._one_per_unit(rows).withColumnRenamed("unit", "key")
         same_unit = (F.col("key") == F.col("unit")) & F.col("row.doc_id").eqNullSafe(taken.doc_id)
         return rows.join(taken, same_unit).transform(_repeated, F.col("copies")).select("row.*")
 
+    def _one_per_unit(self, rows: DataFrame) -> DataFrame:
+        """Give rows that share a `unit` one each: by their `rest`, and then by numbering them."""
+        if self._crowds is None:
+            return rows.drop("rest")
+        return told_apart(rows, self._crowds, "unit", also=["rest"]).drop("rest")
+
     def _targets(self, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
         """Raise the words per unit of weight until the sources that are not full take the rest."""
         given = weights.groupBy(F.col("source").alias("name")).agg(F.max("weight").alias("weight"))
@@ -149,8 +163,12 @@ class Mixer:
         )
 
 
-def _fingerprint() -> Column:
-    return F.xxhash64("source", "doc_id", "text", F.isnull("source"), F.isnull("text"))
+def _fingerprints(documents: DataFrame) -> list[Column]:
+    """Hashes of a row's source, id and text, as `unit`, and of its other columns, as `rest`."""
+    unit = F.xxhash64("source", "doc_id", "text", F.isnull("source"), F.isnull("text"))
+    # Maps cannot be hashed as they are.
+    rest = F.to_json(F.struct(documents["*"]).dropFields("text"), EXACT_JSON)
+    return [unit.alias("unit"), F.xxhash64(rest).alias("rest")]
 
 
 def _repeated(rows: DataFrame, times: Column, stride: int = 1_024) -> DataFrame:
@@ -169,7 +187,7 @@ def _settle_groups(units: DataFrame, salt: Column) -> DataFrame:
     The largest go first, so that the fraction which is left over tends to be that of a small one.
     """
     # A unit without words gets a token weight, so that it is rounded like the others.
-    words = F.greatest(F.col("size") * F.col("repeats"), F.lit(1e-3)).alias("words")
+    words = F.greatest("size", F.lit(1e-3)).alias("words")
     groups = units.groupBy("source", "node").agg(
         F.sort_array(F.collect_list(F.struct(words, *units.columns)), asc=False).alias("units")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ def stored_for_join(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if figures["count"] <= MAX_BROADCAST_ROWS else stored
 
 
-def told_apart(rows: DataFrame, crowds: DataFrame, key: str) -> DataFrame:
+def told_apart(rows: DataFrame, crowds: DataFrame, key: str, also: Sequence[str] = ()) -> DataFrame:
     """The same rows, where each one whose hash `key` is among `crowds` has a hash of its own.
 
     Equal rows are counted before the shuffle and then numbered, in runs that all tasks share.
-    Unlike a random salt, that gives the same hashes when a lost task is run again.
+    Unlike a random salt, that gives the same hashes when a lost task is run again. Rows that
+    share a `key` without being equal must differ in the columns `also`.
     """
     crowds, first = stored_for_join(crowds.select(key)), F.col("_first")
     last = F.least("_repeats", first + REPEATS_PER_RUN - 1)
@@ -46,6 +49,6 @@ def told_apart(rows: DataFrame, crowds: DataFrame, key: str) -> DataFrame:
         .withColumn("_first", F.explode(F.sequence(F.lit(1), "_repeats", F.lit(REPEATS_PER_RUN))))
         .repartition(tasks_for(rows.sparkSession), key, first)
         .withColumn("_number", F.explode(F.sequence(first, last)))
-        .withColumn(key, F.xxhash64(key, "_number"))
+        .withColumn(key, F.xxhash64(key, *also, "_number"))
     )
     return numbered.select(rows.columns).unionByName(rows.join(crowds, key, "anti"))

@@ -27,8 +27,8 @@ def targets_of(sizes):
 
 def assert_meets_targets(plan, rows):
     sizes, taken, largest = Counter(), Counter(), Counter()
-    for (_, source, text), repeats in Counter(rows).items():
-        words = repeats * len((text or "").encode().split())
+    for _, source, text in rows:
+        words = len((text or "").encode().split())
         sizes[source] += words
         largest[source] = max(largest[source], words)
     targets = targets_of(sizes)
@@ -80,6 +80,17 @@ def test_a_deep_tree_is_exact_unbiased_and_independent_of_partitioning(spark, mo
     assert [sum(counts) / 2_000 for counts in copies.values()] == pytest.approx([0.3] * 3, abs=0.04)
 
 
+@pytest.mark.parametrize("variants", [1, 7])
+def test_the_repeats_of_a_row_are_rounded_one_by_one(spark, variants):
+    weights = spark.createDataFrame([("s", 1)], ["source", "weight"])
+    columns = ["1L AS doc_id", "'s' AS source", "'a b c' AS text", f"map(0, id % {variants}) AS m"]
+    first, second = (Mixer(spark.range(0, 500, 1, n).selectExpr(*columns)) for n in (1, 5))
+    assert bag(first.plan(weights, share=0.4), "copies") == {(1,): 200, (0,): 300}
+    mixes = [bag(mixer.mix(weights, share=0.4).selectExpr("m[0]")) for mixer in (first, second)]
+    assert mixes[0] == mixes[1]
+    assert (mixes[0].total(), len(mixes[0])) == (200, variants)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixer = Mixer(spark.createDataFrame([], SCHEMA))
     assert mixer.plan(mixer.cyclic_weights([1])).collect() == []
