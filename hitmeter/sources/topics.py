@@ -5,6 +5,7 @@ The Kafka functions need Spark's Kafka connector on the class path.
 
 from __future__ import annotations
 
+import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from hitmeter.sources.tables import REQUEST_MESSAGES
 
 DEFAULT_PARTITIONS = 8
 OFFSETS_PER_SEGMENT = 2**32
+MESSAGES_PER_BLOCK = 200_000
+LOG_ORDER = ("arrival_ms", "tracking_key", "payload")
 
 
 class Topic(Protocol):
@@ -54,16 +57,33 @@ class FolderTopic:
     def __init__(
         self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS
     ) -> None:
-        Folder(spark, path).create()
+        self._folder = Folder(spark, path)
+        self._folder.create()
         self._spark, self._path, self._partitions = spark, path, partitions
         self._segments = Segments(spark, path, REQUEST_MESSAGES.schema)
 
     def publish(self, messages: DataFrame, number: int) -> None:
-        """Append the messages. A key stays in one partition, in which offsets ascend."""
-        in_order = Window.partitionBy("topic_partition").orderBy("arrival_ms", "tracking_key")
-        offset = F.row_number().over(in_order).cast("bigint") + (number * OFFSETS_PER_SEGMENT - 1)
+        """Append the messages. A key stays in one partition, in which offsets ascend.
+
+        A large batch is numbered in blocks, so that many tasks share a hot partition or key.
+        """
         partition = wire.partition_of("tracking_key", self._partitions)
-        placed = messages.withColumn("topic_partition", partition).select(
+        placed = messages.select(partition.alias("topic_partition"), *LOG_ORDER)
+        blocks = math.ceil(messages.count() / MESSAGES_PER_BLOCK)
+        if blocks <= 1:
+            self._append(placed.withColumns({"block": F.lit(0), "before": F.lit(0)}), number)
+            return
+        draft = self._folder.new_child("_blocks")
+        try:
+            self._append(_in_blocks(placed, blocks, f"{self._path}/{draft}"), number)
+        finally:
+            self._folder.take_back(draft)
+
+    def _append(self, blocked: DataFrame, number: int) -> None:
+        in_order = Window.partitionBy("topic_partition", "block").orderBy(*LOG_ORDER)
+        place = F.col("before") + F.row_number().over(in_order).cast("bigint")
+        offset = place + (number * OFFSETS_PER_SEGMENT - 1)
+        placed = blocked.select(
             F.when(F.isnotnull("tracking_key"), offset).alias("message_offset"),
             "topic_partition",
             "tracking_key",
@@ -87,6 +107,22 @@ class FolderTopic:
         return reader.option("recursiveFileLookup", True).parquet(self._path)
 
 
+def _in_blocks(messages: DataFrame, blocks: int, path: str) -> DataFrame:
+    """Add each message's `block`, and how many of its partition lie in the blocks `before` it.
+
+    The ranges come from a sample, so they are stored at `path` to be the same for both uses.
+    """
+    # Equal messages are divided by the task that they came from.
+    ranged = messages.withColumn("block", F.spark_partition_id()).repartitionByRange(
+        blocks, "topic_partition", *LOG_ORDER, "block"
+    )
+    stored = write_and_read(ranged.withColumn("block", F.spark_partition_id()), path)
+    keys = ["topic_partition", "block"]
+    through = F.sum("count").over(Window.partitionBy("topic_partition").orderBy("block"))
+    starts = stored.groupBy(keys).count().select(*keys, (through - F.col("count")).alias("before"))
+    return stored.join(F.broadcast(starts), keys).repartitionById(blocks, "block")
+
+
 def subscribe(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A Kafka topic as a stream of broker records, given its `reader_options`.
 

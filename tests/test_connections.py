@@ -3,6 +3,7 @@
 import time
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -52,6 +53,19 @@ def test_test_load_follows_the_wall_clock(spark, tmp_path):
     assert len(sent_ms) <= 2 and all(at >= began_ms + 1_500 for at in sent_ms[1:])
 
 
+def test_many_tasks_number_a_hot_key_without_gaps(spark, tmp_path):
+    count, topic = 900_000, FolderTopic(spark, str(tmp_path))
+    key = "IF(id % 100 = 0, string(id), 'hot') AS tracking_key"
+    topic.publish(spark.range(count).selectExpr(key, "'' AS payload", "id % 3 AS arrival_ms"), 0)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < count / 2
+    assert [path.name for path in tmp_path.iterdir()] == ["0"]
+    log = pq.read_table(tmp_path / "0").to_pandas().sort_values("message_offset")
+    assert len(log) == count
+    for _, partition in log.groupby("topic_partition"):
+        assert partition.message_offset.tolist() == list(range(len(partition)))
+        assert partition.arrival_ms.is_monotonic_increasing
+
+
 def test_calls_are_published_as_they_come_and_once_each(spark, tmp_path, stream):
     calls = Inbox(spark, tmp_path / "calls", LIMIT_CHECKS)
     topic = FolderTopic(spark, f"{tmp_path}/topic")
