@@ -1,7 +1,8 @@
 """A meter's place in the topic, kept under a group's name and apart from any checkpoint.
 
 A checkpoint only fits the settings that it was made with. A *run* is what a group does on one
-checkpoint, and a new one begins at the offsets where the last one stopped.
+checkpoint, and a new one begins at the offsets where the last one stopped. Each micro-batch
+appends what it consumed as plain Parquet, which is summed when it is read.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hitmeter.files import Journal
+from hitmeter.files import Folder, Journal
 from hitmeter.operators.admission import classify_messages
 from hitmeter.settings import DEFAULT_TOPIC, MeterSettings, StreamSettings
-from hitmeter.sources.versioned import VersionedTable
 
 RUNS_SCHEMA = (
     "run_number INT, topic_partition INT, first_offset BIGINT, next_offset BIGINT, "
@@ -30,12 +31,16 @@ class ConsumerGroup:
     ) -> None:
         name = name or spark.sparkContext.appName
         folder = f"{path}/group-{quote(name, safe='')}/topic-{quote(topic, safe='')}"
+        if Folder(spark, folder).exists("versions"):
+            raise ValueError(f"{folder} holds positions in an older layout")
         self._spark = spark
-        self._runs = VersionedTable(spark, folder, RUNS_SCHEMA)
+        self._consumed = Folder(spark, f"{folder}/consumed")
+        self._begun = Journal(spark, f"{folder}/runs")
 
     def runs(self) -> DataFrame:
         """One row for each run and each partition of which it has consumed a record."""
-        return self._runs.read()
+        batches = (f"{self._consumed.path}/{name}" for name in self._consumed.names())
+        return _totals(self._spark.read.schema(RUNS_SCHEMA).parquet(*batches))
 
     def positions(self) -> dict[int, int]:
         """The next offset of each partition that has been read."""
@@ -45,20 +50,27 @@ class ConsumerGroup:
         """The run of a checkpoint. A new checkpoint begins one, which ends the run before it."""
         own = Journal(self._spark, f"{stream.checkpoint}/consumer")
         if not own.last():
-            number = (self._runs.note() or {"run": 0})["run"] + 1
-            self._runs.replace(self.runs(), note={"run": number, "batch": -1})
+            number = self._begun.last().get("run", 0) + 1
+            self._begun.append({"run": number})
             own.append({"run": number, "start": sorted(self.positions().items())})
-        return Run(self._runs, own.last()["run"], dict(own.last()["start"]), settings)
+        number, start = own.last()["run"], dict(own.last()["start"])
+        return Run(self._consumed, self._begun, number, start, settings)
 
 
 class Run:
     """Tells a meter which messages are its to count, and moves the positions as it does."""
 
     def __init__(
-        self, runs: VersionedTable, number: int, start: dict[int, int], settings: MeterSettings
+        self,
+        consumed: Folder,
+        begun: Journal,
+        number: int,
+        start: dict[int, int],
+        settings: MeterSettings,
     ) -> None:
         self.number = number
-        self._runs, self._start, self._settings = runs, start, settings
+        self._consumed, self._begun = consumed, begun
+        self._start, self._settings = start, settings
 
     def unread(self, messages: DataFrame) -> DataFrame:
         """The messages from the run's starting positions on, and all heartbeats."""
@@ -74,11 +86,13 @@ class Run:
 
         Fails if a later run has taken over, so that a forgotten meter does not go on counting.
         """
-        note = self._runs.note()
-        if note == {"run": self.number, "batch": batch_id} or messages.isEmpty():
+        name = f"run-{self.number}-batch-{batch_id}"
+        if messages.isEmpty():
+            return
+        if (latest := self._begun.last()["run"]) != self.number:
+            raise RuntimeError(f"run {latest} has taken the group over from run {self.number}")
+        if self._consumed.exists(name):
             return
-        if note["run"] != self.number:
-            raise RuntimeError(f"run {note['run']} has taken the group over from run {self.number}")
         consumed = classify_messages(messages, self._settings).select(
             F.lit(self.number).alias("run_number"),
             "topic_partition",
@@ -87,14 +101,14 @@ class Run:
             F.lit(1).alias("records"),
             F.when(~F.col("stale"), F.col("hits")).otherwise(0).alias("accepted_hits"),
         )
-        totals = (
-            consumed.unionByName(self._runs.read())
-            .groupBy("run_number", "topic_partition")
-            .agg(
-                F.min("first_offset").alias("first_offset"),
-                F.max("next_offset").alias("next_offset"),
-                F.sum("records").alias("records"),
-                F.sum("accepted_hits").alias("accepted_hits"),
-            )
-        )
-        self._runs.replace(totals, note={"run": self.number, "batch": batch_id})
+        totals = _totals(consumed).to(StructType.fromDDL(RUNS_SCHEMA))
+        self._consumed.write_table(name, totals.coalesce(1))
+
+
+def _totals(consumed: DataFrame) -> DataFrame:
+    return consumed.groupBy("run_number", "topic_partition").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("next_offset").alias("next_offset"),
+        F.sum("records").alias("records"),
+        F.sum("accepted_hits").alias("accepted_hits"),
+    )

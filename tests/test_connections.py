@@ -11,7 +11,7 @@ from hitmeter import MeterSettings, StreamSettings
 from hitmeter.plans import connections
 from hitmeter.sources.recording import RecordingWriter, read_recorded
 from hitmeter.sources.stores import ExternalStore
-from hitmeter.sources.tables import API_ACCOUNTS, LIMIT_CHECKS
+from hitmeter.sources.tables import API_ACCOUNTS, LIMIT_CHECKS, REQUEST_MESSAGES
 from hitmeter.sources.topics import FolderTopic
 from hitmeter.streaming import meter
 from hitmeter.streaming.consumer_groups import ConsumerGroup
@@ -125,3 +125,21 @@ def test_each_group_has_its_own_place_and_one_run_at_a_time(spark, tmp_path, inb
     assert bag(changes, "hit_count") == {(100,): 1}
     with pytest.raises(StreamingQueryException, match="has taken the group over"):
         consume("a/b", "first")
+
+
+def test_a_batch_appends_its_positions_once_and_reads_no_earlier_ones(spark, tmp_path, stream):
+    def batch(offset):
+        return spark.createDataFrame([message("k", 1, 5, offset=offset)], REQUEST_MESSAGES.schema)
+
+    group = ConsumerGroup(spark, f"{tmp_path}/groups")
+    run = group.join(stream, MeterSettings())
+    run.acknowledge(batch(7), 0)
+    earlier = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in earlier:
+        # Damage that is made up for the test, so that opening the file fails.
+        path.write_bytes(b"made-up damage")
+    for _ in range(2):
+        run.acknowledge(batch(8), 1)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert bag(group.runs()) == {(1, 0, 7, 9, 2, 10): 1}
