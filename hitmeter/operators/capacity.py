@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,25 +105,26 @@ def compare_windows(
     """
     trials = [MeterSettings(window_ms, slide_ms) for window_ms in sorted(set(windows_ms))]
 
-    def outcome(trial: MeterSettings) -> Column:
-        stale = is_stale(trial)
-        return F.struct(
-            F.lit(trial.window_ms).cast("bigint").alias("window_ms"),
-            F.count_if(~stale).alias("accepted"),
-            F.count_if(stale).alias("stale"),
-            F.sum(F.when(~stale, F.col("hits"))).alias("hits"),
-        )
+    def admission(stale: Column) -> list[Column]:
+        return [F.count_if(~stale).alias("accepted"), F.count_if(stale).alias("stale")]
+
+    def accepted_hits(stale: Column) -> list[Column]:
+        return [F.sum(F.when(~stale, F.col("hits"))).alias("hits")]
+
+    def outcomes_by(figures: Callable[[Column], list[Column]], *keys: str) -> DataFrame:
+        def outcome(trial: MeterSettings) -> Column:
+            window_ms = F.lit(trial.window_ms).cast("bigint").alias("window_ms")
+            return F.struct(window_ms, *figures(is_stale(trial)))
 
-    def outcomes_by(*keys: str) -> DataFrame:
         outcomes = requests.groupBy(*keys).agg(F.array(*map(outcome, trials)).alias("outcomes"))
         return outcomes.select(*keys, F.inline("outcomes"))
 
-    batches = outcomes_by(*KEY, "batch_ms").where(F.col("hits").isNotNull())
+    batches = outcomes_by(accepted_hits, *KEY, "batch_ms").where(F.col("hits").isNotNull())
     per_trial = Windowing(F.col("window_ms"), slide_ms)
     ticks = floor_div(F.col("to_ms") - F.col("from_ms"), slide_ms)
     nonzero = F.col("hit_count") != 0
     writes = (
-        count_runs(batches, per_trial, (*KEY, "window_ms"), tail_ms=per_trial.zero_tail_ms)
+        count_runs(batches, per_trial, (*KEY, "window_ms"), per_trial.zero_tail_ms, summed=True)
         .groupBy("window_ms")
         .agg(
             F.sum(F.when(nonzero, ticks)).alias("upserts"),
@@ -131,5 +132,5 @@ def compare_windows(
             F.max("hit_count").alias("peak_count"),
         )
     )
-    admissions = outcomes_by().drop("hits")
+    admissions = outcomes_by(admission)
     return admissions.join(writes, "window_ms", "left").fillna(0, ["upserts", "deletes"])

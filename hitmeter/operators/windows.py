@@ -38,20 +38,23 @@ def spread_over_spans(
     instant: str,
     reach_ms: int | Column,
     step_ms: int | Column,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Partition rows by key and time span, so that no task gets a key's whole history.
 
     A row that matters until `reach_ms` after its `instant` is copied into every span that it
     reaches, which lets each span be evaluated alone. `span_ms` and `span_end_ms` in the result
-    bound the span. Instants and the reach are multiples of `step_ms`.
+    bound the span. Instants and the reach are multiples of `step_ms`. Without a number of
+    `partitions`, Spark coalesces them by their shuffled size.
     """
     length_ms = F.greatest(
         F.lit(step_ms * MIN_STEPS_PER_SPAN), F.lit(reach_ms * REACHES_PER_SPAN)
     ).cast("bigint")
     spans = F.sequence(floor_to(instant, length_ms), F.col(instant) + reach_ms, length_ms)
+    number = [partitions] if partitions else []
     return (
         rows.withColumn("span_ms", F.explode(spans))
-        .repartition(*keys, "span_ms")
+        .repartition(*number, *keys, "span_ms")
         .withColumn("span_end_ms", F.col("span_ms") + length_ms)
     )
 
@@ -62,6 +65,7 @@ def count_runs(
     keys: Sequence[str] = KEY,
     tail_ms: int | Column = 0,
     counts: Mapping[str, str] = HIT_COUNT,
+    summed: bool = False,
 ) -> DataFrame:
     """Each key's window sums, as periods of ticks over which they stay the same.
 
@@ -69,6 +73,7 @@ def count_runs(
         requests: Rows with `keys`, `batch_ms` and the columns to sum.
         tail_ms: How long a key is still covered, with sums of 0, once its window is empty.
         counts: Maps the names of the sums to the columns that they sum.
+        summed: Whether `requests` already have one row per key and batch.
 
     Returns:
         `keys`, `from_ms`, the exclusive `to_ms`, and for each sum its value and, as
@@ -79,9 +84,11 @@ def count_runs(
     key and time span. A group is thus bounded by the ticks in a span, however hot its key.
     """
     reach_ms = settings.window_ms + tail_ms
-    batches = requests.groupBy(*keys, "batch_ms").agg(
-        *(F.sum(column).alias(name) for name, column in counts.items())
+    batches = requests.select(
+        *keys, "batch_ms", *(F.col(column).alias(name) for name, column in counts.items())
     )
+    if not summed:
+        batches = batches.groupBy(*keys, "batch_ms").agg(*(F.sum(n).alias(n) for n in counts))
 
     def change(at_ms: Column, sign: int) -> Column:
         amounts = ((F.col(name) * sign).alias(name) for name in counts)
@@ -89,9 +96,10 @@ def count_runs(
 
     entering = change(F.col("batch_ms"), 1)
     leaving = change(F.col("batch_ms") + settings.window_ms, -1)
-    changes = spread_over_spans(batches, keys, "batch_ms", reach_ms, settings.slide_ms).select(
-        *keys, "span_ms", "span_end_ms", F.inline(F.array(entering, leaving))
-    )
+    # The rows multiply after this shuffle, so coalescing by its size would overfill the tasks.
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = spread_over_spans(batches, keys, "batch_ms", reach_ms, settings.slide_ms, partitions)
+    changes = spread.select(*keys, "span_ms", "span_end_ms", F.inline(F.array(entering, leaving)))
 
     # Where one batch leaves as another enters, the first of the two rows gives an empty period.
     in_order = Window.partitionBy(*keys, "span_ms").orderBy("at_ms")

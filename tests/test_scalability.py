@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitmeter.operators.groups import with_group_totals
-from hitmeter.operators.windows import MIN_STEPS_PER_SPAN, spread_over_spans
+from hitmeter.operators.windows import MIN_STEPS_PER_SPAN, count_runs, spread_over_spans
 from hitmeter.plans import capacity, delivery, limits, messages, metering, store, usage
 
 JOINING_JOBS = [
@@ -111,3 +111,15 @@ def test_one_giant_group_gets_its_totals_in_many_tasks(big_tables):
     totalled = with_group_totals(rows, ["group"], "id", {"size": (F.sum, F.lit(1))})
     assert largest_share(totalled) < 0.3
     assert totalled.where("size = 29997").count() == 29_997
+
+
+def test_runs_are_sorted_in_all_shuffle_partitions_however_well_they_compress(spark):
+    requests = spark.range(100).selectExpr("id AS tracking_key", "0L AS batch_ms", "1L AS hits")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert count_runs(requests).rdd.getNumPartitions() == partitions
+
+
+def test_compared_windows_share_one_sum_per_key_and_batch(plan_of):
+    grouped_by = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_of(capacity.window_size_sweep))
+    by_key = [keys for keys in grouped_by if "tracking_key" in keys]
+    assert by_key and not any("window_ms" in keys for keys in by_key)
