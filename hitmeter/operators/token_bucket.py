@@ -72,7 +72,8 @@ class TokenBucket:
             messages.groupBy("tracking_key").agg(F.count("*").alias("messages")),
             hot_messages=F.sum(F.when(self._is_hot(), F.col("messages"))),
         )
-        touched = buckets.join(keys, "tracking_key", "semi")
+        # A broadcast would take a row for every key through the driver, in every call.
+        touched = buckets.join(keys.hint("merge"), "tracking_key", "semi")
         starts = touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms"))
         # Beyond these bounds a larger cost or refund has no further effect.
         hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
@@ -160,7 +161,7 @@ class TokenBucket:
             "outcomes ARRAY<BIGINT>",
         )
         hot_starts = scan_rows(
-            outcomes.join(starts, "tracking_key", "left")
+            outcomes.join(starts.hint("merge"), "tracking_key", "left")
             .repartition("tracking_key")
             .sortWithinPartitions(*PIECE)
             .select(
