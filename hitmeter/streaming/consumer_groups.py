@@ -102,7 +102,8 @@ class Run:
             F.when(~F.col("stale"), F.col("hits")).otherwise(0).alias("accepted_hits"),
         )
         totals = _totals(consumed).to(StructType.fromDDL(RUNS_SCHEMA))
-        self._consumed.write_table(name, totals.coalesce(1))
+        # Coalescing would move the aggregation of all partitions into the task that writes.
+        self._consumed.write_table(name, totals.repartition(1))
 
 
 def _totals(consumed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitmeter import MeterSettings, StreamSettings
+from hitmeter.files import Folder
 from hitmeter.plans import connections
 from hitmeter.sources.recording import RecordingWriter, read_recorded
 from hitmeter.sources.stores import ExternalStore
@@ -143,3 +144,22 @@ def test_a_batch_appends_its_positions_once_and_reads_no_earlier_ones(spark, tmp
     for path, content in earlier.items():
         path.write_bytes(content)
     assert bag(group.runs()) == {(1, 0, 7, 9, 2, 10): 1}
+
+
+def test_positions_are_summed_before_they_meet_in_one_task(
+    spark, tmp_path, stream, monkeypatch, capsys
+):
+    write_table = Folder.write_table
+
+    def explain_and_write(folder, name, rows):
+        rows.explain()
+        write_table(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "write_table", explain_and_write)
+    rows = [message("k", 1, offset=n, partition=n) for n in range(20)]
+    group = ConsumerGroup(spark, f"{tmp_path}/groups")
+    run = group.join(stream, MeterSettings())
+    run.acknowledge(spark.createDataFrame(rows, REQUEST_MESSAGES.schema), 0)
+    last_stage, exchange, _ = capsys.readouterr().out.partition("Exchange")
+    assert exchange and "Aggregate" not in last_stage
+    assert group.positions() == {n: n + 1 for n in range(20)}
