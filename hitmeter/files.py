@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 KEPT_RECORDS = 4
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 16
+# Each open file buffers one row group.
+ROW_GROUP_BYTES = 16 * 2**20
 
 
 class Folder:
@@ -172,7 +176,10 @@ class Segments:
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table. An existing one is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    if partition_by:
+        _write_folders(rows, path, *partition_by)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -185,3 +192,16 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> int:
     writer = rows.observe(observation, F.count("*").alias("rows")).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     return observation.get["rows"]
+
+
+def _write_folders(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Keep a file open per folder, so that a task sorts its rows only if it meets too many."""
+    conf = rows.sparkSession.conf
+    own_choice = conf.get(OPEN_FILES_SETTING, None)
+    conf.set(OPEN_FILES_SETTING, own_choice or OPEN_FILES_PER_TASK)
+    try:
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        if own_choice is None:
+            conf.unset(OPEN_FILES_SETTING)
