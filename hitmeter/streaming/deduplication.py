@@ -2,7 +2,8 @@
 
 Spark's streaming deduplication keeps an arbitrary copy, whereas the meter must count the
 earliest. So copies wait in Spark's state until their batch closes, and those that are new are
-then appended to plain Parquet, against which later ones are checked.
+then appended to plain Parquet, against which later ones are checked. Messages of one batch with
+neighbouring offsets wait in one row, since state costs by the row more than by the byte.
 
 All copies of a message have one event time, so they all turn stale at the same moment. That is
 within two windows, and older segments are dropped unread. Only messages dated more than a
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.files import Segments
+from hitmeter.functions.ticks import floor_to
 from hitmeter.operators.windows import sliding_sum
 from hitmeter.settings import DEFAULTS, MeterSettings, StreamSettings
-from hitmeter.streaming.clock import admitted, clocked, tumbling
+from hitmeter.streaming.clock import admitted, clocked, tumbling, window_end
 from hitmeter.streaming.lateness import start_with_side_output
 from hitmeter.streaming.running import handle_if_any, watermark_ms, write_batch_output
 
 ROLE = "deduplicated"
 COUNTS_SCHEMA = "tracking_key STRING, tick_ms BIGINT, hit_count BIGINT"
-MESSAGE = ["topic_partition", "message_offset", "tracking_key", "payload", "event_ms", "hits"]
+OFFSETS_PER_STATE_ROW = 256
+# The offset leads because it alone settles most comparisons in a sort.
+MESSAGE = ["message_offset", "topic_partition", "tracking_key", "payload", "event_ms", "hits"]
 FIRST_COPY_SCHEMA = (
     "topic_partition INT, message_offset BIGINT, tracking_key STRING, payload STRING, "
     "event_ms BIGINT, hits BIGINT, batch_ms BIGINT"
@@ -54,7 +58,9 @@ def start_deduplicated_usage(
 
         def keep_new(rows: DataFrame, _: int, lowest: int, highest: int, any_ahead: bool) -> None:
             known = recent.read(before=to_ms).union(dated_ahead.read(before=to_ms))
-            nearby = known.where(offset.between(lowest, highest))
+            # A copy of an older message would be stale by now, and so is not among the rows.
+            young = F.col("event_ms") > from_ms - window_ms
+            nearby = known.where(young & offset.between(lowest, highest))
             recent.add(to_ms, rows.join(nearby, MESSAGE, "anti"))
             if any_ahead:
                 dated_ahead.add(to_ms, recent.read(from_ms).where(is_ahead).hint("rebalance"))
@@ -63,14 +69,17 @@ def start_deduplicated_usage(
         handle_if_any(earliest, batch_id, keep_new, [F.min(offset), F.max(offset), F.max(is_ahead)])
         if to_ms > from_ms:
             closing = F.col("tick_ms").between(from_ms + 1, to_ms)
-            counts = sliding_sum(recent.read(from_ms - window_ms), settings).where(closing)
+            since_ms = from_ms - window_ms
+            in_reach = recent.read(since_ms).where(F.col("batch_ms") > since_ms)
+            counts = sliding_sum(in_reach, settings).where(closing)
             write_batch_output(counts, path, batch_id)
 
+    neighbours = floor_to(offset, OFFSETS_PER_STATE_ROW).alias("from_offset")
+    accepted = F.when(F.isnotnull("batch_ms"), F.struct(*MESSAGE))
     closed = (
         clocked(admitted(messages, settings), stream)
-        .groupBy(*MESSAGE, tumbling(stream, settings.slide_ms))
-        .agg(F.min("batch_ms").alias("batch_ms"))
-        .where(F.isnotnull("batch_ms"))
-        .drop("window")
+        .groupBy(neighbours, "topic_partition", tumbling(stream, settings.slide_ms))
+        .agg(F.collect_set(accepted).alias("copies"))
+        .select(F.inline("copies"), window_end(stream).alias("batch_ms"))
     )
     return [start_with_side_output(closed, messages, count, stream, ROLE, settings.slide_ms)]

@@ -300,3 +300,20 @@ def test_a_late_upsert_does_not_revive_a_deleted_counter(spark, tmp_path, stream
         assert bag(view.read()) == {("k", 2, 1, 3, 6_000): 1}
         feed.send([(4, "foreign", 14_000, "delete", None, None, 0)], *queries)
     assert bag(view.read()) == {("k", 2, 0, 0, 6_000): 1}
+
+
+def state_reports(query):
+    return [state for progress in query.recentProgress for state in progress.stateOperators]
+
+
+def test_neighbouring_messages_wait_in_few_rows_of_state(spark, tmp_path, inbox, stream):
+    rows = [message("k", at, event_ms=1, offset=n) for n in range(1_000) for at in (1, 2)]
+    last_fresh = [message("k", 9_999, event_ms=1, offset=n) for n in (7, 1_000)]
+    start = deduplication.start_deduplicated_usage
+    with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
+        for batch in ([*rows, heartbeat(9_999)], [*last_fresh, heartbeat(12_000)]):
+            inbox.send(batch, *queries)
+        assert 0 < sum(state.numRowsUpdated for state in state_reports(queries[0])) <= 10
+    counts = read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)
+    expected = zip(range(2_000, 14_000, 2_000), [1_000] * 4 + [1_001, 1])
+    assert bag(counts, "tick_ms", "hit_count") == dict.fromkeys(expected, 1)
