@@ -67,6 +67,8 @@ def start_batch_health(
         )
         .where(F.col("received") > 0)
         .withColumn("batch_ms", window_end(stream))
+        # With the column that it is partitioned by, a batch joined to itself misses its cache.
+        .drop("window")
     )
 
     def record(closed: DataFrame, batch_id: int, new_hits: int) -> None:

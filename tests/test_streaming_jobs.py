@@ -317,3 +317,12 @@ def test_neighbouring_messages_wait_in_few_rows_of_state(spark, tmp_path, inbox,
     counts = read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)
     expected = zip(range(2_000, 14_000, 2_000), [1_000] * 4 + [1_001, 1])
     assert bag(counts, "tick_ms", "hit_count") == dict.fromkeys(expected, 1)
+
+
+def test_health_runs_its_state_stores_once_per_micro_batch(spark, tmp_path, inbox):
+    stream = StreamSettings(f"{tmp_path}/checkpoint", state_partitions=2, in_order=True)
+    metrics = monitoring.health_table(spark, f"{tmp_path}/health")
+    with stopping(monitoring.start_batch_health(inbox.stream, metrics, stream)) as queries:
+        inbox.send([message("k", 1, 3), message("k", 2_001, 4), heartbeat(4_000)], *queries)
+        assert max(state.numStateStoreInstances for state in state_reports(queries[0])) == 2
+    assert bag(metrics.read(), "batch_ms", "total_hits") == {(2_000, 3): 1, (4_000, 7): 1}
