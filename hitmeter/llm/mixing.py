@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from hitmeter.llm.partitioning import stored_for_join, told_apart
 from hitmeter.scratch import materialize, materialize_observed
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\v\f\r"
+WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 FAN_IN = 64
 EXACT_JSON = {
     "timeZone": "UTC",
@@ -43,7 +44,7 @@ class Mixer:
 
     def __init__(self, documents: DataFrame) -> None:
         self._documents = documents
-        size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
+        size = _word_count("text")
         rows = materialize(
             documents.select("source", "doc_id", *_fingerprints(documents), size.alias("size"))
         )
@@ -163,6 +164,15 @@ class Mixer:
         )
 
 
+def _word_count(text: str) -> Column:
+    """Shrink each word to one letter and count those.
+
+    `regexp_count` would hold all words of a text as objects, at many times the text's size.
+    """
+    letters = F.ltrim(F.regexp_replace(text, WORD_AND_SPACE, "w"), F.lit(SPACES))
+    return F.zeroifnull(F.octet_length(letters)).cast("bigint")
+
+
 def _fingerprints(documents: DataFrame) -> list[Column]:
     """Hashes of a row's source, id and text, as `unit`, and of its other columns, as `rest`."""
     unit = F.xxhash64("source", "doc_id", "text", F.isnull("source"), F.isnull("text"))

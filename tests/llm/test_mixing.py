@@ -91,6 +91,16 @@ def test_the_repeats_of_a_row_are_rounded_one_by_one(spark, variants):
     assert (mixes[0].total(), len(mixes[0])) == (200, variants)
 
 
+def test_words_are_counted_without_holding_a_list_of_them(spark, monkeypatch, capsys):
+    materialize = mixing.materialize
+    monkeypatch.setattr(mixing, "materialize", lambda rows: rows.explain() or materialize(rows))
+    texts = [None, "", " \t\n\v\f\r", "\r\v w", "w w\n", "\x00 é\xa0\x85\x1c $1", " ab\t" * 200_000]
+    mixer = Mixer(spark.createDataFrame([(n, "s", text) for n, text in enumerate(texts)], SCHEMA))
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    sizes = bag(mixer.plan(mixer.cyclic_weights([1])), "doc_id", "size")
+    assert sizes == Counter(enumerate([0, 0, 0, 1, 2, 3, 200_000]))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixer = Mixer(spark.createDataFrame([], SCHEMA))
     assert mixer.plan(mixer.cyclic_weights([1])).collect() == []
