@@ -2,7 +2,7 @@
 
 The rows of a table are in no order, and a watermark would discard most of them as late. A
 replay cuts the table into slices of time and hands them to the job one after the other, so the
-job only ever holds the state of one slice.
+job only ever holds the state of a slice or two.
 
 The slices lie in the job's checkpoint, so running the same replay again resumes it.
 """
@@ -13,6 +13,7 @@ import math
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitmeter.files import Folder, Journal
+from hitmeter.files import Folder, Journal, write_folders
 from hitmeter.functions.ticks import DAY_MS
 from hitmeter.operators.windows import TICKS_PER_BLOCK
 from hitmeter.scratch import new_output, scratch_folder
@@ -33,6 +34,12 @@ MIN_SLICES = 2
 MAX_SLICES_UNSHUFFLED = 16
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_FILE = 10_000
+# Spark deals whole files out to tasks, which comes out even only if each task gets several.
+MAX_ROWS_PER_FILE = ROWS_PER_TASK // 4
+# A query keeps only its recent progress reports, and none may go unread.
+MAX_SLICES_UNCHECKED = 32
+# Hashes are summed in parts of this many bits, whose sums fit in 64.
+CHECKSUM_BITS = 16
 ONLY_LANE = 0
 QUANTILES = 256
 # Lets a replay begin in the year 1.
@@ -66,6 +73,8 @@ class Replay:
         self._waiting: deque[str] = deque()
         self._lanes: set[int] = set()
         self._latest_ms: int | None = None
+        self._delivering = Lock()
+        self._unchecked = 0
 
     @classmethod
     def of(
@@ -105,13 +114,17 @@ class Replay:
         """
         lane = F.col(self._lane) if self._lane else F.lit(ONLY_LANE)
         shares = F.expr(f"array({', '.join(f'{n / QUANTILES}D' for n in range(QUANTILES + 1))})")
-        count, last_ms, checksum, quantiles, lanes = rows.agg(
+        hashed = rows.select(self._instant, lane, F.xxhash64(*rows.columns))
+        shifts, mask = range(0, 64, CHECKSUM_BITS), 2**CHECKSUM_BITS - 1
+        figures = hashed.toDF("instant", "lane", "hash").agg(
             F.count("*"),
-            F.greatest(F.max(self._instant), F.lit(self._latest_ms)),
-            F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")),
-            F.percentile_approx(self._instant, shares, 10 * QUANTILES),
-            F.collect_set(lane),
-        ).first()
+            F.greatest(F.max("instant"), F.lit(self._latest_ms)),
+            F.percentile_approx("instant", shares, 10 * QUANTILES),
+            F.collect_set("lane"),
+            *(F.sum(F.shiftright("hash", shift).bitwiseAND(mask)) for shift in shifts),
+        )
+        count, last_ms, quantiles, lanes, *sums = figures.first()
+        checksum = sum((part or 0) << shift for part, shift in zip(sums, shifts))
         self._lanes.update(lanes)
         self._latest_ms = last_ms
 
@@ -126,7 +139,7 @@ class Replay:
                 placed = placed.hint("rebalance", "slice", "lane")
             return self._write(placed, rows_per_file=math.ceil(count / (wanted * tasks)))
 
-        description = f"{count} rows with checksum {int(checksum or 0) % 2**64:016x}"
+        description = f"{count} rows with checksum {checksum % 2**64:016x}"
         self._enqueue(description, write_slices if count else list)
 
     def tick_through(self, tick_ms: int) -> None:
@@ -150,16 +163,27 @@ class Replay:
 
     def deliver(self) -> bool:
         """Hand the next slice to the streams; False if there is none."""
-        if not self._waiting:
-            return False
-        waiting = Folder(self._spark, f"{self._folder}/{self._waiting.popleft()}")
-        for name in waiting.names():
-            inbox = self._inbox(int(name.removeprefix("lane=")))
-            inbox.move_in(f"{waiting.path}/{name}", uuid.uuid4().hex)
-        return True
+        with self._delivering:
+            if not self._waiting:
+                return False
+            waiting = Folder(self._spark, f"{self._folder}/{self._waiting.popleft()}")
+            for name in waiting.names():
+                inbox = self._inbox(int(name.removeprefix("lane=")))
+                inbox.move_in(f"{waiting.path}/{name}", uuid.uuid4().hex)
+            return True
+
+    def deliver_early(self) -> None:
+        """`deliver`, for a job of one query to call as a micro-batch ends while it is played.
+
+        The next micro-batch then takes a slice in the same pass that closes the windows of the
+        one before. Otherwise Spark runs a micro-batch without input for that.
+        """
+        if self._unchecked < MAX_SLICES_UNCHECKED:
+            self._unchecked += self.deliver()
 
     def check_complete(self, queries: Sequence[StreamingQuery]) -> None:
         """Raise if `queries` have left rows out as late, or if any did in an earlier run."""
+        self._unchecked = 0
         losses = Folder(self._spark, self._folder)
         reports = (progress for query in queries for progress in query.recentProgress)
         if not losses.exists("incomplete") and any(map(late_rows, reports)):
@@ -180,14 +204,15 @@ class Replay:
 
     def _write(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
         """Write rows by `slice` and `lane`, and list the slices in order."""
-        # The files are read only once, so dictionaries would cost more than they save.
+        # The files are read only once, so dictionaries and statistics cost more than they save.
         layout = {
-            "maxRecordsPerFile": max(rows_per_file, MIN_ROWS_PER_FILE),
+            "maxRecordsPerFile": min(max(rows_per_file, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE),
             "parquet.enable.dictionary": False,
+            "parquet.column.statistics.enabled": False,
         }
         place = f"waiting/{uuid.uuid4().hex}"
         written = Folder(self._spark, f"{self._folder}/{place}")
-        rows.write.options(**layout).partitionBy("slice", "lane").parquet(written.path)
+        write_folders(rows, written.path, "slice", "lane", **layout)
         in_order = sorted(written.names(), key=lambda name: int(name.removeprefix("slice=")))
         return [f"{place}/{name}" for name in in_order]
 
