stream_token_bucket: decide a micro-batch in one ordered pass

Symptom: Every micro-batch fetched, sorted and windowed its messages twice, once for the contested ones and once for the rest, and stored a table of all its keys only to read it back.
Evidence: Over 3.7 million messages: 29 stages, 13 of them scans, 11,417,383 rows read, 303 MB of shuffle written but 406 MB read, 176 MB in the largest task, 3,288 CPU seconds a GB.
Fix: One sort now serves both kinds: a key's last message carries the sums of the cleared ones. Levels without messages fall out of that same pass, so the join goes and only hot keys are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2393 -> 1946 s, shuffle 3.35 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 311 -> 168 MB; at 6 GB of input CPU 11854 -> 8517 s, shuffle 29.20 -> 28.68 GB, spill 0.00 -> 0.00 GB, read 46.98 -> 47.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 235 MB; with hot keys, at 1 GB of input CPU 2529 -> 2004 s, shuffle 3.42 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -1,7 +1,7 @@
 """Limiting each key with a token bucket.
 
-As long as nothing is denied, a bucket's level follows from running sums. Only the stretches in
-which it would run dry are scanned message by message. A hot key is still decided in parallel,
+As long as nothing is denied, a bucket's level follows from running sums. Messages are scanned one
+by one only from where it runs dry until it has refilled. A hot key is still decided in parallel,
 and exactly: its messages are cut into pieces, each piece is first played from every level that
 the bucket could have, and chaining those outcomes tells the level at which each really starts.
 
@@ -21,7 +21,7 @@ from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitmeter.operators.scanning import scan_rows
@@ -36,8 +36,8 @@ BUCKET_SCHEMA = (
     "denied_messages BIGINT, allowed_hits BIGINT, denied_hits BIGINT"
 )
 MESSAGE_ORDER = ("arrival_ms", "topic_partition", "message_offset", "hits")
+STEP_ORDER = ("is_message", *MESSAGE_ORDER)
 PIECE = ("tracking_key", "piece")
-STRETCH = (*PIECE, "stretch")
 
 # Playing all levels costs several plain scans, so fewer pieces would gain nothing.
 MIN_PIECES = 8
@@ -68,18 +68,18 @@ class TokenBucket:
         `messages` are distinct in `tracking_key` and the `MESSAGE_ORDER` columns, and have their
         number of `copies`. `buckets` have a `level` at `level_ms`; a key without one starts full.
         """
-        keys, figures = materialize_observed(
-            messages.groupBy("tracking_key").agg(F.count("*").alias("messages")),
-            hot_messages=F.sum(F.when(self._is_hot(), F.col("messages"))),
+        keys = messages.groupBy("tracking_key").agg(F.count("*").alias("messages"))
+        # Once stored, the few hot keys are known to be small enough for Spark to broadcast.
+        hot_keys, figures = materialize_observed(
+            keys.where(self._is_hot()), hot_messages=F.sum("messages")
+        )
+        starts = buckets.where(F.isnotnull("tracking_key")).select(
+            "tracking_key", "level", F.col("level_ms").alias("arrival_ms")
         )
-        # A broadcast would take a row for every key through the driver, in every call.
-        touched = buckets.join(keys.hint("merge"), "tracking_key", "semi")
-        starts = touched.select("tracking_key", "level", F.col("level_ms").alias("arrival_ms"))
         # Beyond these bounds a larger cost or refund has no further effect.
         hits = F.greatest(F.least("hits", F.lit(self.capacity + 1)), F.lit(-self.capacity))
         pieces = messages.withColumns({"cost": hits * self.ms_per_token, "piece": F.lit(0)})
         if figures["hot_messages"]:
-            hot_keys = keys.where(self._is_hot())
             pieces, starts = self._split(pieces, starts, hot_keys, figures["hot_messages"])
 
         # A piece's starting level goes ahead of its messages, as a step that takes what is missing.
@@ -89,50 +89,55 @@ class TokenBucket:
             .unionByName(starts.withColumns(missing).drop("level"), allowMissingColumns=True)
             .fillna(0)
         )
-        uncontested = steps.where(~F.col("contested")).select(
-            *STRETCH,
-            "place",
-            (self.full - F.greatest("shortfall", F.lit(0))).alias("level"),
-            F.col("arrival_ms").alias("level_ms"),
-            F.col("messages").alias("allowed_messages"),
-            (F.col("messages") * F.col("hits")).alias("allowed_hits"),
-        )
-        scanned = scan_rows(
-            steps.where("contested")
-            .sortWithinPartitions(*PIECE, "place")
-            .select(*STRETCH, "place", "arrival_ms", "cost", "copies", "messages", "hits"),
-            partial(_decide, self.full),
-            f"piece BIGINT, stretch BIGINT, place BIGINT, {BUCKET_SCHEMA}",
-        )
-        position = F.shiftleft(F.col("piece").cast("bigint"), 32) + F.col("place")
-        return (
-            scanned.unionByName(uncontested, allowMissingColumns=True)
-            .groupBy("tracking_key")
-            .agg(
-                F.max_by("level", position).alias("level"),
-                F.max("level_ms").alias("level_ms"),
-                *(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS),
-            )
+        decided = self._decide_pieces(steps)
+        if not figures["hot_messages"]:
+            return decided.drop("piece")
+        return decided.groupBy("tracking_key").agg(
+            F.max_by("level", "piece").alias("level"),
+            F.max("level_ms").alias("level_ms"),
+            *(F.sum(name).alias(name) for name in TOTALS),
         )
 
     def _in_stretches(self, steps: DataFrame) -> DataFrame:
-        """Add the `shortfall` from a full bucket after each step, were every message allowed.
+        """Add the `level` that each step finds in its bucket, were every message allowed.
 
         Denials only leave more in a bucket. So wherever even that one has filled up, a new
-        `stretch` begins, and only one in which it runs dry is `contested`.
+        `stretch` begins. Its levels are true up to the first step that finds too little, and the
+        steps from there on are `contested`. `is_last` marks the end of a piece.
         """
-        in_order = Window.partitionBy(*PIECE).orderBy("is_message", *MESSAGE_ORDER)
-        whole_stretch = Window.partitionBy(*STRETCH)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_order, so_far = _piece_windows()
         taken, arrival_ms = F.col("cost") * F.col("copies"), F.col("arrival_ms")
+        balance = arrival_ms - F.sum(taken).over(so_far) + taken
+        dry_stretch = F.max(F.when(F.col("level") < taken, F.col("stretch"))).over(so_far)
         return (
             steps.repartition(*PIECE)
             .withColumn("is_message", F.col("messages") > 0)
-            .withColumn("place", F.row_number().over(in_order))
-            .withColumn("spent", F.sum(taken).over(so_far))
-            .withColumn("stretch", F.max(arrival_ms - F.col("spent") + taken).over(so_far))
-            .withColumn("shortfall", F.col("stretch") + F.col("spent") - arrival_ms)
-            .withColumn("contested", F.max("shortfall").over(whole_stretch) > self.full)
+            .withColumns({"balance": balance, "is_last": F.isnull(F.lead("cost").over(in_order))})
+            .withColumn("stretch", F.max("balance").over(so_far))
+            .withColumn("level", self.full - (F.col("stretch") - F.col("balance")))
+            .withColumn("contested", F.col("stretch").eqNullSafe(dry_stretch))
+        )
+
+    def _decide_pieces(self, steps: DataFrame) -> DataFrame:
+        """The last level and the `TOTALS` of each piece that has messages.
+
+        A piece's last message is scanned too, and brings the sums of all that were not. Summing
+        those apart would make Spark read and sort the steps a second time.
+        """
+        _, so_far = _piece_windows()
+        scanned = F.col("is_message") & (F.col("contested") | F.col("is_last"))
+        cleared = F.when(scanned, 0).otherwise(F.col("messages"))
+        sums = {
+            "cleared_messages": F.sum(cleared).over(so_far),
+            "cleared_hits": F.sum(cleared * F.col("hits")).over(so_far),
+        }
+        return scan_rows(
+            steps.withColumns(sums)
+            .where(scanned)
+            .sortWithinPartitions(*PIECE, *STEP_ORDER)
+            .select(*PIECE, "stretch", "level", "arrival_ms", "cost", "copies", "hits", *sums),
+            partial(_decide, self.full),
+            f"piece BIGINT, {BUCKET_SCHEMA}",
         )
 
     def _is_hot(self) -> Column:
@@ -141,16 +146,17 @@ class TokenBucket:
     def _split(
         self, messages: DataFrame, starts: DataFrame, hot_keys: DataFrame, hot_messages: int
     ) -> tuple[DataFrame, DataFrame]:
-        """Cut the hot keys' messages into pieces, and give each piece its starting level."""
-        # Stored apart, the few hot keys are small enough for Spark to broadcast.
-        hot_keys = materialize(hot_keys)
+        """Cut the hot keys' messages into pieces, and give each piece its starting level.
+
+        They count from 1, so a hot key's stored level is left in a piece without messages.
+        """
         # More pieces than this would make chaining them slower than scanning one.
         piece_count = max(MIN_PIECES, math.isqrt(hot_messages // self.full))
         # Range partitioning samples its bounds, so the pieces are stored to keep them fixed.
         pieces = materialize(
             messages.join(hot_keys, "tracking_key", "semi")
             .repartitionByRange(piece_count, "tracking_key", *MESSAGE_ORDER)
-            .withColumn("piece", F.spark_partition_id())
+            .withColumn("piece", F.spark_partition_id() + 1)
         )
         outcomes = scan_rows(
             pieces.repartitionById(piece_count, "piece")
@@ -172,28 +178,37 @@ class TokenBucket:
             partial(_chain_pieces, self.full),
             "tracking_key STRING, piece BIGINT, level BIGINT, arrival_ms BIGINT",
         )
-        other_starts = starts.join(hot_keys, "tracking_key", "anti")
         return (
             messages.join(hot_keys, "tracking_key", "anti").unionByName(pieces),
-            other_starts.unionByName(hot_starts, allowMissingColumns=True),
+            starts.unionByName(hot_starts, allowMissingColumns=True),
         )
 
 
+def _piece_windows() -> tuple[WindowSpec, WindowSpec]:
+    """The steps of a piece in order, and those of them up to the current one."""
+    in_order = Window.partitionBy(*PIECE).orderBy(*STEP_ORDER)
+    return in_order, in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _decide(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Scan each stretch from a full bucket, giving the level that it ends with and its totals."""
-    for (key, piece, stretch), steps in groupby(rows, itemgetter(0, 1, 2)):
-        level, level_ms = full, None
-        messages = hits = allowed_messages = allowed_hits = 0
-        for _, _, _, place, arrival_ms, cost, copies, counted, asked in steps:
-            waited_ms = 0 if level_ms is None else arrival_ms - level_ms
-            level, allowed = _spend(level + waited_ms, cost, copies, full, min)
-            level_ms, last_place = arrival_ms, place
-            messages += counted
-            hits += counted * asked
-            allowed_messages += min(allowed, counted)
-            allowed_hits += allowed * asked
-        totals = allowed_messages, messages - allowed_messages, allowed_hits, hits - allowed_hits
-        yield piece, stretch, last_place, key, level, level_ms, *totals
+    """Scan each stretch from its first row's level, giving each piece's last level and totals."""
+    for (key, piece), steps in groupby(rows, itemgetter(0, 1)):
+        level = level_ms = last_stretch = None
+        allowed_messages = denied_messages = allowed_hits = denied_hits = 0
+        for step in steps:
+            _, _, stretch, found, at_ms, cost, copies, hits, cleared_messages, cleared_hits = step
+            if stretch == last_stretch:
+                found = level + at_ms - level_ms
+            level, allowed = _spend(found, cost, copies, full, min)
+            level_ms, last_stretch = at_ms, stretch
+            allowed_messages += allowed
+            allowed_hits += allowed * hits
+            denied_messages += copies - allowed
+            denied_hits += (copies - allowed) * hits
+        allowed_messages += cleared_messages
+        allowed_hits += cleared_hits
+        totals = allowed_messages, denied_messages, allowed_hits, denied_hits
+        yield piece, key, level, level_ms, *totals
 
 
 def _play_from_all_levels(full: int, rows: Iterator[tuple]) -> Iterator[tuple]:

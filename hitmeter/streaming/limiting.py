@@ -43,8 +43,9 @@ def start_token_bucket(
     def decide(due: DataFrame, batch_id: int, first_ms: int) -> None:
         # A segment is numbered by the instant before which all messages have been decided.
         closed_ms = watermark_ms(spark, stream, ROLE, batch_id)
-        refilling = _combined(decided.read(first_ms - bucket.full, closed_ms))
-        decided.add(closed_ms, bucket.apply(due, refilling))
+        rested_ms = first_ms - bucket.full
+        refilling = decided.read(rested_ms, closed_ms).where(F.col("level_ms") > rested_ms)
+        decided.add(closed_ms, bucket.apply(due, _combined(refilling)))
 
     def handle(due: DataFrame, batch_id: int) -> None:
         handle_if_any(due, batch_id, decide, [F.min("arrival_ms")])
