@@ -2,8 +2,9 @@
 
 Spark's streaming deduplication keeps an arbitrary copy, whereas the meter must count the
 earliest. So copies wait in Spark's state until their batch closes, and those that are new are
-then appended to plain Parquet, against which later ones are checked. Messages of one batch with
-neighbouring offsets wait in one row, since state costs by the row more than by the byte.
+then counted. As far as later micro-batches still need them, to sum or to recognise their copies,
+they are appended to plain Parquet. Messages of one batch with neighbouring offsets wait in one
+row, since state costs by the row more than by the byte.
 
 All copies of a message have one event time, so they all turn stale at the same moment. That is
 within two windows, and older segments are dropped unread. Only messages dated more than a
@@ -12,7 +13,7 @@ window ahead outlive that. They are kept apart and for good, since a copy may co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +23,16 @@ from hitmeter.operators.windows import sliding_sum
 from hitmeter.settings import DEFAULTS, MeterSettings, StreamSettings
 from hitmeter.streaming.clock import admitted, clocked, tumbling, window_end
 from hitmeter.streaming.lateness import start_with_side_output
-from hitmeter.streaming.running import handle_if_any, watermark_ms, write_batch_output
+from hitmeter.streaming.running import cached, handle_if_any, watermark_ms, write_batch_output
 
 ROLE = "deduplicated"
 COUNTS_SCHEMA = "tracking_key STRING, tick_ms BIGINT, hit_count BIGINT"
 OFFSETS_PER_STATE_ROW = 256
+# A small part of a task's rows, so that a hot key's blocks are dealt out evenly.
+OFFSETS_PER_BLOCK = 4_096
 # The offset leads because it alone settles most comparisons in a sort.
 MESSAGE = ["message_offset", "topic_partition", "tracking_key", "payload", "event_ms", "hits"]
+COUNTED = ["tracking_key", "batch_ms", "hits"]
 FIRST_COPY_SCHEMA = (
     "topic_partition INT, message_offset BIGINT, tracking_key STRING, payload STRING, "
     "event_ms BIGINT, hits BIGINT, batch_ms BIGINT"
@@ -51,28 +55,41 @@ def start_deduplicated_usage(
     is_ahead = F.col("event_ms") > F.col("batch_ms") + window_ms
     offset = F.col("message_offset")
 
+    def young_after(closed_ms: int) -> Column:
+        """Whether a copy of a message may yet be accepted. That of an older one would be stale."""
+        return F.col("event_ms") > closed_ms - window_ms
+
+    def counted_after(closed_ms: int) -> Column:
+        """Whether a message may yet be in the window of a tick."""
+        return F.col("batch_ms") > closed_ms - window_ms
+
     def count(copies: DataFrame, batch_id: int) -> None:
         # A segment is numbered by the instant up to which its micro-batch closed batches.
         from_ms, to_ms = (watermark_ms(spark, stream, ROLE, n) for n in (batch_id - 1, batch_id))
         recent.forget(from_ms - 2 * window_ms)
+        in_reach = recent.read(from_ms - window_ms, to_ms).where(counted_after(from_ms))
 
-        def keep_new(rows: DataFrame, _: int, lowest: int, highest: int, any_ahead: bool) -> None:
-            known = recent.read(before=to_ms).union(dated_ahead.read(before=to_ms))
-            # A copy of an older message would be stale by now, and so is not among the rows.
-            young = F.col("event_ms") > from_ms - window_ms
-            nearby = known.where(young & offset.between(lowest, highest))
-            recent.add(to_ms, rows.join(nearby, MESSAGE, "anti"))
-            if any_ahead:
-                dated_ahead.add(to_ms, recent.read(from_ms).where(is_ahead).hint("rebalance"))
-
-        earliest = copies.groupBy(MESSAGE).agg(F.min("batch_ms").alias("batch_ms"))
-        handle_if_any(earliest, batch_id, keep_new, [F.min(offset), F.max(offset), F.max(is_ahead)])
-        if to_ms > from_ms:
+        def write_counts(first_copies: DataFrame) -> None:
             closing = F.col("tick_ms").between(from_ms + 1, to_ms)
-            since_ms = from_ms - window_ms
-            in_reach = recent.read(since_ms).where(F.col("batch_ms") > since_ms)
-            counts = sliding_sum(in_reach, settings).where(closing)
-            write_batch_output(counts, path, batch_id)
+            write_batch_output(sliding_sum(first_copies, settings).where(closing), path, batch_id)
+
+        def count_new(rows: DataFrame, _: int, lowest: int, highest: int, any_ahead: bool) -> None:
+            known = recent.read(before=to_ms).union(dated_ahead.read(before=to_ms))
+            # A stored message without a partition or an offset matches no later one.
+            nearby = offset.between(lowest, highest) & F.isnotnull("topic_partition")
+            earliest = _earliest(rows.unionByName(known.where(young_after(from_ms) & nearby)))
+            # Only the messages that later micro-batches need are cached whole.
+            kept = F.when(young_after(to_ms) | counted_after(to_ms), F.struct("*")).alias("kept")
+            with cached(earliest.where(F.col("batch_ms") > from_ms).select(*COUNTED, kept)) as new:
+                recent.add(to_ms, new.where(F.isnotnull("kept")).select("kept.*"))
+                if any_ahead:
+                    dated_ahead.add(to_ms, recent.read(from_ms).where(is_ahead).hint("rebalance"))
+                write_counts(in_reach.select(*COUNTED).union(new.drop("kept")))
+
+        handle_if_any(copies, batch_id, count_new, [F.min(offset), F.max(offset), F.max(is_ahead)])
+        # Without messages there is no new segment, but ticks close all the same.
+        if to_ms > from_ms and recent.last_number() != to_ms:
+            write_counts(in_reach)
 
     neighbours = floor_to(offset, OFFSETS_PER_STATE_ROW).alias("from_offset")
     accepted = F.when(F.isnotnull("batch_ms"), F.struct(*MESSAGE))
@@ -83,3 +100,19 @@ def start_deduplicated_usage(
         .select(F.inline("copies"), window_end(stream).alias("batch_ms"))
     )
     return [start_with_side_output(closed, messages, count, stream, ROLE, settings.slide_ms)]
+
+
+def _earliest(copies: DataFrame) -> DataFrame:
+    """Each message's copy with the first `batch_ms`.
+
+    A key's messages with neighbouring offsets stay in one task, which can then sum them before
+    they are shuffled again.
+    """
+    in_order = Window.partitionBy(*MESSAGE, "block").orderBy("batch_ms")
+    return (
+        copies.withColumn("block", floor_to("message_offset", OFFSETS_PER_BLOCK))
+        .repartition("tracking_key", "topic_partition", "block")
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") == 1)
+        .drop("block", "place")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitmeter.operators.groups import with_group_totals
 from hitmeter.operators.windows import MIN_STEPS_PER_SPAN, count_runs, spread_over_spans
 from hitmeter.plans import capacity, delivery, limits, messages, metering, store, usage
+from hitmeter.streaming import deduplication
 
 JOINING_JOBS = [
     capacity.top_keys_per_tick,
@@ -113,6 +114,16 @@ def test_one_giant_group_gets_its_totals_in_many_tasks(big_tables):
     assert totalled.where("size = 29997").count() == 29_997
 
 
+def test_the_copies_of_one_key_are_compared_in_many_tasks(big_tables):
+    same = {name: F.lit(0) for name in deduplication.MESSAGE}
+    copies = big_tables.range(500_000).withColumns(
+        {**same, "message_offset": F.col("id") % 400_000, "batch_ms": F.col("id")}
+    )
+    earliest = deduplication._earliest(copies)
+    assert largest_share(earliest) < 0.25
+    assert earliest.agg(F.count("*"), F.max("batch_ms")).first() == (400_000, 399_999)
+
+
 def test_runs_are_sorted_in_all_shuffle_partitions_however_well_they_compress(spark):
     requests = spark.range(100).selectExpr("id AS tracking_key", "0L AS batch_ms", "1L AS hits")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

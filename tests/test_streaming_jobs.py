@@ -87,6 +87,43 @@ def test_deduplication_neither_reads_nor_keeps_stale_messages(spark, tmp_path, i
     assert bag(counts.where("tick_ms > 10000")) == {("new", 62_000, 1): 1}
 
 
+def test_deduplication_stores_only_what_later_batches_need(spark, tmp_path, inbox, stream):
+    settled = [message("settled", 1, offset=n) for n in range(1_000)]
+    still_counted = message("counted", 53_000, event_ms=45_000, offset=1_000)
+    still_young = message("young", 45_000, event_ms=52_001, offset=1_001)
+    start = deduplication.start_deduplicated_usage
+    with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
+        inbox.send([*settled, still_counted, still_young, heartbeat(60_000)], *queries)
+        assert rows_added(tmp_path / "checkpoint/first_copies", set()) == 2
+        inbox.send([(*still_young[:-1], 60_000), heartbeat(80_000)], *queries)
+    firsts = [("settled", 2_000, 1_000), ("counted", 54_000, 1), ("young", 46_000, 1)]
+    assert bag(read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)) == {
+        (key, batch_ms + 2_000 * n, hits): 1 for key, batch_ms, hits in firsts for n in range(5)
+    }
+
+
+def test_deduplication_of_null_empty_and_repeated_rows(spark, tmp_path, inbox, stream):
+    def delivered(arrival_ms):
+        return 2 * [
+            message("", arrival_ms, event_ms=1),
+            message(None, arrival_ms, event_ms=1),
+            message("no partition", arrival_ms, event_ms=1, partition=None),
+            message("no offset", arrival_ms, event_ms=1, offset=None),
+            (0, 0, 0, "no payload", None, arrival_ms),
+        ]
+
+    start = deduplication.start_deduplicated_usage
+    with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
+        inbox.send([*delivered(1), heartbeat(2_000)], *queries)
+        inbox.send([*delivered(2_000), heartbeat(4_000)], *queries)
+        inbox.send([heartbeat(6_000)], *queries)
+    # Without its place in the topic, a message is not recognised in a later micro-batch.
+    counts = {"": (1, 1, 1), "no partition": (1, 2, 2), "no offset": (1, 2, 2)}
+    assert bag(read_output(spark, f"{tmp_path}/out", deduplication.COUNTS_SCHEMA)) == {
+        (key, 2_000 * n, hits): 1 for key in counts for n, hits in enumerate(counts[key], 1)
+    }
+
+
 def test_a_batch_does_not_read_the_buckets_that_have_refilled(tmp_path, inbox, stream):
     folder = tmp_path / "buckets"
     with stopping(limiting.start_token_bucket(inbox.stream, str(folder), stream)) as queries:
