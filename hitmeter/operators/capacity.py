window_size_sweep: shuffle each batch once for all windows

Symptom: The job shuffled more than six times the size of its input, most of it because each key's batch sums were repeated for every window before they were partitioned by time span.
Evidence: Over 3.7 million messages: 296 MB of shuffle written and read, of which 244 MB and 9,191,706 rows in that one exchange; 218 MB in the largest task, 1,000 CPU seconds a GB.
Fix: A batch now travels once, with a column of hits per window, to the spans of the longest window, and is repeated per window only afterwards. count_runs takes such rows with spread_reach_ms, which replaces its summed option.
Effect: at 1 GB of input CPU 654 -> 520 s, shuffle 3.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4182 -> 2660 s, shuffle 20.69 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 601 -> 482 s, shuffle 3.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hitmeter.functions.ticks import floor_div
 from hitmeter.functions.wire import encoded_group
 from hitmeter.operators.admission import is_stale
-from hitmeter.operators.windows import KEY, count_runs, sliding_sum, tick_counts
+from hitmeter.operators.windows import KEY, count_runs, sliding_sum, spread_batches, tick_counts
 from hitmeter.settings import DEFAULT_SLIDE_MS, DEFAULTS, MeterSettings, Windowing
 
 TRIAL_WINDOWS_MS = (2_000, 10_000, 30_000, 60_000, 600_000)
@@ -101,30 +101,37 @@ def compare_windows(
     """What each window length would accept, lose as stale, write and peak at.
 
     `requests` are the valid ones, stale or not, in batches of `slide_ms`. They are reduced to
-    batches once for all windows, and writes are counted from runs without listing the ticks.
+    batches and shuffled once for all windows, and writes are counted from runs without listing
+    the ticks.
     """
     trials = [MeterSettings(window_ms, slide_ms) for window_ms in sorted(set(windows_ms))]
-
-    def admission(stale: Column) -> list[Column]:
-        return [F.count_if(~stale).alias("accepted"), F.count_if(stale).alias("stale")]
-
-    def accepted_hits(stale: Column) -> list[Column]:
-        return [F.sum(F.when(~stale, F.col("hits"))).alias("hits")]
-
-    def outcomes_by(figures: Callable[[Column], list[Column]], *keys: str) -> DataFrame:
-        def outcome(trial: MeterSettings) -> Column:
-            window_ms = F.lit(trial.window_ms).cast("bigint").alias("window_ms")
-            return F.struct(window_ms, *figures(is_stale(trial)))
-
-        outcomes = requests.groupBy(*keys).agg(F.array(*map(outcome, trials)).alias("outcomes"))
-        return outcomes.select(*keys, F.inline("outcomes"))
-
-    batches = outcomes_by(accepted_hits, *KEY, "batch_ms").where(F.col("hits").isNotNull())
-    per_trial = Windowing(F.col("window_ms"), slide_ms)
+    hits = {trial: f"hits_{trial.window_ms}" for trial in trials}
+    longest = trials[-1]
+
+    def outcome(trial: MeterSettings, **figures: Column) -> Column:
+        window_ms = F.lit(trial.window_ms).cast("bigint").alias("window_ms")
+        return F.struct(window_ms, *(figure.alias(name) for name, figure in figures.items()))
+
+    def admission(trial: MeterSettings) -> Column:
+        stale = is_stale(trial)
+        return outcome(trial, accepted=F.count_if(~stale), stale=F.count_if(stale))
+
+    def accepted_hits(trial: MeterSettings) -> Column:
+        return F.sum(F.when(~is_stale(trial), F.col("hits"))).alias(hits[trial])
+
+    young = requests.where(~is_stale(longest))
+    sums = young.groupBy(*KEY, "batch_ms").agg(*map(accepted_hits, trials))
+    by_window = F.inline(F.array(*(outcome(trial, hits=F.col(hits[trial])) for trial in trials)))
+    batches = (
+        spread_batches(sums, KEY, longest.due_ms, slide_ms)
+        .select(*KEY, "batch_ms", "span_ms", by_window)
+        .where(F.col("hits").isNotNull())
+    )
+    per_trial, keys = Windowing(F.col("window_ms"), slide_ms), (*KEY, "window_ms")
     ticks = floor_div(F.col("to_ms") - F.col("from_ms"), slide_ms)
     nonzero = F.col("hit_count") != 0
     writes = (
-        count_runs(batches, per_trial, (*KEY, "window_ms"), per_trial.zero_tail_ms, summed=True)
+        count_runs(batches, per_trial, keys, per_trial.zero_tail_ms, spread_reach_ms=longest.due_ms)
         .groupBy("window_ms")
         .agg(
             F.sum(F.when(nonzero, ticks)).alias("upserts"),
@@ -132,5 +139,6 @@ def compare_windows(
             F.max("hit_count").alias("peak_count"),
         )
     )
-    admissions = outcomes_by(admission)
+    counted = requests.agg(F.array(*map(admission, trials)).alias("outcomes"))
+    admissions = counted.select(F.inline("outcomes"))
     return admissions.join(writes, "window_ms", "left").fillna(0, ["upserts", "deletes"])

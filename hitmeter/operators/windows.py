@@ -47,9 +47,7 @@ def spread_over_spans(
     bound the span. Instants and the reach are multiples of `step_ms`. Without a number of
     `partitions`, Spark coalesces them by their shuffled size.
     """
-    length_ms = F.greatest(
-        F.lit(step_ms * MIN_STEPS_PER_SPAN), F.lit(reach_ms * REACHES_PER_SPAN)
-    ).cast("bigint")
+    length_ms = _span_length_ms(reach_ms, step_ms)
     spans = F.sequence(floor_to(instant, length_ms), F.col(instant) + reach_ms, length_ms)
     number = [partitions] if partitions else []
     return (
@@ -59,13 +57,22 @@ def spread_over_spans(
     )
 
 
+def spread_batches(
+    batches: DataFrame, keys: Sequence[str], reach_ms: int | Column, slide_ms: int | Column
+) -> DataFrame:
+    """`spread_over_spans` for one row per key and `batch_ms`, as `count_runs` needs it."""
+    # The rows multiply after this shuffle, so coalescing by its size would overfill the tasks.
+    partitions = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread_over_spans(batches, keys, "batch_ms", reach_ms, slide_ms, partitions)
+
+
 def count_runs(
     requests: DataFrame,
     settings: Windowing = DEFAULTS,
     keys: Sequence[str] = KEY,
     tail_ms: int | Column = 0,
     counts: Mapping[str, str] = HIT_COUNT,
-    summed: bool = False,
+    spread_reach_ms: int | None = None,
 ) -> DataFrame:
     """Each key's window sums, as periods of ticks over which they stay the same.
 
@@ -73,7 +80,8 @@ def count_runs(
         requests: Rows with `keys`, `batch_ms` and the columns to sum.
         tail_ms: How long a key is still covered, with sums of 0, once its window is empty.
         counts: Maps the names of the sums to the columns that they sum.
-        summed: Whether `requests` already have one row per key and batch.
+        spread_reach_ms: If `requests` have already been through `spread_batches`, the reach used
+            there. It may exceed the window and its tail, so that several windows share a shuffle.
 
     Returns:
         `keys`, `from_ms`, the exclusive `to_ms`, and for each sum its value and, as
@@ -84,11 +92,13 @@ def count_runs(
     key and time span. A group is thus bounded by the ticks in a span, however hot its key.
     """
     reach_ms = settings.window_ms + tail_ms
-    batches = requests.select(
-        *keys, "batch_ms", *(F.col(column).alias(name) for name, column in counts.items())
-    )
-    if not summed:
-        batches = batches.groupBy(*keys, "batch_ms").agg(*(F.sum(n).alias(n) for n in counts))
+    if spread_reach_ms is None:
+        sums = (F.sum(column).alias(name) for name, column in counts.items())
+        batches = requests.groupBy(*keys, "batch_ms").agg(*sums)
+        spread = spread_batches(batches, keys, reach_ms, settings.slide_ms)
+    else:
+        in_reach = requests.where(F.col("batch_ms") + reach_ms >= F.col("span_ms"))
+        spread = in_reach.withColumns({name: F.col(column) for name, column in counts.items()})
 
     def change(at_ms: Column, sign: int) -> Column:
         amounts = ((F.col(name) * sign).alias(name) for name in counts)
@@ -96,10 +106,7 @@ def count_runs(
 
     entering = change(F.col("batch_ms"), 1)
     leaving = change(F.col("batch_ms") + settings.window_ms, -1)
-    # The rows multiply after this shuffle, so coalescing by its size would overfill the tasks.
-    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = spread_over_spans(batches, keys, "batch_ms", reach_ms, settings.slide_ms, partitions)
-    changes = spread.select(*keys, "span_ms", "span_end_ms", F.inline(F.array(entering, leaving)))
+    changes = spread.select(*keys, "span_ms", F.inline(F.array(entering, leaving)))
 
     # Where one batch leaves as another enters, the first of the two rows gives an empty period.
     in_order = Window.partitionBy(*keys, "span_ms").orderBy("at_ms")
@@ -108,7 +115,6 @@ def count_runs(
     levels = changes.select(
         *keys,
         "span_ms",
-        "span_end_ms",
         "at_ms",
         F.lead("at_ms").over(in_order).alias("next_ms"),
         *(F.sum(name).over(through_now).alias(name) for name in ("batches", *counts)),
@@ -121,10 +127,12 @@ def count_runs(
         return value.alias(f"previous_{name}")
 
     tail_end = F.when(F.col("batches") == 0, F.col("at_ms") + tail_ms)
+    # Worked out only now, the end of a span takes no room in the sort.
+    span_end = F.col("span_ms") + _span_length_ms(spread_reach_ms or reach_ms, settings.slide_ms)
     return levels.select(
         *keys,
         F.greatest("at_ms", "span_ms").alias("from_ms"),
-        F.least("next_ms", tail_end, "span_end_ms").alias("to_ms"),
+        F.least("next_ms", tail_end, span_end).alias("to_ms"),
         *counts,
         *map(previous, counts),
     ).where(F.col("from_ms") < F.col("to_ms"))
@@ -244,6 +252,11 @@ def usage_counts(
     return tick_counts(requests, settings, keys, settings.zero_tail_ms).drop("previous_hit_count")
 
 
+def _span_length_ms(reach_ms: int | Column, step_ms: int | Column) -> Column:
+    shortest_ms = F.lit(step_ms * MIN_STEPS_PER_SPAN)
+    return F.greatest(shortest_ms, F.lit(reach_ms * REACHES_PER_SPAN)).cast("bigint")
+
+
 def _fits_in_a_block(settings: Windowing, tail_ms: int | Column) -> bool:
     """Whether no request reaches more than two blocks. That is unknown for per-row windows."""
     spare_ms = settings.slide_ms * TICKS_PER_BLOCK - settings.window_ms - tail_ms

@@ -134,3 +134,9 @@ def test_compared_windows_share_one_sum_per_key_and_batch(plan_of):
     grouped_by = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_of(capacity.window_size_sweep))
     by_key = [keys for keys in grouped_by if "tracking_key" in keys]
     assert by_key and not any("window_ms" in keys for keys in by_key)
+
+
+def test_batches_are_repeated_for_each_window_only_after_their_last_shuffle(plan_of):
+    shuffles = re.findall("Exchange (.*)", plan_of(capacity.window_size_sweep))
+    by_key = [keys for keys in shuffles if "tracking_key" in keys]
+    assert len(by_key) == 2 and not any("window_ms" in keys for keys in by_key)

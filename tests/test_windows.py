@@ -6,8 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hitmeter import MeterSettings
-from hitmeter.operators import counters, history, windows
-from hitmeter.operators.admission import accepted_requests
+from hitmeter.operators import capacity, counters, history, windows
+from hitmeter.operators.admission import accepted_requests, valid_requests
 from hitmeter.sources.tables import REQUEST_MESSAGES
 from tests.support import bag, message
 from tests.timeline import TIMELINE, TIMELINE_COUNTS, brute_force_counts
@@ -74,6 +74,36 @@ def test_necessary_writes_keep_the_store_as_all_writes_would(spark, shape, rows)
     }
 
 
+def compared(spark, rows, windows_ms):
+    requests = valid_requests(spark.createDataFrame(rows, REQUEST_MESSAGES.schema))
+    return capacity.compare_windows(requests, windows_ms)
+
+
+@given(rows=traffic)
+def test_windows_that_share_their_spans_each_match_brute_force(spark, rows):
+    expected = {}
+    for window_ms in capacity.TRIAL_WINDOWS_MS:
+        counts = [count for _, _, count in brute_force_counts(rows, MeterSettings(window_ms))]
+        deletes = counts.count(0)
+        expected[window_ms, len(counts) - deletes, deletes, max(counts, default=None)] = 1
+    trials = compared(spark, rows, capacity.TRIAL_WINDOWS_MS)
+    assert bag(trials, "window_ms", "upserts", "deletes", "peak_count") == expected
+
+
+def test_windows_are_compared_on_null_empty_repeated_and_stale_rows(spark):
+    rows = [
+        *(2 * [message("", 0, 3, event_ms=0)]),
+        message("too old for any", 0, event_ms=-2_000),
+        message(None, 0),
+        (0, 0, 0, "no payload", None, 0),
+    ]
+    assert bag(compared(spark, rows, [4_000, 2_000, 4_000])) == {
+        (2_000, 0, 3, 0, 0, None): 1,
+        (4_000, 2, 1, 2, 3, 6): 1,
+    }
+    assert bag(compared(spark, [], [2_000])) == {(2_000, 0, 0, 0, 0, None): 1}
+
+
 def test_a_count_beyond_64_bits_is_an_error(spark):
     rows = [message("k", 0, 2**62), message("k", 2_000, 2**62)]
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
