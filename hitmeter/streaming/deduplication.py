@@ -84,7 +84,9 @@ def start_deduplicated_usage(
                 recent.add(to_ms, new.where(F.isnotnull("kept")).select("kept.*"))
                 if any_ahead:
                     dated_ahead.add(to_ms, recent.read(from_ms).where(is_ahead).hint("rebalance"))
-                write_counts(in_reach.select(*COUNTED).union(new.drop("kept")))
+                # A union runs with its first side's settings. The stream's keep the sums spread
+                # over its tasks, whereas coalescing by their small shuffled size would crowd them.
+                write_counts(new.drop("kept").union(in_reach.select(*COUNTED)))
 
         handle_if_any(copies, batch_id, count_new, [F.min(offset), F.max(offset), F.max(is_ahead)])
         # Without messages there is no new segment, but ticks close all the same.

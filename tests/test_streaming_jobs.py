@@ -102,6 +102,14 @@ def test_deduplication_stores_only_what_later_batches_need(spark, tmp_path, inbo
     }
 
 
+def test_deduplicated_sums_stay_spread_over_the_tasks_of_the_stream(tmp_path, inbox, stream):
+    rows = [message(f"k{n}", 1, offset=n) for n in range(100)]
+    start = deduplication.start_deduplicated_usage
+    with stopping(start(inbox.stream, f"{tmp_path}/out", stream)) as queries:
+        inbox.send([*rows, heartbeat(20_000)], *queries)
+    assert len(list(tmp_path.glob("out/*/*.parquet"))) == stream.state_partitions
+
+
 def test_deduplication_of_null_empty_and_repeated_rows(spark, tmp_path, inbox, stream):
     def delivered(arrival_ms):
         return 2 * [
